@@ -1,0 +1,20 @@
+"""Cut a table of changes into the daily batches in which they arrived."""
+
+from collections.abc import Iterator
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierlake.functions.dates import utc_date
+from tierlake.sources.lake import Lake
+
+
+def daily_batches(changes: DataFrame, lake: Lake) -> Iterator[tuple[date, DataFrame]]:
+    """Land the changes in bronze by UTC day of receipt, so that each batch reads only its own."""
+    dated = changes.withColumn("received_date", utc_date(F.col("received_at")))
+    landed = lake.table("bronze", "changes", dated.schema, "received_date")
+    landed.replace(dated)
+    rows = landed.read()
+    for day in sorted(map(date.fromisoformat, landed.partition_labels())):
+        yield day, rows.where(F.col("received_date") == day).drop("received_date")

@@ -1,0 +1,98 @@
+"""Read every Parquet object of a layer as one table, whatever else lies among them."""
+
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierlake.operators.clean import conform
+from tierlake.session import materialise_measured, parallel_listing, small_frame
+from tierlake.sources.formats import decode_files
+from tierlake.sources.lake import Lake, path_in_lake
+from tierlake.sources.objects import ObjectStore, list_objects
+from tierlake.sources.storage import literal_path
+
+# Spark's listing passes over names like these.
+HIDDEN_PATH = r"/[_.]|\._COPYING_(/|\z)"
+
+
+def _inspect(store: ObjectStore, name: str, declared: pa.Schema) -> str:
+    """Whether a file is `damaged`, `plain`, or `irregular` in the types or case of its columns."""
+    try:
+        with store.open(name) as stream:
+            source = pq.ParquetFile(stream, page_checksum_verification=True)
+            for batch in source.iter_batches(use_threads=False):
+                batch.validate(full=True)
+            found = source.schema_arrow
+    except (FileNotFoundError, PermissionError):
+        raise
+    except (pa.ArrowException, OSError, UnicodeDecodeError):
+        return "damaged"
+    expected = {item.name.lower(): (item.name, item.type) for item in declared}
+    actual = [(item.name, item.type) for item in found if item.name.lower() in expected]
+    return "plain" if all(expected[pair[0].lower()] == pair for pair in actual) else "irregular"
+
+
+def _scan_plain(lake: Lake, layer: str, schema: StructType, files: DataFrame) -> DataFrame:
+    reader = lake.spark.read.schema(schema).options(
+        recursiveFileLookup=True, pathGlobFilter="*.parquet", ignoreCorruptFiles=True
+    )
+    with parallel_listing(lake.spark):
+        rows = reader.parquet(literal_path(lake.path(layer)))
+    # The scan gives each path as a URI, in which a plus sign is not a space.
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file_path = F.substr(location, F.lit(len(lake.root) + 2))
+    return rows.withColumn("file_path", file_path).join(files, "file_path")
+
+
+def _decode_irregular(lake: Lake, schema: StructType, files: DataFrame) -> DataFrame:
+    root_uri = lake.storage.root_uri
+
+    def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store = ObjectStore(root_uri)
+        for name in (name for batch in batches for name in batch["stored_path"]):
+            with store.open(name) as stream:
+                yield pd.DataFrame({"stored_path": [name], "content": [stream.read()]})
+
+    contents = files.mapInPandas(load, "stored_path string, content binary")
+    records = decode_files(contents, "parquet", schema.names).where(F.col("record").isNotNull())
+    return conform(records.select("stored_path", "record.*"), schema, keep=["stored_path"])
+
+
+def read_parquet_tree(lake: Lake, layer: str, schema: StructType) -> DataFrame:
+    """The rows of all `.parquet` objects in a layer, by column name and with their `stored_path`.
+
+    Executors check each file first. Damaged files give no rows and are listed in
+    `audit/damaged_files`. The rest go through Spark's Parquet scan, except the few that it would
+    miss or misread, which are decoded one by one.
+    """
+    root_uri, declared = lake.storage.root_uri, to_arrow_schema(schema)
+
+    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store = ObjectStore(root_uri)
+        for batch in batches:
+            yield batch.assign(kind=[_inspect(store, name, declared) for name in batch.stored_path])
+
+    listed = list_objects(lake, path_in_lake(layer), ".parquet")
+    kind, file_path = F.col("kind"), F.col("file_path")
+    is_scanned = (kind == "plain") & ~file_path.rlike(HIDDEN_PATH) & file_path.endswith(".parquet")
+    is_decoded = (kind != "damaged") & ~is_scanned
+    files, found = materialise_measured(
+        listed.mapInPandas(inspect, "stored_path string, file_path string, kind string"),
+        scanned=F.count_if(is_scanned),
+        decoded=F.count_if(is_decoded),
+    )
+    lake.report("damaged_files", files.where(kind == "damaged").select("stored_path"))
+
+    rows = small_frame(lake.spark, [], StructType([files.schema["stored_path"], *schema]))
+    if found["scanned"]:
+        scanned = _scan_plain(lake, layer, schema, files.where(is_scanned).drop("kind"))
+        rows = rows.union(scanned.select(*rows.columns))
+    if found["decoded"]:
+        rows = rows.union(_decode_irregular(lake, schema, files.where(is_decoded)))
+    return rows

@@ -1,0 +1,70 @@
+"""Run the crawler against recorded answers, to try out a policy without loading the endpoints."""
+
+import datetime
+import itertools
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierlake.operators.crawls import CRAWL, REQUEST, grade_responses
+from tierlake.sources.rest import FetchPolicy, Lane, Reply, Row, every_lane, lane_of, run_lanes
+
+
+class SkippingClock:
+    """A clock that moves on instead of waiting."""
+
+    def __init__(self) -> None:
+        self.now_ns = 0
+
+    def time_ns(self) -> int:
+        return self.now_ns
+
+    def sleep(self, seconds: float) -> None:
+        self.now_ns += math.ceil(seconds * 1e9)
+
+    def skip_to(self, day: datetime.date) -> None:
+        midnight = datetime.datetime.combine(day, datetime.time(), datetime.UTC)
+        self.now_ns = max(self.now_ns, int(midnight.timestamp()) * 10**9)
+
+
+class RecordedEndpoint:
+    """Answers a lane from rows sorted by page and attempt. A request without a row times out."""
+
+    def __init__(self, rows: Iterator[Row], clock: SkippingClock, timeout_seconds: float) -> None:
+        self._rows, self._clock, self._timeout_seconds = rows, clock, timeout_seconds
+        self._row = next(rows, None)
+
+    def __call__(self, page: int, attempt: int) -> Reply:
+        while self._row and (self._row["page"], self._row["attempt"]) < (page, attempt):
+            self._row = next(self._rows, None)
+        if not self._row or (self._row["page"], self._row["attempt"]) != (page, attempt):
+            self._clock.sleep(self._timeout_seconds)
+            return Reply()
+        self._clock.sleep(max(self._row["elapsed_ms"] or 0, 0) / 1000)
+        return Reply(self._row["status"], self._row["record_count"])
+
+
+def crawl_recorded(responses: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """The requests that `policy` makes for each recorded crawl, starting at its UTC midnight.
+
+    Bodies are graded where they are read, so only a few numbers per response reach Python.
+    """
+    answers = grade_responses(responses.where(F.col("page") >= 1)).select(
+        *REQUEST, "elapsed_ms", "status", "record_count"
+    )
+    # Page 0 is never asked for. It makes each lane start, even one without recorded answers.
+    starts = responses.select(*CRAWL).distinct()
+    starts = starts.withColumns({"page": F.lit(0), "attempt": F.lit(0), "lane": every_lane(policy)})
+    work = answers.distinct().withColumn("lane", lane_of(F.col("page"), policy))
+
+    def run_lane(number: int, rows: Iterator[Row]) -> Iterator[Row]:
+        clock = SkippingClock()
+        lane = Lane(number, policy, clock)
+        for crawl, recorded in itertools.groupby(rows, lambda row: {key: row[key] for key in CRAWL}):
+            clock.skip_to(crawl["run_date"])
+            yield from lane.walk(crawl, RecordedEndpoint(recorded, clock, policy.timeout_seconds))
+
+    work = work.unionByName(starts, allowMissingColumns=True)
+    return run_lanes(work, ["run_date", "page", "attempt"], run_lane).drop("body")
