@@ -9,8 +9,10 @@ dates AS (
     FROM (SELECT DISTINCT snapshot_date FROM brewery_snapshots)),
 standing AS (
     SELECT *, to_json([{DETAIL_FIELDS}]) AS details, {filled_state()} AS place
-    FROM brewery_snapshots JOIN dates USING (snapshot_date) WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY record_no DESC) = 1)"""
+    FROM (
+        FROM brewery_snapshots WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY record_no DESC) = 1)
+    JOIN dates USING (snapshot_date))"""
 
 _DIFFERING = ", ".join(f"if(old.{f} IS DISTINCT FROM new.{f}, '{f}', NULL)" for f in DETAILS)
 
