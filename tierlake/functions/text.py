@@ -54,7 +54,6 @@ def trigrams(text: Column) -> Column:
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """The elements in both arrays as a share of those in either; null if both are empty."""
-    return F.try_divide(
-        F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right))
-    )
+    """The elements in both sets as a share of those in either; null if both are empty."""
+    shared = F.array_size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)

@@ -1,10 +1,10 @@
 """An exact search for the points within reach of other points, at any density.
 
 Space is cut into cubes. A probe visits the few cubes within its reach, and at first sees only a
-summary of each: how many targets it holds, and their bounding box. That is often enough to drop the
-cube or to settle it as a whole. A crowded cube that is still open is split, and its parts are
-visited in turn. So a probe is compared with single targets only in cubes that hold few of them, and
-a dense city costs a few more passes instead of a join of everything with everything.
+summary of each: how many targets it holds, and their bounding box. That is often enough to drop
+the cube or to settle it as a whole. A crowded cube that is still open is split, and its parts are
+visited in turn. So a probe is compared with single targets only in cubes that hold few of them,
+and a dense city costs a few more passes instead of a join of everything with everything.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from tierlake.operators.clean import union_batches
 from tierlake.operators.counts import total
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise_measured
 
 AXES = ("x", "y", "z")
@@ -98,7 +99,8 @@ class CellSearch:
         side, is_open = F.col("side"), ~F.col("settled")
         crowded = is_open & (F.col("size") > self.crowding.targets) & (side > FINEST_SIDE_KM)
 
-        visits = self._start(probes).join(self._summaries(targets, sides).hint("merge"), keys)
+        summaries = self._summaries(targets, sides).hint("merge")
+        visits = join_groups(self._start(probes), summaries, keys)
         settled, finished, used_sides = [], [], set()
         while True:
             visits, left = materialise_measured(
@@ -116,6 +118,7 @@ class CellSearch:
             finished.append(visits.where(~crowded))
             visits = self._split(visits.where(crowded), own, targets, left["to_split"])
 
+        # The merge hints share out the comparisons even when the probes fit into a single file.
         placed = self._placed(targets, sorted(used_sides)).hint("merge")
         pairs = union_batches(*finished).select(*own, *CELL, "part").join(placed, [*keys, "part"])
         apart = norm(F.col(axis) - F.col(f"target_{axis}") for axis in AXES)

@@ -1,4 +1,4 @@
-"""Which of an id's changes counts: the one made last, then the one with the highest `change_id`."""
+"""Which of an id's changes counts: the one made last, then that with the highest `change_id`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -4,8 +4,8 @@ A crawl is one feed on one run date. A page's answer is its first successful att
 400 and a body that is a JSON array of objects. A crawl is complete when every page from 1 to its
 first empty one has an answer; anything recorded beyond that page is ignored.
 
-Bodies are reduced to a few numbers where they are read. From there on everything is aggregation, so
-no crawl is ever gathered in one task.
+Bodies are reduced to a few numbers where they are read. From there on there are only
+aggregations and joins that can be split, so no crawl is ever gathered in one task.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from tierlake.dataset import DatasetSpec
 from tierlake.functions.payloads import parse_records, record_texts, with_origin
 from tierlake.operators.clean import fails_cast, with_costly_column
 from tierlake.operators.counts import total
+from tierlake.operators.joins import join_groups
 
 CRAWL = ("feed_id", "run_date")
 PAGE = (*CRAWL, "page")
@@ -94,6 +95,11 @@ def is_ready() -> Column:
     return F.col("page").between(1, F.col("stop_page")) & F.col("record_count").isNotNull()
 
 
+def ready_pages(pages: DataFrame, ends: DataFrame) -> DataFrame:
+    """The ready pages of the crawls in `ends`, each with its crawl's `stop_page`."""
+    return join_groups(pages, ends.select(*CRAWL, "stop_page"), CRAWL).where(is_ready())
+
+
 def ready_total(column: str) -> Column:
     return total(F.when(is_ready(), F.col(column))).alias(column)
 
@@ -104,7 +110,7 @@ def crawl_status(pages: DataFrame, *aggregates: Column) -> DataFrame:
     `pages` is read twice, so it should be stored.
     """
     return (
-        pages.join(crawl_ends(pages), list(CRAWL))
+        join_groups(pages, crawl_ends(pages), CRAWL)
         .groupBy(*CRAWL, "stop_page", "complete")
         .agg(ready_total("record_count"), *aggregates)
     )

@@ -1,8 +1,8 @@
 """Density-based clustering (DBSCAN) on the sphere.
 
-Follows the grid method of Gan and Tao (SIGMOD 2015). A block is a cube so small that all its points
-are near each other. A full block is therefore core without any search, and clusters are connected
-components of blocks rather than of points.
+Follows the grid method of Gan and Tao (SIGMOD 2015). A block is a cube so small that all its
+points are near each other. A full block is therefore core without any search, and clusters are
+connected components of blocks rather than of points.
 """
 
 import math
@@ -23,6 +23,7 @@ from tierlake.operators.cells import (
     norm,
 )
 from tierlake.operators.graphs import connected_components
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise
 
 
@@ -45,13 +46,13 @@ class _BlockSearch(CellSearch):
 
     def still_open(self, visits: DataFrame) -> DataFrame:
         known = visits.where("settled").select("node", "part").distinct()
-        return visits.where(~F.col("settled")).join(known, ["node", "part"], "anti")
+        return join_groups(visits.where(~F.col("settled")), known, ["node", "part"], "anti")
 
 
 def _classified_sites(
     rows: DataFrame, row_id: str, reach_km: float, min_rows: int, crowding: Crowding
 ) -> DataFrame:
-    """Each distinct position with its smallest row as `site`, its `cube` and whether it is `core`."""
+    """Each position once, with its smallest row as `site`, its `cube` and if it is `core`."""
     side = 0.999 * reach_km / math.sqrt(len(AXES))
     cube = F.struct(*(cell_index(F.col(axis), side).alias(axis) for axis in AXES))
     sites = rows.groupBy(*POSITION).agg(F.min(row_id).alias("site"), F.count("*").alias("rows"))
@@ -59,7 +60,7 @@ def _classified_sites(
 
     thin_cubes = sites.groupBy("cube").agg(F.sum("rows").alias("n")).where(F.col("n") < min_rows)
     _, pairs = CellSearch(crowding=crowding).run_within(
-        sites.join(thin_cubes, "cube", "semi").select("site", *AXES),
+        join_groups(sites, thin_cubes, ["cube"], "semi").select("site", *AXES),
         as_targets(sites.select(*POSITION, "rows")),
         reach_km,
     )
@@ -83,7 +84,7 @@ def density_clusters(
     sites = _classified_sites(rows, row_id, reach_km, min_rows, crowding)
     blocks = sites.where("core").groupBy("cube").agg(F.min("site").alias("block"))
     node = F.when(F.col("core"), F.col("block")).otherwise(F.col("site"))
-    sites = materialise(sites.join(blocks, "cube", "left").withColumn("node", node))
+    sites = materialise(join_groups(sites, blocks, ["cube"], "left").withColumn("node", node))
 
     settled, pairs = _BlockSearch(crowding=crowding).run_within(
         sites.select("node", "core", *AXES),
@@ -94,12 +95,15 @@ def density_clusters(
     links = materialise(settled.select(*link).union(pairs.select(*link)).distinct())
     components = connected_components(links.where("core").select("node", "part"))
 
-    touched = links.where(~F.col("core")).select("node", "part").union(blocks.select("block", "block"))
+    borders = links.where(~F.col("core")).select("node", "part")
+    touched = borders.union(blocks.select("block", "block"))
     clusters = (
-        touched.join(components.withColumnRenamed("node", "part"), "part", "left")
+        join_groups(touched, components.toDF("part", "component"), ["part"], "left")
         .groupBy("node")
         .agg(F.min(F.coalesce("component", "part")).alias("cluster"))
     )
-    role = F.when(F.col("core"), "core").when(F.col("cluster").isNull(), "noise").otherwise("border")
-    labelled = sites.join(clusters, "node", "left").select(*POSITION, role.alias("point_role"), "cluster")
-    return rows.join(labelled, list(POSITION)).drop(*POSITION)
+    role = F.when(F.col("core"), "core").when(F.col("cluster").isNull(), "noise")
+    labelled = join_groups(sites, clusters, ["node"], "left").select(
+        *POSITION, role.otherwise("border").alias("point_role"), "cluster"
+    )
+    return join_groups(rows, labelled, POSITION).drop(*POSITION)

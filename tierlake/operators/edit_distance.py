@@ -2,9 +2,9 @@
 
 Cut a string into one piece more than the edits allowed, and one piece survives the edits, at nearly
 the same place (Pass-Join: Li, Deng, Wang and Feng, VLDB 2011). So only strings that share a piece
-need comparing. Real names share pieces such as "brewingcompany" by the thousand, though. Where that
-makes a bucket crowded, the shared piece is cut out and the same argument is applied to what is left,
-until the buckets are small or the strings used up.
+need comparing. Real names share pieces such as "brewingcompany" by the thousand, though. Where
+that makes a bucket crowded, the shared piece is cut out and the same argument is applied to what
+is left, until the buckets are small or the strings used up.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.clean import union_batches
 from tierlake.operators.counts import total
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, materialise_measured
 
 CROWDED_BUCKET = 64
@@ -63,10 +64,12 @@ def similar_strings(
     `left`, `right` and their `distance` in code points.
     """
     seeks, length = F.col("seeks"), F.length("rest")
-    roles = [(False, 0), *((True, extra) for extra in range(edits + 1))]
-    role = [F.struct(F.lit(flag).alias("seeks"), F.lit(more).alias("extra")) for flag, more in roles]
+    roles = [
+        F.struct(F.lit(is_seeker).alias("seeks"), F.lit(extra).alias("extra"))
+        for is_seeker, extra in [(False, 0), *((True, extra) for extra in range(edits + 1))]
+    ]
     entries = strings.select(
-        *block, text, F.col(text).alias("rest"), F.inline(F.array(*role))
+        *block, text, F.col(text).alias("rest"), F.inline(F.array(*roles))
     ).withColumn("bucket", F.xxhash64(*block, length - F.col("extra")))
 
     can_be_cut = length - F.col("extra") > edits
@@ -84,8 +87,8 @@ def similar_strings(
         if found["pairs"] <= affordable_pairs:
             finished.append(entries)
             break
-        finished.append(entries.join(crowded, "bucket", "anti"))
-        entries = _cut(materialise(entries.join(crowded, "bucket", "semi")), edits)
+        finished.append(join_groups(entries, crowded, ["bucket"], "anti"))
+        entries = _cut(materialise(join_groups(entries, crowded, ["bucket"], "semi")), edits)
 
     entries = union_batches(*finished)
     left, right = F.col("left"), F.col("right")

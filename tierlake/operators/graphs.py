@@ -3,14 +3,15 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, materialise_measured
 
-# A graph that has shrunk to this many edges, 8 MB of them, is finished in one task.
-EDGES_FOR_ONE_TASK = 500_000
+# A graph that has shrunk to this many edges, 1.6 MB of them, is finished in one task.
+EDGES_FOR_ONE_TASK = 100_000
 
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -21,9 +22,19 @@ def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     return graph, size["edges"]
 
 
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    edges = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
-    nodes, ends = np.unique(edges, return_inverse=True)
+def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the lowest hash."""
+    lots = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in "ab"]
+    return (
+        graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots)["end"].alias("end"))
+        .groupBy("node")
+        .agg(F.min_by("end", F.xxhash64("end", F.lit(seed))).alias("leader"))
+    )
+
+
+def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = [np.column_stack(batch.columns) for batch in batches]
+    nodes, ends = np.unique(np.vstack([np.empty((0, 2), np.int64), *pairs]), return_inverse=True)
     ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
@@ -31,42 +42,36 @@ def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK
+) -> DataFrame:
     """The `component`, its smallest node, of each `node` that has an edge to another.
 
-    `edges` has two integer columns. This is randomised contraction (Bögeholz, Brand and Todor, ICDE
-    2020): every node joins the neighbour with the lowest hash, which shrinks the graph by a constant
-    factor however long its chains. Each step is an aggregation, so hubs need no special care.
+    `edges` has two integer columns. This is randomised contraction (Bögeholz, Brand and Todor,
+    ICDE 2020): every node joins the neighbour with the lowest hash, which shrinks the graph by a
+    constant factor however long its chains. No node's edges are ever gathered in one place.
     """
     graph, size = _simple_graph(edges)
     contractions = []
     while size > edges_for_one_task:
-        around = graph.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").select(
-            "node", F.explode(F.array("a", "b")).alias("near")
-        )
-        lot = F.xxhash64("near", F.lit(len(contractions)))
-        leaders = materialise(around.groupBy("node").agg(F.min_by("near", lot).alias("leader")))
+        leaders = materialise(_leaders(graph, seed=len(contractions)))
         contractions.append(leaders)
-        graph, size = _simple_graph(
-            graph.join(leaders.toDF("a", "new_a"), "a")
-            .join(leaders.toDF("b", "new_b"), "b")
-            .select("new_a", "new_b")
-        )
+        for end in "ab":
+            graph = join_groups(graph, leaders.toDF(end, f"new_{end}"), [end])
+        graph, size = _simple_graph(graph.select("new_a", "new_b"))
 
-    labels = materialise(graph.coalesce(1).mapInPandas(_label_small_graph, "node long, component long"))
+    remainder = graph.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
+    labels = materialise(remainder)
     if not contractions:
         return labels
     for leaders in reversed(contractions):
-        labels = materialise(
-            leaders.join(labels.toDF("leader", "label"), "leader", "left").select(
-                "node", F.coalesce("label", "leader").alias("label")
-            )
-        )
+        led = join_groups(leaders, labels.toDF("leader", "label"), ["leader"], "left")
+        labels = materialise(led.select("node", F.coalesce("label", "leader").alias("label")))
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return materialise(labels.join(smallest, "label").select("node", "component"))
+    return materialise(join_groups(labels, smallest, ["label"]).select("node", "component"))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -75,19 +80,20 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Both are null where the pointers never end. Every pass doubles the distance covered. If a pass
     ends no chain, no later one would, so what is left then runs in circles.
     """
+    ended, ended_before = F.col("ended"), 0
     has_pointer = pointers.select(F.col("node").alias("target"), F.lit(False).alias("ended"))
-    chains = pointers.join(has_pointer, "target", "left").select(
-        "node", "target", F.lit(1).cast("long").alias("hops"), F.col("ended").isNull().alias("ended")
+    chains = join_groups(pointers, has_pointer, ["target"], "left").select(
+        "node", "target", F.lit(1).cast("long").alias("hops"), ended.isNull().alias("ended")
     )
-    ended, ended_before = F.col("ended"), 0
     while True:
         chains, seen = materialise_measured(chains, ended=F.count_if(ended), chains=F.count("*"))
         if seen["ended"] in (ended_before, seen["chains"]):
             break
         ended_before = seen["ended"]
         onward = chains.toDF("target", "end", "further", "arrived")
-        longer = chains.where(~ended).join(onward, "target")
+        longer = join_groups(chains.where(~ended), onward, ["target"])
         chains = chains.where(ended).union(
             longer.select("node", "end", F.col("hops") + F.col("further"), "arrived")
         )
-    return chains.select("node", *(F.when(ended, F.col(name)).alias(name) for name in ("target", "hops")))
+    outcome = [F.when(ended, F.col(name)).alias(name) for name in ("target", "hops")]
+    return chains.select("node", *outcome)

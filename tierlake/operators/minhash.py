@@ -1,19 +1,22 @@
 """A self-join of strings on the Jaccard similarity of their trigrams, by banded MinHash.
 
-Strings are compared only if a whole band of their signatures agrees. Every candidate is then
-checked exactly, so no pair is false. With the bands below, a pair of similarity 0.8 is found with
-probability 0.994, and one of 0.4 becomes a candidate with probability 0.02.
+Strings meet only if a whole band of their signatures agrees. With the bands below, a pair of
+similarity 0.8 meets with probability 0.994, and one of 0.4 with probability 0.02. Most chance
+meetings are dismissed by a few bit operations, and the rest are checked exactly, so that no pair
+is false.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import jaccard, trigrams
+from tierlake.operators.clean import with_costly_column
 from tierlake.operators.counts import total
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, materialise_measured
 
 BANDS = 28
@@ -21,18 +24,25 @@ HASHES_PER_BAND = 8
 CROWDED_BUCKET = 100
 # Crowded buckets are compared as they are if together they hold fewer pairs than this.
 AFFORDABLE_PAIRS = 500_000
+SIGNATURE = "grams int, bitmap long, bands array<long>"
+# Keeps a bound that is met exactly from being missed by a floating-point error.
+MARGIN = 1e-9
 
 
-def _band_keys(gram_hashes: pa.Array) -> pa.Array:
-    """For each non-empty list of hashes, one key per band."""
+def _signatures(gram_hashes: pa.Array) -> pa.Array:
+    """For each non-empty list of hashes: its length, one bit per hash, and one key per band."""
     values = gram_hashes.flatten().to_numpy().view(np.uint64)
     starts = gram_hashes.offsets.to_numpy()[:-1] - gram_hashes.offsets[0].as_py()
-    factors = np.random.default_rng(0).integers(2**64, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64)
+    factors = np.random.default_rng(0).integers(0, 2**64, (BANDS, HASHES_PER_BAND), np.uint64)
     keys = np.zeros((len(gram_hashes), BANDS), np.uint64)
     for (band, _), factor in np.ndenumerate(factors | np.uint64(1)):
         keys[:, band] += np.minimum.reduceat(values * factor, starts)
-    per_row = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS)
-    return per_row.cast(pa.list_(pa.int64()))
+    bands = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS)
+    bitmaps = np.bitwise_or.reduceat(np.uint64(1) << (values % np.uint64(64)), starts)
+    return pa.StructArray.from_arrays(
+        [gram_hashes.value_lengths(), bitmaps.view(np.int64), bands.cast(pa.list_(pa.int64()))],
+        ["grams", "bitmap", "bands"],
+    )
 
 
 def _split_by_rare_trigrams(entries: DataFrame, threshold: float) -> DataFrame:
@@ -42,10 +52,11 @@ def _split_by_rare_trigrams(entries: DataFrame, threshold: float) -> DataFrame:
     threshold share one of their first few, and what crowds the bucket comes last.
     """
     grams = entries.withColumn("gram", F.explode(trigrams(F.col("text"))))
+    frequencies = grams.groupBy("bucket", "gram").count()
     rarest_first = Window.partitionBy("bucket", "block", "text").orderBy("count", "gram")
-    needed = F.col("grams") - F.ceil(threshold * F.col("grams") - 1e-9) + 1
+    needed = F.col("grams") - F.ceil(threshold * F.col("grams") - MARGIN) + 1
     return (
-        grams.join(grams.groupBy("bucket", "gram").count().hint("merge"), ["bucket", "gram"])
+        join_groups(grams, frequencies.hint("merge"), ["bucket", "gram"])
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where(F.col("rarity") <= needed)
         .withColumn("bucket", F.xxhash64("bucket", "gram"))
@@ -53,6 +64,16 @@ def _split_by_rare_trigrams(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _may_reach(threshold: float) -> Column:
+    """Each bit in which two bitmaps differ stands for a trigram that only one string has."""
+    unshared = F.greatest(
+        F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap"))),
+        F.abs(F.col("left_grams") - F.col("right_grams")),
+    )
+    allowed = (F.col("left_grams") + F.col("right_grams")) * (1 - threshold) / (1 + threshold)
+    return unshared <= allowed + MARGIN
+
+
 def similar_by_trigrams(
     strings: DataFrame,
     block: Sequence[str],
@@ -65,16 +86,16 @@ def similar_by_trigrams(
 
     Null is a block like any other. Thresholds below 0.8 miss more pairs.
     """
-    distinct = (
+    hashes = F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram))
+    signed = materialise(
         strings.select(F.struct(*block).alias("block"), F.col(text).alias("text"))
         .where(F.length("text") >= 3)
         .distinct()
-        .withColumn("hashes", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
+        .withColumn("signature", F.arrow_udf(_signatures, SIGNATURE)(hashes))
+        .select("block", "text", "signature.*")
     )
-    bands = F.arrow_udf(_band_keys, "array<bigint>")("hashes").alias("bands")
-    signed = materialise(distinct.select("block", "text", F.array_size("hashes").alias("grams"), bands))
     entries = signed.withColumn("band", F.explode("bands")).select(
-        F.xxhash64("block", "band").alias("bucket"), "block", "text", "grams"
+        F.xxhash64("block", "band").alias("bucket"), "block", "text", "grams", "bitmap"
     )
 
     crowded, found = materialise_measured(
@@ -82,18 +103,22 @@ def similar_by_trigrams(
         pairs=total(F.pow("count", 2) / 2),
     )
     if found["pairs"] > affordable_pairs:
-        split = _split_by_rare_trigrams(entries.join(crowded, "bucket", "semi"), threshold)
-        entries = entries.join(crowded, "bucket", "anti").unionByName(materialise(split))
+        split = _split_by_rare_trigrams(join_groups(entries, crowded, ["bucket"], "semi"), threshold)
+        entries = join_groups(entries, crowded, ["bucket"], "anti").unionByName(materialise(split))
 
-    sizes = [F.col("left_grams"), F.col("right_grams")]
-    similarity = jaccard(F.col("left_set"), F.col("right_set")).alias("similarity")
-    return (
-        entries.toDF("bucket", "block", "left", "left_grams")
-        .join(entries.toDF("bucket", "block", "right", "right_grams").hint("merge"), ["bucket", "block"])
-        .where((F.col("left") < F.col("right")) & (F.least(*sizes) / F.greatest(*sizes) >= threshold))
+    def side(name: str) -> DataFrame:
+        return entries.toDF("bucket", "block", name, f"{name}_grams", f"{name}_bitmap")
+
+    candidates = (
+        side("left")
+        .join(side("right").hint("merge"), ["bucket", "block"])
+        .where(_may_reach(threshold) & (F.col("left") < F.col("right")))
         .select("block.*", "left", "right")
         .distinct()
-        .withColumns({f"{side}_set": trigrams(F.col(side)) for side in ("left", "right")})
-        .select(*block, "left", "right", F.explode(F.array(similarity)).alias("similarity"))
+        .withColumns({f"{name}_set": trigrams(F.col(name)) for name in ("left", "right")})
+    )
+    return (
+        with_costly_column(candidates, "similarity", jaccard(F.col("left_set"), F.col("right_set")))
         .where(F.col("similarity") >= threshold)
+        .drop("left_set", "right_set")
     )

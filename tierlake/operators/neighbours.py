@@ -19,6 +19,7 @@ from tierlake.operators.cells import (
     cell_index,
     norm,
 )
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise
 
 MILLIMETRES_PER_KM = 1e6
@@ -27,6 +28,14 @@ TIE_MARGIN_KM = 2 / MILLIMETRES_PER_KM
 # From 250 m up to a cube that is larger than the Earth.
 STARTING_SIDES = [4.0**power for power in range(-1, 8)]
 SEEKER = (*POSITION, "owner")
+# Shifts, and the masks to apply after them, that put a zero between all bits of a 32-bit number.
+BIT_SPREADING = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
 
 
 class _NearestSearch(CellSearch):
@@ -60,34 +69,40 @@ def _differ(owner: Column, other: Column) -> Column:
     return F.coalesce(owner != other, F.lit(True))
 
 
-def _z_order() -> Column:
-    """A sort key that keeps most near positions near: the coordinates' bits, interleaved."""
-
-    def spread_bits(degrees: Column) -> Column:
-        return F.conv(F.bin(F.floor((degrees + 180) * 2**21)), 4, 10).cast("long")
-
-    return 2 * spread_bits(F.col("longitude")) + spread_bits(F.col("latitude"))
+def _with_z_order(points: DataFrame) -> DataFrame:
+    """Add `curve`, a key that keeps most near positions near: their bits, interleaved."""
+    bits = {f"{name}_bits": F.floor((F.col(name) + 180) * 2**21) for name in POSITION}
+    points = points.withColumns(bits)
+    for shift, mask in BIT_SPREADING.items():
+        step = {name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}") for name in bits}
+        points = points.withColumns(step)
+    curve = 2 * F.col("longitude_bits") + F.col("latitude_bits")
+    return points.withColumn("curve", curve).drop(*bits)
 
 
 def _with_first_reach(seekers: DataFrame, count: int) -> DataFrame:
     """Give each seeker a reach that holds `count` others, from its neighbours in Z-order."""
     along = Window.partitionBy("stretch").orderBy("curve")
-    other = F.struct(*AXES, "owner")
-
-    def distance_to(found: Column) -> Column:
-        apart = norm(found[axis] - F.col(axis) for axis in AXES)
-        return F.when(_differ(found["owner"], F.col("owner")), apart)
-
     steps = [step for step in range(-count - 2, count + 3) if step]
-    distances = F.transform(F.array(*(F.lag(other, step).over(along) for step in steps)), distance_to)
-    enough = F.coalesce(F.array_sort(distances)[count - 1], F.lit(2 * EARTH_RADIUS_KM))
-    side = F.pow(4, F.ceil(F.log(4.0, 2 * F.col("reach"))))
+    others = {
+        f"other_{number}": F.lag(F.struct(*AXES, "owner"), step).over(along)
+        for number, step in enumerate(steps)
+    }
+
+    def distance_to(other: Column) -> Column:
+        apart = norm(other[axis] - F.col(axis) for axis in AXES)
+        counts = other.isNotNull() & _differ(other["owner"], F.col("owner"))
+        return F.when(counts, apart).otherwise(2 * EARTH_RADIUS_KM)
+
+    enough = F.sort_array(F.array(*(distance_to(F.col(name)) for name in others)))[count - 1]
+    side = F.greatest(F.pow(4, F.ceil(F.log(4.0, 2 * F.col("reach")))), F.lit(STARTING_SIDES[0]))
     return (
-        seekers.withColumn("curve", _z_order())
+        _with_z_order(seekers)
         .repartitionByRange("curve", "owner")
         .withColumn("stretch", F.spark_partition_id())
+        .withColumns(others)
         .select(*seekers.columns, (enough + TIE_MARGIN_KM).alias("reach"))
-        .withColumn("side", F.least(F.greatest(side, F.lit(STARTING_SIDES[0])), F.lit(STARTING_SIDES[-1])))
+        .withColumn("side", F.least(side, F.lit(STARTING_SIDES[-1])))
     )
 
 
@@ -99,7 +114,7 @@ def nearest_neighbours(
     Distances that agree to the millimetre are ordered by `row_id`. Rows with one position and owner
     search together, and of the rows at one position only the first few can ever be chosen.
     """
-    rows = materialise(points.select(F.col(row_id).alias("row"), F.col(owner).alias("owner"), *POSITION))
+    rows = materialise(points.select(row_id, *POSITION, owner).toDF("row", *SEEKER))
     # A seeker without an owner finds its own row too, which is taken out at the end.
     wanted = count + 1
 
@@ -121,12 +136,10 @@ def nearest_neighbours(
         first(wanted, candidates, SEEKER, "neighbour")
         .groupBy(*SEEKER)
         .agg(F.sort_array(F.collect_list("neighbour")).alias("nearest"))
-        .select(F.struct(*SEEKER).alias("seeker"), "nearest")
     )
     others = F.slice(F.filter("nearest", lambda found: found["row"] != F.col("row")), 1, count)
     return (
-        rows.select("row", F.struct(*SEEKER).alias("seeker"))
-        .join(nearest, "seeker")
+        join_groups(rows, nearest, SEEKER)
         .select("row", F.posexplode(others).alias("at", "neighbour"))
         .select(
             F.col("row").alias(row_id),
@@ -167,14 +180,15 @@ def _weighted_targets(members: DataFrame, by: Sequence[str]) -> DataFrame:
         *(F.min(f"target_{axis}").alias(f"from_{axis}") for axis in AXES),
         *(F.max(f"target_{axis}").alias(f"to_{axis}") for axis in AXES),
     )
+    anchor = F.min(F.struct(*place)).alias("anchor")
     scattered = (
         placed.groupBy(*by, "member")
-        .agg(extent.alias("extent"), F.min(F.struct(*place)).alias("anchor"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(extent.alias("extent"), anchor, F.count("*").alias("places"))
+        .where(F.col("places") > 1)
     )
     is_weighed = F.col("anchor").isNull() | (F.col("anchor") == F.struct(*place))
     return (
-        placed.join(scattered, [*by, "member"], "left")
+        join_groups(placed, scattered, [*by, "member"], "left")
         .withColumn("member", F.when(F.col("anchor").isNotNull(), F.col("member")))
         .groupBy(*by, *place, "member", "extent")
         .agg(F.count_if(is_weighed).alias("weight"))

@@ -62,7 +62,9 @@ def lower_medians(
     """
     values = df.unpivot([*keys, row_id], list(columns), "_column", "_value")
     numbered = number_rows(values, [*keys, "_column"], [F.col("_value"), F.col(row_id)])
-    medians = [F.max(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns]
+    medians = [
+        F.max(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns
+    ]
     return (
         numbered.where(F.col("position") == F.ceil(F.col("group_size") / 2))
         .groupBy(*keys, "group_size")

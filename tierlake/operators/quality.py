@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.counts import most_frequent, total
+from tierlake.operators.joins import join_groups
+from tierlake.session import small_frame
 
 
 def with_repeat_flag(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -16,7 +18,7 @@ def with_repeat_flag(df: DataFrame, key: str, name: str) -> DataFrame:
         .agg((F.count("*") > 1).alias(name))
         .where(F.col(name))
     )
-    return df.join(repeated, key, "left").fillna({name: False})
+    return join_groups(df, repeated, [key], "left").fillna({name: False})
 
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
@@ -42,8 +44,9 @@ def rule_results(checked: DataFrame, broken: str, rule_names: Sequence[str]) ->
 
 def profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Exact figures on each text field, from one scan that counts every value of every field."""
-    counted = df.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
-    every_field = df.sparkSession.range(1).select(F.explode(F.lit(list(fields))).alias("field_name"))
+    values = df.unpivot([], list(fields), "field_name", "value")
+    counted = values.groupBy("field_name", "value").count()
+    every_field = small_frame(df.sparkSession, [(name,) for name in fields], "field_name string")
     value, count = F.col("value"), F.col("count")
     return (
         counted.unionByName(every_field, allowMissingColumns=True)

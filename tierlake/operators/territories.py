@@ -74,7 +74,8 @@ def _nearest_hub(hubs: np.ndarray) -> Column:
     """A struct of the squared distance to the nearest hub, `apart`, and its index, `hub`."""
 
     def option(index: int, hub: list[float]) -> Column:
-        apart = " + ".join(f"pow({axis} - ({value!r}d), 2)" for axis, value in zip(AXES, hub))
+        gaps = [f"({axis} - ({value!r}d))" for axis, value in zip(AXES, hub)]
+        apart = " + ".join(f"{gap} * {gap}" for gap in gaps)
         return F.expr(f"named_struct('apart', {apart}, 'hub', {index})")
 
     return F.array_min(F.array(*(option(*entry) for entry in enumerate(hubs.tolist()))))
@@ -85,7 +86,7 @@ def _settle(points: DataFrame, hubs: np.ndarray, tolerance_km: float) -> np.ndar
     while True:
         nearest = _nearest_hub(hubs)
         served, centres, _ = _centres(points, nearest["hub"])
-        if idle := set(range(len(hubs))) - {hub for hub, in served}:
+        if idle := set(range(len(hubs))) - {hub for (hub,) in served}:
             hubs = hubs.copy()
             hubs[min(idle)] = points.agg(F.max(F.struct(nearest["apart"], *AXES))).first()[0][1:]
             continue

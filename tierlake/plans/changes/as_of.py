@@ -8,6 +8,7 @@ from tierlake.listings import STATE, silver_state
 from tierlake.operators.changes import VERSION, is_delete
 from tierlake.operators.clean import union_batches
 from tierlake.operators.counts import total
+from tierlake.operators.joins import join_groups
 from tierlake.operators.snapshots import Calendar
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
@@ -48,9 +49,10 @@ def state_counts_over_time(listings: DataFrame, changes: DataFrame) -> DataFrame
         return steps.select("view", "day", F.col(side)[STATE].alias(STATE), delta)
 
     first_changes = steps.where(F.col("before").isNull()).select("view", "id", "day")
+    replaced = join_groups(original, first_changes, ["id"])
     deltas = union_batches(
         original.groupBy(STATE).agg(F.count("*").alias("delta")),
-        original.join(first_changes, "id").select("view", "day", STATE, F.lit(-1).alias("delta")),
+        replaced.select("view", "day", STATE, F.lit(-1).alias("delta")),
         differences("now", 1),
         differences("before", -1),
     )
@@ -59,7 +61,8 @@ def state_counts_over_time(listings: DataFrame, changes: DataFrame) -> DataFrame
         return total(F.when(F.coalesce("view", F.lit(view)) == view, F.col("delta"))).alias(view)
 
     def count_on_date(view: str) -> Column:
-        so_far = F.filter("days", lambda day: day["day"].isNull() | (day["day"] <= F.col("as_of_date")))
+        as_of = F.col("as_of_date")
+        so_far = F.filter("days", lambda day: F.coalesce(day["day"], as_of) <= as_of)
         return F.aggregate(so_far[view], F.lit(0).cast("long"), lambda a, b: a + b).alias(view)
 
     return (

@@ -9,6 +9,7 @@ from tierlake.listings import LISTINGS
 from tierlake.operators.changes import VERSION, is_delete, newer_than, winning_changes
 from tierlake.operators.clean import conform, to_silver, union_batches
 from tierlake.operators.counts import add_counts
+from tierlake.operators.joins import join_groups
 from tierlake.plans.changes.batches import daily_batches
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
@@ -20,8 +21,8 @@ INITIAL = "initial"
 class IncrementalGold:
     """Gold counts, and a ledger of the signed entries that each id has contributed to them.
 
-    A winning change cancels its id's earlier entries and adds one to its new group. A batch is first
-    appended to the ledger and then added to gold. Both writes carry the batch's name as their
+    A winning change cancels its id's earlier entries and adds one to its new group. A batch is
+    first appended to the ledger and then added to gold. Both writes carry the batch's name as their
     token, so a batch takes effect once however often it is replayed or interrupted. A name must
     therefore always stand for the same changes.
     """
@@ -42,11 +43,11 @@ class IncrementalGold:
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Move the counts by a batch's changes that are newer than all before them."""
         ledger = self._ledger.read_for_update()
-        applied = ledger.where(F.col("batch") != INITIAL)
+        applied = ledger.where((F.col("batch") != INITIAL) & F.col("change_id").isNotNull())
         newer = materialise(newer_than(winning_changes(changes, *self.keys), applied))
 
         cancelled = (
-            ledger.join(newer, "id", "semi")
+            join_groups(ledger, newer, ["id"], "semi")
             .groupBy("id", *self.keys)
             .agg((-F.sum("delta")).alias("delta"))
             .where(F.col("delta") != 0)

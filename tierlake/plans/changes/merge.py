@@ -8,6 +8,7 @@ from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
 from tierlake.operators.changes import VERSION, is_delete, newer_than, winning_changes
 from tierlake.operators.clean import to_silver
+from tierlake.operators.joins import join_groups
 from tierlake.plans.changes.batches import daily_batches
 from tierlake.session import materialise_measured
 from tierlake.sources.inputs import read_input
@@ -48,9 +49,9 @@ class MergedSilver:
             return 0
         column, stored = self.spec.partition_column, self.table.read_for_update()
         arriving = newer.where(~is_delete()).select(*stored.columns)
-        leaving = stored.join(newer, "id", "semi")
+        leaving = join_groups(stored, newer, ["id"], "semi")
         if touched := partition_values(leaving.unionByName(arriving), column):
-            staying = self.table.read(only=touched).join(newer, "id", "anti")
+            staying = join_groups(self.table.read(only=touched), newer, ["id"], "anti")
             self.table.replace_partitions(staying.unionByName(arriving), touched)
         self._versions.append(newer)
         return seen["ids"]

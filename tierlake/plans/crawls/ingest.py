@@ -11,6 +11,7 @@ from tierlake.functions.payloads import text_schema
 from tierlake.listings import LISTINGS
 from tierlake.operators import crawls
 from tierlake.operators.crawls import CRAWL, MAX_ATTEMPTS, PAGE, REQUEST
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -68,16 +69,14 @@ def ingest(
         .groupBy("feed_id")
         .agg(F.max("run_date").alias("run_date"))
     )
-    incoming = good.join(newest, list(CRAWL), "semi").select(*CRAWL, "stop_page")
-    wanted = pages.join(incoming, list(CRAWL)).where(crawls.is_ready()).select(*REQUEST)
-    answers = responses.join(wanted, list(REQUEST), "semi").dropDuplicates(list(PAGE))
+    incoming = good.join(newest, list(CRAWL), "semi")
+    wanted = crawls.ready_pages(pages, incoming).select(*REQUEST)
+    answers = join_groups(responses.select(*REQUEST, "body"), wanted, REQUEST, "semi").distinct()
 
     bronze = snapshot_table(lake, spec).as_lines()
-    kept = (
-        bronze.read_for_update()
-        .withColumn("feed_id", F.get_json_object("line", "$.feed_id").cast("long"))
-        .join(incoming, "feed_id", "anti")
-    )
+    feed_id = F.get_json_object("line", "$.feed_id").cast("long")
+    stored = bronze.read_for_update().withColumn("feed_id", feed_id)
+    kept = join_groups(stored, incoming, ["feed_id"], "anti")
     records = bronze.replace(crawls.record_lines(answers, PAGE).union(kept.select("line")))
     dates.replace(newest)
     lake.report_figures("ingest", records=records, failed_crawls=failed.rows)

@@ -26,11 +26,7 @@ def run_ledger(responses: DataFrame, spec: DatasetSpec = LISTINGS) -> DataFrame:
     runs = materialise(crawls.crawl_status(pages, crawls.ready_total("uncastable")))
     done = F.col("complete") & (F.col("uncastable") == 0)
 
-    raw = (
-        pages.join(runs.where(done).select(*CRAWL, "stop_page"), list(CRAWL))
-        .where(crawls.is_ready())
-        .select(*CRAWL, F.inline("records"))
-    )
+    raw = crawls.ready_pages(pages, runs.where(done)).select(*CRAWL, F.inline("records"))
     gold = (
         gold_counts(to_silver(raw, spec, keep=CRAWL), spec, per=CRAWL)
         .groupBy(*CRAWL)
@@ -82,10 +78,8 @@ def page_overlap(responses: DataFrame, key: str = "id") -> DataFrame:
     graded = crawls.grade_responses(responses, [key])
     pages = materialise(crawls.page_answers(graded, F.col("records")[key].alias("ids")))
     # The empty page stays in as a row without a position, so that an empty crawl is reported too.
-    served = (
-        pages.join(crawls.crawl_ends(pages).where("complete"), list(CRAWL))
-        .where(crawls.is_ready())
-        .select(*CRAWL, "stop_page", "page", F.posexplode_outer("ids").alias("at", "id"))
+    served = crawls.ready_pages(pages, crawls.crawl_ends(pages).where("complete")).select(
+        *CRAWL, "stop_page", "page", F.posexplode_outer("ids").alias("at", "id")
     )
     per_id = served.groupBy(*CRAWL, "stop_page", "id").agg(
         F.count("at").alias("copies"), (F.min("page") < F.max("page")).alias("several_pages")

@@ -25,15 +25,10 @@ def page_outcomes(
     responses: DataFrame, pattern: str = ENDPOINT_PATTERN, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Per page of a request log: the attempts and waits it took, and its size or last error."""
-    is_last = F.col("attempt") == policy.attempts
-    pages = (
-        crawls.grade_responses(responses)
-        .groupBy(*PAGE)
-        .agg(
-            crawls.first_success("status", "record_count", attempts=policy.attempts).alias("answer"),
-            F.max(F.when(is_last, F.struct("status", "error"))).alias("last"),
-        )
-    )
+    answer = crawls.first_success("status", "record_count", attempts=policy.attempts)
+    last = F.max(F.when(F.col("attempt") == policy.attempts, F.struct("status", "error")))
+    graded = crawls.grade_responses(responses)
+    pages = graded.groupBy(*PAGE).agg(answer.alias("answer"), last.alias("last"))
     attempts = F.coalesce("answer.attempt", F.lit(policy.attempts))
     waited = policy.first_wait_seconds * (F.pow(2, attempts - 1) - 1)
     error = F.when(F.col("answer").isNull(), F.coalesce("last.error", F.lit("timeout")))
@@ -96,15 +91,15 @@ def decode_pages(responses: DataFrame, spec: DatasetSpec = LISTINGS) -> DataFram
     Nothing is lost silently: a broken body gives one row with `record_pos` 0, and a value that does
     not fit its type becomes null. Both say so in `problem`.
     """
-    served = responses.where(F.col("status") < 400).dropDuplicates(list(REQUEST))
+    served = responses.where(F.col("status") < 400).select(*REQUEST, "status", "body").distinct()
     records = (
         crawls.grade_responses(served, spec.fields)
         .where(~F.col("record_count").eqNullSafe(0))
         .select(*REQUEST, "error", F.posexplode_outer("records").alias("at", "record"))
     )
     problem = F.coalesce("error", F.when(fails_cast(F.col("record"), spec), spec.cast_problem))
-    position = F.coalesce(F.col("at") + 1, F.lit(0))
-    raw = records.select(*REQUEST, position.alias("record_pos"), problem.alias("problem"), "record.*")
+    position = F.coalesce(F.col("at") + 1, F.lit(0)).alias("record_pos")
+    raw = records.select(*REQUEST, position, problem.alias("problem"), "record.*")
     return conform(raw, spec.schema, keep=[*REQUEST, "record_pos", "problem"])
 
 

@@ -9,6 +9,7 @@ from tierlake.listings import LISTINGS, located
 from tierlake.operators.cells import DEFAULT_CROWDING, POSITION, Crowding
 from tierlake.operators.counts import total
 from tierlake.operators.density import density_clusters
+from tierlake.operators.joins import join_groups
 from tierlake.operators.neighbours import count_distinct_within, nearest_neighbours
 from tierlake.operators.territories import place_hubs
 from tierlake.session import materialise
@@ -29,7 +30,8 @@ def grid_counts(points: DataFrame, zooms: Sequence[int] = CELLS_PER_DEGREE) -> D
             F.floor(F.col("latitude") * zoom).cast("int").alias("cell_y"),
         )
         .agg(
-            F.count("*").alias(LISTINGS.measure), F.count_distinct("brewery_type").alias("type_count")
+            F.count("*").alias(LISTINGS.measure),
+            F.count_distinct("brewery_type").alias("type_count"),
         )
     )
 
@@ -52,7 +54,7 @@ def competitors(
     around = count_distinct_within(rows, rows.where(is_member), radius_km, ["market"], crowding)
     others = F.col("members") - is_member.cast("int")
     return (
-        rows.join(around, [*POSITION, "market"], "left")
+        join_groups(rows, around, [*POSITION, "market"], "left")
         .groupBy("record_no")
         .agg(
             total(F.when(market == all_types, others)).alias("competitors"),
@@ -86,7 +88,8 @@ def find_brewery_districts(
     spark: SparkSession, data_dir: str, radius_km: float = 0.5, min_rows: int = 4
 ) -> DataFrame:
     """Find dense districts from coordinates alone, regardless of city and state borders."""
-    districts = density_clusters(_located_listings(spark, data_dir), "record_no", radius_km, min_rows)
+    points = _located_listings(spark, data_dir)
+    districts = density_clusters(points, "record_no", radius_km, min_rows)
     return districts.withColumnRenamed("cluster", "district_no")
 
 

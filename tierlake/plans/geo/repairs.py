@@ -8,6 +8,7 @@ from tierlake.functions.text import folded, is_blank
 from tierlake.listings import STATE, UNKNOWN_STATE, located, with_coordinates
 from tierlake.operators.cells import POSITION
 from tierlake.operators.counts import most_frequent
+from tierlake.operators.joins import join_groups
 from tierlake.operators.ordering import lower_medians
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
@@ -24,6 +25,7 @@ def recover_states(listings: DataFrame) -> DataFrame:
     rows = listings.select("record_no", STATE, *(folded(F.col(name)).alias(name) for name in city))
     polls = (
         rows.where(~is_blank(F.col(STATE)))
+        .dropna(subset=city)
         .groupBy(*city, STATE)
         .count()
         .groupBy(*city)
@@ -35,16 +37,15 @@ def recover_states(listings: DataFrame) -> DataFrame:
     )
     majority = F.when(2 * F.col("votes") > F.col("witnesses"), F.col("leader"))
     return (
-        rows.where(is_blank(F.col(STATE)))
-        .join(polls, city, "left")
+        join_groups(rows.where(is_blank(F.col(STATE))), polls, city, "left")
         .withColumn("filled_state", majority.otherwise(UNKNOWN_STATE))
         .select("record_no", "filled_state", "witnesses", "votes")
         .fillna(0)
     )
 
 
-def _donor_groups() -> dict[str, Column]:
-    """A listing's groups of donors, best first. A group with a null in its key is null."""
+def _donor_groups() -> Column:
+    """A listing's groups of donors, best first, without those that have a null in their key."""
     postal_area = F.substring("postal_code", 1, POSTAL_AREA_LENGTH)
 
     def group(basis: str, area: Column) -> Column:
@@ -52,29 +53,23 @@ def _donor_groups() -> dict[str, Column]:
         key = F.struct(F.lit(basis).alias("basis"), "country", "city", area.alias("area"))
         return F.when(is_whole, key)
 
-    return {"postal_code": group("postal_code", postal_area), "city": group("city", F.col(STATE))}
+    return F.array_compact(F.array(group("postal_code", postal_area), group("city", F.col(STATE))))
 
 
 def estimate_positions(listings: DataFrame) -> DataFrame:
     """For each listing that is not located, the median position of its postal area or its city."""
-    groups = F.array_compact(F.array(*_donor_groups().values()))
-    rows = materialise(
-        with_coordinates(listings).select(
-            "record_no", "located", *POSITION, F.posexplode(groups).alias("choice", "group")
-        )
-    )
+    groups = F.posexplode_outer(_donor_groups()).alias("choice", "group")
+    rows = materialise(with_coordinates(listings).select("record_no", "located", *POSITION, groups))
     requests = rows.where(~F.col("located")).select("record_no", "choice", "group")
-    donors = rows.where("located").join(requests.select("group").distinct(), "group", "semi")
+    wanted = requests.select("group").dropna().distinct()
+    donors = join_groups(rows.where("located"), wanted, ["group"], "semi")
+    medians = lower_medians(donors, ["group"], POSITION, "record_no")
     estimate = F.struct("group.basis", F.col("group_size").alias("donors"), *POSITION)
-    estimates = (
-        requests.join(lower_medians(donors, ["group"], POSITION, "record_no"), "group")
-        .groupBy("record_no")
-        .agg(F.min_by(estimate, "choice").alias("estimate"))
-    )
+    best = F.min_by(estimate, F.when(F.col("group_size").isNotNull(), F.col("choice")))
     return (
-        with_coordinates(listings)
-        .where(~F.col("located"))
-        .join(estimates, "record_no", "left")
+        join_groups(requests, medians, ["group"], "left")
+        .groupBy("record_no")
+        .agg(best.alias("estimate"))
         .select("record_no", "estimate.*")
         .fillna({"basis": "none", "donors": 0})
     )
@@ -93,13 +88,14 @@ def misplaced_positions(listings: DataFrame) -> DataFrame:
         return distance_km(north, east, F.col("centre_latitude"), F.col("centre_longitude"))
 
     latitude, longitude = map(F.col, POSITION)
+    is_swapped = is_latitude(longitude) & (from_centre(longitude, latitude) <= MISPLACED_KM)
     cause = (
-        F.when(is_latitude(longitude) & (from_centre(longitude, latitude) <= MISPLACED_KM), "swapped")
+        F.when(is_swapped, "swapped")
         .when(from_centre(latitude, -longitude) <= MISPLACED_KM, "longitude_sign")
         .otherwise("other")
     )
     return (
-        rows.join(centres, list(CITY))
+        join_groups(rows, centres, CITY)
         .withColumn("distance_km", from_centre(latitude, longitude))
         .where(F.col("distance_km") > MISPLACED_KM)
         .select("record_no", "distance_km", cause.alias("likely_cause"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import folded, is_blank
+from tierlake.operators.joins import join_groups
 from tierlake.operators.snapshots import DATE, Calendar, standing_records
 from tierlake.plans.learning import models
 from tierlake.session import materialise, small_frame
@@ -26,12 +27,9 @@ RESULT_SCHEMA = "id string, cutoff_date date, delisted boolean, risk double"
 
 def sightings(snapshots: DataFrame) -> DataFrame:
     """The features of each id on each date on which it is listed."""
-    described = standing_records(
-        snapshots,
-        F.coalesce(folded(F.col("brewery_type")), F.lit("")).alias("kind"),
-        *(is_blank(F.col(field)).cast("double").alias(f"lacks_{field}") for field in OPTIONAL_FIELDS),
-    )
-    return described.select("id", DATE, "record.*")
+    kind = F.coalesce(folded(F.col("brewery_type")), F.lit("")).alias("kind")
+    gaps = [is_blank(F.col(name)).cast("double").alias(f"lacks_{name}") for name in OPTIONAL_FIELDS]
+    return standing_records(snapshots, kind, *gaps).select("id", DATE, "record.*")
 
 
 def training_examples(seen: DataFrame) -> DataFrame:
@@ -40,12 +38,14 @@ def training_examples(seen: DataFrame) -> DataFrame:
     usual = statistics.median(sizes.values()) if sizes else 0
     trusted = sorted(day for day, size in sizes.items() if size >= SMALLEST_TRUSTED_SHARE * usual)
     outcome_dates = [
-        (day, later) for day in sizes for later in trusted[bisect.bisect_left(trusted, day + HORIZON) :][:1]
+        (day, trusted[at])
+        for day in sizes
+        if (at := bisect.bisect_left(trusted, day + HORIZON)) < len(trusted)
     ]
     follow_ups = small_frame(seen.sparkSession, outcome_dates, f"{DATE} date, outcome_date date")
     still_listed = seen.select("id", F.col(DATE).alias("outcome_date"), F.lit(False).alias("label"))
     return (
-        seen.join(follow_ups, DATE)
+        join_groups(seen, follow_ups, [DATE])
         .join(still_listed, ["id", "outcome_date"], "left")
         .fillna({"label": True})
     )

@@ -60,11 +60,9 @@ def compare_pairs(pairs: DataFrame, listings: DataFrame) -> tuple[DataFrame, lis
         "north": F.when(F.col("located"), F.col("latitude")),
         "east": F.when(F.col("located"), F.col("longitude")),
     }
-    records = materialise(
-        with_coordinates(listings.join(wanted, "record_no")).select(
-            "record_no", F.struct(*(part.alias(name) for name, part in parts.items())).alias("record")
-        )
-    )
+    record = F.struct(*(part.alias(name) for name, part in parts.items())).alias("record")
+    paired = with_coordinates(listings.join(wanted, "record_no"))
+    records = materialise(paired.select("record_no", record))
     features = _comparisons(F.col("left"), F.col("right"))
     compared = (
         pairs.join(records.toDF("left_no", "left"), "left_no")
@@ -108,5 +106,5 @@ def learn_duplicate_matcher(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Learn from the labelled pairs of listings, and decide the pairs that have no verdict yet."""
-    verdicts, listings = (read_input(spark, data_dir, name) for name in ("match_labels", "breweries"))
-    return match_pairs(verdicts, listings, Lake(spark, lake_root))
+    verdicts = read_input(spark, data_dir, "match_labels")
+    return match_pairs(verdicts, read_input(spark, data_dir, "breweries"), Lake(spark, lake_root))

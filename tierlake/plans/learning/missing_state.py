@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.text import folded
 from tierlake.listings import STATE, with_coordinates
 from tierlake.operators.counts import most_frequent
+from tierlake.operators.joins import join_groups
 from tierlake.plans.learning import models
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
@@ -25,7 +26,8 @@ ANYWHERE = "anywhere"
 
 
 def clues() -> Column:
-    country, city, postal_code = (folded(F.col(name)) for name in ("country", "city", "postal_code"))
+    """The places, from coarse to fine, that a listing's own fields put it in."""
+    country, city, postal_code = map(folded, map(F.col, ("country", "city", "postal_code")))
 
     def clue(kind: str, *parts: Column) -> Column:
         return F.concat(F.lit(kind), *(F.concat(F.lit("|"), part.cast("string")) for part in parts))
@@ -63,8 +65,7 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `predicted_state` with the most votes."""
     fallback = model.where(F.col("clue") == ANYWHERE).first()
     elected = (
-        rows.select("record_no", F.explode("clues").alias("clue"))
-        .join(model, "clue")
+        join_groups(rows.select("record_no", F.explode("clues").alias("clue")), model, ["clue"])
         .groupBy("record_no", "state")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("record_no")

@@ -16,6 +16,7 @@ from tierlake.sources.lake import Lake
 
 TRAINING, HELD_OUT, UNLABELLED = "training", "held_out", "unlabelled"
 HOLD_OUT_ONE_IN = 5
+PRIOR_WEIGHT = 0.01
 
 # Sums of doubles differ in their last digits from run to run; scores are cut off above that.
 SCORE_DIGITS = 6
@@ -58,7 +59,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], path: str, penalt
     weighted = examples.groupBy(*features, F.col("label").cast("double").alias("label")).agg(
         F.count("*").cast("double").alias("weight")
     )
-    prior = small_frame(examples.sparkSession, [(0.0, 0.01), (1.0, 0.01)], "label double, weight double")
+    faint = [(0.0, PRIOR_WEIGHT), (1.0, PRIOR_WEIGHT)]
+    prior = small_frame(examples.sparkSession, faint, "label double, weight double")
     training = weighted.unionByName(prior, allowMissingColumns=True)
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14),

@@ -48,8 +48,8 @@ def shared_hosts(listings: DataFrame) -> DataFrame:
 def standard_addresses(listings: DataFrame) -> DataFrame:
     """Each listing's house number, street and unit, and a key that is equal for equal addresses.
 
-    The street line is `address_1`, or `street` if that is blank; a unit may be on any line. The key
-    leaves out the unit, which listings often omit, and needs all of country, city and house number.
+    The street line is `address_1`, or `street` if that is blank; a unit may be on any line. The
+    key needs country, city, street and house number, but not the unit, which listings often omit.
     """
     line = F.when(is_blank(F.col("address_1")), F.col("street")).otherwise(F.col("address_1"))
     tidied = F.struct(
@@ -70,8 +70,8 @@ def standard_addresses(listings: DataFrame) -> DataFrame:
         .when(house_number.isNull(), "no_house_number")
         .otherwise("ok")
     )
-    bar = F.lit("|")
-    key = F.concat(folded(F.col("country")), bar, folded(F.col("city")), bar, street_name, bar, house_number)
+    country, city, bar = folded(F.col("country")), folded(F.col("city")), F.lit("|")
+    key = F.concat(country, bar, city, bar, street_name, bar, house_number)
     return parsed.select(
         "record_no", "address.*", status.alias("address_status"), key.alias("address_key")
     )

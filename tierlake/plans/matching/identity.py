@@ -7,6 +7,7 @@ from tierlake.functions.contacts import phone_digits, site_key
 from tierlake.listings import FIELDS
 from tierlake.operators.changes import is_delete, winning_changes
 from tierlake.operators.graphs import connected_components, follow_pointers
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -28,27 +29,28 @@ def listing_clusters(listings: DataFrame) -> DataFrame:
         .agg(F.min("record_no").alias("first"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
     )
-    links = mentions.join(shared, ["kind", "key"]).select("record_no", "first")
-    clustered = rows.join(
-        connected_components(links).withColumnRenamed("node", "record_no"), "record_no", "left"
-    ).select("record_no", "filled", F.coalesce("component", "record_no").alias("cluster_no"))
+    links = join_groups(mentions, shared, ["kind", "key"]).select("record_no", "first")
+    components = connected_components(links).withColumnRenamed("node", "record_no")
+    clustered = rows.join(components, "record_no", "left").select(
+        "record_no", "filled", F.coalesce("component", "record_no").alias("cluster_no")
+    )
     clusters = clustered.groupBy("cluster_no").agg(
         F.count("*").alias("cluster_size"), F.max(F.struct("filled", "record_no")).alias("best")
     )
     is_survivor = (F.col("record_no") == F.col("best.record_no")).alias("is_survivor")
-    return clustered.join(clusters, "cluster_no").select(
+    return join_groups(clustered, clusters, ["cluster_no"]).select(
         "record_no", "cluster_no", "cluster_size", is_survivor
     )
 
 
 def merge_targets(changes: DataFrame) -> DataFrame:
-    """For each id that ended in a merge, the id that finally replaced it and what became of that."""
+    """For each id that ended in a merge, its final successor and what became of that."""
     deletes = materialise(winning_changes(changes, "merged_into").where(is_delete()))
     is_merge = F.col("merged_into").isNotNull()
-    ends = follow_pointers(deletes.where(is_merge).select("id", "merged_into").toDF("node", "target"))
-    gone = deletes.where(~is_merge).select(F.col("id").alias("target"), F.lit("deleted").alias("fate"))
+    merges = deletes.where(is_merge).select("id", "merged_into").toDF("node", "target")
+    gone = deletes.where(~is_merge).select("id", F.lit("deleted")).toDF("target", "fate")
     outcome = F.when(F.col("target").isNull(), "loop").otherwise(F.coalesce("fate", F.lit("live")))
-    return ends.join(gone, "target", "left").select(
+    return join_groups(follow_pointers(merges), gone, ["target"], "left").select(
         F.col("node").alias("id"),
         F.col("target").alias("final_id"),
         F.col("hops").cast("int"),

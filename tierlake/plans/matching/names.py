@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import folded, name_key
-from tierlake.listings import STATE, silver_state
+from tierlake.listings import STATE, with_silver_state
 from tierlake.operators.clean import with_costly_column
 from tierlake.operators.edit_distance import similar_strings
+from tierlake.operators.joins import join_groups
 from tierlake.operators.minhash import similar_by_trigrams
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
@@ -28,7 +29,7 @@ def _matching_groups(groups: DataFrame, edits: int) -> DataFrame:
     def side(name: str, source: DataFrame) -> DataFrame:
         return source.withColumnsRenamed({"key": name, "id": f"{name}_id", "group": f"{name}_group"})
 
-    sliced = groups.join(names, [*CITY, "key"])
+    sliced = join_groups(groups, names, [*CITY, "key"])
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("group"), F.col("slices")))
     is_first_mention = (F.col("distance") > 0) | (F.col("left_group") <= F.col("right_group"))
     return (
@@ -53,13 +54,9 @@ def duplicate_pairs(listings: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
         .select("record_no", "id", "key", *(folded(F.col(name)).alias(name) for name in CITY))
         .dropna(subset=list(CITY))
     )
-    identity = F.struct(*CITY, "key", "id").alias("identity")
-    groups = materialise(keyed.groupBy(*CITY, "key", "id").agg(F.min("record_no").alias("group")))
-    members = (
-        keyed.select(identity, "record_no")
-        .join(groups.select(identity, "group"), "identity")
-        .select("group", "record_no")
-    )
+    identity = [*CITY, "key", "id"]
+    groups = materialise(keyed.groupBy(*identity).agg(F.min("record_no").alias("group")))
+    members = join_groups(keyed, groups, identity).select("group", "record_no")
     return (
         _matching_groups(groups, edits)
         .join(members.toDF("left_group", "one"), "left_group")
@@ -75,7 +72,7 @@ def duplicate_pairs(listings: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
 
 def similar_names(listings: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Nearly all pairs of name keys in one state that share most of their trigrams."""
-    keys = listings.select(silver_state(), name_key(F.col("name")).alias("key"))
+    keys = with_costly_column(with_silver_state(listings), "key", name_key(F.col("name")))
     pairs = similar_by_trigrams(keys, [STATE], "key", threshold)
     return pairs.withColumnsRenamed({"left": "left_key", "right": "right_key"})
 

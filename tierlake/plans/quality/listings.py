@@ -9,15 +9,15 @@ from tierlake.functions.geo import is_latitude, is_longitude
 from tierlake.functions.numbers import to_double
 from tierlake.functions.text import is_blank
 from tierlake.listings import FIELDS, STATE, silver_state
-from tierlake.operators.ordering import number_rows
 from tierlake.operators.quality import broken_rules, profile, rule_results, with_repeat_flag
+from tierlake.operators.sampling import stratified_sample
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 
 
 def _with_degrees(listings: DataFrame) -> DataFrame:
-    """Add the coordinates as the doubles `east` and `north`, and whether either is `not_numeric`."""
+    """Add the coordinates as the doubles `east` and `north`, and if either is `not_numeric`."""
     lost_east = F.col("longitude").isNotNull() & F.col("east").isNull()
     lost_north = F.col("latitude").isNotNull() & F.col("north").isNull()
     return listings.withColumns(
@@ -49,7 +49,8 @@ def check_listings(listings: DataFrame, lake: Lake) -> DataFrame:
     rules = listing_rules()
     prepared = _with_degrees(with_repeat_flag(listings, "id", "id_repeats"))
     checked = materialise(prepared.select("record_no", broken_rules(rules).alias("broken")))
-    lake.report("rule_violations", checked.select(F.explode("broken").alias("rule_name"), "record_no"))
+    violations = checked.select(F.explode("broken").alias("rule_name"), "record_no")
+    lake.report("rule_violations", violations)
     results = rule_results(checked, "broken", list(rules))
     return lake.report("silver_checks", results, logging.INFO).read()
 
@@ -64,29 +65,23 @@ def coordinate_verdicts(listings: DataFrame) -> DataFrame:
         .when(_out_of_range(), "out_of_range")
         .when((east == 0) & (north == 0), "zero_point")
         .otherwise("ok")
+        .alias("verdict")
     )
     return _with_degrees(listings).select(
-        "record_no", "id", east.alias("longitude"), north.alias("latitude"), verdict.alias("verdict")
+        "record_no", "id", east.alias("longitude"), north.alias("latitude"), verdict
     )
 
 
-def stratified_sample(
+def state_sample(
     listings: DataFrame, one_in: int = 50, at_least: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw exactly one in `one_in` rows of each state, but `at_least` so many if it has them.
-
-    The rows with the lowest hash of `record_no` are drawn, so the sample depends on neither the
-    order of the rows nor their partitioning.
-    """
-    lot = F.xxhash64("record_no", F.lit(seed)).alias("lot")
-    numbered = number_rows(
-        listings.select("record_no", silver_state(), lot), [STATE], [F.col("lot"), F.col("record_no")]
-    )
-    size = F.col("group_size")
-    quota = F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))
-    return numbered.where(F.col("position") <= quota).select(
-        "record_no", STATE, size.alias("stratum_rows"), (size / quota).alias("weight")
-    )
+    """Draw exactly one in `one_in` rows of each state, but `at_least` so many if it has them."""
+
+    def quota(rows: Column) -> Column:
+        return F.greatest(F.ceil(rows / one_in), F.lit(at_least))
+
+    states = listings.select("record_no", silver_state())
+    return stratified_sample(states, [STATE], "record_no", quota, seed)
 
 
 def check_silver_quality(
@@ -108,4 +103,4 @@ def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of every state to check by hand, with weights to scale findings up."""
-    return stratified_sample(read_input(spark, data_dir, "breweries"))
+    return state_sample(read_input(spark, data_dir, "breweries"))

@@ -11,7 +11,7 @@ GROUP_KEYS = "brewery_type, city, state_province, country"
 
 def number(text: str) -> str:
     pattern = r"(?i) *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast(trim({text}) AS DOUBLE) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast(trim({text}) AS DOUBLE), NULL)"
 
 
 def not_numeric(text: str) -> str:
@@ -35,7 +35,9 @@ def utc_date(instant: str) -> str:
 
 
 def json_field(name: str) -> str:
-    return f"json_extract_string(record, '$.{name}')"
+    """A key's value in the JSON object `record`, as text; the last one if the key is repeated."""
+    from_end = f"list_position(list_reverse(json_keys(record)), '{name}')"
+    return f"json_extract_string(record, '$.*')[-{from_end}]"
 
 
 def typed_fields(source: Callable[[str], str] = str, fill: bool = True) -> str:
@@ -60,7 +62,7 @@ def winners(changes: str = "brewery_changes") -> str:
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 
-BAD_COORDINATE = f"({not_numeric(json_field('longitude'))} OR {not_numeric(json_field('latitude'))})"
+BAD_COORDINATE = f"({' OR '.join(not_numeric(json_field(name)) for name in COORDINATES)})"
 
 SILVER_LISTINGS = f"(SELECT record_no, {typed_fields()} FROM breweries)"
 

@@ -1,8 +1,9 @@
 """Partition values and the folders that hold them.
 
-Spark escapes awkward characters in folder names, but fails on a value that is too long for one and
-reads its own marker for null back as null. Such values go to a folder named by their digest and
-are kept whole in a spare column of the data files, which is null for all other rows.
+Spark escapes awkward characters in folder names, but it fails on a value that is too long for
+one, reads its own marker for null back as null, and skips a folder that is named like an unfinished
+copy. Such values go to a folder named by their digest, and are kept whole in a spare column of the
+data files, which is null for all other rows.
 """
 
 import hashlib
@@ -20,7 +21,7 @@ SPARE_COLUMN = "_partition_value"
 
 # Escaping can triple a value, and file systems allow 255 bytes for a folder's whole name.
 LONGEST_PLAIN_BYTES = 72
-RESERVED = rf"\A(?:{NULL_LABEL}|{DIGEST_PREFIX})|\x00"
+RESERVED = rf"\A(?:{NULL_LABEL}|{DIGEST_PREFIX})|\x00|\._COPYING_(?![\s\S])"
 
 
 def with_folder_labels(df: DataFrame, column: str) -> DataFrame:
