@@ -1,9 +1,30 @@
-"""Compare two tables as bags of rows."""
+"""Compare results with each other, and with what DuckDB makes of the same tables."""
 
 import math
+from collections import Counter
 from itertools import zip_longest
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+
+def bag(df: DataFrame) -> Counter:
+    """The rows as tuples, without order but with their repeats."""
+    return Counter(map(tuple, df.collect()))
+
+
+def raw_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
+        return database.sql(sql).to_arrow_table()
 
 
 def _comparable(table: pa.Table) -> pa.Table:

@@ -11,6 +11,10 @@ from tierlake import Lake, build_session
 
 SETTINGS = {
     "spark.driver.memory": "6g",
+    # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+    ),
     "spark.sql.shuffle.partitions": "3",
     # Far from UTC and not a whole hour off, so that any dependence on the zone shows.
     "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -23,7 +27,7 @@ def scale_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", SETTINGS)
+    session = build_session("local[3]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

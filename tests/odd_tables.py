@@ -38,6 +38,7 @@ ODD_COORDINATES = [*BLANKS, "n/a", "41,2873", "1.5d", "0x1p3", "1_0"]
 RARE_COORDINATES = ["nan", "-inf", "Infinity", "1e999", "181", " +.5 ", "5.", "1E1", "0", "-0.0"]
 TOWNS = [(45.5, -122.6), (45.5, 122.6), (-16.8, 179.999), (-16.8, -179.999), (89.999, 10.0)]
 NAMES = ["Hop Yard Brewing", "Hop-Yard Brewing Co", "HOPYARD BREWNG", "Öl & Bräu 🍺", "Ol Bräu"]
+SITES = [" HTTP://www.Ale.example:80/a/", "ale.example", "no site", "x.y?z"]
 VALUES = {
     "id": [*BLANKS, "A", *"abcdefghijklmnopqrstuvwx"],
     "name": [*BLANKS, *NAMES, 'The "Quoted", Tap\r\nRoom', "𠮷𠮷 Ales", "𠮷 Ales", "ale " * 400],
@@ -48,7 +49,7 @@ VALUES = {
     "postal_code": [*BLANKS, "01234", "01234-5678", "99999"],
     "country": [*BLANKS, *["Norland"] * 8, "norland ", "Tavu"],
     "phone": [*BLANKS * 9, "(555) 010-0199", "5550100199", "0000000", "12345", "٠١٢٣٤٥٦٧"],
-    "website_url": [*BLANKS * 5, " HTTP://www.Ale.example:80/a/", "ale.example", "no site", "x.y?z"],
+    "website_url": [*BLANKS * 5, *SITES],
     "state": [*BLANKS, "Marrowvale"],
 }
 BROKEN_LINES = [
@@ -170,7 +171,7 @@ class OddTables:
         files += [[json.dumps(self.json_record()) for _ in range(12)] for _ in range(8)]
         lines = [(file, line) for file, own in enumerate(files, -2) for line in own]
         rows = [
-            {"line_id": at, "file_id": file, "run_date": FIRST_DAY + timedelta(at % 4), "line": line}
+            {"line_id": at, "file_id": file, "run_date": instant(at % 4).date(), "line": line}
             for at, (file, line) in enumerate(lines)
         ]
         types = {"line_id": pa.int64(), "file_id": pa.int64(), "run_date": pa.date32()}

@@ -1,5 +1,6 @@
 """The description of a dataset, which is all that the refresh jobs need to know about it."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,6 +37,13 @@ class DatasetSpec:
         if unknown := named - set(self.schema.names):
             raise ValueError(f"dataset {self.name} does not declare {sorted(unknown)}")
 
+    @classmethod
+    def from_json(cls, text: str) -> "DatasetSpec":
+        """Read a spec from a JSON object with these attributes, in which `schema` is DDL text."""
+        values = json.loads(text)
+        schema, keys = StructType.fromDDL(values.pop("schema")), tuple(values.pop("group_keys"))
+        return cls(schema=schema, group_keys=keys, **values)
+
     @property
     def fields(self) -> list[str]:
         return list(self.schema.names)

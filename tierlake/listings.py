@@ -33,11 +33,13 @@ COORDINATES = ("longitude", "latitude")
 STATE = "state_province"
 UNKNOWN_STATE = "UNKNOWN"
 
+SCHEMA = StructType(
+    [StructField(name, DoubleType() if name in COORDINATES else StringType()) for name in FIELDS]
+)
+
 LISTINGS = DatasetSpec(
     name="breweries",
-    schema=StructType(
-        [StructField(name, DoubleType() if name in COORDINATES else StringType()) for name in FIELDS]
-    ),
+    schema=SCHEMA,
     partition_column=STATE,
     group_keys=("brewery_type", "city", STATE, "country"),
     counted="id",

@@ -103,8 +103,9 @@ def similar_by_trigrams(
         pairs=total(F.pow("count", 2) / 2),
     )
     if found["pairs"] > affordable_pairs:
-        split = _split_by_rare_trigrams(join_groups(entries, crowded, ["bucket"], "semi"), threshold)
-        entries = join_groups(entries, crowded, ["bucket"], "anti").unionByName(materialise(split))
+        in_crowds = join_groups(entries, crowded, ["bucket"], "semi")
+        split = materialise(_split_by_rare_trigrams(in_crowds, threshold))
+        entries = join_groups(entries, crowded, ["bucket"], "anti").unionByName(split)
 
     def side(name: str) -> DataFrame:
         return entries.toDF("bucket", "block", name, f"{name}_grams", f"{name}_bitmap")

@@ -10,7 +10,8 @@ def _directories(applies: str) -> str:
     return f"""(
     WITH won AS (
         SELECT * FROM days JOIN brewery_changes ON {applies} WHERE id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY changed_at DESC, change_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY day, id ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT day, {typed_fields()} FROM (
         SELECT day, {ALL_FIELDS}
         FROM (SELECT *, unnest((SELECT list(day) FROM days)) AS day FROM breweries)

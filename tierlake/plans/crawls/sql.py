@@ -102,3 +102,31 @@ SELECT feed_id, run_date, count(DISTINCT page) AS page_count, count(page) AS rec
     count(DISTINCT id) FILTER (pages > 1) AS ids_on_several_pages
 FROM crawls LEFT JOIN ids USING (feed_id, run_date) WHERE complete GROUP BY ALL
 """
+
+FEED_FRESHNESS = f"""
+WITH {CRAWL_TABLES},
+feeds AS (
+    SELECT feed_id, count(*) AS crawls, count(*) FILTER (complete) AS complete_crawls,
+        max(run_date) FILTER (complete) AS snapshot_date
+    FROM crawls GROUP BY ALL),
+sizes AS (
+    SELECT feed_id, run_date AS snapshot_date, CAST(sum(record_count) AS BIGINT) AS snapshot_records
+    FROM ready GROUP BY ALL)
+SELECT feeds.*, snapshot_records,
+    CAST((SELECT max(run_date) FROM api_responses) - feeds.snapshot_date AS INTEGER) AS days_stale
+FROM feeds LEFT JOIN sizes USING (feed_id, snapshot_date)
+"""
+
+RETRY_YIELD = f"""
+WITH {CRAWL_TABLES},
+retried AS (
+    SELECT feed_id, run_date, page, answers.attempt AS answered_by,
+        CAST(unnest(range(1, coalesce(answers.attempt, 3))) AS INTEGER) AS attempt
+    FROM (SELECT DISTINCT feed_id, run_date, page FROM requests)
+    LEFT JOIN answers USING (feed_id, run_date, page))
+SELECT attempt AS failed_attempt,
+    CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http' ELSE 'bad_body' END
+        AS error,
+    count(*) AS pages_retried, count(*) FILTER (answered_by = attempt + 1) AS pages_rescued
+FROM retried LEFT JOIN requests USING (feed_id, run_date, page, attempt) GROUP BY 1, 2
+"""

@@ -80,7 +80,8 @@ nearest AS (
     SELECT record_no, min([round(km * 1e6), other, km], 3) AS found
     FROM (
         SELECT a.record_no, b.record_no AS other, {_APART} AS km
-        FROM located a JOIN located b ON a.record_no <> b.record_no AND coalesce(a.id <> b.id, true))
+        FROM located a JOIN located b
+            ON a.record_no <> b.record_no AND coalesce(a.id <> b.id, true))
     GROUP BY record_no)
 SELECT record_no, CAST(generate_subscripts(found, 1) AS INTEGER) AS neighbour_rank,
     CAST(unnest(found)[2] AS BIGINT) AS neighbour_no, unnest(found)[3] AS distance_km

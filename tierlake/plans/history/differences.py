@@ -20,7 +20,7 @@ MOVEMENTS = ("previous_count", "added", "removed", "moved_in", "moved_out", "cur
 
 
 def snapshot_changes(snapshots: DataFrame, fields: Sequence[str] = DETAILS) -> DataFrame:
-    """The inserts, updates and deletes that lead from each snapshot to the next, with new values."""
+    """The inserts, updates and deletes from each snapshot to the next, with their new values."""
     calendar = Calendar(snapshots)
     number, before, record = F.col("date_no"), F.col("before"), F.col("record")
 

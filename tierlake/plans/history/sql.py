@@ -60,7 +60,8 @@ LISTING_VERSIONS = f"""
 WITH {_TABLES},
 runs AS (
     SELECT {ALL_FIELDS}, min(snapshot_date) AS valid_from, max(n) + 1 AS n
-    FROM (SELECT *, n - row_number() OVER (PARTITION BY id, details ORDER BY n) AS run FROM standing)
+    FROM (
+        SELECT *, n - row_number() OVER (PARTITION BY id, details ORDER BY n) AS run FROM standing)
     GROUP BY {ALL_FIELDS}, run)
 SELECT {ALL_FIELDS},
     CAST(row_number() OVER (PARTITION BY id ORDER BY valid_from) AS INTEGER) AS version_no,

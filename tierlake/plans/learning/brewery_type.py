@@ -1,5 +1,7 @@
 """Tell a listing's type from the words of its name and the fields that it lacks."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
@@ -8,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import folded, is_blank, words
+from tierlake.operators.counts import total
 from tierlake.plans.learning import models
-from tierlake.session import materialise, spread
+from tierlake.session import materialise, materialise_measured, spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 
 OPTIONAL_FIELDS = ("address_1", "longitude", "phone", "website_url")
-VOCABULARY_SIZE = 2**14
+VOCABULARY_SIZE = 2**16
 # Rarer terms are mostly names of places, which say nothing about the type.
 FEWEST_ROWS_PER_TERM = 5
 
@@ -30,25 +33,42 @@ def terms() -> Column:
     return F.array_distinct(F.concat(name, F.array(ending, *presence)))
 
 
+def _fewest_rows_per_term(rows: int, occurrences: int) -> int:
+    """A frequency that some term reaches, and no more than the vocabulary has room for.
+
+    Cutting the vocabulary off by its size instead would choose among equally frequent terms by
+    chance.
+    """
+    fewest = max(FEWEST_ROWS_PER_TERM, math.ceil(occurrences / VOCABULARY_SIZE))
+    return min(fewest, math.ceil(rows / 2))
+
+
 def classify_types(listings: DataFrame, lake: Lake) -> DataFrame:
     """Train a naive Bayes classifier, and predict the type of all rows that it was not trained on.
 
     Its parameters are counts, so training takes one pass and always gives the same model.
     """
-    rows = materialise(
-        listings.select("record_no", folded(F.col("brewery_type")).alias("label"), terms().alias("terms"))
-        .withColumn("row_kind", models.row_kind(F.col("label"), "record_no"))
+    label, is_training = folded(F.col("brewery_type")), models.is_kind(models.TRAINING)
+    rows, seen = materialise_measured(
+        listings.select(
+            "record_no",
+            label.alias("label"),
+            terms().alias("terms"),
+            models.row_kind(label, "record_no").alias("row_kind"),
+        ),
+        rows=F.count_if(is_training),
+        terms=total(F.when(is_training, F.array_size("terms"))),
     )
-    training, others = rows.where(models.is_kind(models.TRAINING)), rows.where(~models.is_kind(models.TRAINING))
+    training, others = rows.where(is_training), rows.where(~is_training)
     commonest = models.commonest_label(training)
     if commonest is None:
         unknown = {"predicted_type": F.lit("unknown"), "confidence": F.lit(0.0)}
         return others.select("record_no", "row_kind").withColumns(unknown)
 
-    fewest = FEWEST_ROWS_PER_TERM if training.count() >= 2 * FEWEST_ROWS_PER_TERM else 1
+    fewest = _fewest_rows_per_term(seen["rows"], seen["terms"])
     stages = [
         StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=fewest),
+        CountVectorizer(inputCol="terms", outputCol="features", minDF=fewest),
         NaiveBayes(labelCol="class"),
     ]
     path = models.new_model_path(lake, "brewery_type")

@@ -1,5 +1,7 @@
 """Phones, web addresses and street addresses in forms that can be matched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from tierlake.functions import addresses
 from tierlake.functions.contacts import contact_status, phone_digits, website_host
 from tierlake.functions.text import folded, is_blank
 from tierlake.operators.clean import with_costly_column
+from tierlake.operators.joins import join_groups
+from tierlake.session import materialise, spread
 from tierlake.sources.inputs import read_input
 
 
@@ -45,7 +49,7 @@ def shared_hosts(listings: DataFrame) -> DataFrame:
     )
 
 
-def standard_addresses(listings: DataFrame) -> DataFrame:
+def standard_addresses(listings: DataFrame, keep: Sequence[str] = ("record_no",)) -> DataFrame:
     """Each listing's house number, street and unit, and a key that is equal for equal addresses.
 
     The street line is `address_1`, or `street` if that is blank; a unit may be on any line. The
@@ -73,10 +77,25 @@ def standard_addresses(listings: DataFrame) -> DataFrame:
     country, city, bar = folded(F.col("country")), folded(F.col("city")), F.lit("|")
     key = F.concat(country, bar, city, bar, street_name, bar, house_number)
     return parsed.select(
-        "record_no", "address.*", status.alias("address_status"), key.alias("address_key")
+        *keep, "address.*", status.alias("address_status"), key.alias("address_key")
     )
 
 
+def shared_addresses(listings: DataFrame) -> DataFrame:
+    """The listings at addresses that several ids have, each with the number of those ids."""
+    addressed = materialise(
+        standard_addresses(listings, keep=["record_no", "id"])
+        .select("record_no", "id", "address_key", "unit")
+        .dropna(subset=["id", "address_key"])
+    )
+    shared = (
+        addressed.groupBy("address_key")
+        .agg(F.count_distinct("id").alias("ids_at_address"))
+        .where(F.col("ids_at_address") > 1)
+    )
+    return join_groups(addressed, shared, ["address_key"])
+
+
 def normalise_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the directory's phones and web addresses to one form, and mark the unusable ones."""
     return clean_contacts(read_input(spark, data_dir, "breweries"))
@@ -89,4 +108,9 @@ def chains_by_website(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the directory's address lines, so that listings can be matched by address."""
-    return standard_addresses(read_input(spark, data_dir, "breweries"))
+    return standard_addresses(spread(read_input(spark, data_dir, "breweries")))
+
+
+def find_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find different ids at one address: duplicates under another name, or successors."""
+    return shared_addresses(spread(read_input(spark, data_dir, "breweries")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.contacts import phone_digits, site_key
-from tierlake.listings import FIELDS
+from tierlake.listings import FIELDS, LISTINGS, with_silver_state
 from tierlake.operators.changes import is_delete, winning_changes
 from tierlake.operators.graphs import connected_components, follow_pointers
 from tierlake.operators.joins import join_groups
@@ -43,6 +43,16 @@ def listing_clusters(listings: DataFrame) -> DataFrame:
     )
 
 
+def business_counts(listings: DataFrame) -> DataFrame:
+    """The gold counts, and beside each the clusters whose surviving record is in its group."""
+    return (
+        with_silver_state(listings)
+        .join(listing_clusters(listings), "record_no")
+        .groupBy(*LISTINGS.group_keys)
+        .agg(F.count("id").alias(LISTINGS.measure), F.count_if("is_survivor").alias("businesses"))
+    )
+
+
 def merge_targets(changes: DataFrame) -> DataFrame:
     """For each id that ended in a merge, its final successor and what became of that."""
     deletes = materialise(winning_changes(changes, "merged_into").where(is_delete()))
@@ -69,6 +79,11 @@ def cluster_duplicate_listings(
     return clusters
 
 
+def count_distinct_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by type and location how far duplicate records inflate the counts."""
+    return business_counts(read_input(spark, data_dir, "breweries"))
+
+
 def resolve_merged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of merges, so that every retired id points to its final successor."""
     return merge_targets(read_input(spark, data_dir, "brewery_changes"))

@@ -27,7 +27,8 @@ def _matching_groups(groups: DataFrame, edits: int) -> DataFrame:
     name_pairs = similar_strings(names, CITY, "key", edits).union(same)
 
     def side(name: str, source: DataFrame) -> DataFrame:
-        return source.withColumnsRenamed({"key": name, "id": f"{name}_id", "group": f"{name}_group"})
+        renames = {"key": name, "id": f"{name}_id", "group": f"{name}_group"}
+        return source.withColumnsRenamed(renames)
 
     sliced = join_groups(groups, names, [*CITY, "key"])
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("group"), F.col("slices")))

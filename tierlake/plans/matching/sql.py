@@ -1,6 +1,6 @@
 """The exact matching results, stated in DuckDB's SQL, by brute force and for small tables."""
 
-from tierlake.plans.sql import ALL_FIELDS, blank, folded
+from tierlake.plans.sql import ALL_FIELDS, GROUP_KEYS, SILVER_LISTINGS, blank, folded
 
 _CONTACTS = r"""(
     SELECT *,
@@ -16,7 +16,7 @@ _CONTACTS = r"""(
 
 
 def _status(raw: str, cleaned: str) -> str:
-    return f"CASE WHEN {blank(raw)} THEN 'missing' WHEN {cleaned} IS NULL THEN 'invalid' ELSE 'ok' END"
+    return f"if({blank(raw)}, 'missing', if({cleaned} IS NULL, 'invalid', 'ok'))"
 
 
 CLEAN_CONTACTS = f"""
@@ -57,7 +57,9 @@ LISTING_CLUSTERS = f"""
 WITH RECURSIVE mentions AS (
     SELECT record_no, unnest(['id ' || id, 'phone ' || phone_digits, 'site ' || site_key]) AS link
     FROM {_CONTACTS}),
-links AS (SELECT DISTINCT a.record_no, b.record_no AS other FROM mentions a JOIN mentions b USING (link)),
+links AS (
+    SELECT DISTINCT a.record_no, b.record_no AS other
+    FROM mentions a JOIN mentions b USING (link)),
 reached AS (
     SELECT record_no, record_no AS origin FROM breweries
     WHERE record_no NOT IN (SELECT record_no FROM links WHERE other < record_no)
@@ -70,3 +72,8 @@ SELECT record_no, cluster_no, count(*) OVER (PARTITION BY cluster_no) AS cluster
 FROM breweries
 JOIN (SELECT record_no, min(origin) AS cluster_no FROM reached GROUP BY ALL) USING (record_no)
 """
+
+BUSINESS_COUNTS = f"""
+SELECT {GROUP_KEYS}, count(id) AS brewery_count, count(*) FILTER (is_survivor) AS businesses
+FROM {SILVER_LISTINGS} JOIN ({LISTING_CLUSTERS}) USING (record_no) GROUP BY ALL
+"""

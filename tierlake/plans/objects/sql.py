@@ -20,7 +20,8 @@ FROM decided
 """
 
 BINARY_OBJECTS = r"""
-SELECT upload_id, string_split(blob_path, '/')[-1] AS file_name, octet_length(content) AS size_bytes,
+SELECT upload_id, string_split(blob_path, '/')[-1] AS file_name,
+    octet_length(content) AS size_bytes,
     sha256(content) AS sha256, count(*) OVER (PARTITION BY content) AS copies
 FROM lake_uploads
 WHERE octet_length(content) > 0 AND NOT regexp_matches(lower(blob_path), '\.(json|csv|parquet)$')

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tierlake.functions.payloads import text_schema
 from tierlake.listings import FIELDS, LISTINGS
 from tierlake.operators.clean import conform, union_batches
+from tierlake.operators.joins import join_groups
 from tierlake.plans.objects.publish import UPLOAD_SCHEMA, has_content, has_known_layer
 from tierlake.session import materialise, materialise_measured, spread
 from tierlake.sources.formats import RECORD_FORMATS, decode_files, detected_format
@@ -46,7 +47,8 @@ class Delivery:
         ).select("upload_id", F.lit(b"").alias("content"))
         if self._layers:
             folders = [literal_path(self.lake.path(layer, self.folder)) for layer in self._layers]
-            scan = self.lake.spark.read.load(folders, "binaryFile", pathGlobFilter=f"*.{file_format}")
+            reader = self.lake.spark.read.option("pathGlobFilter", f"*.{file_format}")
+            scan = reader.load(folders, "binaryFile")
             upload_id = F.regexp_extract("path", r"/(-?\d+)\.\w+\z", 1).cast("long")
             files = scan.select(upload_id.alias("upload_id"), "content").union(files)
         return files.withColumn("file_format", F.lit(file_format))
@@ -90,8 +92,8 @@ def count_records(uploads: DataFrame, lake: Lake, file_format: Column | None = N
     binary = delivery.files("binary").select(
         *origin, F.lit("read").alias("outcome"), F.lit(1).alias("record_count")
     )
-    refused = requests.where(~has_known_layer()).select(*origin, F.lit("bad_layer").alias("outcome"))
-    return union_batches(decoded, binary, refused)
+    refused = requests.where(~has_known_layer()).select(*origin)
+    return union_batches(decoded, binary, refused.withColumn("outcome", F.lit("bad_layer")))
 
 
 def upload_records(
@@ -114,9 +116,10 @@ def describe_binary_objects(uploads: DataFrame, lake: Lake) -> DataFrame:
         )
     )
     file_name = F.substring_index("blob_path", "/", -1).alias("file_name")
+    copies = stored.groupBy("sha256").agg(F.count("*").alias("copies"))
     return (
-        stored.join(delivery.receipts.select("upload_id", file_name), "upload_id")
-        .join(stored.groupBy("sha256").agg(F.count("*").alias("copies")), "sha256")
+        join_groups(stored, copies, ["sha256"])
+        .join(delivery.receipts.select("upload_id", file_name), "upload_id")
         .select("upload_id", "file_name", "size_bytes", "sha256", "copies")
     )
 
@@ -124,8 +127,8 @@ def describe_binary_objects(uploads: DataFrame, lake: Lake) -> DataFrame:
 def _read_format(
     spark: SparkSession, data_dir: str, lake_root: str | None, file_format: str, schema: StructType
 ) -> DataFrame:
-    uploads = read_input(spark, data_dir, "lake_uploads")
-    return upload_records(uploads, Lake(spark, lake_root), [file_format], schema).drop("file_format")
+    uploads, lake = read_input(spark, data_dir, "lake_uploads"), Lake(spark, lake_root)
+    return upload_records(uploads, lake, [file_format], schema).drop("file_format")
 
 
 def read_json_documents(

@@ -1,4 +1,4 @@
-"""Checks on daily snapshot loads: their size, their late rows, and their fitness to be published."""
+"""Checks on daily snapshot loads: their size, their late rows, and whether to publish them."""
 
 from collections.abc import Iterable, Iterator
 from datetime import date
@@ -89,8 +89,9 @@ def late_row_restatements(snapshots: DataFrame) -> DataFrame:
     """Per date and state with rows that landed on a later UTC day, its count then and now."""
     days_late = F.datediff(utc_date(F.col("landed_at")), DATE).alias("days_late")
     has_id, is_late = F.col("has_id"), F.col("days_late") > 0
+    marked = snapshots.withColumn("has_id", F.col("id").isNotNull())
     return (
-        distinct_records(snapshots, silver_state(), days_late, F.col("id").isNotNull().alias("has_id"))
+        distinct_records(marked, silver_state(), days_late, has_id)
         .groupBy(DATE, STATE)
         .agg(
             F.count_if(is_late).alias("late_rows"),

@@ -21,7 +21,9 @@ def file_checks(lines: DataFrame) -> DataFrame:
     parsed = with_costly_column(
         lines, "record", parse_record(F.col("line"), ["id", *LISTINGS.typed_fields])
     )
-    parsed = with_costly_column(parsed, "keys", F.when(record.isNotNull(), F.json_object_keys("line")))
+    parsed = with_costly_column(
+        parsed, "keys", F.when(record.isNotNull(), F.json_object_keys("line"))
+    )
     is_blank = is_white_space(F.col("line"))
     counts = parsed.groupBy("file_id").agg(
         F.count_if(is_blank).alias("blank_lines"),

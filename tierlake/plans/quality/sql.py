@@ -75,7 +75,8 @@ FIELD_PROFILES = "\nUNION ALL".join(
     f"""
     SELECT '{name}' AS field_name, count(*) - count(v) AS null_count,
         count(*) FILTER (trim(v, ' ') = '') AS blank_count, count(DISTINCT v) AS distinct_count,
-        CAST(min(length(v)) AS INTEGER) AS min_length, CAST(max(length(v)) AS INTEGER) AS max_length,
+        CAST(min(length(v)) AS INTEGER) AS min_length,
+        CAST(max(length(v)) AS INTEGER) AS max_length,
         first(v ORDER BY n DESC, v) AS top_value, coalesce(max(n), 0) AS top_count
     FROM (SELECT {name} AS v, count({name}) OVER (PARTITION BY {name}) AS n FROM breweries)"""
     for name in FIELDS
@@ -102,7 +103,8 @@ SELECT snapshot_date, row_count, null_ids, verdict, serving_date FROM sizes JOIN
 VOLUME_ANOMALIES = f"""
 WITH silver AS {SILVER_SNAPSHOTS},
 grid AS (
-    SELECT state_province, unnest((SELECT list(DISTINCT snapshot_date) FROM silver)) AS snapshot_date
+    SELECT state_province,
+        unnest((SELECT list(DISTINCT snapshot_date) FROM silver)) AS snapshot_date
     FROM (SELECT DISTINCT state_province FROM silver)),
 counts AS (
     SELECT g.snapshot_date, g.state_province, count(record_no) AS row_count

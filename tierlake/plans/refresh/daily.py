@@ -1,4 +1,7 @@
-"""Whole refreshes, from three kinds of source. Their stages hand over through the stored layers."""
+"""Whole refreshes, from four kinds of source. Their stages hand over through the stored layers."""
+
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +16,46 @@ from tierlake.plans.refresh.summarise import summarise
 from tierlake.session import spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
+from tierlake.sources.rest import DEFAULT_POLICY, FetchPolicy, Transport, crawl_feeds, http_get
 
 
-def refresh_from_crawls(
-    responses: DataFrame,
+def _crawl_stages(
+    responses: Callable[[], DataFrame], lake: Lake, spec: DatasetSpec, attempts: int = MAX_ATTEMPTS
+) -> dict[str, Callable[[], int]]:
+    """The stages from a request log to gold. A feed whose crawl or cast fails keeps its data."""
+
+    def land() -> int:
+        return ingest(responses(), lake, spec, check_casts=True, attempts=attempts).records
+
+    return {
+        "bronze": land,
+        "silver": lambda: refine(snapshot_records(lake, spec), lake, spec),
+        "gold": lambda: summarise(lake, spec).groups_written,
+    }
+
+
+def refresh_from_endpoints(
+    feeds: DataFrame,
+    run_date: date,
     lake: Lake,
     spec: DatasetSpec = LISTINGS,
     run: Run | None = None,
-    attempts: int = MAX_ATTEMPTS,
+    policy: FetchPolicy = DEFAULT_POLICY,
+    transport: Transport = http_get,
 ) -> dict[str, int]:
-    """Refresh from a request log. A feed whose crawl or cast fails keeps its last good data."""
-    stages = {
-        "bronze": lambda: ingest(responses, lake, spec, True, attempts).records,
-        "silver": lambda: refine(snapshot_records(lake, spec), lake, spec),
-        "gold": lambda: summarise(lake, spec).groups_written,
-    }
-    return run_stages(lake, stages, run)
+    """Crawl each `feed_id` at its `endpoint` and refresh. A resumed run does not crawl again."""
+
+    def crawl() -> DataFrame:
+        return crawl_feeds(feeds, run_date, policy, transport)
+
+    return run_stages(lake, _crawl_stages(crawl, lake, spec, policy.attempts), run)
+
+
+def refresh_from_crawls(
+    responses: DataFrame, lake: Lake, spec: DatasetSpec = LISTINGS, run: Run | None = None
+) -> dict[str, int]:
+    """Refresh from a recorded request log."""
+    return run_stages(lake, _crawl_stages(lambda: responses, lake, spec), run)
 
 
 def refresh_from_lines(

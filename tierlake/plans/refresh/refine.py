@@ -1,12 +1,11 @@
-"""Bronze to silver, with three answers to bad input: fail, refuse the file, or set the line aside."""
+"""Bronze to silver. Bad input can fail the job, refuse its file, or be set aside line by line."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.dataset import DatasetSpec
-from tierlake.functions.text import is_white_space
 from tierlake.listings import LISTINGS, STATE
 from tierlake.operators.clean import MALFORMED, parse_lines, to_silver, union_batches
 from tierlake.plans.refresh.landing import land_lines, landed_files
@@ -44,15 +43,15 @@ def refine_files(lake: Lake, spec: DatasetSpec = LISTINGS) -> int:
     return rows
 
 
-def accepted_records(lines: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
-    """The silver rows of the good lines."""
-    good = parse_lines(lines, spec).where(F.col("problem").isNull())
+def accepted_records(parsed: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
+    """The silver rows of the good lines among those that `parse_lines` gave."""
+    good = parsed.where(F.col("problem").isNull())
     return to_silver(good.select(*keep, "record.*"), spec, keep)
 
 
-def rejected_lines(lines: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
-    """The bad lines, unchanged in `raw_line`, with their `reason`."""
-    bad = parse_lines(lines, spec, spec.typed_fields).where(F.col("problem").isNotNull())
+def rejected_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The other lines, unchanged in `raw_line`, with their `reason`."""
+    bad = parsed.where(F.col("problem").isNotNull())
     return bad.select(*keep, F.col("problem").alias("reason"), F.col("line").alias("raw_line"))
 
 
@@ -63,9 +62,11 @@ def refine_lines(
 
     Silver is published only if the two account for every line that is not blank.
     """
-    quarantine = lake.report("quarantine", rejected_lines(lines, spec, keep))
-    expected = lines.where(~is_white_space(F.col("line"))).count() - quarantine.rows
-    accepted = accepted_records(lines, spec, keep)
+    seen = Observation()
+    checked = parse_lines(lines, spec, spec.typed_fields).observe(seen, F.count("*").alias("lines"))
+    quarantine = lake.report("quarantine", rejected_lines(checked, keep))
+    expected = seen.get["lines"] - quarantine.rows
+    accepted = accepted_records(parse_lines(lines, spec), spec, keep)
     silver = lake.table("silver", spec.name, accepted.schema, spec.partition_column)
     silver.replace(accepted, expected_rows=expected)
     lake.report_figures("refine", rows_written=expected, quarantined_lines=quarantine.rows)

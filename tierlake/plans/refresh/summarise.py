@@ -52,7 +52,7 @@ def lookup_by_location(
     states: Collection[str] = LOOKUP_STATES,
     brewery_type: str = "micro",
 ) -> DataFrame:
-    """Store the directory as silver, and find one type's listings from a few states' files alone."""
+    """Store the directory as silver, and find one type's listings in a few states' files."""
     silver = to_silver(read_input(spark, data_dir, "breweries"), LISTINGS, keep=["record_no"])
     stored = Lake(spark, lake_root).save("silver", LISTINGS.name, silver, STATE).table
     found = stored.read(only=states).where(F.col("brewery_type") == brewery_type)

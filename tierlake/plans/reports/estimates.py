@@ -42,7 +42,8 @@ def latency_percentiles(responses: DataFrame) -> DataFrame:
     """Percentiles of the response time per run date and kind of result."""
     status = F.col("status")
     result_class = F.when(status.isNull(), "timeout").when(status >= 400, "error").otherwise("ok")
-    quantiles = F.percentile_approx("elapsed_ms", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY)
+    shares = list(LATENCY_QUANTILES.values())
+    quantiles = F.percentile_approx("elapsed_ms", shares, QUANTILE_ACCURACY)
     return (
         responses.where(F.col("elapsed_ms").isNotNull())
         .select(*REQUEST, result_class.alias("result_class"), "elapsed_ms")

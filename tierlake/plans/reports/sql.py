@@ -4,7 +4,8 @@ from tierlake.plans.sql import GROUP_KEYS, SILVER_LISTINGS
 
 
 def _standardised(text: str) -> str:
-    return rf"nullif(trim(regexp_replace(lower(nfc_normalize({text})), '[ \t\r\n]+', ' ', 'g'), ' '), '')"
+    spaced = rf"regexp_replace(lower(nfc_normalize({text})), '[ \t\r\n]+', ' ', 'g')"
+    return f"nullif(trim({spaced}, ' '), '')"
 
 
 RANKED_GROUPS = f"""

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FOLDERS_LISTED_WITHOUT_A_JOB = 100
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,16 +44,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     try:
         yield
     finally:
-        for name in unset:
+        for name in reversed(unset):
             spark.conf.unset(name)
 
 
 def parallel_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List folders with one task per core, where Spark would start one task per folder."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )
+    """List many folders with one task per core, where Spark would start one task per folder."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {
+        f"{discovery}.threshold": str(FOLDERS_LISTED_WITHOUT_A_JOB),
+        f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -127,8 +127,8 @@ def _decode_with_arrow(files: DataFrame, file_format: str, fields: Sequence[str]
                 for start in range(0, rows.num_rows, ROWS_PER_BATCH):
                     yield rows.slice(start, ROWS_PER_BATCH)
 
-    schema = StructType(list(files.drop("content").schema))
-    return files.mapInArrow(decode, schema.add("problem", "string").add("record", text_schema(fields)))
+    schema = StructType(list(files.drop("content").schema)).add("problem", "string")
+    return files.mapInArrow(decode, schema.add("record", text_schema(fields)))
 
 
 def decode_files(files: DataFrame, file_format: str, fields: Sequence[str]) -> DataFrame:

@@ -61,7 +61,7 @@ def read_layer(
         # Read as text, because the JSON reader does not take a quoted number for a number.
         reader = reader.schema(payloads.text_schema(schema.names))
     elif source == "csv":
-        # A schema would be matched by position. Take the header, and insist that all files share it.
+        # A schema would be matched by position. Take the header, which all files must share.
         reader = reader.option("enforceSchema", False)
     else:
         reader = reader.schema(schema)

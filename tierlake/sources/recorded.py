@@ -62,7 +62,8 @@ def crawl_recorded(responses: DataFrame, policy: FetchPolicy) -> DataFrame:
     def run_lane(number: int, rows: Iterator[Row]) -> Iterator[Row]:
         clock = SkippingClock()
         lane = Lane(number, policy, clock)
-        for crawl, recorded in itertools.groupby(rows, lambda row: {key: row[key] for key in CRAWL}):
+        crawls = itertools.groupby(rows, lambda row: {key: row[key] for key in CRAWL})
+        for crawl, recorded in crawls:
             clock.skip_to(crawl["run_date"])
             yield from lane.walk(crawl, RecordedEndpoint(recorded, clock, policy.timeout_seconds))
 

@@ -96,7 +96,7 @@ class Reply(NamedTuple):
 
 def page_url(endpoint: Column, page: Column, policy: FetchPolicy = DEFAULT_POLICY) -> Column:
     joint = F.when(endpoint.contains("?"), "&").otherwise("?")
-    return F.format_string("%s%spage=%d&per_page=%d", endpoint, joint, page, F.lit(policy.page_size))
+    return F.format_string(f"%s%spage=%d&per_page={policy.page_size}", endpoint, joint, page)
 
 
 def lane_of(page: Column, policy: FetchPolicy) -> Column:

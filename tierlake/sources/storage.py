@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Collection
 from contextlib import closing
 from typing import Any
 
@@ -41,10 +42,16 @@ class Storage:
         return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
 
     def rename(self, source: str, target: str) -> None:
-        destination = self._path(target)
-        self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path(source), destination):
-            raise OSError(f"could not rename {source} to {target}")
+        self.move(source, target, [""])
+
+    def move(self, source: str, target: str, parts: Collection[str]) -> None:
+        """Rename each relative path in `parts` from below `source` to below `target`."""
+        moves = {f"{source}/{part}".rstrip("/"): f"{target}/{part}".rstrip("/") for part in parts}
+        for parent in {new.rpartition("/")[0] for new in moves.values()}:
+            self._fs.mkdirs(self._path(parent))
+        for old, new in moves.items():
+            if not self._fs.rename(self._path(old), self._path(new)):
+                raise OSError(f"could not rename {old} to {new}")
 
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()

@@ -215,10 +215,10 @@ class Table:
     def _publish(self, note: dict[str, Any], resumed: bool) -> None:
         staged = self._side_folder("_staging", note["write_id"])
         retired = self._side_folder("_retired", note["write_id"])
-        for part in note["retire"]:
-            if not (resumed and self.storage.exists(f"{retired}/{part}")):
-                self.storage.rename(f"{self.path}/{part}", f"{retired}/{part}")
-        for part in note["promote"]:
-            if not resumed or self.storage.exists(f"{staged}/{part}"):
-                self.storage.rename(f"{staged}/{part}", f"{self.path}/{part}")
+        retire, promote = note["retire"], note["promote"]
+        if resumed:
+            retire = [part for part in retire if not self.storage.exists(f"{retired}/{part}")]
+            promote = [part for part in promote if self.storage.exists(f"{staged}/{part}")]
+        self.storage.move(self.path, retired, retire)
+        self.storage.move(staged, self.path, promote)
         self.storage.rename(self._pending, f"{self._journal}/done/{note['token']}")

@@ -17,6 +17,7 @@ from tierlake.sources.table import Table
 from tierlake.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
+    first_copies,
     replay,
     start_batches,
     update_partitions,
@@ -36,11 +37,11 @@ def latest_state_table(lake: Lake) -> Table:
 
 def start_applying_changes(
     changes: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP, buckets: int = ID_BUCKETS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert each id's winning change; changes without an id go to `audit/changes_without_id`.
 
-    Deleted ids stay as rows, so that no older change revives them. A batch rewrites the hash buckets
-    of its ids. The number of `buckets` must not change once the table exists.
+    Deleted ids stay as rows, so that no older change revives them. A batch rewrites the hash
+    buckets of its ids. The number of `buckets` must not change once the table exists.
     """
     orphans = lake.audit("changes_without_id", changes.schema)
 
@@ -67,15 +68,17 @@ def start_applying_changes(
         )
         update_partitions(latest_state_table(lake), edits, batch, keep_winners)
 
-    distinct = changes.dropDuplicates(["change_id"])
-    return [start_batches(distinct, lake, "apply_changes", apply, trigger)]
+    distinct = first_copies(changes, ["change_id"])
+    return start_batches(distinct, lake, "apply_changes", apply, trigger)
 
 
 def start_live_gold(
     changes: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Move the stored gold counts with every batch. Call `IncrementalGold.start_from` first."""
-    return [start_batches(changes, lake, "live_gold", IncrementalGold(lake).apply, trigger)]
+    counts = IncrementalGold(lake)
+    moves = changes.select("id", "op", *VERSION, *counts.keys)
+    return start_batches(moves, lake, "live_gold", counts.apply, trigger)
 
 
 def activity_table(lake: Lake) -> Table:
@@ -88,11 +91,11 @@ def activity_table(lake: Lake) -> Table:
 
 def start_change_activity(
     changes: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Count changes and listings per hour and op; overdue ones also go to `audit/overdue_changes`.
 
     A change states up to two facts: that it was made, and that its listing was edited in that hour.
-    One deduplication lets each fact through once, after which even the distinct count is a sum.
+    Deduplication lets each fact through once, after which even the distinct count is a sum.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     overdue, fact = delay > OVERDUE_HOURS * MICROS_PER_HOUR, F.col("fact")
@@ -115,13 +118,13 @@ def start_change_activity(
         stated(F.lit("listings"), F.when(~overdue, F.col("id"))),
     )
     made = F.col("changed_at")
-    new_facts = (
+    facts = (
         changes.withColumns({"day": utc_date(made), "window_start": utc_hour(made)})
         .select("*", F.inline(both))
         .where(F.col("subject").isNotNull())
-        .dropDuplicates(["window_start", "op", "fact", "subject"])
     )
-    return [start_batches(new_facts, lake, "change_activity", count, trigger)]
+    new_facts = first_copies(facts, ["window_start", "op", "fact", "subject"])
+    return start_batches(new_facts, lake, "change_activity", count, trigger)
 
 
 def stream_apply_changes(

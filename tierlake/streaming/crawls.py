@@ -1,5 +1,7 @@
 """Streams of page responses: landing their records, and watching requests and crawls."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,14 @@ from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 from tierlake.sources.partitions import partition_values
 from tierlake.sources.table import Table
-from tierlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, replay, start_batches, upsert
+from tierlake.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    first_copies,
+    replay,
+    start_batches,
+    upsert,
+)
 
 REQUEST_DDL = "feed_id bigint, run_date date, page int, attempt int"
 
@@ -23,24 +32,32 @@ FAILURE_SHARE_FOR_ALERT = 0.25
 
 
 class LandedPages:
-    """The records of every answered page in bronze, and an index of where each page lies.
+    """The records of every answered page in bronze, an index of them, and the failed attempts.
 
     Each batch adds a partition. When a page's earlier attempt arrives after a later one has been
-    landed, only the partition that holds the later one is rewritten.
+    landed, only the partition that holds the later one is rewritten. Redelivered responses are
+    known from the tables' partitions for their run dates, so the stream needs no state.
     """
 
     def __init__(self, lake: Lake) -> None:
         records = StructType.fromDDL(f"{REQUEST_DDL}, record struct<id: string>, batch string")
         index = StructType.fromDDL(f"{REQUEST_DDL}, batch string")
+        failure = StructType.fromDDL(
+            f"{REQUEST_DDL}, requested_at timestamp, status int, error string"
+        )
         self.records = lake.table("bronze", "streamed_records", records, "batch", "json")
         self._index = lake.table("bronze", "streamed_pages", index, "run_date")
+        self.failures = lake.audit("failed_attempts", failure, "run_date")
 
     def add(self, graded: DataFrame, batch: str) -> None:
-        landed = (
-            self._index.read_for_update(partition_values(graded, "run_date"))
-            .groupBy(*PAGE)
-            .agg(F.min(F.struct("attempt", "batch")).alias("landed"))
-        )
+        dates = partition_values(graded, "run_date")
+        failed = graded.where(F.col("error").isNotNull()).select(self.failures.schema.names)
+        known = self.failures.read_for_update(dates)
+        self.failures.append(failed.distinct().join(known, list(REQUEST), "anti"), batch)
+        self._land(graded, self._index.read_for_update(dates), batch)
+
+    def _land(self, graded: DataFrame, index: DataFrame, batch: str) -> None:
+        landed = index.groupBy(*PAGE).agg(F.min(F.struct("attempt", "batch")).alias("landed"))
         better, seen = materialise_measured(
             crawls.page_answers(graded, "body")
             .where(F.col("attempt").isNotNull())
@@ -73,18 +90,10 @@ class LandedPages:
 
 def start_page_ingest(
     responses: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Land each page's answer once, and list failed attempts in `audit/failed_attempts`."""
-    pages = LandedPages(lake)
-    failure = StructType.fromDDL(f"{REQUEST_DDL}, requested_at timestamp, status int, error string")
-    failures = lake.audit("failed_attempts", failure)
-
-    def land(graded: DataFrame, batch: str) -> None:
-        failures.append(graded.where(F.col("error").isNotNull()), batch)
-        pages.add(graded, batch)
-
-    graded = crawls.grade_responses(responses.dropDuplicates(list(REQUEST))).drop("records")
-    return [start_batches(graded, lake, "page_ingest", land, trigger)]
+    graded = crawls.grade_responses(responses).drop("records")
+    return start_batches(graded, lake, "page_ingest", LandedPages(lake).add, trigger)
 
 
 def health_table(lake: Lake) -> Table:
@@ -97,13 +106,13 @@ def health_table(lake: Lake) -> Table:
 
 def start_fetch_health(
     responses: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep failures and latency per sliding window in `audit/fetch_health`."""
     requests, failures = F.col("requests"), F.col("timeouts") + F.col("http_errors")
-    alert = (requests >= FEWEST_REQUESTS_FOR_ALERT) & (failures > FAILURE_SHARE_FOR_ALERT * requests)
+    degraded = failures > FAILURE_SHARE_FOR_ALERT * requests
+    alert = (requests >= FEWEST_REQUESTS_FOR_ALERT) & degraded
     windows = (
-        responses.select(*REQUEST, "requested_at", "status", "elapsed_ms")
-        .dropDuplicates(list(REQUEST))
+        first_copies(responses.select(*REQUEST, "requested_at", "status", "elapsed_ms"), REQUEST)
         .groupBy(F.window("requested_at", HEALTH_WINDOW, HEALTH_SLIDE))
         .agg(
             F.count("*").alias("requests"),
@@ -119,7 +128,7 @@ def start_fetch_health(
     def store(updated: DataFrame, batch: str) -> None:
         upsert(health_table(lake), updated.drop("window"), ["window_start"], batch)
 
-    return [start_batches(windows, lake, "fetch_health", store, trigger)]
+    return start_batches(windows, lake, "fetch_health", store, trigger)
 
 
 def completion_table(lake: Lake) -> Table:
@@ -132,7 +141,7 @@ def completion_table(lake: Lake) -> Table:
 
 def start_crawl_completion(
     responses: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each crawl's progress in `audit/crawl_completion`.
 
     The pages seen so far are a table rather than streaming state, so a crawl can be of any length.
@@ -153,15 +162,25 @@ def start_crawl_completion(
         status = status.withColumnRenamed("record_count", "records_ready").drop("stop_page")
         upsert(completion_table(lake), materialise(status), CRAWL, batch)
 
-    return [start_batches(graded, lake, "crawl_completion", track, trigger)]
+    return start_batches(graded, lake, "crawl_completion", track, trigger)
+
+
+def _replay_responses(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None,
+    start: Callable[[DataFrame, Lake], StreamingQuery],
+) -> Lake:
+    lake = Lake(spark, lake_root)
+    replay(read_input(spark, data_dir, "api_responses"), "requested_at", lake, start)
+    return lake
 
 
 def stream_ingest_pages(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Stream the recorded responses into bronze, and describe the pages that it then holds."""
-    lake = Lake(spark, lake_root)
-    replay(read_input(spark, data_dir, "api_responses"), "requested_at", lake, start_page_ingest)
+    lake = _replay_responses(spark, data_dir, lake_root, start_page_ingest)
     return LandedPages(lake).contents()
 
 
@@ -169,8 +188,7 @@ def stream_fetch_health(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Stream the recorded responses through the health monitor, and return its windows."""
-    lake = Lake(spark, lake_root)
-    replay(read_input(spark, data_dir, "api_responses"), "requested_at", lake, start_fetch_health)
+    lake = _replay_responses(spark, data_dir, lake_root, start_fetch_health)
     return health_table(lake).read_for_update().drop("day")
 
 
@@ -178,6 +196,5 @@ def stream_crawl_completion(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Stream the recorded responses, and return which crawls became whole and when."""
-    lake = Lake(spark, lake_root)
-    replay(read_input(spark, data_dir, "api_responses"), "requested_at", lake, start_crawl_completion)
+    lake = _replay_responses(spark, data_dir, lake_root, start_crawl_completion)
     return completion_table(lake).read_for_update()

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tierlake.dataset import DatasetSpec
 from tierlake.functions.dates import utc_date
 from tierlake.listings import LISTINGS
-from tierlake.operators.clean import to_silver
+from tierlake.operators.clean import parse_lines, to_silver
 from tierlake.operators.counts import add_counts, gold_counts
 from tierlake.operators.snapshots import DATE
 from tierlake.plans.refresh.refine import LINE_ORIGIN, accepted_records, rejected_lines
@@ -18,6 +18,7 @@ from tierlake.sources.table import Table
 from tierlake.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
+    first_copies,
     replay,
     start_batches,
     update_partitions,
@@ -33,15 +34,17 @@ def streamed_silver(lake: Lake, spec: DatasetSpec = LISTINGS) -> Table:
 
 def start_refining(
     lines: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP, spec: DatasetSpec = LISTINGS
-) -> list[StreamingQuery]:
-    """Append good lines to silver, and bad ones with their reason to `audit/streamed_quarantine`."""
+) -> StreamingQuery:
+    """Append good lines to silver, and bad ones with a reason to `audit/streamed_quarantine`."""
 
     def refine(arrived: DataFrame, batch: str) -> None:
-        rejected = rejected_lines(arrived, spec, LINE_ORIGIN)
+        rejected = rejected_lines(arrived, LINE_ORIGIN)
         lake.audit("streamed_quarantine", rejected.schema).append(rejected, batch)
         streamed_silver(lake, spec).append(accepted_records(arrived, spec, ["line_id"]), batch)
 
-    return [start_batches(lines, lake, f"refine_{spec.name}", refine, trigger)]
+    bad_line = F.when(F.col("problem").isNotNull(), F.col("line"))
+    parsed = parse_lines(lines, spec).withColumn("line", bad_line)
+    return start_batches(parsed, lake, f"refine_{spec.name}", refine, trigger)
 
 
 def streamed_gold(lake: Lake, spec: DatasetSpec = LISTINGS) -> Table:
@@ -55,7 +58,7 @@ def start_daily_counts(
     trigger: Trigger = UNTIL_CAUGHT_UP,
     spec: DatasetSpec = LISTINGS,
     days_open: int = DAYS_OPEN,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Add each record once to its date's gold counts, rewriting only the dates that a batch has.
 
     A record that landed more than `days_open` days after its date goes to `audit/too_late_rows`.
@@ -71,8 +74,8 @@ def start_daily_counts(
         late_rows.append(arrived.where(too_late), batch)
         update_partitions(streamed_gold(lake, spec), arrived.where(~too_late), batch, add_rows)
 
-    distinct = snapshots.dropDuplicates(["record_no"])
-    return [start_batches(distinct, lake, f"count_{spec.name}", count, trigger)]
+    distinct = first_copies(snapshots, ["record_no"])
+    return start_batches(distinct, lake, f"count_{spec.name}", count, trigger)
 
 
 def stream_refine_silver(

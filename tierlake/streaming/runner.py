@@ -4,9 +4,10 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tierlake.session import scratch_folder, session_settings
 from tierlake.sources.lake import Lake
@@ -24,16 +25,30 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in batches of this much input for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+COPY_SALTS = 1024
 DELIVERIES = 3
 
 
-def start_writer(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) -> StreamingQuery:
-    """Start a query from its checkpoint, which is kept in the lake with the tables it feeds."""
-    writer = writer.option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")
-    with session_settings(lake.spark, STATE_ON_DISK):
-        return writer.trigger(**trigger).start()
+def follow(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that appear at any depth of a folder, as a stream."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+
+
+def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let one row of each key through, however far apart its copies arrive.
+
+    Streaming deduplication has no partial step, so a row that is redelivered by the million would
+    go to one task. A first pass, salted by the task that read the row, leaves few enough copies.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % COPY_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 def start_batches(
@@ -45,18 +60,27 @@ def start_batches(
 ) -> StreamingQuery:
     """Call `handle` with the new or updated rows of each batch, and a token for its writes.
 
-    Spark repeats an unfinished batch after a restart, with the same token. Tables skip the writes
-    that had been published already.
+    The checkpoint is kept in the lake, with the tables that the job feeds. Spark repeats an
+    unfinished batch after a restart, with the same token, and tables skip the writes that had been
+    published already.
     """
     scratch = scratch_folder(lake.spark, name)
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        # Stored so that the stream's state is updated once, however often the rows are read.
+        # Stored so that the stream's own steps run once, however often the rows are read.
         batch.write.mode("overwrite").parquet(scratch)
         handle(lake.spark.read.schema(batch.schema).parquet(scratch), f"{name}-{number:09d}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
-    return start_writer(writer, lake, name, trigger)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(run_batch)
+        .option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")
+        .trigger(**trigger)
+    )
+    # Stateful steps are not resized as they run, so they get a task per core rather than 200.
+    stores = {"spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism)}
+    with session_settings(lake.spark, STATE_ON_DISK | stores):
+        return writer.start()
 
 
 def update_partitions(
@@ -78,7 +102,7 @@ def replay(
     rows: DataFrame,
     arrival: str,
     lake: Lake,
-    start: Callable[[DataFrame, Lake], Sequence[StreamingQuery]],
+    start: Callable[[DataFrame, Lake], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
     """Feed a stored table to a job as a stream of files, in equal spans of its `arrival` time.
@@ -89,11 +113,10 @@ def replay(
     seconds = F.unix_seconds(F.col(arrival).cast("timestamp"))
     first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
     delivery = F.floor((seconds - first) * deliveries / (last - first + 1))
-    held, inbox = f"{lake.root}/_staging/replay/{uuid.uuid4().hex}", f"{lake.root}/_inbox/{start.__name__}"
+    held = f"{lake.root}/_staging/replay/{uuid.uuid4().hex}"
+    inbox = f"{lake.root}/_inbox/{start.__name__}"
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held)
 
-    reader = lake.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for folder in lake.storage.names(held, "delivery=*"):
         lake.storage.rename(f"{held}/{folder}", f"{inbox}/{uuid.uuid4().hex}")
-        for query in start(reader.parquet(inbox), lake):
-            query.awaitTermination()
+        start(follow(lake.spark, inbox, rows.schema), lake).awaitTermination()
