@@ -27,25 +27,25 @@ def directory(spark):
 @pytest.fixture
 def edits(spark):
     rows = [change(5, "update", "mover", "New"), change(6, "delete", "closer")]
-    return frame(spark, CHANGE, rows * 2)
+    return frame(spark, CHANGE, rows * 2).withColumn("batch", F.lit("monday"))
 
 
 @pytest.fixture
 def outdated_edits(spark):
     rows = [change(1, "update", "mover", "Stale"), change(2, "insert", "closer", "Stale")]
-    return frame(spark, CHANGE, rows)
+    return frame(spark, CHANGE, rows).withColumn("batch", F.lit("tuesday"))
 
 
 def test_a_merge_rewrites_only_what_it_changes(lake, directory, edits, outdated_edits):
     silver = MergedSilver(lake)
     silver.start_from(directory)
     calm = data_files(f"{silver.table.path}/{STATE}=Calm")
-    assert silver.merge(edits) == 2
+    assert silver.merge(edits) == ["monday"]
     assert silver.table.partition_labels() == {"Calm", "New"}
     assert data_files(f"{silver.table.path}/{STATE}=Calm") == calm
 
     files = data_files(silver.table.path)
-    assert silver.merge(edits.union(outdated_edits)) == 0
+    assert silver.merge(edits.union(outdated_edits)) == []
     assert data_files(silver.table.path) == files
 
 
@@ -64,10 +64,10 @@ def test_a_batch_moves_gold_once_however_often_it_comes(lake, directory, edits,
     counts = IncrementalGold(lake)
     counts.start_from(directory)
     with crash_before_moving_to("_journal/gold/"):
-        counts.apply(edits, "monday")
-    counts.apply(edits, "monday")
-    counts.apply(edits, "monday")
-    counts.apply(edits.union(outdated_edits), "tuesday")
+        counts.apply(edits)
+    counts.apply(edits)
+    counts.apply(edits)
+    counts.apply(edits.union(outdated_edits).withColumn("batch", F.lit("tuesday")))
     stored = counts.gold.read().select(STATE, "brewery_count")
     assert bag(stored) == Counter([("New", 1), ("Calm", 1)])
 

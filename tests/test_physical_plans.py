@@ -1,12 +1,15 @@
 """What makes the jobs scale shows in their plans: pruning, partial aggregation, split hot keys."""
 
+import re
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from tierlake import catalog
 from tierlake.operators.joins import join_groups
 from tierlake.plans.refresh.summarise import count_by_type_and_location, lookup_by_location
-from tierlake.plans.reports.locations import top_cities_per_state
+from tierlake.plans.reports.locations import rank_gold_groups, top_cities_per_state
 from tierlake.session import session_settings
 
 
@@ -45,7 +48,6 @@ def test_top_cities_are_limited_before_the_shuffle(spark, odd_dir, plan_of):
         "audit_coordinate_casts",
         "detect_schema_drift",
         "standardise_street_addresses",
-        "rank_gold_groups",
         "flag_volume_anomalies",
         "keep_latest_per_id",
     ],
@@ -56,6 +58,13 @@ def test_rows_stay_in_the_jvm_and_in_many_tasks(spark, odd_dir, plan_of, name):
         assert step not in plan
 
 
+def test_a_global_ranking_gathers_only_one_row_per_range(spark, odd_dir, plan_of):
+    steps = plan_of(rank_gold_groups(spark, odd_dir)).splitlines()
+    (gathered,) = [below for step, below in pairwise(steps) if "SinglePartition" in step]
+    assert re.search(r"HashAggregate\(keys=\[0#\d+, _range#\d+\]", gathered)
+    assert any("windowspecdefinition(_range" in step and "_row#" in step for step in steps)
+
+
 def test_a_hot_key_is_split_even_next_to_an_aggregation_on_it(spark, plan_of):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

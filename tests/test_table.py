@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tests.builders import crash_before_moving_to, data_files, local
 from tests.comparison import bag
 from tests.odd_tables import AWKWARD_STATES
-from tierlake.session import CHECKPOINT_SETTING, materialise, session_settings, small_frame
+from tierlake.session import CHECKPOINT_SETTING, materialise, small_frame
 from tierlake.sources.table import RowCountMismatch, UnfinishedPublication
 
 SCHEMA = "state string, n int"
@@ -86,10 +86,8 @@ def test_a_crash_between_renames_is_never_read_and_can_be_finished(table, rows,
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):
-    settings = {
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
-        CHECKPOINT_SETTING: str(tmp_path),
-    }
-    with session_settings(spark, settings):
-        files = materialise(spark.range(3)).inputFiles()
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    files = materialise(session.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)

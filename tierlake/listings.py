@@ -60,7 +60,9 @@ def with_silver_state(raw: DataFrame) -> DataFrame:
 
 def with_coordinates(raw: DataFrame) -> DataFrame:
     """Cast the coordinates, and say in `located` whether they are a usable position."""
-    typed = raw.withColumns({name: to_double(F.col(name)) for name in COORDINATES})
+    degrees = F.struct(*(to_double(F.col(name)).alias(name) for name in COORDINATES))
+    # Through a generator, so that Catalyst does not copy the casts into every filter on them.
+    typed = raw.select(*raw.drop(*COORDINATES).columns, F.inline(F.array(degrees)))
     return typed.withColumn("located", is_usable_position(F.col("latitude"), F.col("longitude")))
 
 

@@ -1,32 +1,56 @@
 """Which of an id's changes counts: the one made last, then that with the highest `change_id`."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.dates import utc_date
+
 VERSION = ("changed_at", "change_id")
+SUCCESSION = ("batch", "is_first", "next_batch")
 
 
 def is_delete() -> Column:
     return F.col("op") == "delete"
 
 
+def in_daily_batches(changes: DataFrame) -> DataFrame:
+    """Name each change's `batch` by the UTC day on which it was received."""
+    return changes.withColumn("batch", utc_date(F.col("received_at")).cast("string"))
+
+
 def newest(*columns: Column | str) -> Column:
     """Aggregate changes to a struct of the winner's version and `columns`."""
     return F.max_by(F.struct(*VERSION, *columns), F.struct(*VERSION))
 
 
-def winning_changes(changes: DataFrame, *columns: Column | str) -> DataFrame:
-    """Per non-null id, the version, `op` and `columns` of its winning change."""
+def winning_changes(changes: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame:
+    """Per non-null id and `per` columns, the version, `op` and `columns` of the winning change."""
     return (
         changes.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .groupBy("id", *per)
         .agg(newest("op", *columns).alias("winner"))
-        .select("id", "winner.*")
+        .select("id", *per, "winner.*")
     )
 
 
-def newer_than(winners: DataFrame, applied: DataFrame) -> DataFrame:
-    """The winners that beat every version of their id in `applied`."""
-    known = applied.select(F.col("id").alias("known_id"), F.struct(*VERSION).alias("known"))
-    outdone = (F.col("id") == F.col("known_id")) & (F.struct(*VERSION) <= F.col("known"))
-    return winners.join(known, outdone, "anti")
+def effective_changes(changes: DataFrame, applied: DataFrame, *columns: str) -> DataFrame:
+    """The changes that take effect when their batches follow the `applied` versions, by name.
+
+    Each is its id's winner in its `batch` and beats all before it. `is_first` marks the one that
+    replaces what is stored, and `next_batch` says when it is replaced in turn. The windows hold one
+    row per batch, however often an id was edited.
+    """
+    version, in_turn = F.struct(*VERSION), Window.partitionBy("id").orderBy("batch")
+    known = applied.select(F.col("id").alias("known_id"), version.alias("known"))
+    outdone = (F.col("id") == F.col("known_id")) & (version <= F.col("known"))
+    return (
+        winning_changes(changes, *columns, per=["batch"])
+        .join(known, outdone, "anti")
+        .withColumn("leads", version == F.max(version).over(in_turn))
+        .where("leads")
+        .withColumn("is_first", F.row_number().over(in_turn) == 1)
+        .withColumn("next_batch", F.lead("batch").over(in_turn))
+        .drop("leads")
+    )

@@ -1,7 +1,7 @@
 """Exact ranks, running totals and medians for groups of any size.
 
-A window function puts a whole group into one task. Here rows are cut into ranges of even size
-first, so a large group spans many tasks, and each range is offset by the ranges before it.
+A window function puts a whole group into one task. Here rows are sorted into ranges of even size
+instead, so a large group spans many tasks, and each range is offset by the ranges before it.
 """
 
 from collections.abc import Sequence
@@ -20,9 +20,8 @@ def number_rows(
     `order` must leave no ties within a group. Without keys the whole table is one group. With
     `amount`, `running_total` sums that column up to and including the row.
     """
-    ranges = materialise(
-        df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumns(
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialise(df.orderBy(*keys, *order).withColumns(places)).withColumns(
         {
             "_group": F.struct(*keys) if keys else F.lit(0),
             "_amount": F.coalesce(amount, F.lit(0)) if amount else F.lit(0),
@@ -32,22 +31,22 @@ def number_rows(
     so_far = group.orderBy("_range")
     offsets = (
         ranges.groupBy("_group", "_range")
-        .agg(F.count("*").alias("rows"), F.sum("_amount").alias("amount"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("_row").alias("first_row"),
+            F.sum("_amount").alias("amount"),
+        )
         .select(
             "_group",
             "_range",
-            (F.sum("rows").over(so_far) - F.col("rows")).alias("_rows_before"),
+            (F.sum("rows").over(so_far) - F.col("rows") - F.col("first_row") + 1).alias("_shift"),
             (F.sum("amount").over(so_far) - F.col("amount")).alias("_amount_before"),
             F.sum("rows").over(group).alias("group_size"),
         )
     )
-    in_range = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    added = [(F.col("_rows_before") + F.row_number().over(in_range)).alias("position")]
+    added = [(F.col("_row") + F.col("_shift")).alias("position")]
     if amount:
+        in_range = Window.partitionBy("_group", "_range").orderBy("_row")
         running = F.col("_amount_before") + F.sum("_amount").over(in_range)
         added.append(running.alias("running_total"))
     return ranges.join(offsets, ["_group", "_range"]).select(*df.columns, "group_size", *added)

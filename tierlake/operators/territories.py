@@ -8,6 +8,7 @@ takes one. Directions are summed as integers, so the order of summation does not
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from tierlake.session import materialise
 
 # The Earth's surface meets fewer than 50,000 cubes of this side.
 SUMMARY_SIDE_KM = 128.0
-# A finer summary is made only from fewer cells than this per hub, and has at most 8**3 times more.
-FEWEST_CELLS_PER_HUB = 4
+# A finer summary is made only from fewer cells than this per hub, and has at most 4**3 times more.
+FEWEST_CELLS_PER_HUB = 40
 RESTARTS = 5
 UNITS_PER_KM = 10**9
 
@@ -43,11 +44,11 @@ def _grid_summary(points: DataFrame, hubs: int) -> tuple[np.ndarray, np.ndarray]
         is_fine_enough = len(sizes) >= FEWEST_CELLS_PER_HUB * hubs or all(sizes == 1)
         if is_fine_enough or side < FINEST_SIDE_KM:
             return centres, sizes
-        side /= 8
+        side /= 4
 
 
 def _squared_distances(cells: np.ndarray, hubs: np.ndarray) -> np.ndarray:
-    return np.stack([((cells - hub) ** 2).sum(axis=1) for hub in hubs], axis=1)
+    return sum(np.subtract.outer(*along) ** 2 for along in zip(cells.T, hubs.T))
 
 
 def _cluster_summary(
@@ -73,12 +74,12 @@ def _cluster_summary(
 def _nearest_hub(hubs: np.ndarray) -> Column:
     """A struct of the squared distance to the nearest hub, `apart`, and its index, `hub`."""
 
-    def option(index: int, hub: list[float]) -> Column:
-        gaps = [f"({axis} - ({value!r}d))" for axis, value in zip(AXES, hub)]
-        apart = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return F.expr(f"named_struct('apart', {apart}, 'hub', {index})")
+    def nearest(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        apart = _squared_distances(np.column_stack([x, y, z]), hubs)
+        found = [apart.min(axis=1), apart.argmin(axis=1).astype(np.int32)]
+        return pa.StructArray.from_arrays(found, ["apart", "hub"])
 
-    return F.array_min(F.array(*(option(*entry) for entry in enumerate(hubs.tolist()))))
+    return F.arrow_udf(nearest, "apart double, hub int")(*AXES)
 
 
 def _settle(points: DataFrame, hubs: np.ndarray, tolerance_km: float) -> np.ndarray:

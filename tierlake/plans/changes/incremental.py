@@ -6,11 +6,16 @@ from pyspark.sql.types import StructType
 
 from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
-from tierlake.operators.changes import VERSION, is_delete, newer_than, winning_changes
+from tierlake.operators.changes import (
+    SUCCESSION,
+    VERSION,
+    effective_changes,
+    in_daily_batches,
+    is_delete,
+)
 from tierlake.operators.clean import conform, to_silver, union_batches
 from tierlake.operators.counts import add_counts
 from tierlake.operators.joins import join_groups
-from tierlake.plans.changes.batches import daily_batches
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -21,42 +26,46 @@ INITIAL = "initial"
 class IncrementalGold:
     """Gold counts, and a ledger of the signed entries that each id has contributed to them.
 
-    A winning change cancels its id's earlier entries and adds one to its new group. A batch is
-    first appended to the ledger and then added to gold. Both writes carry the batch's name as their
-    token, so a batch takes effect once however often it is replayed or interrupted. A name must
-    therefore always stand for the same changes.
+    A winning change cancels its id's earlier entries and adds one to its new group. Entries first
+    go to the ledger, in one `posting` per batch. Gold then takes up each posting that it lacks. So
+    a change moves the counts once, however often it is replayed or the job interrupted.
     """
 
     def __init__(self, lake: Lake, spec: DatasetSpec = LISTINGS) -> None:
         self.spec, self.keys, self.gold = spec, list(spec.group_keys), lake.gold(spec)
         entry = StructType.fromDDL(
-            "id string, delta bigint, changed_at timestamp, change_id bigint, batch string"
+            "id string, delta bigint, changed_at timestamp, change_id bigint, "
+            "batch string, posting string"
         )
         schema = StructType([*(spec.schema[key] for key in self.keys), *entry])
-        self._ledger = lake.table("silver", f"{spec.name}_count_ledger", schema, "batch")
+        self._ledger = lake.table("silver", f"{spec.name}_count_ledger", schema, "posting")
 
     def start_from(self, raw: DataFrame) -> None:
         """Count the snapshot that the changes apply to, unless that has been done."""
         listed = to_silver(raw, self.spec).where(F.col("id").isNotNull())
-        self._post(listed.groupBy("id", *self.keys).agg(F.count("*").alias("delta")), INITIAL)
+        entries = listed.groupBy("id", *self.keys).agg(F.count("*").alias("delta"))
+        self._post(entries.withColumn("batch", F.lit(INITIAL)), token=INITIAL)
 
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        """Move the counts by a batch's changes that are newer than all before them."""
-        ledger = self._ledger.read_for_update()
-        applied = ledger.where((F.col("batch") != INITIAL) & F.col("change_id").isNotNull())
-        newer = materialise(newer_than(winning_changes(changes, *self.keys), applied))
+    def apply(self, changes: DataFrame) -> None:
+        """Move the counts by each `batch` in turn. A whole backlog costs one scan of the ledger."""
+        ledger, entry = self._ledger.read_for_update(), ["id", *self.keys]
+        applied = ledger.where(F.col("change_id").isNotNull())
+        effective = effective_changes(changes, applied, *self.keys)
+        typed = to_silver(effective, self.spec, ["op", *VERSION, *SUCCESSION])
+        # A delete adds an entry of 0, which records its version.
+        delta = (~is_delete()).cast("long").alias("delta")
+        added = materialise(typed.select(*entry, *VERSION, *SUCCESSION, delta))
 
+        firsts = added.where("is_first").select("id", "batch")
+        stored = join_groups(ledger.select(*entry, "delta"), firsts, ["id"])
+        passing = added.select(*entry, "delta", F.col("next_batch").alias("batch"))
         cancelled = (
-            join_groups(ledger, newer, ["id"], "semi")
-            .groupBy("id", *self.keys)
+            stored.unionByName(passing.dropna(subset=["batch"]))
+            .groupBy(*entry, "batch")
             .agg((-F.sum("delta")).alias("delta"))
             .where(F.col("delta") != 0)
         )
-        # A delete adds an entry of 0, which records its version.
-        added = to_silver(newer, self.spec, keep=["op", *VERSION]).select(
-            "id", *self.keys, *VERSION, (~is_delete()).cast("long").alias("delta")
-        )
-        self._post(union_batches(cancelled, added), batch)
+        self._post(union_batches(cancelled, added))
 
     def movements(self) -> DataFrame:
         """Per batch and group whose count it moved, the `delta` and the count after it.
@@ -73,24 +82,26 @@ class IncrementalGold:
             .where(is_change & (F.col("delta") != 0))
         )
 
-    def _post(self, entries: DataFrame, batch: str) -> None:
-        measure = self.spec.measure
-        entries = conform(entries.withColumn("batch", F.lit(batch)), self._ledger.schema)
-        self._ledger.append(entries, token=batch)
-        deltas = self._ledger.read(only=[batch]).select(*self.keys, F.col("delta").alias(measure))
-        before = deltas.limit(0) if batch == INITIAL else self.gold.read_for_update()
-        counts = add_counts(before, deltas, self.keys)
-        self.gold.replace(counts.where(F.col(measure) != 0), token=batch)
+    def _post(self, entries: DataFrame, token: str | None = None) -> None:
+        posting = F.concat(F.lit(f"{len(self._ledger.tokens()):09d}-"), "batch")
+        entries = conform(entries.withColumn("posting", posting), self._ledger.schema)
+        self._ledger.append(entries, token)
+
+        measure, ledger = self.spec.measure, self._ledger.read()
+        for name in sorted(self._ledger.partition_labels() - set(self.gold.tokens())):
+            own = ledger.where(F.col("posting") == name)
+            deltas = own.select(*self.keys, F.col("delta").alias(measure))
+            before = deltas.limit(0) if name.endswith(INITIAL) else self.gold.read_for_update()
+            counts = add_counts(before, deltas, self.keys)
+            self.gold.replace(counts.where(F.col(measure) != 0), token=name)
 
 
 def update_gold_incrementally(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Apply each day's changes to the stored gold, and report how they moved each count."""
-    lake = Lake(spark, lake_root)
-    counts = IncrementalGold(lake)
+    counts = IncrementalGold(Lake(spark, lake_root))
     counts.start_from(read_input(spark, data_dir, "breweries"))
-    for day, batch in daily_batches(read_input(spark, data_dir, "brewery_changes"), lake):
-        counts.apply(batch, str(day))
+    counts.apply(in_daily_batches(read_input(spark, data_dir, "brewery_changes")))
     movements = counts.movements()
     return movements.select(F.to_date("batch").alias("batch_date"), *movements.columns[1:])

@@ -1,19 +1,25 @@
 """Merge batches of changes into the stored silver table."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
-from tierlake.operators.changes import VERSION, is_delete, newer_than, winning_changes
+from tierlake.operators.changes import (
+    SUCCESSION,
+    VERSION,
+    effective_changes,
+    in_daily_batches,
+    is_delete,
+)
 from tierlake.operators.clean import to_silver
 from tierlake.operators.joins import join_groups
-from tierlake.plans.changes.batches import daily_batches
-from tierlake.session import materialise_measured
+from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
-from tierlake.sources.partitions import partition_values
 
 
 class MergedSilver:
@@ -38,37 +44,41 @@ class MergedSilver:
         untouched = to_silver(raw, self.spec).withColumn("change_id", F.lit(None).cast("long"))
         self.table.replace(untouched, token="initial")
 
-    def merge(self, changes: DataFrame) -> int:
-        """Apply a batch by rewriting only the partitions it touches; return the ids it changed.
+    def merge(self, changes: DataFrame) -> list[str]:
+        """Merge each `batch` by rewriting the partitions it touches; return those that had news.
 
-        Versions are recorded last. A merge that stopped before that is simply run again, and one
-        that got that far finds nothing newer to apply.
+        One scan of the stored ids plans a whole backlog. A batch's versions are recorded last: a
+        merge that stopped before that is simply run again, and one that got that far finds nothing
+        newer to apply.
         """
-        newer, seen = materialise_measured(self._newer(changes), ids=F.count("*"))
-        if not seen["ids"]:
-            return 0
-        column, stored = self.spec.partition_column, self.table.read_for_update()
-        arriving = newer.where(~is_delete()).select(*stored.columns)
-        leaving = join_groups(stored, newer, ["id"], "semi")
-        if touched := partition_values(leaving.unionByName(arriving), column):
-            staying = join_groups(self.table.read(only=touched), newer, ["id"], "anti")
-            self.table.replace_partitions(staying.unionByName(arriving), touched)
-        self._versions.append(newer)
-        return seen["ids"]
-
-    def _newer(self, changes: DataFrame) -> DataFrame:
         details = [name for name in self.spec.fields if name != "id"]
-        newer = newer_than(winning_changes(changes, *details), self._versions.read_for_update())
-        return to_silver(newer, self.spec, keep=["op", *VERSION])
+        effective = effective_changes(changes, self._versions.read_for_update(), *details)
+        steps = materialise(to_silver(effective, self.spec, ["op", *VERSION, *SUCCESSION]), "batch")
+        touched = self._touched_partitions(steps)
+        for batch, partitions in touched.items():
+            own = steps.where(F.col("batch") == batch)
+            staying = join_groups(self.table.read_for_update(partitions), own, ["id"], "anti")
+            arriving = own.where(~is_delete()).select(*staying.columns)
+            self.table.replace_partitions(staying.union(arriving), partitions)
+            self._versions.append(own)
+        return list(touched)
+
+    def _touched_partitions(self, steps: DataFrame) -> dict[str, list[Any]]:
+        """For each batch, in order, the partitions that it takes rows from or adds rows to."""
+        home = F.struct(self.spec.partition_column)
+        firsts = steps.where("is_first").select("id", "batch")
+        stored = join_groups(self.table.read_for_update(), firsts, ["id"]).select("batch", home)
+        comes_and_goes = F.explode(F.array_compact(F.array("batch", "next_batch")))
+        visits = stored.union(steps.select(comes_and_goes, F.when(~is_delete(), home)))
+        found = visits.toDF("batch", "home").groupBy("batch").agg(F.collect_set("home")).collect()
+        return {batch: [value for (value,) in homes] for batch, homes in sorted(found)}
 
 
 def merge_changes_into_silver(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store the directory as silver, merge each day's changes into it, and return it."""
-    lake = Lake(spark, lake_root)
-    silver = MergedSilver(lake)
+    silver = MergedSilver(Lake(spark, lake_root))
     silver.start_from(read_input(spark, data_dir, "breweries"))
-    for _, batch in daily_batches(read_input(spark, data_dir, "brewery_changes"), lake):
-        silver.merge(batch)
+    silver.merge(in_daily_batches(read_input(spark, data_dir, "brewery_changes")))
     return silver.table.read()

@@ -27,7 +27,9 @@ def land_lines(lines: DataFrame, lake: Lake, spec: DatasetSpec = LISTINGS) -> in
     A line break inside a line is stored as a tab. JSON treats the two alike, as spacing between
     values and as an error inside a string, so the line stays exactly as valid as it was.
     """
-    line = F.translate(F.coalesce("line", F.lit("")), "\r\n", "\t\t")
+    line = F.coalesce("line", F.lit(""))
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit("\t"))
     return landed_files(lake, spec).replace(lines.select(line.alias("line"), "file_id"))
 
 

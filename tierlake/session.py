@@ -70,10 +70,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, partition_column: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table, which cuts its lineage and outlives executors."""
     folder = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_column)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

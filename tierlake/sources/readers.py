@@ -32,6 +32,18 @@ def format_of(path: str) -> str:
     return ending if dot and ending in SCANS else "binary"
 
 
+def _folder_options(lake: Lake, layer: str, path: str | None, file_format: str) -> dict:
+    """Which files of a folder are read. Stray files are skipped in whole layers and Parquet."""
+    location = lake.path(layer, path)
+    if not lake.storage.is_folder(location):
+        return {}
+    is_partitioned = bool(lake.storage.names(location, "*=*"))
+    options = {"recursiveFileLookup": not is_partitioned}
+    if file_format == "parquet" or (path is None and file_format != "binary"):
+        return options | {"pathGlobFilter": f"*.{file_format}"}
+    return options
+
+
 def read_layer(
     lake: Lake,
     layer: str,
@@ -46,23 +58,20 @@ def read_layer(
     """
     chosen = file_format or (format_of(path) if path else "parquet")
     source, options = SCANS.get(chosen, (chosen, {}))
-    reader = lake.spark.read.format(source).options(**options)
-    location = lake.path(layer, path)
-    is_folder = path is None or lake.storage.is_folder(location)
-    if is_folder:
-        is_partitioned = bool(lake.storage.names(location, "*=*"))
-        reader = reader.option("recursiveFileLookup", not is_partitioned)
-    if chosen != "binary" and (path is None or (is_folder and chosen == "parquet")):
-        reader = reader.option("pathGlobFilter", f"*.{chosen}")
+    options = options | _folder_options(lake, layer, path, chosen)
+
+    def scan(columns: StructType | None = None, **more: bool) -> DataFrame:
+        location = literal_path(lake.path(layer, path))
+        return lake.spark.read.load(location, source, columns, **(options | more))
 
     if schema is None:
-        return reader.load(literal_path(location), inferSchema=True, mergeSchema=True)
+        return scan(inferSchema=True, mergeSchema=True)
     if source == "json":
         # Read as text, because the JSON reader does not take a quoted number for a number.
-        reader = reader.schema(payloads.text_schema(schema.names))
+        rows = scan(payloads.text_schema(schema.names))
     elif source == "csv":
         # A schema would be matched by position. Take the header, which all files must share.
-        reader = reader.option("enforceSchema", False)
+        rows = scan(scan(multiLine=False).schema, enforceSchema=False)
     else:
-        reader = reader.schema(schema)
-    return conform(reader.load(literal_path(location)), schema, strict=True)
+        rows = scan(schema)
+    return conform(rows, schema, strict=True)

@@ -77,8 +77,12 @@ def start_live_gold(
 ) -> StreamingQuery:
     """Move the stored gold counts with every batch. Call `IncrementalGold.start_from` first."""
     counts = IncrementalGold(lake)
+
+    def apply(arrived: DataFrame, batch: str) -> None:
+        counts.apply(arrived.withColumn("batch", F.lit(batch)))
+
     moves = changes.select("id", "op", *VERSION, *counts.keys)
-    return start_batches(moves, lake, "live_gold", counts.apply, trigger)
+    return start_batches(moves, lake, "live_gold", apply, trigger)
 
 
 def activity_table(lake: Lake) -> Table:
@@ -110,17 +114,17 @@ def start_change_activity(
         return add_counts(counts, facts.select(*keys, *ones), keys)
 
     def count(arrived: DataFrame, batch: str) -> None:
-        late.append(arrived.where(fact == "overdue_changes"), batch)
+        late.append(arrived.where(fact == "overdue_changes").select("whole.*"), batch)
         update_partitions(activity_table(lake), arrived, batch, add_facts)
 
     both = F.array(
         stated(F.when(overdue, "overdue_changes").otherwise("changes"), F.col("change_id")),
         stated(F.lit("listings"), F.when(~overdue, F.col("id"))),
     )
-    made = F.col("changed_at")
+    made, whole = F.col("changed_at"), F.when(overdue, F.struct(*changes.columns))
     facts = (
         changes.withColumns({"day": utc_date(made), "window_start": utc_hour(made)})
-        .select("*", F.inline(both))
+        .select(*keys, F.inline(both), whole.alias("whole"))
         .where(F.col("subject").isNotNull())
     )
     new_facts = first_copies(facts, ["window_start", "op", "fact", "subject"])

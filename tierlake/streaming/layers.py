@@ -63,7 +63,9 @@ def start_daily_counts(
 
     A record that landed more than `days_open` days after its date goes to `audit/too_late_rows`.
     """
-    too_late = F.datediff(utc_date(F.col("landed_at")), DATE) > days_open
+    days_late = F.datediff(utc_date(F.col("landed_at")), DATE)
+    whole = F.when(days_late > days_open, F.struct(*snapshots.columns)).alias("whole")
+    too_late = F.col("whole").isNotNull()
     late_rows, keys = lake.audit("too_late_rows", snapshots.schema), [DATE, *spec.group_keys]
 
     def add_rows(counts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -71,10 +73,11 @@ def start_daily_counts(
         return add_counts(counts, more, keys)
 
     def count(arrived: DataFrame, batch: str) -> None:
-        late_rows.append(arrived.where(too_late), batch)
+        late_rows.append(arrived.where(too_late).select("whole.*"), batch)
         update_partitions(streamed_gold(lake, spec), arrived.where(~too_late), batch, add_rows)
 
-    distinct = first_copies(snapshots, ["record_no"])
+    needed = dict.fromkeys(["record_no", *keys, spec.counted])
+    distinct = first_copies(snapshots.select(*needed, whole), ["record_no"])
     return start_batches(distinct, lake, f"count_{spec.name}", count, trigger)
 
 
