@@ -11,16 +11,11 @@ from pyspark.sql.types import StructType
 
 from tests.odd_tables import instant
 from tierlake import Lake
-from tierlake.listings import FIELDS
 from tierlake.session import small_frame
+from tierlake.sources.inputs import RAW_SCHEMAS
 from tierlake.sources.storage import Storage
 
-LISTING = ", ".join(f"{name} string" for name in FIELDS)
-CHANGE = f"change_id long, op string, changed_at timestamp, received_at timestamp, {LISTING}"
-RESPONSE = (
-    "feed_id long, run_date date, page int, attempt int, requested_at timestamp, elapsed_ms int, "
-    "status int, body string"
-)
+CHANGE, RESPONSE = RAW_SCHEMAS["brewery_changes"], RAW_SCHEMAS["api_responses"]
 
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[dict]) -> DataFrame:
@@ -31,7 +26,7 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[dict]) -> DataFrame:
 
 def listings(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     numbered = ({"record_no": number, **row} for number, row in enumerate(rows))
-    return frame(spark, f"record_no long, {LISTING}", numbered)
+    return frame(spark, RAW_SCHEMAS["breweries"], numbered)
 
 
 def change(number: int, op: str, listing_id: str, state: str | None = None) -> dict:

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import crash_before_moving_to, data_files, figures, listings, local
+from tests.builders import crash_before_moving_to, data_files, figures, frame, listings, local
 from tests.comparison import bag, difference, raw_rows, run_sql
 from tests.odd_tables import FIRST_DAY
 from tierlake import LISTINGS
@@ -17,12 +17,12 @@ from tierlake.plans.quality.layers import describe_partitions, reconcile
 from tierlake.plans.refresh import sql
 from tierlake.plans.refresh.backfill import backfill, dated_gold
 from tierlake.plans.refresh.compaction import compact, rows_with_files
-from tierlake.plans.refresh.daily import refresh_from_rows
+from tierlake.plans.refresh.daily import refresh_from_crawls, refresh_from_lines, refresh_from_rows
 from tierlake.plans.refresh.landing import encode_records_json, landed_rows
 from tierlake.plans.refresh.refine import refine
 from tierlake.plans.refresh.runs import LakeBusy, Run, run_stages, sole_run
 from tierlake.plans.refresh.summarise import summarise
-from tierlake.sources.inputs import read_input
+from tierlake.sources.inputs import RAW_SCHEMAS, read_input
 
 
 def in_states(spark, *states):
@@ -36,8 +36,17 @@ def test_a_refresh_leaves_only_the_newest_snapshot(spark, lake):
     assert bag(describe_partitions(lake)) == Counter([("Kept", 2, 1, 2), ("UNKNOWN", 1, 1, 1)])
 
 
-def test_an_empty_source_gives_empty_layers_with_their_schemas(spark, lake):
-    assert refresh_from_rows(in_states(spark), lake) == {"bronze": 0, "silver": 0, "gold": 0}
+@pytest.mark.parametrize(
+    ("refresh", "source"),
+    [
+        (refresh_from_crawls, "api_responses"),
+        (refresh_from_lines, "bronze_lines"),
+        (refresh_from_rows, "breweries"),
+    ],
+)
+def test_an_empty_source_gives_empty_layers_with_their_schemas(spark, lake, refresh, source):
+    nothing = frame(spark, RAW_SCHEMAS[source], [])
+    assert refresh(nothing, lake) == {"bronze": 0, "silver": 0, "gold": 0}
     assert lake.silver(LISTINGS).read().columns == LISTINGS.fields
     assert lake.gold(LISTINGS).read().columns == LISTINGS.gold_schema.names
 

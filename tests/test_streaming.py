@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import crash_before_moving_to, local
+from tests.builders import CHANGE, change, crash_before_moving_to, data_files, frame, local
 from tests.comparison import difference, run_sql
 from tierlake.plans.changes.incremental import IncrementalGold
 from tierlake.plans.sql import CRAWL_TABLES, PARSED_LINES, SILVER_SNAPSHOTS
@@ -76,6 +76,11 @@ def test_lines_are_refined_or_set_aside_once(lake, run_roughly, differs, side_ta
     assert side_table_matches("streamed_quarantine", bad)
 
 
+def test_replaying_a_table_again_doubles_nothing(spark, odd_dir, lake, differs):
+    layers.stream_refine_silver(spark, odd_dir, lake.root)
+    assert not differs(layers.stream_refine_silver(spark, odd_dir, lake.root), sql.REFINED_LINES)
+
+
 def test_snapshot_rows_count_once(lake, run_roughly, differs, side_table_matches):
     run_roughly("brewery_snapshots", layers.start_daily_counts, "lake/gold/")
     assert not differs(layers.streamed_gold(lake).read(), sql.TIMELY_DAILY_COUNTS)
@@ -84,12 +89,21 @@ def test_snapshot_rows_count_once(lake, run_roughly, differs, side_table_matches
 
 def test_older_edits_never_win(lake, run_roughly, differs, side_table_matches):
     run_roughly("brewery_changes", changes.start_applying_changes, "lake/silver/")
-    stored = changes.latest_state_table(lake).read().drop("changed_at", "bucket")
-    assert not differs(stored, sql.LATEST_EDITS)
+    assert not differs(changes.LatestEdits(lake).read(), sql.LATEST_EDITS)
     orphans = "SELECT DISTINCT change_id FROM brewery_changes WHERE id IS NULL"
     assert side_table_matches("changes_without_id", orphans)
 
 
+def test_a_small_upsert_takes_effect_without_rewriting_the_settled_rows(spark, lake):
+    latest = changes.LatestEdits(lake, merge_at_share=10)
+    latest.upsert(frame(spark, CHANGE, [change(2, "insert", "a"), change(3, "insert", "b")]), "one")
+    settled = data_files(latest.table.path)
+    latest.upsert(frame(spark, CHANGE, [change(1, "delete", "a"), change(4, "delete", "b")]), "two")
+    assert settled < data_files(latest.table.path)
+    found = latest.read().select("id", "change_id", "deleted", "changes_seen").collect()
+    assert sorted(found) == [("a", 2, False, 2), ("b", 4, True, 2)]
+
+
 def test_live_gold_equals_a_recount(spark, odd_dir, lake, run_roughly, differs):
     counts = IncrementalGold(lake)
     counts.start_from(read_input(spark, odd_dir, "breweries"))

@@ -23,6 +23,7 @@ from tierlake.plans.refresh.refine import refine
 from tierlake.plans.refresh.runs import Run, sole_run
 from tierlake.plans.refresh.summarise import summarise
 from tierlake.session import build_session, small_frame
+from tierlake.sources.inputs import RAW_SCHEMAS
 from tierlake.sources.lake import Lake
 from tierlake.sources.rest import FetchPolicy, crawl_feeds
 from tierlake.streaming import changes, crawls, layers
@@ -30,15 +31,16 @@ from tierlake.streaming.runner import UNTIL_CAUGHT_UP, follow
 
 Figures = dict[str, Any]
 
+# Each stream, and the raw table whose rows it takes.
 STREAMS = {
-    "pages": crawls.start_page_ingest,
-    "fetch-health": crawls.start_fetch_health,
-    "crawl-completion": crawls.start_crawl_completion,
-    "silver": layers.start_refining,
-    "daily-counts": layers.start_daily_counts,
-    "latest-edits": changes.start_applying_changes,
-    "live-gold": changes.start_live_gold,
-    "change-activity": changes.start_change_activity,
+    "pages": (crawls.start_page_ingest, "api_responses"),
+    "fetch-health": (crawls.start_fetch_health, "api_responses"),
+    "crawl-completion": (crawls.start_crawl_completion, "api_responses"),
+    "silver": (layers.start_refining, "bronze_lines"),
+    "daily-counts": (layers.start_daily_counts, "brewery_snapshots"),
+    "latest-edits": (changes.start_applying_changes, "brewery_changes"),
+    "live-gold": (changes.start_live_gold, "brewery_changes"),
+    "change-activity": (changes.start_change_activity, "brewery_changes"),
 }
 
 
@@ -118,9 +120,9 @@ def run_stream(lake: Lake, options: Namespace) -> Figures:
     spark = lake.spark
     if options.snapshot:
         IncrementalGold(lake).start_from(spark.read.parquet(options.snapshot))
-    schema = spark.read.parquet(options.source, recursiveFileLookup=True).schema
+    start, source = STREAMS[options.name]
     trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
-    query = STREAMS[options.name](follow(spark, options.source, schema), lake, trigger)
+    query = start(follow(spark, options.source, RAW_SCHEMAS[source]), lake, trigger)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
 

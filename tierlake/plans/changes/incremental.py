@@ -38,7 +38,9 @@ class IncrementalGold:
             "batch string, posting string"
         )
         schema = StructType([*(spec.schema[key] for key in self.keys), *entry])
-        self._ledger = lake.table("silver", f"{spec.name}_count_ledger", schema, "posting")
+        self._ledger = lake.table(
+            "silver", f"{spec.name}_count_ledger", schema, "posting", rebalanced=False
+        )
 
     def start_from(self, raw: DataFrame) -> None:
         """Count the snapshot that the changes apply to, unless that has been done."""

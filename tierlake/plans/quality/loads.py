@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import utc_date
 from tierlake.listings import STATE, silver_state
+from tierlake.operators.joins import join_groups
 from tierlake.operators.snapshots import DATE, Calendar, distinct_records
 from tierlake.session import small_frame
 from tierlake.sources.inputs import read_input
@@ -55,7 +56,8 @@ def gate_snapshots(snapshots: DataFrame, lake: Lake) -> DataFrame:
     is_accepted = F.col(DATE).isin([day for day, _, _, verdict, _ in rated if verdict == ACCEPTED])
 
     lake.save("silver", "accepted_snapshots", snapshots.where(is_accepted).distinct(), DATE)
-    held = snapshots.where(~is_accepted).distinct().join(verdicts.select(DATE, "verdict"), DATE)
+    rejected = snapshots.where(~is_accepted).distinct()
+    held = join_groups(rejected, verdicts.select(DATE, "verdict"), [DATE])
     lake.audit("held_snapshots", held.schema, DATE).replace(held)
     return verdicts
 

@@ -56,9 +56,12 @@ class Lake:
         schema: StructType,
         partition_column: str | None = None,
         file_format: str = "parquet",
+        rebalanced: bool = True,
     ) -> Table:
         location = path_in_lake(layer, name)
-        return Table(self.spark, self.storage, location, schema, partition_column, file_format)
+        return Table(
+            self.spark, self.storage, location, schema, partition_column, file_format, rebalanced
+        )
 
     def silver(self, spec: DatasetSpec) -> Table:
         return self.table("silver", spec.name, spec.schema, spec.partition_column)

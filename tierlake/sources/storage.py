@@ -37,6 +37,10 @@ class Storage:
         found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def size(self, path: str) -> int:
+        """The bytes in all files below a path; none if it does not exist."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def modified(self, path: str) -> float:
         """When a file was last written, in seconds by the clock of the storage."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000

@@ -48,6 +48,9 @@ class Table:
 
     Every write returns the number of rows written and takes an optional `token`. A write whose
     token has been published before is skipped, which makes replays harmless.
+
+    Writes to a partitioned table are `rebalanced`: a small partition is gathered in one task and a
+    large one split over many. A table whose writes each go to one partition can spare that shuffle.
     """
 
     spark: SparkSession
@@ -56,6 +59,7 @@ class Table:
     schema: StructType
     partition_column: str | None = None
     file_format: str = "parquet"
+    rebalanced: bool = True
 
     @property
     def path(self) -> str:
@@ -75,6 +79,9 @@ class Table:
         """The rows in declared column order, of all partitions or `only` those of some values."""
         if self.storage.exists(self._pending):
             raise UnfinishedPublication(f"{self.name} is being published, or its writer stopped")
+        if self.file_format == "text" and self.partition_column and not self._folders(self.path):
+            # Without a folder to name it, the text source would refuse the partition column.
+            return small_frame(self.spark, [], self.schema)
         has_digests = self._has_text_partitions and bool(
             self.storage.names(self.path, f"*={partitions.DIGEST_PREFIX}*")
         )
@@ -200,14 +207,14 @@ class Table:
         column = self.partition_column
         if self._has_text_partitions:
             df = partitions.with_folder_labels(df, column)
-        if column and not rows_per_file:
-            # Gathers each small partition in one task and splits the large ones over many.
+        many_folders = bool(column) and self.rebalanced
+        if many_folders and not rows_per_file:
             df = df.hint("rebalance", column)
         written = Observation()
         writer = df.observe(written, F.count("*").alias("rows")).write
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        with session_settings(df.sparkSession, PARALLEL_WRITE if column else {}):
+        with session_settings(df.sparkSession, PARALLEL_WRITE if many_folders else {}):
             options = WRITE_OPTIONS[self.file_format]
             writer.save(folder, self.file_format, partitionBy=column, **options)
         return written.get["rows"]

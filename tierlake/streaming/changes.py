@@ -23,50 +23,69 @@ from tierlake.streaming.runner import (
     update_partitions,
 )
 
-ID_BUCKETS = 16
+MERGE_AT_SHARE = 0.25
 OVERDUE_HOURS = 24
 
 
-def latest_state_table(lake: Lake) -> Table:
-    bookkeeping = StructType.fromDDL(
-        "change_id bigint, deleted boolean, changes_seen bigint, changed_at timestamp, bucket int"
-    )
-    schema = StructType([*text_schema(FIELDS), *bookkeeping])
-    return lake.table("silver", "latest_edits", schema, "bucket")
+class LatestEdits:
+    """Each edited id's winning change. Deleted ids stay, so that no older change revives them.
 
+    The ids of a batch lie all over the table, so rewriting their files would rewrite nearly all of
+    it every time. Upserts go to a `recent` partition instead, which overrides the `settled` one on
+    reading, and is merged into it once it has grown to a fixed share of its size.
+    """
 
-def start_applying_changes(
-    changes: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP, buckets: int = ID_BUCKETS
-) -> StreamingQuery:
-    """Upsert each id's winning change; changes without an id go to `audit/changes_without_id`.
+    def __init__(self, lake: Lake, merge_at_share: float = MERGE_AT_SHARE) -> None:
+        bookkeeping = StructType.fromDDL(
+            "change_id bigint, deleted boolean, changes_seen bigint, changed_at timestamp, "
+            "tier string"
+        )
+        schema = StructType([*text_schema(FIELDS), *bookkeeping])
+        self.table = lake.table("silver", "latest_edits", schema, "tier", rebalanced=False)
+        self.merge_at_share = merge_at_share
 
-    Deleted ids stay as rows, so that no older change revives them. A batch rewrites the hash
-    buckets of its ids. The number of `buckets` must not change once the table exists.
-    """
-    orphans = lake.audit("changes_without_id", changes.schema)
+    def upsert(self, changes: DataFrame, batch: str) -> None:
+        """Take up distinct changes that no earlier batch had."""
+        edits = changes.select(
+            "id",
+            *(F.when(~is_delete(), F.col(name)).alias(name) for name in DETAILS),
+            *VERSION,
+            is_delete().alias("deleted"),
+            F.lit(1).alias("changes_seen"),
+        )
+        self.table.append(self._one_per_id(edits, "recent"), batch)
+        if self._size("recent") > self.merge_at_share * self._size("settled"):
+            self.table.replace(self._one_per_id(self.table.read(), "settled"))
+
+    def read(self) -> DataFrame:
+        stored = self.table.read_for_update()
+        latest = self._one_per_id(stored, "settled") if self._size("recent") else stored
+        return latest.select(*FIELDS, "change_id", "deleted", "changes_seen")
 
-    def keep_winners(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    def _size(self, tier: str) -> int:
+        return self.table.storage.size(f"{self.table.path}/tier={tier}")
+
+    @staticmethod
+    def _one_per_id(edits: DataFrame, tier: str) -> DataFrame:
         return (
-            stored.unionByName(edits)
-            .groupBy("bucket", "id")
+            edits.groupBy("id")
             .agg(
                 newest("deleted", *DETAILS).alias("winner"),
                 F.sum("changes_seen").alias("changes_seen"),
             )
-            .select("bucket", "id", "winner.*", "changes_seen")
+            .select("id", "winner.*", "changes_seen", F.lit(tier).alias("tier"))
         )
 
+
+def start_applying_changes(
+    changes: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Upsert each id's winning change; changes without an id go to `audit/changes_without_id`."""
+    latest, orphans = LatestEdits(lake), lake.audit("changes_without_id", changes.schema)
+
     def apply(arrived: DataFrame, batch: str) -> None:
         orphans.append(arrived.where(F.col("id").isNull()), batch)
-        edits = arrived.where(F.col("id").isNotNull()).select(
-            "id",
-            *(F.when(~is_delete(), F.col(name)).alias(name) for name in DETAILS),
-            *VERSION,
-            is_delete().alias("deleted"),
-            F.lit(1).alias("changes_seen"),
-            F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"),
-        )
-        update_partitions(latest_state_table(lake), edits, batch, keep_winners)
+        latest.upsert(arrived.where(F.col("id").isNotNull()), batch)
 
     distinct = first_copies(changes, ["change_id"])
     return start_batches(distinct, lake, "apply_changes", apply, trigger)
@@ -137,7 +156,7 @@ def stream_apply_changes(
     """Stream the changes as they were received, and return each edited listing's last state."""
     changes, lake = read_input(spark, data_dir, "brewery_changes"), Lake(spark, lake_root)
     replay(changes, "received_at", lake, start_applying_changes)
-    return latest_state_table(lake).read_for_update().drop("changed_at", "bucket")
+    return LatestEdits(lake).read()
 
 
 def stream_gold_from_changes(
@@ -148,7 +167,7 @@ def stream_gold_from_changes(
     counts = IncrementalGold(lake)
     counts.start_from(read_input(spark, data_dir, "breweries"))
     replay(changes, "received_at", lake, start_live_gold)
-    return counts.gold.read()
+    return counts.gold.read_for_update()
 
 
 def stream_change_activity(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tierlake.functions.dates import utc_date
 from tierlake.operators import crawls
 from tierlake.operators.crawls import CRAWL, PAGE, REQUEST
+from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, materialise_measured
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -45,7 +46,9 @@ class LandedPages:
         failure = StructType.fromDDL(
             f"{REQUEST_DDL}, requested_at timestamp, status int, error string"
         )
-        self.records = lake.table("bronze", "streamed_records", records, "batch", "json")
+        self.records = lake.table(
+            "bronze", "streamed_records", records, "batch", "json", rebalanced=False
+        )
         self._index = lake.table("bronze", "streamed_pages", index, "run_date")
         self.failures = lake.audit("failed_attempts", failure, "run_date")
 
@@ -152,7 +155,7 @@ def start_crawl_completion(
     def track(arrived: DataFrame, batch: str) -> None:
         attempts.append(arrived, batch)
         known = attempts.read(only=partition_values(arrived, "run_date"))
-        affected = known.join(arrived.select(*CRAWL).distinct(), list(CRAWL), "semi")
+        affected = join_groups(known, arrived.select(*CRAWL).distinct(), CRAWL, "semi")
         last_answer = F.max(F.when(crawls.is_ready(), F.col("requested_at")))
         status = crawls.crawl_status(
             crawls.page_answers(affected, "requested_at"),

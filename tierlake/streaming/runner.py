@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierlake.session import scratch_folder, session_settings
 from tierlake.sources.lake import Lake
-from tierlake.sources.partitions import partition_values
+from tierlake.sources.partitions import label_of_folder, partition_values
 from tierlake.sources.table import Table
 
 Trigger = Mapping[str, Any]
@@ -34,7 +34,7 @@ COPY_SALTS = 1024
 DELIVERIES = 3
 
 
-def follow(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def follow(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear at any depth of a folder, as a stream."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema)
@@ -108,15 +108,21 @@ def replay(
     """Feed a stored table to a job as a stream of files, in equal spans of its `arrival` time.
 
     The job runs as it would on a schedule: it is started for each delivery, resumes from its
-    checkpoint, and stops when it has caught up.
+    checkpoint, and stops when it has caught up. Replaying the same table again delivers only what
+    the job has not been given yet.
     """
     seconds = F.unix_seconds(F.col(arrival).cast("timestamp"))
-    first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
+    first, last, size = rows.agg(F.min(seconds), F.max(seconds), F.count("*")).first()
+    if not size:
+        return
     delivery = F.floor((seconds - first) * deliveries / (last - first + 1))
     held = f"{lake.root}/_staging/replay/{uuid.uuid4().hex}"
     inbox = f"{lake.root}/_inbox/{start.__name__}"
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held)
 
+    source = uuid.uuid5(uuid.NAMESPACE_URL, repr([sorted(rows.inputFiles()), first, last, size]))
     for folder in lake.storage.names(held, "delivery=*"):
-        lake.storage.rename(f"{held}/{folder}", f"{inbox}/{uuid.uuid4().hex}")
+        delivered = f"{inbox}/{source}-{label_of_folder(folder)}"
+        if not lake.storage.exists(delivered):
+            lake.storage.rename(f"{held}/{folder}", delivered)
         start(follow(lake.spark, inbox, rows.schema), lake).awaitTermination()
