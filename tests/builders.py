@@ -44,6 +44,14 @@ def crawl(feed_id: int, day: int, *pages: list[dict]) -> list[dict]:
     ]
 
 
+def mirrored_endpoint(folder: Path, *pages: list[dict]) -> str:
+    """The address of an endpoint whose pages are files, so that it needs no server."""
+    folder.mkdir()
+    for page, records in enumerate(pages, 1):
+        (folder / f"list?page={page}&per_page=200").write_text(json.dumps(records))
+    return (folder / "list").as_uri()
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 

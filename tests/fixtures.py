@@ -13,9 +13,13 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     ),
     "spark.sql.shuffle.partitions": "3",
+    # Lets all sessions and streams share their generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.retainedExecutions": "10",
     # Far from UTC and not a whole hour off, so that any dependence on the zone shows.
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
@@ -27,7 +31,7 @@ def scale_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[3]", SETTINGS)
+    session = build_session("local[4]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,8 @@
 """Every job with an exact result gives what its SQL gives, on awkward and on ordinary tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from tests.comparison import difference, run_sql
@@ -19,7 +22,6 @@ JOBS = catalog.jobs()
 SQL = {
     "count_by_type_and_location": refresh_sql.GOLD_COUNTS,
     "refine_silver_table": refresh_sql.SILVER_FROM_FILES,
-    "summarise_gold_counts": refresh_sql.GOLD_COUNTS,
     "full_refresh": refresh_sql.GOLD_FROM_CRAWLS,
     "backfill_dated_snapshots": refresh_sql.DATED_GOLD_COUNTS,
     "refine_with_quarantine": refresh_sql.LINE_OUTCOMES,
@@ -81,7 +83,24 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def differences(request, spark):
+    """Start the selected comparisons a few at a time, since on tiny tables a job mostly waits."""
+
+    def compare(name: str, data_dir: str) -> str | None:
+        result = JOBS[name](spark.newSession(), data_dir).toArrow()
+        return difference(result, run_sql(data_dir, SQL[name]))
+
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), own)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir).toArrow()
-    assert difference(result, run_sql(data_dir, SQL[name])) is None
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_job_matches_its_sql(differences, name, tables):
+    assert differences[name, tables].result() is None

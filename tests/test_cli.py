@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import RESPONSE, crawl, frame
-from tierlake import catalog
+from tests.builders import RESPONSE, crawl, frame, listings, mirrored_endpoint
+from tests.comparison import bag
+from tierlake import LISTINGS, catalog
 from tierlake.cli import main
+from tierlake.operators.clean import to_silver
 
 
 @pytest.fixture
@@ -15,8 +17,8 @@ def run(spark, lake, capsys, monkeypatch):
     """Run a command on the test's lake and session, and return its figures."""
     monkeypatch.setattr("tierlake.cli.build_session", lambda: spark)
 
-    def figures(*arguments) -> dict:
-        main([*map(str, arguments), "--lake", lake.root])
+    def figures(*arguments, status: int = 0) -> dict:
+        assert main([*map(str, arguments), "--lake", lake.root]) == status
         return json.loads(capsys.readouterr().out)
 
     return figures
@@ -27,11 +29,25 @@ def test_the_stages_can_be_scheduled_one_by_one(spark, run, tmp_path):
     frame(spark, RESPONSE, pages).write.parquet(str(tmp_path / "log"))
     assert run("ingest", "--responses", tmp_path / "log") == {"records": 2, "failed_crawls": 0}
     assert run("refine") == {"rows_written": 2}
-    assert run("compact") == {"rows": 2}
     assert run("summarise") == {"rows_read": 2, "groups_written": 1}
     assert run("reconcile")["mismatches"] == 0
 
 
+def test_an_endpoint_is_crawled_to_gold_and_a_failed_crawl_shows_in_the_status(run, tmp_path):
+    whole = mirrored_endpoint(tmp_path / "whole", [{"id": "a"}], [{"id": "b"}], [])
+    cut = mirrored_endpoint(tmp_path / "cut", [{"id": "c"}])
+    rows = {"bronze": 2, "silver": 2, "gold": 1}
+    assert run("refresh", "--feed", 1, whole, "--lanes", 2) == rows | {"failed_crawls": 0}
+    assert run("refresh", "--feed", 1, cut, status=3) == rows | {"failed_crawls": 1}
+
+
+def test_compaction_keeps_columns_that_the_spec_does_not_declare(spark, run, lake):
+    silver = to_silver(listings(spark, [{"id": "a"}, {"id": "b"}]), LISTINGS, keep=["record_no"])
+    stored = lake.save("silver", LISTINGS.name, silver, LISTINGS.partition_column)
+    assert run("compact") == {"rows": 2}
+    assert bag(stored.read()) == bag(silver)
+
+
 def test_another_dataset_is_refreshed_from_its_spec(run, odd_dir, tmp_path):
     spec = {
         "name": "orders",

@@ -6,13 +6,13 @@ import urllib.error
 import urllib.request
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
+from itertools import chain, pairwise
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
 import pytest
 
-from tests.builders import RESPONSE, crawl, figures, frame
+from tests.builders import RESPONSE, crawl, figures, frame, mirrored_endpoint
 from tests.comparison import bag, run_sql
 from tests.odd_tables import BROKEN_BODIES, FIRST_DAY
 from tierlake import LISTINGS
@@ -23,6 +23,7 @@ from tierlake.plans.refresh.daily import refresh_from_endpoints
 from tierlake.plans.sql import CRAWL_TABLES
 from tierlake.session import small_frame
 from tierlake.sources import rest
+from tierlake.sources.paged_rest import PagedRestSource
 from tierlake.sources.recorded import SkippingClock
 from tierlake.sources.rest import FetchPolicy, Lane, Reply
 
@@ -89,6 +90,17 @@ def test_http_failures_become_replies(monkeypatch, answer, expected):
     assert rest.http_get("https://feed.example", 30) == expected
 
 
+def test_the_data_source_gives_the_whole_feed_or_fails(spark, tmp_path):
+    spark.dataSource.register(PagedRestSource)
+    reader = spark.read.format("paged_rest").options(lanes=2, first_wait_seconds=0)
+    pages = [[{"id": "a", "extra": None}, {"id": "b"}], [{"id": "c"}], [{"id": "c"}]]
+    found = reader.load(mirrored_endpoint(tmp_path / "whole", *pages, [], [])).collect()
+    assert [row[:2] for row in sorted(found)] == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    assert [json.loads(row["record"]) for row in sorted(found)] == list(chain(*pages))
+    with pytest.raises(Exception, match="page [45] failed"):
+        reader.load(mirrored_endpoint(tmp_path / "cut", *pages)).collect()
+
+
 def test_a_live_refresh_gets_every_page_once_and_reports_the_feed_that_is_down(spark, lake):
     endpoints = [(1, "https://up.example/list?sort=id"), (2, "https://down.example/list")]
     feeds = small_frame(spark, endpoints, "feed_id long, endpoint string")

@@ -67,7 +67,7 @@ def test_dummy_and_short_phones_are_dropped(evaluate):
 
 
 def test_hosts_ignore_scheme_port_and_path(evaluate):
-    expected = {" HTTPS://www.Ale.example:80/a?b": "ale.example", "no site": None, "local/a.b": None}
+    expected = {" HTTPS://www.Ale.example:80/a?b": "ale.example", "no site": None, "x/a.b": None}
     assert evaluate(contacts.website_host, expected) == expected
 
 

@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import listings
 from tests.comparison import bag, raw_rows
+from tierlake.functions.addresses import DIRECTIONS, STREET_TYPES, UNIT_KINDS
 from tierlake.operators.edit_distance import similar_strings
 from tierlake.operators.graphs import connected_components, follow_pointers
 from tierlake.operators.minhash import similar_by_trigrams
@@ -74,7 +75,7 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark):
 def test_components_of_a_long_chain_and_a_star(spark, edges_for_one_task):
     chain = random.Random(7).sample(range(-100, 200), 300)
     star = [(1000, leaf) for leaf in range(900, 1000)]
-    edges = small_frame(spark, [*zip(chain, chain[1:]), *star, *star, (5000, 5000)], "a long, b long")
+    edges = small_frame(spark, [*pairwise(chain), *star, *star, (5000, 5000)], "a long, b long")
     expected = dict.fromkeys(chain, -100) | dict.fromkeys(range(900, 1001), 900)
     assert bag(connected_components(edges, edges_for_one_task)) == Counter(expected.items())
 
@@ -82,7 +83,8 @@ def test_components_of_a_long_chain_and_a_star(spark, edges_for_one_task):
 def test_pointers_are_followed_to_their_end_or_found_to_loop(spark):
     chain, loop = [(node, node + 1) for node in range(40)], [(50, 51), (51, 52), (52, 51), (60, 60)]
     ends = follow_pointers(small_frame(spark, chain + loop, "node long, target long"))
-    expected = [(node, 40, 40 - node) for node, _ in chain] + [(node, None, None) for node, _ in loop]
+    expected = [(node, 40, 40 - node) for node, _ in chain]
+    expected += [(node, None, None) for node, _ in loop]
     assert bag(ends) == Counter(expected)
 
 
@@ -101,6 +103,19 @@ def test_address_lines_are_split_in_one_spelling(spark):
     assert [row[1:5] for row in split.orderBy("record_no").collect()] == list(expected.values())
 
 
+def test_any_spelling_of_an_address_splits_back_into_its_parts(spark):
+    draw = random.Random(11)
+    lines, expected = [], []
+    for street_type, direction, unit in product(STREET_TYPES, DIRECTIONS, UNIT_KINDS):
+        number, door = str(draw.randint(1, 9999)), draw.randint(1, 99)
+        street = f"{DIRECTIONS[direction]} höpfen {STREET_TYPES[street_type]}"
+        expected.append((number, street, f"{UNIT_KINDS[unit]} {door}"))
+        written = draw.choice([street, f"{direction}. Höpfen  {street_type}."])
+        lines.append(draw.choice([str.upper, str.title])(f" {number} {written}, {unit} {door}"))
+    split = standard_addresses(listings(spark, [{"street": line} for line in lines]))
+    assert [row[1:4] for row in split.orderBy("record_no").collect()] == expected
+
+
 def test_ids_are_matched_by_address_within_a_city(spark):
     rows = [
         ("a", "Portwick", "12 N Main St"),

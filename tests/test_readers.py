@@ -5,8 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql.types import StructType
 
+from tests.builders import listings
 from tests.comparison import bag
 from tests.odd_tables import parquet_bytes
+from tierlake.listings import LISTINGS, STATE
+from tierlake.plans.refresh.refine import refine
 from tierlake.sources.objects import ObjectStore, object_name
 from tierlake.sources.readers import read_layer
 
@@ -53,6 +56,15 @@ def test_a_whole_layer_is_its_parquet_files_at_any_depth(lake, store):
     assert bag(found) == Counter([("a", None), ("b", 2)])
 
 
+def test_a_whole_layer_keeps_the_partition_column_of_its_table(spark, lake):
+    states = ["01", "1", "A/B=c", "long " * 80]
+    refine(listings(spark, [{STATE: state} for state in states]), lake)
+    for schema in (None, LISTINGS.schema):
+        found = read_layer(lake, "silver", schema=schema)
+        assert sorted(found.columns) == sorted(LISTINGS.fields)
+        assert sorted(row[STATE] for row in found.collect()) == states
+
+
 def test_a_cut_document_fails_the_read(lake, store, schema):
     store.put("bronze/cut.json", b'[{"id": "1"}, {"id":')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):

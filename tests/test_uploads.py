@@ -81,7 +81,9 @@ def test_files_are_read_or_refused_whole(spark, data_dir, lake, job, file_format
     def values(record):
         return tuple(map(record.get, FIELDS)) if file_format == "csv" else typed(record, FIELDS)
 
-    expected = [(file["upload_id"], *values(row)) for file in files for row in records_of(file) or []]
+    expected = [
+        (file["upload_id"], *values(record)) for file in files for record in records_of(file) or []
+    ]
     assert bag(job(spark, data_dir, lake.root)) == Counter(expected)
     refused = pq.read_table(local(f"{lake.root}/audit/refused_uploads"))["upload_id"].to_pylist()
     assert sorted(refused) == sorted(row["upload_id"] for row in files if records_of(row) is None)

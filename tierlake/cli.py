@@ -14,7 +14,7 @@ from tierlake import catalog
 from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
 from tierlake.plans.changes.incremental import IncrementalGold
-from tierlake.plans.crawls.ingest import ingest, snapshot_records
+from tierlake.plans.crawls.ingest import ingest, last_failures, snapshot_records
 from tierlake.plans.quality.layers import reconcile
 from tierlake.plans.refresh import daily
 from tierlake.plans.refresh.backfill import backfill
@@ -31,6 +31,10 @@ from tierlake.streaming.runner import UNTIL_CAUGHT_UP, follow
 
 Figures = dict[str, Any]
 
+# A command that finishes with one of these figures above 0 tells its scheduler by its exit status.
+PROBLEMS = ("failed_crawls", "mismatches")
+FINISHED_WITH_PROBLEMS = 3
+
 # Each stream, and the raw table whose rows it takes.
 STREAMS = {
     "pages": (crawls.start_page_ingest, "api_responses"),
@@ -57,14 +61,16 @@ def run_refresh(lake: Lake, options: Namespace) -> Figures:
     """Replace bronze, silver and gold from endpoints, recorded answers, lines or a table."""
     spec, read = _spec(options), lake.spark.read.parquet
     run = Run(options.run_id) if options.run_id else Run()
-    if options.feed:
-        feeds, policy = _feeds(lake.spark, options), FetchPolicy(lanes=options.lanes)
-        return daily.refresh_from_endpoints(feeds, options.run_date, lake, spec, run, policy)
-    if options.responses:
-        return daily.refresh_from_crawls(read(options.responses), lake, spec, run)
+    if options.rows:
+        return daily.refresh_from_rows(read(options.rows), lake, spec, run)
     if options.lines:
         return daily.refresh_from_lines(read(options.lines), lake, spec, run)
-    return daily.refresh_from_rows(read(options.rows), lake, spec, run)
+    if options.responses:
+        rows = daily.refresh_from_crawls(read(options.responses), lake, spec, run)
+    else:
+        feeds, policy = _feeds(lake.spark, options), FetchPolicy(lanes=options.lanes)
+        rows = daily.refresh_from_endpoints(feeds, options.run_date, lake, spec, run, policy)
+    return rows | {"failed_crawls": last_failures(lake).count()}
 
 
 def run_ingest(lake: Lake, options: Namespace) -> Figures:
@@ -112,7 +118,7 @@ def run_compact(lake: Lake, options: Namespace) -> Figures:
     spec = _spec(options)
     table = layers.streamed_silver(lake, spec) if options.streamed else lake.silver(spec)
     with sole_run(lake):
-        return {"rows": compact(table, options.rows_per_file)}
+        return {"rows": compact(table.with_stored_columns(), options.rows_per_file)}
 
 
 def run_stream(lake: Lake, options: Namespace) -> Figures:
@@ -194,14 +200,15 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command and print its figures as one line of JSON."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command, print its figures as one line of JSON, and return the exit status."""
     options = build_parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in catalog.jobs().items():
             print(f"{name}: {catalog.purpose(job)}")
-        return
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tierlake").setLevel(logging.INFO)
     figures = options.handler(Lake(build_session(), options.lake), options)
     print(json.dumps(figures, default=str))
+    return FINISHED_WITH_PROBLEMS if any(map(figures.get, PROBLEMS)) else 0

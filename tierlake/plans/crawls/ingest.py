@@ -10,6 +10,7 @@ from tierlake.dataset import DatasetSpec
 from tierlake.functions.payloads import text_schema
 from tierlake.listings import LISTINGS
 from tierlake.operators import crawls
+from tierlake.operators.clean import union_batches
 from tierlake.operators.crawls import CRAWL, MAX_ATTEMPTS, PAGE, REQUEST
 from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, spread
@@ -35,6 +36,12 @@ def snapshot_records(lake: Lake, spec: DatasetSpec) -> DataFrame:
     return snapshot_table(lake, spec, text_schema(spec.fields)).read().select("record.*")
 
 
+def last_failures(lake: Lake) -> DataFrame:
+    """The crawls that failed in the last ingest."""
+    schema = StructType.fromDDL("feed_id bigint, run_date date, stop_page int, problem string")
+    return lake.audit("failed_crawls", schema).read()
+
+
 def ingest(
     responses: DataFrame,
     lake: Lake,
@@ -64,12 +71,12 @@ def ingest(
     # An empty snapshot has no rows to carry its date, so the dates are kept beside the records.
     dates = lake.table("bronze", f"{spec.name}_dates", good.select(*CRAWL).schema)
     newest = (
-        good.select(*CRAWL)
-        .unionByName(dates.read_for_update())
+        union_batches(good, dates.read_for_update())
         .groupBy("feed_id")
-        .agg(F.max("run_date").alias("run_date"))
+        .agg(F.max(F.struct("run_date", "stop_page")).alias("crawl"))
+        .select("feed_id", "crawl.*")
     )
-    incoming = good.join(newest, list(CRAWL), "semi")
+    incoming = newest.where(F.col("stop_page").isNotNull())
     wanted = crawls.ready_pages(pages, incoming).select(*REQUEST)
     answers = join_groups(responses.select(*REQUEST, "body"), wanted, REQUEST, "semi").distinct()
 

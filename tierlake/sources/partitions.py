@@ -34,6 +34,14 @@ def with_folder_labels(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def with_whole_values(stored: DataFrame, column: str) -> DataFrame:
+    """Undo `with_folder_labels`, if the spare column has been read."""
+    if SPARE_COLUMN not in stored.columns:
+        return stored
+    whole = F.coalesce(SPARE_COLUMN, F.col(column).cast("string"))
+    return stored.withColumn(column, whole).drop(SPARE_COLUMN)
+
+
 def label_of_value(value: Any) -> str:
     """The unescaped label of the folder that holds a partition value."""
     if value is None or value == "":

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tierlake.functions import payloads
 from tierlake.operators.clean import conform
 from tierlake.sources.lake import Lake
+from tierlake.sources.partitions import SPARE_COLUMN, with_whole_values
 from tierlake.sources.storage import literal_path
 
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
@@ -26,22 +27,16 @@ SCANS = {
 }
 
 
-def format_of(path: str) -> str:
-    """The format that a path's ending names, in any case; `binary` if it names none."""
+def format_of(path: str) -> str | None:
+    """The format that a path's ending names, in any case."""
     _, dot, ending = path.rstrip("/").lower().rpartition(".")
-    return ending if dot and ending in SCANS else "binary"
+    return ending if dot and ending in SCANS else None
 
 
-def _folder_options(lake: Lake, layer: str, path: str | None, file_format: str) -> dict:
-    """Which files of a folder are read. Stray files are skipped in whole layers and Parquet."""
-    location = lake.path(layer, path)
-    if not lake.storage.is_folder(location):
-        return {}
-    is_partitioned = bool(lake.storage.names(location, "*=*"))
-    options = {"recursiveFileLookup": not is_partitioned}
-    if file_format == "parquet" or (path is None and file_format != "binary"):
-        return options | {"pathGlobFilter": f"*.{file_format}"}
-    return options
+def _partition_column(lake: Lake, folder: str) -> str | None:
+    """The column that a folder, or a table directly in it, is partitioned by."""
+    found = lake.storage.names(folder, "*=*") or lake.storage.names(folder, "*/*=*")
+    return found[0].rpartition("/")[2].partition("=")[0] if found else None
 
 
 def read_layer(
@@ -53,16 +48,23 @@ def read_layer(
 ) -> DataFrame:
     """Read `path` in a layer, or without a path all the layer's files of one format.
 
-    The format is `file_format`, else the path's ending, else Parquet. With a schema, fields are
-    matched by name and a value that does not fit its type fails the job.
+    The format is `file_format`, else the path's ending, else Parquet for a folder and bytes for a
+    file. With a schema, fields are matched by name and a value that does not fit fails the job.
     """
-    chosen = file_format or (format_of(path) if path else "parquet")
+    location = lake.path(layer, path)
+    is_folder = lake.storage.is_folder(location)
+    chosen = file_format or format_of(path or "") or ("parquet" if is_folder else "binary")
     source, options = SCANS.get(chosen, (chosen, {}))
-    options = options | _folder_options(lake, layer, path, chosen)
+    partition_column = _partition_column(lake, location) if is_folder else None
+    options = options | {"recursiveFileLookup": partition_column is None}
+    if is_folder and (chosen == "parquet" or (path is None and chosen != "binary")):
+        options["pathGlobFilter"] = f"*.{chosen}"
 
     def scan(columns: StructType | None = None, **more: bool) -> DataFrame:
-        location = literal_path(lake.path(layer, path))
-        return lake.spark.read.load(location, source, columns, **(options | more))
+        if columns and partition_column in columns.names and source != "csv":
+            columns = StructType(list(columns)).add(SPARE_COLUMN, "string")
+        rows = lake.spark.read.load(literal_path(location), source, columns, **(options | more))
+        return with_whole_values(rows, partition_column) if partition_column else rows
 
     if schema is None:
         return scan(inferSchema=True, mergeSchema=True)

@@ -6,7 +6,7 @@ Time is dealt out likewise, and a lane sends only in its own slots of the wall c
 endpoint's requests apart without any contact between tasks, also when one is restarted. It needs
 synchronised clocks, and `spark.speculation` off.
 
-Every function here returns a request log: one row per attempt, with `LOG_SCHEMA`. All later work
+Crawling and fetching return a request log: one row per attempt, with `LOG_SCHEMA`. All later work
 reads such a log, and does not care whether it is a minute old or was recorded elsewhere.
 """
 
@@ -94,6 +94,10 @@ class Reply(NamedTuple):
     body: str | None = None
 
 
+# Makes one request, given the page and the number of the attempt.
+Sender = Callable[[int, int], Reply]
+
+
 def page_url(endpoint: Column, page: Column, policy: FetchPolicy = DEFAULT_POLICY) -> Column:
     joint = F.when(endpoint.contains("?"), "&").otherwise("?")
     return F.format_string(f"%s%spage=%d&per_page={policy.page_size}", endpoint, joint, page)
@@ -112,7 +116,8 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
     request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
     try:
         with urllib.request.urlopen(request, timeout=timeout_seconds) as answer:
-            status, content = answer.status, answer.read()
+            # An endpoint that is mirrored as files answers without a status.
+            status, content = answer.status or 200, answer.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, None
     except (OSError, http.client.HTTPException):
@@ -139,6 +144,16 @@ def grade_reply(status: int | None, body: str | None) -> Reply:
     return Reply(status, len(records) if is_page else None, body)
 
 
+def endpoint_sender(endpoint: str, policy: FetchPolicy, transport: Transport = http_get) -> Sender:
+    start = endpoint + ("&" if "?" in endpoint else "?")
+
+    def send(page: int, _: int) -> Reply:
+        url = f"{start}page={page}&per_page={policy.page_size}"
+        return grade_reply(*transport(url, policy.timeout_seconds))
+
+    return send
+
+
 class Lane:
     """One task's share of the requests to one endpoint."""
 
@@ -146,8 +161,8 @@ class Lane:
         self.number, self.policy, self.clock = number, policy, clock
         self._pause = 0.0
 
-    def fetch(self, crawl: Row, page: int, send: Callable[[int, int], Reply]) -> list[Row]:
-        """Try a page until it succeeds or the attempts are spent; `send` takes page and attempt."""
+    def fetch(self, crawl: Row, page: int, send: Sender) -> list[Row]:
+        """Try a page until it succeeds or the attempts are spent; log each beside `crawl`."""
         log = []
         for attempt in range(1, self.policy.attempts + 1):
             if attempt > 1:
@@ -156,8 +171,7 @@ class Lane:
             reply = send(page, attempt)
             log.append(
                 {
-                    "feed_id": crawl["feed_id"],
-                    "run_date": crawl["run_date"],
+                    **crawl,
                     "page": page,
                     "attempt": attempt,
                     "lane": self.number,
@@ -170,7 +184,7 @@ class Lane:
                 break
         return log
 
-    def walk(self, crawl: Row, send: Callable[[int, int], Reply]) -> Iterator[Row]:
+    def walk(self, crawl: Row, send: Sender) -> Iterator[Row]:
         """Fetch the lane's pages until one is empty or fails. A short page is not the end."""
         for page in itertools.count(self.number + 1, self.policy.lanes):
             attempts = self.fetch(crawl, page, send)
@@ -226,12 +240,7 @@ def crawl_feeds(
 
     def run_lane(number: int, crawls: Iterator[Row]) -> Iterator[Row]:
         crawl = next(crawls)
-        start = crawl["endpoint"] + ("&" if "?" in crawl["endpoint"] else "?")
-
-        def send(page: int, _: int) -> Reply:
-            url = f"{start}page={page}&per_page={policy.page_size}"
-            return grade_reply(*transport(url, policy.timeout_seconds))
-
+        send = endpoint_sender(crawl["endpoint"], policy, transport)
         return Lane(number, policy, clock).walk(crawl, send)
 
     work = feeds.select(

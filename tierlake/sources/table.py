@@ -75,6 +75,15 @@ class Table:
             schema.add(self.schema[self.partition_column])
         return dataclasses.replace(self, schema=schema, file_format="text")
 
+    def with_stored_columns(self) -> "Table":
+        """The same partitioned Parquet table, with any undeclared columns that its files hold."""
+        if not self._folders(self.path):
+            return self
+        reader = self.spark.read.options(mergeSchema=True, **READ_OPTIONS["parquet"])
+        stored = reader.parquet(literal_path(self.path))
+        more = stored.drop(partitions.SPARE_COLUMN, *self.schema.names).schema
+        return dataclasses.replace(self, schema=StructType([*self.schema, *more]))
+
     def read(self, only: Collection[Any] | None = None) -> DataFrame:
         """The rows in declared column order, of all partitions or `only` those of some values."""
         if self.storage.exists(self._pending):
@@ -93,10 +102,7 @@ class Table:
             )
         if only is not None:
             rows = rows.where(partitions.in_partitions(self.partition_column, only))
-        if has_digests:
-            whole = F.coalesce(partitions.SPARE_COLUMN, self.partition_column)
-            rows = rows.withColumn(self.partition_column, whole)
-        return rows.select(*self.schema.names)
+        return partitions.with_whole_values(rows, self.partition_column).select(*self.schema.names)
 
     def read_for_update(self, only: Collection[Any] | None = None) -> DataFrame:
         """Read as the table's writer: after recovery, and with no rows before the first write."""

@@ -151,19 +151,21 @@ def start_crawl_completion(
     """
     graded = crawls.grade_responses(responses).select(*REQUEST, "record_count", "requested_at")
     attempts = lake.audit("graded_attempts", graded.schema, "run_date")
+    progress = completion_table(lake)
 
     def track(arrived: DataFrame, batch: str) -> None:
         attempts.append(arrived, batch)
-        known = attempts.read(only=partition_values(arrived, "run_date"))
-        affected = join_groups(known, arrived.select(*CRAWL).distinct(), CRAWL, "semi")
+        dates, advanced = partition_values(arrived, "run_date"), arrived.select(*CRAWL).distinct()
+        affected = join_groups(attempts.read(only=dates), advanced, CRAWL, "semi")
         last_answer = F.max(F.when(crawls.is_ready(), F.col("requested_at")))
         status = crawls.crawl_status(
-            crawls.page_answers(affected, "requested_at"),
+            materialise(crawls.page_answers(affected, "requested_at")),
             F.count_if(crawls.is_ready()).cast("int").alias("pages_ready"),
             F.when(F.col("complete"), last_answer).alias("ready_at"),
         )
         status = status.withColumnRenamed("record_count", "records_ready").drop("stop_page")
-        upsert(completion_table(lake), materialise(status), CRAWL, batch)
+        others = progress.read_for_update(dates).join(advanced, list(CRAWL), "anti")
+        progress.replace_partitions(others.unionByName(status), dates, batch)
 
     return start_batches(graded, lake, "crawl_completion", track, trigger)
 
