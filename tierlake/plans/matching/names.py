@@ -17,6 +17,8 @@ SHORTEST_KEY = 5
 MOST_EDITS = 2
 # The ids that share a name are matched in slices of about this many, each in its own task.
 IDS_PER_SLICE = 500
+# Copies of a record compress so well that Spark may not see their skew, so they are salted.
+COPY_SALTS = 64
 
 
 def _matching_groups(groups: DataFrame, edits: int) -> DataFrame:
@@ -47,19 +49,20 @@ def duplicate_pairs(listings: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     """All pairs of listings in one city whose names are a few edits apart and whose ids differ.
 
     Names are compared once each, however many rows carry them. Rows with one name and id form a
-    group, so that copies of a record are never paired only to be thrown away.
+    few groups, so that copies of a record are never paired only to be thrown away.
     """
     keyed = materialise(
         with_costly_column(listings, "key", name_key(F.col("name")))
         .where(F.length("key") >= SHORTEST_KEY)
         .select("record_no", "id", "key", *(folded(F.col(name)).alias(name) for name in CITY))
         .dropna(subset=list(CITY))
+        .withColumn("salt", F.pmod(F.xxhash64("record_no"), F.lit(COPY_SALTS)))
     )
-    identity = [*CITY, "key", "id"]
+    identity = [*CITY, "key", "id", "salt"]
     groups = materialise(keyed.groupBy(*identity).agg(F.min("record_no").alias("group")))
     members = join_groups(keyed, groups, identity).select("group", "record_no")
     return (
-        _matching_groups(groups, edits)
+        _matching_groups(groups.drop("salt"), edits)
         .join(members.toDF("left_group", "one"), "left_group")
         .join(members.toDF("right_group", "other"), "right_group")
         .where((F.col("left_group") != F.col("right_group")) | (F.col("one") < F.col("other")))
