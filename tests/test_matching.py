@@ -5,7 +5,6 @@ import re
 from collections import Counter
 from itertools import combinations, pairwise, product
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import listings
@@ -71,13 +70,17 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark):
     assert_true_and_nearly_complete(split.collect(), similar_pairs(keys))
 
 
-@pytest.mark.parametrize("edges_for_one_task", [20, 10_000])
-def test_components_of_a_long_chain_and_a_star(spark, edges_for_one_task):
+def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(7).sample(range(-100, 200), 300)
     star = [(1000, leaf) for leaf in range(900, 1000)]
     edges = small_frame(spark, [*pairwise(chain), *star, *star, (5000, 5000)], "a long, b long")
     expected = dict.fromkeys(chain, -100) | dict.fromkeys(range(900, 1001), 900)
-    assert bag(connected_components(edges, edges_for_one_task)) == Counter(expected.items())
+    assert bag(connected_components(edges)) == Counter(expected.items())
+
+
+def test_a_graph_without_edges_has_no_components(spark):
+    components = connected_components(small_frame(spark, [(1, 1)], "a long, b long"))
+    assert (components.columns, components.count()) == (["node", "component"], 0)
 
 
 def test_pointers_are_followed_to_their_end_or_found_to_loop(spark):

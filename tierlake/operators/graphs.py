@@ -1,17 +1,14 @@
 """Connected components and pointer chains, each in a logarithmic number of passes."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, materialise_measured
 
-# A graph that has shrunk to this many edges, 1.6 MB of them, is finished in one task.
-EDGES_FOR_ONE_TASK = 100_000
+# While the hash stays the same, a component's lowest node draws in one more ring of neighbours per
+# pass, which finishes stars and cliques of any size at once. New hashes keep long chains shrinking.
+PASSES_PER_HASH = 4
 
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -32,22 +29,7 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack(batch.columns) for batch in batches]
-    nodes, ends = np.unique(np.vstack([np.empty((0, 2), np.int64), *pairs]), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
-def connected_components(
-    edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The `component`, its smallest node, of each `node` that has an edge to another.
 
     `edges` has two integer columns. This is randomised contraction (Bögeholz, Brand and Todor,
@@ -56,20 +38,21 @@ def connected_components(
     """
     graph, size = _simple_graph(edges)
     contractions = []
-    while size > edges_for_one_task:
-        leaders = materialise(_leaders(graph, seed=len(contractions)))
+    while size:
+        leaders = materialise(_leaders(graph, seed=len(contractions) // PASSES_PER_HASH))
         contractions.append(leaders)
         for end in "ab":
             graph = join_groups(graph, leaders.toDF(end, f"new_{end}"), [end])
         graph, size = _simple_graph(graph.select("new_a", "new_b"))
-
-    remainder = graph.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
-    labels = materialise(remainder)
     if not contractions:
-        return labels
+        return graph.toDF("node", "component")
+
+    labels = contractions.pop().toDF("node", "label")
     for leaders in reversed(contractions):
         led = join_groups(leaders, labels.toDF("leader", "label"), ["leader"], "left")
-        labels = materialise(led.select("node", F.coalesce("label", "leader").alias("label")))
+        labels = led.select("node", F.coalesce("label", "leader").alias("label"))
+    if contractions:
+        labels = materialise(labels)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return materialise(join_groups(labels, smallest, ["label"]).select("node", "component"))
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FOLDERS_LISTED_WITHOUT_A_JOB = 100
+# Once a result is stored, nothing reads the shuffle files that led to it.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,7 +75,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialise(df: DataFrame, partition_column: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table, which cuts its lineage and outlives executors."""
     folder = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(folder, partitionBy=partition_column)
+    with session_settings(df.sparkSession, FREE_SHUFFLE_FILES):
+        df.write.parquet(folder, partitionBy=partition_column)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
