@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,10 +74,7 @@ class _Reading:
         self.is_plain[self.first_words[owners] + steps] = False
         self.is_protected = self.is_plain & np.isin(words.hashes, policy.protected().hashes)
 
-        coded = pc.dictionary_encode(pa.array(words.hashes))
-        self.codes = coded.indices.to_numpy()
-        examples = np.empty(len(coded.dictionary), np.int64)
-        examples[self.codes] = np.arange(len(words))
+        self.codes, examples = words.distinct
         stems = span_hashes(words.data, words.starts[examples], self.stem_ends(examples))
         self.terms = np.column_stack([words.hashes[examples], mix(stems)])
 
@@ -129,7 +125,8 @@ class _Reading:
         edits.sort()
 
         starts, kinds, ends, texts = np.int64([edit[:4] for edit in edits]).reshape(-1, 4).T
-        fields = [pa.array(SPAN_KINDS).take(kinds), *words.code_points(texts, np.stack([starts, ends]))]
+        places = words.code_points(texts, np.stack([starts, ends]))
+        fields = [pa.array(SPAN_KINDS).take(kinds), *places]
         bounds = starts.searchsorted(words.text_starts)
         spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end"])
         rewritten = [None] * len(words.counts)
@@ -201,7 +198,9 @@ def _listed_terms(texts: pa.Array, policy: DisclosurePolicy) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, terms[places])
 
 
-def _hide_joined(docs: DataFrame, name: str, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _hide_joined(
+    docs: DataFrame, name: str, terms: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """Bring each text its own revealing terms by a join, where all are too many to broadcast."""
     digest = F.unhex(F.md5(whole_text()))
     listed = map_texts(partial(_listed_terms, policy=policy), "array<long>")

@@ -2,19 +2,21 @@
 
 The risk is that of non-negative positive-unlabelled learning (Kiryo et al., NeurIPS 2017). With
 the class prior p, the loss on the unseen negatives is the loss of calling the unlabelled negative,
-less p times that of calling the positives negative. It cannot truly fall below zero, so where its
-estimate does, the model is overfitting, and is pushed back.
+less p times that of calling the positives negative. It cannot truly fall below zero, so an estimate
+that does is overfitting, and counts as zero. That holds for any part of the examples too, and is
+applied to strata by the number of features, so that one cannot hide its deficit behind another.
 
-The model is logistic. Its terms are words and their beginnings, so that it carries over to unseen
-inflections, and no weight is negative, so that no amount of harmless text hides a toxic passage.
+The model is logistic. Its features are that a word, or the beginning of one, occurs in a text, or
+occurs again; beginnings carry over to unseen inflections. No weight is negative, so no amount of
+harmless text hides a toxic passage.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import HashIndex, bounds_of, mix, ragged, span_hashes
@@ -25,43 +27,43 @@ from tierlake.session import materialise_measured
 
 MAX_POSITIVES = 4_000
 MAX_UNLABELLED = 20_000
-MAX_TERMS = 2_000
+MAX_FEATURES = 2_000
 PREFIX_BYTES = (4, 5, 6, 7)
-# A term is a feature if it suggests at least this chance of toxicity, with this G statistic.
-MIN_PRECISION = 0.5
-MIN_SIGNIFICANCE = 8.0
-STEPS = 600
-LEARNING_RATE = 0.1
+# A feature is used if it suggests at least this chance of toxicity, with at least this G statistic.
+MIN_PRECISION = 0.7
+MIN_SIGNIFICANCE = 10.0
+STEPS = 300
+LEARNING_RATE = 0.2
 WEIGHT_DECAY = 0.01
+# A feature is the hash of a term, with this bit set if the term has to occur more than once.
+AGAIN = np.uint64(1)
 
 
 def _word_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each word, and for each code a row of hashes: the word and its beginnings."""
-    coded = pc.dictionary_encode(pa.array(words.hashes))
-    codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    examples[codes] = np.arange(len(words))
-    starts, ends, whole = words.starts[examples], words.ends[examples], words.hashes[examples]
-    columns = [whole]
+    """A code for each word, and for each code the hashes of the word and its beginnings, or 0."""
+    codes, examples = words.distinct
+    starts, ends = words.starts[examples], words.ends[examples]
+    columns = [words.hashes[examples]]
     for size in PREFIX_BYTES:
         prefixes = mix(span_hashes(words.data, starts, np.minimum(starts + size, ends)))
-        columns.append(np.where(starts + size < ends, prefixes, whole))
-    return codes, np.column_stack(columns)
+        columns.append(prefixes * (starts + size < ends))
+    return codes, np.column_stack(columns) & ~AGAIN
 
 
-def _distinct_pairs(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | values, axis=None)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _pair_counts(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = np.unique(texts << 32 | values, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _terms(texts: pa.Array) -> pa.Array:
-    """The distinct terms of each text."""
+def _features(texts: pa.Array) -> pa.Array:
+    """All features of each text."""
     words = Words(texts)
     codes, table = _word_terms(words)
-    terms, places = np.unique(table.view(np.int64), return_inverse=True)
-    owners, places = _distinct_pairs(words.owners[:, None], places.reshape(table.shape)[codes])
-    bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-    return pa.ListArray.from_arrays(bounds, terms[places])
+    terms, places = np.unique(table, return_inverse=True)
+    owners, places, counts = _pair_counts(words.owners[:, None], places.reshape(table.shape)[codes])
+    pairs, again = ragged(np.minimum(counts, 2) * (terms[places] != 0))
+    bounds = bounds_of(np.bincount(owners[pairs], minlength=len(texts)))
+    return pa.ListArray.from_arrays(bounds, terms[places[pairs]].view(np.int64) | again)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -70,36 +72,37 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are `bias` plus the `weights` of the `terms` that it has."""
+    """The log odds of a text are `bias` plus the `weights` of the `features` that it has."""
 
-    terms: HashIndex
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _terms(self) -> HashIndex:
+        return HashIndex(self.features & ~AGAIN)
+
     def scores(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
         codes, table = _word_terms(words)
-        cells, features = self.terms.matches(table.ravel())
+        cells, features = self._terms.matches(table.ravel())
         bounds = cells.searchsorted(np.arange(len(table) + 1) * table.shape[1])
-        known = np.flatnonzero(np.diff(bounds)[codes])
-        owners, steps = ragged(np.diff(bounds)[codes[known]])
-        known = known[owners]
-        rows, present = _distinct_pairs(words.owners[known], features[bounds[codes[known]] + steps])
-        return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[present], len(texts))))
-
-
-def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """The slope to descend at each example's margin, for the logistic loss.
-
-    It is that of the whole risk while the estimated loss on negatives is zero or more, and
-    otherwise the one that raises this estimate again.
-    """
-    positive = np.where(is_positive, prior / is_positive.sum(), 0.0)
-    negative = np.where(is_positive, -positive, 1 / (~is_positive).sum())
+        found, steps = ragged(np.diff(bounds)[codes])
+        features = features[bounds[codes[found]] + steps]
+        rows, features, counts = _pair_counts(words.owners[found], features)
+        weights = self.weights[features] * (counts > (self.features[features] & AGAIN))
+        return pa.array(_sigmoid(self.bias + np.bincount(rows, weights, len(texts))))
+
+
+def risk_gradient(
+    margins: np.ndarray, is_positive: np.ndarray, strata: np.ndarray, prior: float
+) -> np.ndarray:
+    """The slope of the non-negative risk, with the logistic loss, at each example's margin."""
+    as_positive = np.where(is_positive, prior / is_positive.sum(), 0.0)
+    as_negative = np.where(is_positive, -as_positive, 1 / (~is_positive).sum())
+    negative_risks = np.bincount(strata, as_negative * np.logaddexp(0, margins))
     chances = _sigmoid(margins)
-    if negative @ np.logaddexp(0, margins) < 0:
-        return -negative * chances
-    return positive * (chances - 1) + negative * chances
+    return as_positive * (chances - 1) + as_negative * chances * (negative_risks > 0)[strata]
 
 
 def _minimise_risk(
@@ -109,9 +112,10 @@ def _minimise_risk(
     values = np.append(np.zeros(width), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros(width + 1), np.zeros(width + 1)
     decay = WEIGHT_DECAY * prior / is_positive.sum()
+    _, strata = np.frexp(np.bincount(rows, minlength=len(is_positive)))
     for step in range(1, STEPS + 1):
         margins = values[-1] + np.bincount(rows, values[columns], len(is_positive))
-        slopes = risk_gradient(margins, is_positive, prior)
+        slopes = risk_gradient(margins, is_positive, strata, prior)
         weight_slopes = np.bincount(columns, slopes[rows], width) + decay * values[:-1]
         gradient = np.append(weight_slopes, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
@@ -122,22 +126,27 @@ def _minimise_risk(
     return values[:-1], float(values[-1])
 
 
-def _telling_terms(examples: DataFrame, positives: int, unlabelled: int, prior: float) -> np.ndarray:
-    """The terms that are most clearly more frequent in the positives than in the unlabelled."""
+def _telling(examples: DataFrame, positives: int, unlabelled: int, prior: float) -> np.ndarray:
+    """The features that are most clearly more frequent in the positives than in the unlabelled."""
     counts = (
-        examples.select("is_positive", F.explode("features").alias("term"))
-        .groupBy("term")
+        examples.select("is_positive", F.explode("features").alias("feature"))
+        .groupBy("feature")
         .agg(F.count_if("is_positive").alias("toxic"), F.count("*").alias("both"))
     )
     toxic, other = F.col("toxic"), F.col("both") - F.col("toxic")
-    rate = F.col("both") / (positives + unlabelled)
-    surprise = [F.coalesce(n * F.log(n / (rate * size)), F.lit(0.0))
-                for n, size in ((toxic, positives), (other, unlabelled))]
-    precise = prior * toxic / positives >= MIN_PRECISION * other / unlabelled
-    ranked = counts.where(precise).select("term", (2 * sum(surprise)).alias("significance"))
-    best = ranked.where(F.col("significance") >= MIN_SIGNIFICANCE)
-    chosen = best.orderBy(F.desc("significance"), "term").limit(MAX_TERMS).collect()
-    return np.int64([row.term for row in chosen]).view(np.uint64)
+
+    def surprise(count: Column, size: int) -> Column:
+        expected = F.col("both") * size / (positives + unlabelled)
+        return F.coalesce(2 * count * F.log(count / expected), F.lit(0.0))
+
+    chosen = (
+        counts.where(prior * toxic / positives >= MIN_PRECISION * other / unlabelled)
+        .withColumn("significance", surprise(toxic, positives) + surprise(other, unlabelled))
+        .where(F.col("significance") >= MIN_SIGNIFICANCE)
+        .orderBy(F.desc("significance"), "feature")
+        .take(MAX_FEATURES)
+    )
+    return np.int64([row.feature for row in chosen]).view(np.uint64)
 
 
 def fit_toxicity(
@@ -150,7 +159,7 @@ def fit_toxicity(
     """Learn from the `doc_id`s in `confirmed`, given that a share `prior` of `docs` is toxic.
 
     The fit uses `max_positives` confirmed and `max_unlabelled` arbitrary documents at most, and
-    only their `MAX_TERMS` most telling terms reach the application. Null and unknown ids are
+    only their `MAX_FEATURES` most telling features reach the application. Null and unknown ids are
     ignored, and a repeated one counts once. Without examples, every text scores the prior.
     """
     if not 0 <= prior <= 1:
@@ -161,14 +170,14 @@ def fit_toxicity(
     drawn = toxic.withColumn("is_positive", F.lit(True))
     drawn = drawn.union(anyone.withColumn("is_positive", F.lit(False)))
     examples, seen = materialise_measured(
-        describe(docs, drawn, map_texts(_terms, "array<long>")),
+        describe(docs, drawn, map_texts(_features, "array<long>")),
         positives=F.count_if("is_positive"),
         unlabelled=F.count_if(~F.col("is_positive")),
     )
     if not seen["positives"] or not seen["unlabelled"]:
-        return ToxicityModel(HashIndex(np.uint64([])), np.zeros(0), np.log(prior / (1 - prior)))
-    terms = _telling_terms(examples, seen["positives"], seen["unlabelled"], prior)
-    index = HashIndex(terms)
+        return ToxicityModel(np.uint64([]), np.zeros(0), np.log(prior / (1 - prior)))
+    chosen = _telling(examples, seen["positives"], seen["unlabelled"], prior)
+    index = HashIndex(chosen)
 
     @F.arrow_udf("array<int>")
     def known(features: pa.Array) -> pa.Array:
@@ -181,7 +190,7 @@ def fit_toxicity(
     features = table["features"].combine_chunks()
     rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
     is_positive = table["is_positive"].to_numpy()
-    return ToxicityModel(index, *_minimise_risk(rows, columns, len(terms), is_positive, prior))
+    return ToxicityModel(chosen, *_minimise_risk(rows, columns, len(chosen), is_positive, prior))
 
 
 def fit_toxicity_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

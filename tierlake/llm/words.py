@@ -43,6 +43,14 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends)
 
+    @cached_property
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """A code for each word that equal words share, and for each code the place of one word."""
+        coded = pc.dictionary_encode(pa.array(self.hashes))
+        codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        examples[codes] = np.arange(len(self))
+        return codes, examples
+
     def spellings(self, words: np.ndarray) -> pa.Array:
         """The bytes of the words at these places."""
         return cut_bytes(self.data, np.append(self._edges, len(self.data))).take(2 * words)
