@@ -54,7 +54,8 @@ class _Trie:
         waiting = [(np.array([one]), np.array([other]))]
         while waiting:
             a, b = waiting.pop()
-            errors = np.bitwise_count((self.prefix[a] ^ self.prefix[b]) & self.mask[a] & self.mask[b])
+            known = self.mask[a] & self.mask[b]
+            errors = np.bitwise_count((self.prefix[a] ^ self.prefix[b]) & known)
             a, b = a[errors <= budget], b[errors <= budget]
             shallower = np.where(self.mask[a] <= self.mask[b], a, b)
             a, b = shallower, a + b - shallower

@@ -57,8 +57,8 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The `place` of every line that has words, with their `fingerprint` and exact `digest`."""
-    texts = docs.select(_document().alias("document"), "text")
-    lines = texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
+    lines = docs.select(_document().alias("document"), "text").select("document", numbered)
     worded = lines.where(F.col("line").rlike(WORD)).select(
         F.struct("document", "number").alias("place"), _words(F.col("line")).alias("words")
     )
@@ -68,14 +68,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def _fetch(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """`lines` with a unique number each and their normalised `text`, from their `first` places."""
-    wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct(*LINE, "first")).alias("own"))
+
+    def with_text(line: Column) -> Column:
+        words = _words(F.col("all")[line["first"]["number"]])
+        return line.withField("text", F.array_join(words, " "))
+
+    own = F.collect_list(F.struct(*LINE, "first")).alias("own")
+    wanted = lines.groupBy("first.document").agg(own)
     texts = docs.select(_document().alias("document"), "text").join(wanted, "document")
     split = texts.select("own", F.explode_outer(F.array(F.split("text", "\n"))).alias("all"))
-    found = F.transform(
-        "own",
-        lambda line: line.withField("text", F.array_join(_words(F.col("all")[line.first.number]), " ")),
-    )
-    distinct = split.select(F.inline_outer(found)).dropDuplicates(LINE)
+    distinct = split.select(F.inline_outer(F.transform("own", with_text))).dropDuplicates(LINE)
     return distinct.withColumn("line", F.monotonically_increasing_id())
 
 
@@ -91,7 +93,8 @@ def _likely_pairs(lines: DataFrame, members: DataFrame, max_distance: int) -> Da
     partners = offers.groupBy("fingerprint").agg(F.min("partner").alias("partner"))
     heads = lines.groupBy("fingerprint").agg(F.min("line").alias("head"))
     within = join_groups(lines, heads, ["fingerprint"]).select("line", "head")
-    across = join_groups(partners.join(heads, "fingerprint"), heads.toDF("partner", "line"), ["partner"])
+    led = partners.join(heads, "fingerprint")
+    across = join_groups(led, heads.toDF("partner", "line"), ["partner"])
     return within.union(across.select("line", "head"))
 
 
@@ -101,16 +104,18 @@ def _open_pairs(grouped: DataFrame, members: DataFrame, max_distance: int) -> Da
     placed = join_groups(classes, members, ["fingerprint"]).unionByName(
         classes.withColumn("bucket", F.col("fingerprint"))
     )
-    others = placed.select("bucket", F.col("fingerprint").alias("near"), F.col("group").alias("rival"))
-    meetings = join_groups(placed, others, ["bucket"]).where(
-        (F.col("group") < F.col("rival")) & are_near(F.col("fingerprint"), F.col("near"), max_distance)
-    )
+    others = placed.select("bucket", "fingerprint", "group").toDF("bucket", "near", "rival")
+    apart = F.col("group") < F.col("rival")
+    near = are_near(F.col("fingerprint"), F.col("near"), max_distance)
+    meetings = join_groups(placed, others, ["bucket"]).where(apart & near)
     pairs = join_groups(meetings.drop("bucket").distinct(), grouped, ["fingerprint", "group"])
     rivals = grouped.select("line", "fingerprint", "group").toDF("other", "near", "rival")
     return join_groups(pairs, rivals, ["near", "rival"]).select("line", "other")
 
 
-def _merge(grouped: DataFrame, pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+def _merge(
+    grouped: DataFrame, pairs: DataFrame, lines: DataFrame, min_similarity: float
+) -> DataFrame:
     """Merge the groups of those pairs of lines whose texts are similar enough."""
     one, other = pairs.columns
     pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
@@ -136,7 +141,8 @@ def _keepers(
 
     grouped = candidates.select("line", "fingerprint", F.col("line").alias("group"))
     for propose in (_likely_pairs, _open_pairs):
-        grouped = _merge(grouped, propose(grouped, members, max_distance), candidates, min_similarity)
+        pairs = propose(grouped, members, max_distance)
+        grouped = _merge(grouped, pairs, candidates, min_similarity)
     placed = candidates.join(grouped.select("line", "group"), "line")
     firsts = placed.groupBy("group").agg(F.min("first").alias("first"))
     return join_groups(placed.drop("first"), firsts, ["group"]).select(*LINE, "first")

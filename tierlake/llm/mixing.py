@@ -61,14 +61,17 @@ class Recipe:
     def leaf(self) -> Column:
         lang, source = (F.col(name).cast("string").alias(name) for name in LEVELS[1:])
         named = [F.when(source.isin(*sources), name) for name, sources in self.domains.items()]
-        return F.struct(F.coalesce(*named, F.lit(self.default_domain)).alias("domain"), lang, source)
+        domain = F.coalesce(*named, F.lit(self.default_domain)).alias("domain")
+        return F.struct(domain, lang, source)
 
     def lot(self, epoch: Column) -> Column:
         """A document's place in the order of one epoch."""
         return F.xxhash64(F.col("doc_id").cast("long"), epoch.cast("long"), F.lit(self.seed))
 
 
-def _share_out(budget: int, weights: dict[Path, Fraction], limits: dict[Path, int]) -> dict[Path, int]:
+def _share_out(
+    budget: int, weights: dict[Path, Fraction], limits: dict[Path, int]
+) -> dict[Path, int]:
     """Whole shares in proportion to the weights, but within the limits."""
     order = sorted(weights, key=lambda node: (limits[node] / weights[node], repr(node)))
     exact, left, open_weight = [], Fraction(budget), sum(weights.values())
@@ -102,9 +105,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column) -> DataFrame
     leaves reach the application, and more than `MAX_LEAVES` are refused. A leaf's running total is
     made over range partitions, so it may hold any share of the corpus.
     """
-    sizes = materialise(
-        docs.select(recipe.leaf().alias("leaf"), "doc_id", F.nvl(n_tokens, F.lit(0)).alias("tokens"))
-    )
+    size = F.coalesce(n_tokens, F.lit(0)).alias("tokens")
+    sizes = materialise(docs.select(recipe.leaf().alias("leaf"), "doc_id", size))
     leaves = sizes.groupBy("leaf").agg(F.sum("tokens")).take(MAX_LEAVES + 1)
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"a mixture has {MAX_LEAVES} leaves at most; merge the small sources")

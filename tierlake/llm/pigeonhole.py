@@ -75,7 +75,7 @@ def near_buckets(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET
     Any two within `max_distance` bits share a bucket. A bucket has `bucket_size` members at most,
     or as few as differ in nothing but `max_distance` bits.
     """
-    entries = prints.select("fingerprint", _long(0).alias("bucket"), F.col("fingerprint").alias("unused"))
+    entries = prints.withColumns({"bucket": _long(0), "unused": F.col("fingerprint")})
     blocks, unused_bits, settled = max_distance + 1, BITS, []
     while unused_bits >= blocks:
         entries = _divide(entries, blocks, unused_bits // blocks)

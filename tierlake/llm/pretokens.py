@@ -81,9 +81,9 @@ class PieceEncoder:
         cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
         probes = {"a": LETTER, "1": NUMBER, "!": SYMBOL}
         unseen = np.unique(characters[kinds == UNSEEN])
-        for character in unseen:
-            joined = (kind for probe, kind in probes.items() if len(cut(probe + chr(character))) == 1)
-            self._known_kinds[character] = next(joined, BLANK)
+        for code in unseen:
+            joined = (kind for probe, kind in probes.items() if len(cut(probe + chr(code))) == 1)
+            self._known_kinds[code] = next(joined, BLANK)
         return self._known_kinds[characters] if len(unseen) else kinds
 
     def _special_spans(self, texts: list[str], starts: np.ndarray) -> list[tuple[int, int]]:

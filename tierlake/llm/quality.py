@@ -44,7 +44,8 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     words = Words(texts, NOT_BLANK)
     owners, hashes = words.owners, words.hashes
     is_short = (words.ends - words.starts <= 4).astype(np.uint64)
-    shapes = _LOOKS[words.raw[words.starts]] << 16 | _LOOKS[words.raw[words.ends - 1]] << 8 | is_short
+    first, last = _LOOKS[words.raw[words.starts]], _LOOKS[words.raw[words.ends - 1]]
+    shapes = first << 16 | last << 8 | is_short
     echoes = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
     phrases = window_hashes(hashes, PHRASE_WORDS)
     whole = np.flatnonzero(owners[: len(phrases)] == owners[PHRASE_WORDS - 1 :])

@@ -53,8 +53,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

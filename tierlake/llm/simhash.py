@@ -51,21 +51,26 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     subtree_size: int = SUBTREE_SIZE,
 ) -> DataFrame:
-    """One row of `doc_id`, `fingerprint` and `component_id` for each row of `docs`.
+    """One row of `doc_id`, `fingerprint`, `component` and `component_id` for each row of `docs`.
 
-    Fingerprints that differ in `max_distance` bits or fewer are linked, and `component_id` is the
-    smallest id that links lead to. Copies are reduced to one fingerprint before the join, and no
-    text is shuffled. Null and empty texts share fingerprint zero. Repeated rows are repeated in the
-    result. A row with a null id is linked like any other, but names no component.
+    Fingerprints that differ in `max_distance` bits or fewer are linked. `component` is the smallest
+    fingerprint that links lead to, and `component_id` the smallest id. Copies are reduced to one
+    fingerprint before the join, and no text is shuffled.
+
+    Null and empty texts share fingerprint zero. Repeated rows are repeated in the result. A row
+    with a null id is linked like any other, but gives its component no id.
     """
     prints = materialise(docs.select("doc_id", simhash(shingle_words).alias("fingerprint")))
     classes = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(hamming_links(classes, max_distance, subtree_size))
-    linked = classes.join(components.toDF("fingerprint", "component"), "fingerprint")
+    components = components.withColumnRenamed("node", "fingerprint")
+    linked = classes.join(components, "fingerprint")
     names = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    renamed = join_groups(components.toDF("fingerprint", "component"), names, ["component"])
+    renamed = join_groups(components, names, ["component"])
     named = classes.join(renamed, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("linked_id", "first_id").alias("component_id"),
     )
     return join_groups(prints, named, ["fingerprint"])
 
@@ -75,8 +80,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """`docs` with only the document of the smallest id from each group of near duplicates.
 
-    Of rows that share an id, null included, one stays for each group that this id names: the one
-    with the lowest hash of its text.
+    Exactly one row of each group stays. If several have that id, or all ids are null, it is the one
+    with the lowest hash of its text. Null and empty texts form one group.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     heads = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -97,7 +102,7 @@ def drop_near_duplicates(
     )
     winners = (
         join_groups(rivals, groups.where(heads).distinct(), ["doc_id", "fingerprint"])
-        .groupBy("component_id", "fingerprint")
+        .groupBy("component")
         .agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
     )
     return kept.union(winners.select("row.*"))

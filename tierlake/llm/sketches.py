@@ -17,7 +17,9 @@ SHINGLE_WORDS = 5
 FRACTION = 1 / 4
 
 
-def sketch_of(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
+def sketch_of(
+    text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+) -> Column:
     """The distinct 63-bit hashes of a text's shingles in the lowest `fraction`, ascending.
 
     A shingle is `shingle_words` lower-case words, or all of them if there are fewer. Null and blank
