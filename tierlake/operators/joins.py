@@ -1,10 +1,12 @@
-"""A join that holds up when one key has a large share of all rows."""
+"""Joins that hold up when one key has a large share of all rows, or rows are large."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.session import materialise_measured
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +21,17 @@ def join_groups(
     theirs = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
     return rows.join(groups.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """One of all rows that are equal in `keys` and in the `also` columns.
+
+    The keys that recur are found from those columns alone. Theirs is usually a short list, which
+    Spark then broadcasts, so that no other row's payload is shuffled.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    recurring, seen = materialise_measured(counts.where("_rows > 1"), keys=F.count("*"))
+    if not seen["keys"]:
+        return rows
+    copies = join_groups(rows, recurring, keys, "semi").dropDuplicates([*keys, *also])
+    return join_groups(rows, recurring, keys, "anti").union(copies)
