@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import bounds_of, mix
 from tierlake.llm.examples import binary_labels, describe, draw, in_corpus

@@ -38,12 +38,13 @@ class DisclosurePolicy:
 
     Every identifier is an entity, and so is each of `protected_words`. A term is hidden in all
     documents once its disclosure of an entity exceeds `max_disclosure`, provided that `min_support`
-    documents have it within `window_words` of that entity. Fewer may well be chance.
+    documents have it within `window_words` of that entity. One is enough by default: a name that
+    occurs nowhere but beside a phone number gives that number away.
     """
 
     max_disclosure: float = 0.95
     window_words: int = 10
-    min_support: int = 3
+    min_support: int = 1
     protected_words: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
