@@ -16,8 +16,13 @@ def in_corpus(labels: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def draw(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """The `size` rows whose `doc_id` hashes lowest, however the table is laid out."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(size)
+    """The `size` rows whose `doc_id` hashes lowest, however the table is laid out.
+
+    A generous threshold comes first, since otherwise every task would send on that many rows.
+    """
+    lot, share = F.xxhash64("doc_id", F.lit(seed)), (2 * size + 100) / max(rows.count(), 1)
+    likely = rows.where(lot <= (2 * share - 1) * 2.0**63)
+    return likely.orderBy(lot, "doc_id").limit(size)
 
 
 def describe(docs: DataFrame, drawn: DataFrame, features: Column) -> DataFrame:

@@ -19,6 +19,8 @@ from tierlake.llm.pretokens import LONGEST_CACHED_PIECE, PieceEncoder
 TABLE_PIECES = 1 << 17
 SAMPLE_DOCUMENTS = 2048
 LONGEST_SAMPLED_TEXT = 16 << 10
+# Reading stops once the sample is full, so this bounds the texts that are read for it.
+SPARSEST_SAMPLE = 0.001
 
 
 def _hashes(pieces: pa.Array) -> np.ndarray:
@@ -57,7 +59,7 @@ def _frequent_pieces(
     docs: DataFrame, encoder: PieceEncoder, table_pieces: int, sample_documents: int
 ) -> pa.Array:
     """The pre-tokens that recur most in a sample of short texts, which is bounded in bytes."""
-    share = min(1.0, sample_documents / max(docs.count(), 1))
+    share = min(max(sample_documents / max(docs.count(), 1), SPARSEST_SAMPLE), 1.0)
     sample = docs.select(whole_text().alias("text")).sample(share, seed=0)
     rows = sample.where(F.octet_length("text") <= LONGEST_SAMPLED_TEXT).take(sample_documents)
     texts = pa.array([row.text for row in rows], pa.string())

@@ -29,9 +29,9 @@ MAX_POSITIVES = 4_000
 MAX_UNLABELLED = 20_000
 MAX_FEATURES = 2_000
 PREFIX_BYTES = (4, 5, 6, 7)
-# A feature is used if it suggests at least this chance of toxicity, with at least this G statistic.
+# A feature is used if it suggests at least this chance of toxicity, and passes a G-test at 1 %.
 MIN_PRECISION = 0.7
-MIN_SIGNIFICANCE = 10.0
+MIN_SIGNIFICANCE = 6.63
 STEPS = 300
 LEARNING_RATE = 0.2
 WEIGHT_DECAY = 0.01
@@ -195,9 +195,9 @@ def fit_toxicity(
 
 def fit_toxicity_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the ids whose `toxic` is 1. The other labels only serve to estimate the prior."""
-    reviewed = binary_labels(labels, "toxic")
-    prior = reviewed.agg(F.avg("label")).first()[0] or 0.0
-    return fit_toxicity(docs, reviewed.where(F.col("label") == 1), prior)
+    labelled = binary_labels(labels, "toxic")
+    prior = labelled.agg(F.avg("label")).first()[0] or 0.0
+    return fit_toxicity(docs, labelled.where(F.col("label") == 1), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
