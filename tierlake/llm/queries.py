@@ -98,7 +98,7 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts without the lines that occur earlier in the corpus, exactly or nearly."""
-    cleaned = dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = dedup_lines(read_input(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
