@@ -57,6 +57,10 @@ BROKEN_LINES = [
     '{"id": "a"} trailing',
     '{"id": "a"}{"id": "b"}',
     '{"id": "a"},{"id": "b"}',
+    '{"id":"a"},null],"payload_ended":true} junk',
+    '{"id":"a"},null],"more":[1',
+    '{"id": 01.5}',
+    "{1.5: 2}",
     "{'id': 'a'}",
     '[{"id": "a"}]',
     "[]",
@@ -169,6 +173,10 @@ class OddTables:
         files += [['{"latitude": ""}'], ['{"longitude": true}'], [None, " \t"]]
         files += [["{}", ' {"id": 1, "id": "twice"} ', '{\r\n"name": "two lines"}', ""]]
         files += [[json.dumps(self.json_record()) for _ in range(12)] for _ in range(8)]
+        owners = [{"id": 2**63 - 1, "verified": "true"}, {"id": "1", "verified": False}, "{}", {}]
+        files += [[json.dumps({"owner": owner, "district": owner}) for owner in owners]]
+        files += [[json.dumps({"tags": tags}) for tags in (["a", "b,"], ["a", 1], [None], "[]")]]
+        files += [['{"latitude": "41,28", "longitude": "nan"}', '{"latitude": "1,2,3"}']]
         lines = [(file, line) for file, own in enumerate(files, -2) for line in own]
         rows = [
             {"line_id": at, "file_id": file, "run_date": instant(at % 4).date(), "line": line}

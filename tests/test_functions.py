@@ -50,6 +50,12 @@ def test_fields_are_taken_by_exact_key_as_compact_text(evaluate):
     assert evaluate(lambda line: payloads.parse_record(line, ["id"])["id"], expected) == expected
 
 
+def test_numbers_keep_the_digits_that_they_were_written_with(evaluate):
+    values = ["12345678.9", "1e999", "-0", "45.123456789012345678901", '[1.10,{"a":"2.5, \\"3.5"}]']
+    expected = {f'{{"x": "1.5]", "id" : {value} , "y": 2.5}}': value for value in values}
+    assert evaluate(lambda line: payloads.parse_record(line, ["id"])["id"], expected) == expected
+
+
 def test_key_types_tell_quoted_numbers_from_numbers(evaluate):
     line = '{"a": "1", "b": 1, "c": {"d": 2}, "e": [], "f\\"": null, "b": true}'
     found = dict(evaluate(payloads.key_types, [line])[line])

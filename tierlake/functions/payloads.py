@@ -2,14 +2,26 @@
 
 `from_json` alone is too forgiving to tell good payloads from broken ones: it ignores whatever
 follows the first value, takes an object for an array of one, and salvages parts of broken text. The
-parsers here give null for anything that is not exactly one JSON value of the expected shape.
+parsers here give null for anything that is not exactly one JSON value of the expected shape. Spark
+also passes every fraction through a double; here numbers keep the digits they were written with.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WRITE_OPTIONS = {
@@ -19,7 +31,15 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+STRING_TOKEN = f'(?s)"({_IN_STRING})"'
+# All up to the next number that is not a plain integer, and that number if it ends a value.
+_NEXT_FRACTION = (
+    rf'(?s)\G((?:"{_IN_STRING}"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+# Marks what the parsers add to a text. It is random, so that no input can hold it.
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 def text_schema(fields: Sequence[str]) -> StructType:
@@ -32,20 +52,35 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _parse_whole(text: Column, shape: DataType) -> Column:
-    """Parse text inside an envelope whose closing part is reached only after one whole value."""
-    wrapped = F.concat(F.lit('{"payload":['), text, F.lit(',null],"payload_ended":true}'))
-    envelope = (
-        StructType()
-        .add("payload", ArrayType(shape))
-        .add("payload_ended", "boolean")
-        .add("damage", "string")
+def _shielded(text: Column) -> Column:
+    """JSON with its fractions turned into marked strings, which parsing leaves as they are."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
+
+
+def _unshielded(value: Column) -> Column:
+    nested = F.regexp_replace(value, f'"{_MARK}([^"]*+)"', "$1")
+    marked = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    return F.when(value.contains(_MARK), marked.otherwise(nested)).otherwise(value)
+
+
+def _parse_whole(text: Column, fields: Sequence[str], as_array: bool) -> Column:
+    """Parse text in a list with a sentinel, which comes second only after one whole value."""
+    record, sentinel = text_schema([*fields, _MARK]), f'{{"{_MARK}":""}}'
+    shape, sentinel = (ArrayType(record), f"[{sentinel}]") if as_array else (record, sentinel)
+    wrapped = F.concat(
+        F.lit(f'{{"{_MARK}":['), _shielded(text) if fields else text, F.lit(f",{sentinel}]}}")
     )
+    envelope = StructType().add(_MARK, ArrayType(shape)).add("damage", "string")
+
+    def restored(parsed: Column) -> Column:
+        values = [_unshielded(parsed[name]).alias(name) for name in fields]
+        return F.when(parsed.isNotNull(), F.struct(*values))
 
     def unwrap(parsed: Column) -> Column:
-        values = parsed["payload"]
-        alone = (F.array_size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(parsed["damage"].isNull() & parsed["payload_ended"] & alone, F.get(values, 0))
+        value, second = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)
+        is_alone = (F.get(second, 0) if as_array else second)[_MARK].isNotNull()
+        whole = F.transform(value, restored) if as_array else restored(value)
+        return F.when(parsed["damage"].isNull() & is_alone, whole)
 
     options = {**READ_OPTIONS, "columnNameOfCorruptRecord": "damage"}
     return _using(F.from_json(wrapped, envelope, options), unwrap)
@@ -53,13 +88,13 @@ def _parse_whole(text: Column, shape: DataType) -> Column:
 
 def parse_record(text: Column, fields: Sequence[str]) -> Column:
     """The fields of one JSON object, by exact key and as text; null if the text is not one."""
-    return _parse_whole(text, text_schema(fields))
+    return _parse_whole(text, fields, as_array=False)
 
 
 def parse_records(text: Column, fields: Sequence[str]) -> Column:
     """Like `parse_record`, for an array of objects."""
     return _using(
-        _parse_whole(text, ArrayType(text_schema(fields))),
+        _parse_whole(text, fields, as_array=True),
         lambda records: F.when(F.forall(records, lambda record: record.isNotNull()), records),
     )
 
@@ -74,16 +109,51 @@ def parse_document(text: Column, fields: Sequence[str]) -> Column:
 
 def record_texts(valid_array: Column) -> Column:
     """The elements of a JSON array as one-line JSON texts, with all their keys."""
-    return F.from_json(valid_array, ArrayType(StringType()))
+    return F.transform(F.from_json(_shielded(valid_array), ArrayType(StringType())), _unshielded)
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """JSON with a leading `s` in every string, because Spark gives `"1"` and `1` as one text."""
+    return F.regexp_replace(text, STRING_TOKEN, '"s$1"')
+
+
+def _typed(marked: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+
+        def members(found: Column) -> Column:
+            typed = {item.name: _typed(found[f"s{item.name}"], item.dataType) for item in data_type}
+            return F.struct(*(value.alias(name) for name, value in typed.items()))
+
+        found = F.from_json(marked, text_schema([f"s{name}" for name in data_type.names]))
+        return F.when(marked.rlike(r"\A\s*+\{"), _using(found, members))
+    if isinstance(data_type, ArrayType):
+        texts = F.when(marked.startswith("["), F.from_json(marked, ArrayType(StringType())))
+        return _using(
+            F.transform(texts, lambda text: _typed(text, data_type.elementType)),
+            lambda items: F.when(F.forall(items, lambda item: item.isNotNull()), items),
+        )
+    if isinstance(data_type, BooleanType):
+        return F.when(marked.isin("true", "false"), marked == "true")
+    if isinstance(data_type, NumericType):
+        form = r"\A-?\d++\z" if isinstance(data_type, IntegralType) else r"\A-?\d"
+        return F.when(marked.rlike(form), marked.try_cast(data_type))
+    return F.when(marked.startswith("s"), F.substr(marked, F.lit(2)).try_cast(data_type))
+
+
+def typed_record(valid_object: Column, schema: StructType) -> Column:
+    """The fields of a JSON object, nested ones too, where their JSON types are those declared.
+
+    Any other value is null, such as `"1"` for a number, and so is an array that holds one.
+    """
+    return _typed(_with_marked_strings(valid_object), schema)
 
 
 def key_types(valid_object: Column) -> Column:
     """An array with the `key_name` and `json_type` of each top-level key of a JSON object.
 
-    Of a repeated key the last value counts. Every string is marked with a leading `s` before
-    parsing, because Spark gives `"1"` and `1` as the same text.
+    Of a repeated key the last value counts.
     """
-    marked = F.regexp_replace(valid_object, STRING_TOKEN, '"s$1"')
+    marked = _with_marked_strings(valid_object)
     last_first = F.reverse(F.map_entries(F.from_json(marked, MapType(StringType(), StringType()))))
 
     def describe(entry: Column) -> Column:
