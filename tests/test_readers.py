@@ -1,16 +1,27 @@
 """Reading files of a layer with Spark's own scans. The cut file is made up for the test."""
 
+import io
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.builders import listings
+from tests.builders import RESPONSE, crawl, frame, listings
 from tests.comparison import bag
 from tests.odd_tables import parquet_bytes
+from tierlake import Lake
 from tierlake.listings import LISTINGS, STATE
+from tierlake.plans.crawls.ingest import ingest
+from tierlake.plans.objects.inventory import take_inventory
+from tierlake.plans.objects.publish import read_whole_layer
+from tierlake.plans.refresh.daily import refresh_from_rows
 from tierlake.plans.refresh.refine import refine
+from tierlake.session import session_settings
 from tierlake.sources.objects import ObjectStore, object_name
+from tierlake.sources.parquet_files import StorageFailure, inspect_parquet
 from tierlake.sources.readers import read_layer
 
 
@@ -65,6 +76,51 @@ def test_a_whole_layer_keeps_the_partition_column_of_its_table(spark, lake):
         assert sorted(row[STATE] for row in found.collect()) == states
 
 
+def test_tables_and_objects_of_one_layer_read_together(spark, lake, store):
+    refresh_from_rows(listings(spark, [{"id": "a", STATE: "01"}, {"id": "b", STATE: "1"}]), lake)
+    ingest(frame(spark, RESPONSE, crawl(1, 0, [{"id": "c", STATE: "C"}], [])), lake)
+    store.put("bronze/lines.json", b'{"id": "d"}\n{"id": "e"}\n')
+    store.put("bronze/_x/whole.JSON", b'{\n"id": "f"\n}')
+    store.put("silver/breweries/x.parquet", parquet_bytes({"ID": ["no"], "id": [7], STATE: ["G"]}))
+
+    def found(layer: str, file_format: str | None) -> dict:
+        rows = read_layer(lake, layer, None, file_format, LISTINGS.schema).dropna(subset="id")
+        return dict(rows.select("id", STATE).collect())
+
+    assert found("bronze", "json") == {"a": "01", "b": "1", "c": "C"} | dict.fromkeys("def")
+    assert found("silver", None) == {"a": "01", "b": "1", "7": "G"}
+    assert read_layer(lake, "silver", "breweries").count() == 2
+    with pytest.raises(FileNotFoundError, match="format csv"):
+        read_layer(lake, "bronze", None, "csv")
+
+
+def test_a_large_parquet_object_is_read_by_several_tasks(spark, lake, store, schema):
+    with store.create("silver/big.parquet") as stream:
+        pq.write_table(pa.table({"id": list(map(str, range(40_000)))}), stream, 5_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        tasks = bag(read_layer(lake, "silver", schema=schema).select(F.spark_partition_id()))
+    assert tasks.total() == 40_000 and len(tasks) > 2
+
+
+def test_a_timeout_is_not_taken_for_damage():
+    class Flaky(io.BytesIO):
+        def read(self, *_):
+            raise TimeoutError("made-up timeout")
+
+    with pytest.raises(StorageFailure, match="made-up timeout"):
+        inspect_parquet(Flaky(parquet_bytes({"id": ["a"]})), pa.schema([]))
+
+
+def test_a_root_behind_a_mount_table_serves_objects_too(spark, odd_dir, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.lakes.link./all", tmp_path.as_uri())
+    mounted = Lake(spark, "viewfs://lakes/all/one")
+    expected = bag(read_whole_layer(spark, odd_dir))
+    assert bag(read_whole_layer(spark, odd_dir, mounted.root)) == expected
+    listed = {row["stored_path"] for row in take_inventory(mounted).collect()}
+    assert listed > {row[0] for row in expected}
+
+
 def test_a_cut_document_fails_the_read(lake, store, schema):
     store.put("bronze/cut.json", b'[{"id": "1"}, {"id":')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
@@ -81,4 +137,5 @@ def test_objects_of_any_name_stay_inside_their_layer(store):
     for name in names:
         store.put(name, name.encode())
     assert [store.open(name).read().decode() for name in names] == names
-    assert sorted(map(object_name, store.files("gold"))) == sorted(names)
+    files = [path for path, size in store.entries("gold") if size is not None]
+    assert sorted(map(object_name, files)) == sorted(names)

@@ -10,7 +10,7 @@ from tests.builders import crash_before_moving_to, data_files, local
 from tests.comparison import bag
 from tests.odd_tables import AWKWARD_STATES
 from tierlake.session import CHECKPOINT_SETTING, materialise, small_frame
-from tierlake.sources.table import RowCountMismatch, UnfinishedPublication
+from tierlake.sources.table import RowCountMismatch
 
 SCHEMA = "state string, n int"
 
@@ -75,14 +75,38 @@ def test_a_write_with_a_known_token_is_skipped(table, rows):
     assert table.read().count() == 2
 
 
+WRITES = {
+    "whole": lambda table, new: table.replace(new.union(table.read(only=["a"]))),
+    "partitions": lambda table, new: table.replace_partitions(new),
+    "files": lambda table, new: table.replace_files(new, table.files_holding(new, ["state"])),
+}
+
+
+@pytest.mark.parametrize("write", WRITES)
 @pytest.mark.parametrize("step", ["/_retired/", "lake/silver/places", "/done/"])
-def test_a_crash_between_renames_is_never_read_and_can_be_finished(table, rows, step):
+def test_after_a_crash_between_renames_the_table_is_whole(table, rows, step, write):
     table.replace(rows(("a", 1), ("b", 2)))
     with crash_before_moving_to(step):
-        table.replace_partitions(rows(("b", 3), ("c", 4)))
-    with pytest.raises(UnfinishedPublication):
-        table.read()
-    assert bag(table.read_for_update()) == Counter([("a", 1), ("b", 3), ("c", 4)])
+        WRITES[write](table, rows(("b", 3), ("c", 4)))
+    expected = Counter([("a", 1), ("b", 3), ("c", 4)])
+    assert bag(table.read()) == expected
+    assert bag(table.read_for_update()) == expected
+
+
+def test_files_are_found_and_replaced_in_folders_of_any_name(table, rows):
+    table.replace(rows(*((state, 1) for state in AWKWARD_STATES), ("kept", 2)))
+    outdated = table.files_holding(rows(("any", 1)), ["n"])
+    table.replace_files(table.read_files(outdated).withColumn("n", F.lit(3)), outdated)
+    expected = [*((state or None, 3) for state in AWKWARD_STATES), ("kept", 2)]
+    assert bag(table.read()) == Counter(expected)
+
+
+def test_every_value_that_fits_a_folder_name_reads_back_with_plain_spark(spark, table, rows):
+    fitting, too_long = ["州" * 25, "x" * 249, "/" * 83], ["x" * 250, "/" * 84]
+    table.replace(rows(*((state, 1) for state in fitting + too_long)))
+    plain = {row["state"] for row in spark.read.parquet(table.path).collect()}
+    assert plain.issuperset(fitting) and plain.isdisjoint(too_long)
+    assert table.read(only=fitting + too_long).count() == 5
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):

@@ -3,7 +3,9 @@
 import csv
 import io
 import json
+import random
 from collections import Counter
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import local
 from tests.comparison import bag, raw_rows
+from tierlake.functions.payloads import text_schema
 from tierlake.listings import COORDINATES, FIELDS
 from tierlake.plans.objects import publish, uploads
-from tierlake.sources.formats import Unreadable, csv_columns
+from tierlake.session import small_frame
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import LAYERS
 
@@ -142,15 +145,56 @@ def test_publishing_again_changes_nothing(spark, odd_dir, lake):
     assert publish_and_list() == publish_and_list()
 
 
-@pytest.mark.parametrize(
-    ("content", "reason"),
-    [
-        (b"", "no_header"),
-        (b'id\n"open', "open_quote"),
-        (b"id\n1,2", "row_too_long"),
-        (b"id\n\xff", "not_utf8"),
-    ],
-)
-def test_a_broken_csv_file_is_refused_with_its_reason(content, reason):
-    with pytest.raises(Unreadable, match=reason):
-        csv_columns(content, ["id"])
+def read_csv(spark, lake, contents: list[bytes]) -> list:
+    """For each file its rows of `id` and `name`, or the reason for which it was refused."""
+    rows = [(at, "bronze", "a.csv", content) for at, content in enumerate(contents)]
+    columns = "upload_id long, layer string, blob_path string, content binary"
+    files = small_frame(spark, rows, columns)
+    found = [[] for _ in contents]
+    for row in uploads.upload_records(files, lake, ["csv"], text_schema(FIELDS[:2])).collect():
+        found[row["upload_id"]].append((row["id"], row["name"]))
+    for row in spark.read.parquet(f"{lake.root}/audit/refused_uploads").collect():
+        found[row["upload_id"]] = found[row["upload_id"]] or row["problem"]
+    return found
+
+
+def test_csv_files_give_the_rows_or_refusals_worked_out_by_hand(spark, lake):
+    expected = {
+        b"": "no_header",
+        b"\r\n\n": "no_header",
+        b'id\n"open': "open_quote",
+        b'id\n"open""': "open_quote",
+        b"id\n1,2": "row_too_long",
+        b"id\n\xff": "not_utf8",
+        b'id\n"a\0"\n': [("a\0", None)],
+        b"id,name\n1,a\rb\n": [("1", "a\rb")],
+        b'\xef\xbb\xbf"name",id\r\n"a\r\nb",1\n"c\r",2\r\n': [("1", "a\r\nb"), ("2", "c\r")],
+        b'\n\nid\n""\n \n#x\n5" nail': [(None, None), (" ", None), ("#x", None), ('5" nail', None)],
+        b"ID,x,id,id\n1,2,3,4\n,\n": [("3", None), (None, None)],
+    }
+    assert read_csv(spark, lake, list(expected)) == list(expected.values())
+
+
+def test_any_text_survives_being_written_as_csv(spark, lake):
+    draw, pieces = random.Random(1), [*'ab ,"\\\r\n\t#é\x01', "\r\n", '""']
+
+    def line(values, endings) -> str:
+        quoted = [
+            '"{}"'.format(value.replace('"', '""'))
+            if set(value) & set(',"\r\n') or draw.random() < 0.3
+            else value
+            for value in values
+        ]
+        return ",".join(quoted) + "".join(draw.choices(endings, k=draw.choice([1, 1, 2])))
+
+    def text() -> str:
+        return "".join(draw.choices(pieces, k=draw.randint(0, 4)))
+
+    tables = [[(text(), text()) for _ in range(100)] for _ in range(20)]
+    contents = [
+        "".join(line(row, endings) for row in [FIELDS[:2], *rows]).encode()
+        for rows, endings in zip(tables, cycle([["\n"], ["\r\n"], ["\n", "\r\n"]]))
+    ]
+    expected = [[(one or None, other or None) for one, other in rows] for rows in tables]
+    for found, rows in zip(read_csv(spark, lake, contents), expected):
+        assert found == rows

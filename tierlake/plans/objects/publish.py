@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.listings import LISTINGS
-from tierlake.session import materialise
+from tierlake.session import materialise, spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import LAYERS, Lake
 from tierlake.sources.objects import put_objects
-from tierlake.sources.parquet_tree import read_parquet_tree
+from tierlake.sources.readers import read_layer
 
 # Uploaded listings may carry two fields more than the directory declares.
 UPLOAD_SCHEMA = StructType(list(LISTINGS.schema)).add("taps", "long").add("note", "string")
@@ -39,18 +39,18 @@ def publish(uploads: DataFrame, lake: Lake) -> DataFrame:
     Objects of other names stay as they are, so publishing the same uploads again changes nothing.
     """
     requests = resolve_uploads(uploads)
-    newest = F.max_by(F.struct("upload_id", "content"), F.struct("uploaded_at", "upload_id"))
-    chosen = (
-        requests.where(F.col("refusal").isNull())
-        .groupBy("stored_path")
-        .agg(newest.alias("upload"))
-        .select("stored_path", "upload.*")
-    )
-    receipts = materialise(put_objects(chosen, lake)).drop("stored_path")
+    resolved = materialise(requests.select("upload_id", "refusal", "stored_path", "uploaded_at"))
+    newest = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
+    valid = resolved.where(F.col("refusal").isNull())
+    winners = valid.groupBy("stored_path").agg(newest)
+    # Usually a short list, which Spark then broadcasts, so that no content is shuffled.
+    replaced = materialise(valid.select("upload_id").join(winners, "upload_id", "anti"))
+    chosen = spread(requests).where(F.col("refusal").isNull()).join(replaced, "upload_id", "anti")
+    contents = chosen.select("stored_path", "upload_id", "content")
+    receipts = materialise(put_objects(contents, lake)).drop("stored_path")
     fate = F.when(F.col("sha256").isNull(), "replaced").otherwise("stored")
     return (
-        requests.select("upload_id", "refusal", "stored_path")
-        .join(receipts, "upload_id", "left")
+        resolved.join(receipts, "upload_id", "left")
         .withColumn("outcome", F.coalesce("refusal", fate))
         .select("upload_id", "outcome", "stored_path", "size_bytes", "sha256")
     )
@@ -69,4 +69,4 @@ def read_whole_layer(
     """Publish one layer's uploads, and read all its Parquet objects as one table."""
     lake = Lake(spark, lake_root)
     publish(read_input(spark, data_dir, "lake_uploads").where(F.col("layer") == layer), lake)
-    return read_parquet_tree(lake, layer, UPLOAD_SCHEMA)
+    return read_layer(lake, layer, schema=UPLOAD_SCHEMA, with_paths=True, allow_empty=True)

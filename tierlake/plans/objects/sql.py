@@ -26,3 +26,10 @@ SELECT upload_id, string_split(blob_path, '/')[-1] AS file_name,
 FROM lake_uploads
 WHERE octet_length(content) > 0 AND NOT regexp_matches(lower(blob_path), '\.(json|csv|parquet)$')
 """
+
+STORED_OBJECTS = """(
+    SELECT layer, content,
+        if(starts_with(blob_path, layer || '/'), '', layer || '/') || blob_path AS stored_path
+    FROM lake_uploads WHERE octet_length(content) > 0 AND layer IN ('bronze', 'silver', 'gold')
+    QUALIFY row_number() OVER (
+        PARTITION BY stored_path ORDER BY uploaded_at DESC, upload_id DESC) = 1)"""

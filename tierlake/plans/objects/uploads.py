@@ -9,15 +9,23 @@ from pyspark.sql.types import StructType
 
 from tierlake.functions.payloads import text_schema
 from tierlake.listings import FIELDS, LISTINGS
-from tierlake.operators.clean import conform, union_batches
+from tierlake.operators.clean import union_batches
 from tierlake.operators.joins import join_groups
 from tierlake.plans.objects.publish import UPLOAD_SCHEMA, has_content, has_known_layer
-from tierlake.session import materialise, materialise_measured, spread
-from tierlake.sources.formats import RECORD_FORMATS, decode_files, detected_format
+from tierlake.session import materialise, spread
+from tierlake.sources.formats import RECORD_FORMATS, Decoded, detected_format, read_objects
 from tierlake.sources.inputs import read_input
-from tierlake.sources.lake import Lake
+from tierlake.sources.lake import LAYERS, Lake
 from tierlake.sources.objects import put_objects
-from tierlake.sources.storage import literal_path
+from tierlake.sources.scans import PATH, ObjectScan
+
+ORIGIN = ["upload_id", "file_format"]
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    name = F.split(F.substring_index(PATH, "/", -1), r"\.")
+    origin = [name[0].cast("long").alias("upload_id"), name[1].alias("file_format")]
+    return rows.select(*origin, "*").drop(PATH)
 
 
 class Delivery:
@@ -28,42 +36,28 @@ class Delivery:
     """
 
     def __init__(self, uploads: DataFrame, lake: Lake) -> None:
-        self.lake, self.folder = lake, f"deliveries/{uuid.uuid4().hex}"
+        folder = f"deliveries/{uuid.uuid4().hex}"
+        self.lake, self._folders = lake, [f"{layer}/{folder}" for layer in LAYERS]
         layer = F.when(has_known_layer(), F.col("layer")).otherwise("bronze")
-        name = F.format_string(f"%s/{self.folder}/%d.%s", layer, "upload_id", "file_format")
-        files = uploads.withColumns({"layer": layer, "stored_path": name}).select(
-            "upload_id", "layer", "blob_path", "file_format", "stored_path", "content"
-        )
-        self.receipts, seen = materialise_measured(
-            put_objects(spread(files), lake), layers=F.collect_set("layer")
-        )
-        self._layers = seen["layers"]
-
-    def files(self, file_format: str) -> DataFrame:
-        """The `upload_id`, `file_format` and stored `content` of the files of one format."""
-        # Spark's listing leaves out files without bytes.
-        files = self.receipts.where(
-            (F.col("file_format") == file_format) & (F.col("size_bytes") == 0)
-        ).select("upload_id", F.lit(b"").alias("content"))
-        if self._layers:
-            folders = [literal_path(self.lake.path(layer, self.folder)) for layer in self._layers]
-            reader = self.lake.spark.read.option("pathGlobFilter", f"*.{file_format}")
-            scan = reader.load(folders, "binaryFile")
-            upload_id = F.regexp_extract("path", r"/(-?\d+)\.\w+\z", 1).cast("long")
-            files = scan.select(upload_id.alias("upload_id"), "content").union(files)
-        return files.withColumn("file_format", F.lit(file_format))
-
-    def decode(self, formats: Sequence[str], fields: Sequence[str]) -> DataFrame:
-        return union_batches(*(decode_files(self.files(name), name, fields) for name in formats))
+        name = F.format_string(f"%s/{folder}/%d.%s", layer, *ORIGIN).alias(PATH)
+        files = uploads.select(*ORIGIN, "blob_path", name, "content")
+        self.receipts = materialise(put_objects(spread(files), lake))
+
+    def binary_files(self) -> DataFrame:
+        """The stored `content` of the files of unknown format."""
+        objects = ObjectScan(self.lake, self._folders, lambda path: path.endswith(".binary"))
+        return _with_origin(objects.contents())
+
+    def decode(self, formats: Sequence[str], schema: StructType) -> Decoded:
+        """The typed records of the readable files, and every file with its `problem`."""
+        decoded = [read_objects(self.lake, self._folders, name, schema) for name in formats]
+        return Decoded(*(_with_origin(union_batches(*parts)) for parts in zip(*decoded)))
 
     def records(self, formats: Sequence[str], schema: StructType) -> DataFrame:
         """The typed records of the readable files; `audit/refused_uploads` lists the others."""
-        origin = ["upload_id", "file_format"]
-        decoded = materialise(self.decode(formats, schema.names))
-        refused = decoded.where(F.col("problem").isNotNull()).select(*origin, "problem")
-        self.lake.report("refused_uploads", refused)
-        records = decoded.where(F.col("record").isNotNull()).select(*origin, "record.*")
-        return conform(records, schema, keep=origin)
+        records, files = self.decode(formats, schema)
+        self.lake.report("refused_uploads", files.where(F.col("problem").isNotNull()))
+        return records
 
 
 def with_format(uploads: DataFrame, file_format: Column | None = None) -> DataFrame:
@@ -79,20 +73,17 @@ def count_records(uploads: DataFrame, lake: Lake, file_format: Column | None = N
     """Say for each upload whether it can be read from its layer, and how many records it holds."""
     requests = with_format(uploads, file_format)
     delivery = Delivery(requests.where(has_known_layer()), lake)
-    origin = ["upload_id", "file_format"]
-    is_read = F.count("problem") == 0
-    decoded = (
-        delivery.decode(RECORD_FORMATS, FIELDS[:1])
-        .groupBy(*origin)
-        .agg(
-            F.when(is_read, "read").otherwise("unreadable").alias("outcome"),
-            F.when(is_read, F.count("record")).alias("record_count"),
-        )
+    records, files = delivery.decode(RECORD_FORMATS, text_schema(FIELDS[:1]))
+    is_read = F.col("problem").isNull()
+    decoded = files.join(records.groupBy("upload_id").count(), "upload_id", "left").select(
+        *ORIGIN,
+        F.when(is_read, "read").otherwise("unreadable").alias("outcome"),
+        F.when(is_read, F.coalesce("count", F.lit(0))).alias("record_count"),
     )
-    binary = delivery.files("binary").select(
-        *origin, F.lit("read").alias("outcome"), F.lit(1).alias("record_count")
+    binary = delivery.receipts.where(F.col("file_format") == "binary").select(
+        *ORIGIN, F.lit("read").alias("outcome"), F.lit(1).alias("record_count")
     )
-    refused = requests.where(~has_known_layer()).select(*origin)
+    refused = requests.where(~has_known_layer()).select(*ORIGIN)
     return union_batches(decoded, binary, refused.withColumn("outcome", F.lit("bad_layer")))
 
 
@@ -109,7 +100,7 @@ def describe_binary_objects(uploads: DataFrame, lake: Lake) -> DataFrame:
     chosen = with_format(uploads).where((F.col("file_format") == "binary") & has_content())
     delivery = Delivery(chosen, lake)
     stored = materialise(
-        delivery.files("binary").select(
+        delivery.binary_files().select(
             "upload_id",
             F.length("content").cast("long").alias("size_bytes"),
             F.sha2("content", 256).alias("sha256"),

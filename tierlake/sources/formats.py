@@ -1,35 +1,38 @@
-"""Decode many files of uncertain quality, accepting or refusing each one whole.
+"""Read many files of uncertain quality, accepting or refusing each one whole.
 
 Spark's readers either fail the job on a broken file or keep its first rows, and they apply one CSV
-header to all files. The decoders here take a table with a row per file and its bytes in `content`.
-They give at least one row per file: its other columns, a `problem` if it is refused, and a `record`
-with the wanted fields as text, which is null for a file that is refused or has no records.
+header to all files. So each file is checked first, and only the sound ones are scanned. Every
+reader here gives the records, and one row per file with its `problem`, both with a `stored_path`.
 """
 
-import csv
-import io
-import itertools
-import json
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.functions.payloads import parse_document, text_schema
-from tierlake.operators.clean import with_costly_column
+from tierlake.functions.text import empty_to_null
+from tierlake.operators.clean import conform, union_batches, with_costly_column
+from tierlake.operators.joins import join_groups
+from tierlake.session import materialise, materialise_measured
+from tierlake.sources.lake import Lake
+from tierlake.sources.parquet_files import read_parquet_objects
+from tierlake.sources.scans import PATH, ObjectScan, among
 
 RECORD_FORMATS = ("json", "csv", "parquet")
-ROWS_PER_BATCH = 10_000
-CLOSING_ROW = ["end", "of file"]
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_ROW = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+IRREGULAR = "irregular"
 
-class Unreadable(ValueError):
-    """A file is refused; the message is the reason."""
+
+class Decoded(NamedTuple):
+    records: DataFrame
+    files: DataFrame
 
 
 def detected_format(path: Column) -> Column:
@@ -38,107 +41,113 @@ def detected_format(path: Column) -> Column:
     return F.when(ending != "", F.lower(ending)).otherwise("binary")
 
 
-def csv_columns(content: bytes, fields: Sequence[str]) -> list[pa.Array]:
-    """The fields of a CSV file by its own header. Empty fields are null; other text is kept."""
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError as error:
-        raise Unreadable("not_utf8") from error
-    csv.field_size_limit(sys.maxsize)
-    # A quote that is left open swallows the comma of this added line.
-    lines = itertools.chain(io.StringIO(text, newline=""), [",".join(CLOSING_ROW)])
-    *rows, closing = filter(None, csv.reader(lines))
-    if closing != CLOSING_ROW:
-        raise Unreadable("open_quote")
-    if not rows:
-        raise Unreadable("no_header")
-    header, *records = rows
-    if any(len(record) > len(header) for record in records):
-        raise Unreadable("row_too_long")
-
-    def column(name: str) -> pa.Array:
-        at = header.index(name) if name in header else len(header)
-        values = [(record[at] or None) if at < len(record) else None for record in records]
-        return pa.array(values, pa.string())
-
-    return [column(name) for name in fields]
-
-
-def parquet_columns(content: bytes, fields: Sequence[str]) -> list[pa.Array]:
-    """The fields of a Parquet file by exact name. Numbers become text that casts back exactly."""
-
-    def column(name: str) -> pa.Array:
-        if name not in table.column_names:
-            return pa.nulls(table.num_rows, pa.string())
-        values = table.column(table.column_names.index(name)).combine_chunks()
-        if not pa.types.is_nested(values.type):
-            return values.cast(pa.string())
-        encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=str).encode
-        texts = [None if value is None else encode(value) for value in values.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    try:
-        source = pq.ParquetFile(pa.BufferReader(content), page_checksum_verification=True)
-        table = source.read(use_threads=False)
-        table.validate(full=True)
-        return [column(name) for name in fields]
-    except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
-        raise Unreadable("damaged") from error
-
-
-COLUMN_DECODERS: dict[str, Callable[[bytes, Sequence[str]], list[pa.Array]]] = {
-    "csv": csv_columns,
-    "parquet": parquet_columns,
-}
-
-
-def _decode_json(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    text = F.col("content").cast("string")
-    records = F.when(F.is_valid_utf8(text), parse_document(text, fields))
-    return with_costly_column(files, "records", records).select(
-        *files.drop("content").columns,
-        F.when(F.col("records").isNull(), "not_json_records").alias("problem"),
-        F.explode_outer("records").alias("record"),
-    )
+def _csv_text() -> Column:
+    return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
 
 
-def _decode_with_arrow(files: DataFrame, file_format: str, fields: Sequence[str]) -> DataFrame:
-    decode_columns = COLUMN_DECODERS[file_format]
-    no_record = pa.nulls(1, pa.struct([(name, pa.string()) for name in fields]))
-
-    def decode_file(file: pa.RecordBatch) -> pa.RecordBatch:
-        try:
-            columns = decode_columns(file["content"][0].as_py() or b"", fields)
-            records, problem = pa.StructArray.from_arrays(columns, list(fields)), None
-        except Unreadable as refusal:
-            records, problem = no_record, str(refusal)
-        records = records if len(records) else no_record
-        return (
-            file.drop_columns("content")
-            .take(np.zeros(len(records), dtype=int))
-            .append_column("problem", pa.repeat(pa.scalar(problem, pa.string()), len(records)))
-            .append_column("record", records)
-        )
+def _cells(row: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, unquoted)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                rows = decode_file(batch.slice(at, 1))
-                for start in range(0, rows.num_rows, ROWS_PER_BATCH):
-                    yield rows.slice(start, ROWS_PER_BATCH)
 
-    schema = StructType(list(files.drop("content").schema)).add("problem", "string")
-    return files.mapInArrow(decode, schema.add("record", text_schema(fields)))
+def _check_csv(contents: DataFrame) -> DataFrame:
+    """Each file's `problem`; or else its `line_end` and the names in its `header`.
+
+    Its structure shows in its outline: its text with one NUL in place of each quoted field.
+    """
+    outline, is_sound = F.col("outline"), F.col("problem").isNull()
+    widths = F.transform(
+        F.array_remove(F.split(outline, r"\r?\n"), ""),
+        lambda line: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))),
+    )
+    problem = (
+        F.when(outline.isNull(), "not_utf8")
+        .when(outline.rlike(r'(?<![^,\n])"'), "open_quote")
+        .when(F.size("widths") == 0, "no_header")
+        .when(F.array_max("widths") > F.get("widths", 0), "row_too_long")
+    )
+    line_end = (
+        F.when(F.col("text").contains("\0") | outline.rlike(r"\x00[^,\r\n]"), IRREGULAR)
+        .when(~outline.contains("\r"), "\n")
+        .when(outline.rlike(r"\r(?!\n)|(?<!\r)\n"), IRREGULAR)
+        .otherwise("\r\n")
+    )
+    return (
+        contents.withColumn("text", _csv_text())
+        .withColumn("outline", F.regexp_replace("text", rf"(?<![^,\n]){_QUOTED}", "\0"))
+        .withColumn("widths", widths)
+        .withColumn("problem", problem)
+        .select(
+            PATH,
+            "problem",
+            F.when(is_sound, line_end).alias("line_end"),
+            F.when(is_sound, _cells(F.regexp_extract("text", _ROW, 1))).alias("header"),
+        )
+    )
 
 
-def decode_files(files: DataFrame, file_format: str, fields: Sequence[str]) -> DataFrame:
-    """Decode files of one format.
+def read_csv_objects(objects: ObjectScan, fields: Sequence[str]) -> Decoded:
+    """The `fields` as text, by each file's own header. Empty fields are null.
 
-    JSON is one UTF-8 array of objects, or a lone object. CSV is UTF-8 with a header, closes its
-    quotes and has no row longer than the header; empty lines are skipped and short rows padded.
+    A file is UTF-8 with a header, closes its quotes and has no row longer than the header. Lines
+    end in LF or CRLF; empty ones are skipped and short rows padded. Spark's CSV scan reads files
+    by position, and each row then picks its fields by the places that they have in its file. That
+    scan misreads mixed line ends, NUL characters and text after a closing quote, so the rare file
+    with any of those is cut up by patterns instead.
     """
+    places = F.array(*(F.array_position("header", name) - 1 for name in fields))
+    files, seen = materialise_measured(
+        _check_csv(objects.contents()).withColumn("places", places.cast("array<int>")),
+        widest=F.max(F.array_size("header")),
+        last=F.max(F.array_max("places")),
+        line_ends=F.collect_set("line_end"),
+    )
+    names = [f"_c{place}" for place in range(max(seen["last"] or 0, 0) + 1)]
+
+    def cells_of(line_end: str) -> DataFrame:
+        is_own = F.col("line_end").eqNullSafe(line_end)
+        if line_end == IRREGULAR:
+            rows = F.posexplode(F.regexp_extract_all(_csv_text(), F.lit(_ROW), 1))
+            cut = objects.contents(among(files, is_own)).select(PATH, rows).where("pos > 0")
+            return cut.select(PATH, _cells(F.col("col")).alias("cells"))
+        reader = objects.lake.spark.read.format("csv").options(**CSV_OPTIONS)
+        reader = reader.options(lineSep=line_end, maxColumns=seen["widest"] + 1)
+        scan = objects.read(reader, text_schema(names), wanted=among(files, is_own))
+        return scan.select(PATH, F.array(*names).alias("cells"))
+
+    cells = union_batches(*map(cells_of, sorted(seen["line_ends"]) or [IRREGULAR]))
+    values = [
+        empty_to_null(F.get("cells", F.col("places")[at])).alias(name)
+        for at, name in enumerate(fields)
+    ]
+    records = join_groups(cells, files.select(PATH, "places"), [PATH]).select(PATH, *values)
+    return Decoded(records, files.select(PATH, "problem"))
+
+
+def read_json_objects(objects: ObjectScan, fields: Sequence[str]) -> Decoded:
+    """The `fields` as text. A file is one UTF-8 array of objects, or a lone object."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    parsed = with_costly_column(objects.contents(), "records", parse_document(text, fields))
+    problem = F.when(F.col("records").isNull(), "not_json_records").alias("problem")
+    rows = materialise(parsed.select(PATH, problem, F.posexplode_outer("records")))
+    files = rows.where(F.nvl("pos", F.lit(0)) == 0).select(PATH, "problem")
+    return Decoded(rows.where(F.col("pos").isNotNull()).select(PATH, "col.*"), files)
+
+
+def read_objects(lake: Lake, paths: Sequence[str], file_format: str, schema: StructType) -> Decoded:
+    """Read the objects below `paths` whose ending names a format. Unfit values become null."""
     if file_format not in RECORD_FORMATS:
         raise ValueError(f"cannot decode {file_format!r}; the formats are {RECORD_FORMATS}")
-    if file_format == "json":
-        return _decode_json(files, fields)
-    return _decode_with_arrow(files, file_format, fields)
+
+    def chosen(path: Column) -> Column:
+        return detected_format(path) == file_format
+
+    if file_format == "parquet":
+        return Decoded(*read_parquet_objects(lake, paths, chosen, schema))
+    read = read_csv_objects if file_format == "csv" else read_json_objects
+    records, files = read(ObjectScan(lake, paths, chosen), schema.names)
+    return Decoded(conform(records, schema, keep=[PATH]), files)

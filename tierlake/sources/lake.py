@@ -63,6 +63,13 @@ class Lake:
             self.spark, self.storage, location, schema, partition_column, file_format, rebalanced
         )
 
+    def tables(self, layer: str) -> list[Table]:
+        """The tables that have been written to a layer, each as its last write declared it."""
+        folder = path_in_lake(layer)
+        names = self.storage.names(f"{self.root}/_journal/{folder}")
+        found = (Table.stored(self.spark, self.storage, f"{folder}/{name}") for name in names)
+        return [table for table in found if table]
+
     def silver(self, spec: DatasetSpec) -> Table:
         return self.table("silver", spec.name, spec.schema, spec.partition_column)
 

@@ -2,25 +2,32 @@
 
 Spark has no writer for whole files and its listings hide names such as `_SUCCESS`, so this uses
 Arrow's file systems. Object names are free text, as in a blob store. Nearly all of them are used as
-they are; a part that a file system cannot hold, such as `..`, gets an escaped spelling.
+they are; a part that a file system cannot hold, such as `..`, gets an escaped spelling. So does the
+name of a table, whose folder holds nothing but that table.
 """
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, partial
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierlake.session import small_frame
-from tierlake.sources.lake import Lake
+from tierlake.sources.lake import LAYERS, Lake
+from tierlake.sources.partitions import LONGEST_NAME_BYTES
 
 ESCAPED = "%="
 CONTINUED = "%+"
-LONGEST_NAME_BYTES = 255
+LISTING = "file_path string, stored_path string, size_bytes long"
+# Folders are shared out anew at each of these top levels, and then listed whole by one task each.
+SHARED_LEVELS = 2
 
 
 def _escaped(part: str) -> str:
@@ -49,11 +56,16 @@ class ObjectStore:
         self._fs, self._root = arrow_fs.FileSystem.from_uri(root_uri)
 
     def put(self, name: str, content: bytes) -> None:
+        with self.create(name) as stream:
+            stream.write(content)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Store an object whole or not at all, so that a repeated task does no harm."""
         draft = f"{self._root}/_staging/objects/{uuid.uuid4().hex}"
         self._fs.create_dir(draft.rpartition("/")[0])
         with self._fs.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            yield stream
         try:
             self._move(draft, self._plain_path(name))
         except OSError:
@@ -65,26 +77,38 @@ class ObjectStore:
         except OSError:
             return self._fs.open_input_file(self._path_around_clashes(name))
 
-    def files(self, folder: str) -> list[str]:
-        """The paths of all files at any depth of a folder, relative to the root."""
-        tree = arrow_fs.FileSelector(f"{self._root}/{folder}", allow_not_found=True, recursive=True)
-        found = self._fs.get_file_info(tree)
-        return [item.path.removeprefix(f"{self._root}/") for item in found if item.is_file]
+    def entries(self, path: str, recursive: bool = True) -> list[tuple[str, int | None]]:
+        """The path and size of a file, or of all that is in a folder; folders have no size."""
+        found = [self._fs.get_file_info(f"{self._root}/{path}")]
+        if not found[0].is_file:
+            found = self._fs.get_file_info(arrow_fs.FileSelector(found[0].path, True, recursive))
+        return [(item.path.removeprefix(f"{self._root}/"), item.size) for item in found]
+
+    @cached_property
+    def tables(self) -> set[str]:
+        journals = (entry for layer in LAYERS for entry in self.entries(f"_journal/{layer}", False))
+        return {path.removeprefix("_journal/") for path, _ in journals}
 
     def _move(self, source: str, target: str) -> None:
         self._fs.create_dir(target.rpartition("/")[0])
         self._fs.move(source, target)
 
+    def _spelt(self, parts: list[str], depth: int) -> str:
+        is_table = depth == 2 and "/".join(parts[:depth]) in self.tables
+        return (_escaped if is_table else _spelling)(parts[depth - 1])
+
     def _plain_path(self, name: str) -> str:
-        return "/".join([self._root, *map(_spelling, name.split("/"))])
+        parts = name.split("/")
+        return "/".join([self._root, *(self._spelt(parts, at + 1) for at in range(len(parts)))])
 
     def _path_around_clashes(self, name: str) -> str:
         """`a` and `a/b` are both valid names; whichever comes second spells its `a` escaped."""
         path, parts = self._root, name.split("/")
         for depth, part in enumerate(parts, 1):
             wrong = arrow_fs.FileType.Directory if depth == len(parts) else arrow_fs.FileType.File
-            clashes = self._fs.get_file_info(f"{path}/{_spelling(part)}").type == wrong
-            path = f"{path}/{_escaped(part) if clashes else _spelling(part)}"
+            spelt = self._spelt(parts, depth)
+            clashes = self._fs.get_file_info(f"{path}/{spelt}").type == wrong
+            path = f"{path}/{_escaped(part) if clashes else spelt}"
         return path
 
 
@@ -117,11 +141,24 @@ def put_objects(objects: DataFrame, lake: Lake) -> DataFrame:
     return objects.mapInArrow(put, receipt)
 
 
-def list_objects(lake: Lake, folder: str, ending: str = "") -> DataFrame:
-    """The `stored_path` and `file_path` of the objects in a folder whose names have an ending.
+def list_objects(lake: Lake, paths: Sequence[str]) -> DataFrame:
+    """A plan that lists the objects at or below some paths on executors, passing over tables.
 
-    Like Spark's own file index, the list of names is made by the application and then shared out.
+    It gives each one's `file_path` below the root, its name as `stored_path`, and its `size_bytes`.
     """
-    files = ObjectStore(lake.storage.root_uri).files(folder)
-    chosen = [(name, path) for path in files if (name := object_name(path)).endswith(ending)]
-    return small_frame(lake.spark, chosen, "stored_path string, file_path string")
+    root_uri, schema = lake.storage.root_uri, to_arrow_schema(StructType.fromDDL(LISTING))
+
+    def descend(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        store = ObjectStore(root_uri)
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid())
+            for folder in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                found = [] if folder in store.tables else store.entries(folder, whole)
+                rows = [dict(zip(schema.names, (at, object_name(at), size))) for at, size in found]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    entries = small_frame(lake.spark, [(path, None, None) for path in paths], LISTING)
+    tasks = lake.spark.sparkContext.defaultParallelism
+    for _ in range(SHARED_LEVELS):
+        entries = entries.mapInArrow(partial(descend, whole=False), LISTING).repartition(tasks)
+    return entries.mapInArrow(partial(descend, whole=True), LISTING).dropna(subset="size_bytes")

@@ -19,15 +19,26 @@ NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 DIGEST_PREFIX = "__SHA256__"
 SPARE_COLUMN = "_partition_value"
 
-# Escaping can triple a value, and file systems allow 255 bytes for a folder's whole name.
-LONGEST_PLAIN_BYTES = 72
+LONGEST_NAME_BYTES = 255
+# The characters that Spark writes as three in the name of a folder.
+ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 RESERVED = rf"\A(?:{NULL_LABEL}|{DIGEST_PREFIX})|\x00|\._COPYING_(?![\s\S])"
 
 
+def _escaped_bytes(text: str) -> int:
+    return len(text.encode()) + 2 * len(re.findall(ESCAPED, text))
+
+
+def _room(column: str) -> int:
+    """The bytes that are left for the value in the name of a folder."""
+    return LONGEST_NAME_BYTES - _escaped_bytes(column) - len("=")
+
+
 def with_folder_labels(df: DataFrame, column: str) -> DataFrame:
     """Replace the text values that cannot name a folder, keeping them in the spare column."""
     value = F.col(column)
-    unfit = (F.octet_length(value) > LONGEST_PLAIN_BYTES) | value.rlike(RESERVED)
+    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED))
+    unfit = (escaped_bytes > _room(column)) | value.rlike(RESERVED)
     digest = F.concat(F.lit(DIGEST_PREFIX), F.sha2(value, 256))
     return df.withColumns(
         {SPARE_COLUMN: F.when(unfit, value), column: F.when(unfit, digest).otherwise(value)}
@@ -42,12 +53,12 @@ def with_whole_values(stored: DataFrame, column: str) -> DataFrame:
     return stored.withColumn(column, whole).drop(SPARE_COLUMN)
 
 
-def label_of_value(value: Any) -> str:
+def label_of_value(column: str, value: Any) -> str:
     """The unescaped label of the folder that holds a partition value."""
     if value is None or value == "":
         return NULL_LABEL
     text = str(value).lower() if isinstance(value, bool) else str(value)
-    if len(text.encode()) > LONGEST_PLAIN_BYTES or re.search(RESERVED, text):
+    if _escaped_bytes(text) > _room(column) or re.search(RESERVED, text):
         return DIGEST_PREFIX + hashlib.sha256(text.encode()).hexdigest()
     return text
 
@@ -58,8 +69,8 @@ def label_of_folder(name: str) -> str:
 
 def in_partitions(column: str, values: Collection[Any]) -> Column:
     """A filter on the stored partition column that Spark answers by skipping folders."""
-    named = [value for value in values if label_of_value(value) != NULL_LABEL]
-    stored = [label_of_value(value) if isinstance(value, str) else value for value in named]
+    named = [value for value in values if label_of_value(column, value) != NULL_LABEL]
+    stored = [label_of_value(column, value) if isinstance(value, str) else value for value in named]
     chosen = F.col(column).isin(stored)
     return chosen | F.col(column).isNull() if len(named) < len(values) else chosen
 

@@ -1,42 +1,141 @@
-"""Read any file, folder or whole layer of a lake with Spark's own readers.
+"""Read any table, object, folder or whole layer of a lake with Spark's own scans."""
 
-These scans split large files, prune columns and take filters, and they fail on a broken file. To
-sort good files from bad ones instead, see `tierlake.sources.formats`.
-"""
+import json
+import re
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tierlake.functions import payloads
-from tierlake.operators.clean import conform
-from tierlake.sources.lake import Lake
-from tierlake.sources.partitions import SPARE_COLUMN, with_whole_values
+from tierlake.operators.clean import conform, union_batches, with_costly_column
+from tierlake.session import small_frame
+from tierlake.sources.formats import CSV_OPTIONS, read_csv_objects
+from tierlake.sources.lake import Lake, path_in_lake
+from tierlake.sources.parquet_files import read_parquet_objects
+from tierlake.sources.partitions import SPARE_COLUMN
+from tierlake.sources.scans import PATH, PLAIN, Chooser, Finding, ObjectScan
 from tierlake.sources.storage import literal_path
+from tierlake.sources.table import Table
 
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+# The endings of each format's objects in a folder: Parquet's in lower case, the others' in any.
+ENDINGS = {"json": "jsonl?", "jsonl": "jsonl?", "csv": "csv", "parquet": "parquet", "text": "txt"}
 JSON_OPTIONS = {**payloads.READ_OPTIONS, "mode": "FAILFAST"}
+LINES = "lines"
+PEEK_BYTES = 1 << 16
 
-# Spark's source and its options for each format. `json` is one document per file, and `jsonl` is
-# one record per line.
-SCANS = {
-    "json": ("json", {**JSON_OPTIONS, "multiLine": True}),
-    "jsonl": ("json", JSON_OPTIONS),
-    "csv": ("csv", CSV_OPTIONS),
-    "parquet": ("parquet", {}),
-    "binary": ("binaryFile", {}),
-}
+
+class UnreadableObjects(ValueError):
+    """Objects that had to be read are broken."""
 
 
 def format_of(path: str) -> str | None:
     """The format that a path's ending names, in any case."""
     _, dot, ending = path.rstrip("/").lower().rpartition(".")
-    return ending if dot and ending in SCANS else None
+    return ending if dot and ending in ENDINGS else None
+
+
+def _json_form(stream: pa.NativeFile) -> Finding:
+    """A file has one record per line if its first line is a whole object; else it is a document."""
+    head = stream.read(PEEK_BYTES).lstrip()
+    while head.startswith(b"{") and b"\n" not in head and (more := stream.read(len(head))):
+        head += more
+    try:
+        is_record = head.startswith(b"{") and isinstance(json.loads(head.partition(b"\n")[0]), dict)
+    except ValueError:
+        is_record = False
+    return Finding(LINES if is_record else PLAIN)
+
+
+def _read_json(objects: ObjectScan, schema: StructType | None) -> DataFrame:
+    def of_form(layout: str) -> DataFrame:
+        reader = objects.lake.spark.read.format("json").options(multiLine=layout == PLAIN)
+        if schema:
+            # As text, because the JSON reader does not take a quoted number for a number.
+            columns = payloads.text_schema(schema.names)
+        else:
+            inferred = reader.load(objects.locations(), recursiveFileLookup=True)
+            columns = inferred.drop("_corrupt_record").schema
+        return objects.read(reader.options(**JSON_OPTIONS), columns, layout)
+
+    return union_batches(*map(of_form, filter(objects.has, (PLAIN, LINES))))
+
+
+def _read_csv(objects: ObjectScan, schema: StructType | None, glob: str) -> DataFrame:
+    if schema is None:
+        reader = objects.lake.spark.read.format("csv").options(**CSV_OPTIONS)
+        inferred = objects.lake.spark.read.options(
+            **CSV_OPTIONS, recursiveFileLookup=True, inferSchema=True, pathGlobFilter=glob
+        ).csv(objects.locations())
+        return objects.read(reader.options(mode="FAILFAST", enforceSchema=False), inferred.schema)
+    records, files = read_csv_objects(objects, schema.names)
+    if broken := files.dropna().first():
+        raise UnreadableObjects(f"{broken[PATH]}: {broken.problem}")
+    return records
+
 
+def _read_parquet(
+    lake: Lake, location: str, chosen: Chooser, schema: StructType | None, glob: str
+) -> DataFrame | None:
+    if schema is None:
+        reader = lake.spark.read.options(
+            recursiveFileLookup=True, mergeSchema=True, ignoreCorruptFiles=True, pathGlobFilter=glob
+        )
+        try:
+            inferred = reader.parquet(literal_path(f"{lake.root}/{location}"))
+        except AnalysisException:
+            return None
+        schema = inferred.drop(SPARE_COLUMN, PATH).schema
+    rows, files = read_parquet_objects(lake, [location], chosen, schema, strict=True)
+    if files.isEmpty():
+        return None
+    damaged = lake.report("damaged_files", files.dropna().select(PATH))
+    if damaged.rows and not lake.storage.is_folder(f"{lake.root}/{location}"):
+        raise UnreadableObjects(f"{location}: damaged")
+    return rows
+
+
+def _read_objects(
+    lake: Lake, location: str, file_format: str, schema: StructType | None
+) -> DataFrame | None:
+    """The rows of the objects of one format, or None if there are no such objects."""
+    takes_all = file_format == "binary" or not lake.storage.is_folder(f"{lake.root}/{location}")
+    ending = ENDINGS.get(file_format, file_format)
+    if file_format != "parquet":
+        ending = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ending)
+    pattern, glob = ("", "*") if takes_all else (rf"\.{ending}\z", f"*.{ending}")
+
+    def chosen(path: Column) -> Column:
+        return path.rlike(pattern)
+
+    if file_format == "parquet":
+        return _read_parquet(lake, location, chosen, schema, glob)
+    inspection = [_json_form] if file_format == "json" else []
+    objects = ObjectScan(lake, [location], chosen, *inspection)
+    if not objects.has():
+        return None
+    if file_format == "json":
+        return _read_json(objects, schema)
+    if file_format == "csv":
+        return _read_csv(objects, schema, glob)
+    if file_format == "binary":
+        return objects.contents()
+    inferred = lake.spark.read.load(
+        objects.locations(), file_format, schema, recursiveFileLookup=True, pathGlobFilter=glob
+    )
+    return objects.read(lake.spark.read.format(file_format), inferred.schema)
 
-def _partition_column(lake: Lake, folder: str) -> str | None:
-    """The column that a folder, or a table directly in it, is partitioned by."""
-    found = lake.storage.names(folder, "*=*") or lake.storage.names(folder, "*/*=*")
-    return found[0].rpartition("/")[2].partition("=")[0] if found else None
+
+def _read_table(table: Table, schema: StructType | None) -> DataFrame:
+    """A table's rows. Fields that it lacks are looked for in its raw `record`, if it has one."""
+    rows = table.read().withColumns({} if PATH in table.schema.names else {PATH: F.lit(table.name)})
+    wanted = [name for name in (schema.names if schema else []) if name not in rows.columns]
+    if wanted and "record" in rows.columns and rows.schema["record"].dataType == StringType():
+        parsed = with_costly_column(rows, "_fields", payloads.parse_record(F.col("record"), wanted))
+        return parsed.select("*", "_fields.*")
+    return rows
 
 
 def read_layer(
@@ -45,35 +144,36 @@ def read_layer(
     path: str | None = None,
     file_format: str | None = None,
     schema: StructType | None = None,
+    with_paths: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Read `path` in a layer, or without a path all the layer's files of one format.
+    """Read `path` in a layer, or without a path all the layer's tables and objects of one format.
 
-    The format is `file_format`, else the path's ending, else Parquet for a folder and bytes for a
-    file. With a schema, fields are matched by name and a value that does not fit fails the job.
-    """
-    location = lake.path(layer, path)
-    is_folder = lake.storage.is_folder(location)
-    chosen = file_format or format_of(path or "") or ("parquet" if is_folder else "binary")
-    source, options = SCANS.get(chosen, (chosen, {}))
-    partition_column = _partition_column(lake, location) if is_folder else None
-    options = options | {"recursiveFileLookup": partition_column is None}
-    if is_folder and (chosen == "parquet" or (path is None and chosen != "binary")):
-        options["pathGlobFilter"] = f"*.{chosen}"
-
-    def scan(columns: StructType | None = None, **more: bool) -> DataFrame:
-        if columns and partition_column in columns.names and source != "csv":
-            columns = StructType(list(columns)).add(SPARE_COLUMN, "string")
-        rows = lake.spark.read.load(literal_path(location), source, columns, **(options | more))
-        return with_whole_values(rows, partition_column) if partition_column else rows
+    The format is `file_format`, else that of the table or ending that `path` names, else Parquet
+    for a folder and bytes for a file. Each table is read from its own root. Damaged Parquet objects
+    in a folder give no rows and are listed in `audit/damaged_files`; any other broken one fails the
+    job. With a schema, fields are matched by name and a value that does not fit fails it too.
 
-    if schema is None:
-        return scan(inferSchema=True, mergeSchema=True)
-    if source == "json":
-        # Read as text, because the JSON reader does not take a quoted number for a number.
-        rows = scan(payloads.text_schema(schema.names))
-    elif source == "csv":
-        # A schema would be matched by position. Take the header, which all files must share.
-        rows = scan(scan(multiLine=False).schema, enforceSchema=False)
+    `with_paths` adds the `stored_path` of each row's table or object. If nothing has the format,
+    that is an error unless `allow_empty`.
+    """
+    location = path_in_lake(layer, path).rstrip("/")
+    tables = [table for table in lake.tables(layer) if location in (layer, table.name)]
+    if path and tables:
+        default = tables[0].file_format
     else:
-        rows = scan(schema)
-    return conform(rows, schema, strict=True)
+        is_folder = not path or lake.storage.is_folder(f"{lake.root}/{location}")
+        default = format_of(path or "") or ("parquet" if is_folder else "binary")
+    chosen = (file_format or default).replace("jsonl", "json")
+
+    parts = [_read_table(table, schema) for table in tables if table.file_format == chosen]
+    if not (path and tables) and (loose := _read_objects(lake, location, chosen, schema)):
+        parts.append(loose)
+    if not parts and not allow_empty:
+        raise FileNotFoundError(f"{location} holds no table or object of format {chosen}")
+    parts = parts or [small_frame(lake.spark, [], f"{PATH} string")]
+    if schema:
+        parts = [conform(part, schema, [PATH], strict=True) for part in parts]
+    rows = union_batches(*parts)
+    is_stored = not schema and any(PATH in table.schema.names for table in tables)
+    return rows if with_paths or is_stored or chosen == "binary" else rows.drop(PATH)

@@ -4,10 +4,15 @@ import json
 import re
 import uuid
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+RENAMES_AT_ONCE = 16
 
 
 def literal_path(path: str) -> str:
@@ -15,15 +20,27 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def path_below(folder: str, uri: Column) -> Column:
+    """A path that a scan gives as a URI, in which a plus is no space, as seen from a folder."""
+    return F.substr(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), F.lit(len(folder) + 2))
+
+
 class Storage:
     """Lists, renames and keeps small notes. Rows never pass through here."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        qualified = self._fs.makeQualified(self._path(root))
-        self.root: str = qualified.toString()
-        self.root_uri: str = qualified.toUri().toASCIIString()
+        self.root: str = self._fs.makeQualified(self._path(root)).toString()
+
+    @cached_property
+    def root_uri(self) -> str:
+        """The root as Python workers reach it: through any mount table, and by Arrow's scheme."""
+        path, absent = self._path(self.root), ""
+        while not self._fs.exists(path):
+            path, absent = path.getParent(), f"/{path.getName()}{absent}"
+        resolved = self._path(self._fs.resolvePath(path).toString().rstrip("/") + absent)
+        return re.sub(r"\As3[an]:", "s3:", resolved.toUri().toASCIIString())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -53,9 +70,13 @@ class Storage:
         moves = {f"{source}/{part}".rstrip("/"): f"{target}/{part}".rstrip("/") for part in parts}
         for parent in {new.rpartition("/")[0] for new in moves.values()}:
             self._fs.mkdirs(self._path(parent))
-        for old, new in moves.items():
-            if not self._fs.rename(self._path(old), self._path(new)):
-                raise OSError(f"could not rename {old} to {new}")
+
+        def rename(old: str) -> None:
+            if not self._fs.rename(self._path(old), self._path(moves[old])):
+                raise OSError(f"could not rename {old} to {moves[old]}")
+
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list((pool.map if len(moves) > RENAMES_AT_ONCE else map)(rename, moves))
 
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()

@@ -2,14 +2,15 @@
 
 Spark's overwrite clears its target before the job runs, so a failed job would lose the last good
 data. Here Spark writes to a staging folder, which is renamed into place afterwards. The renames are
-noted first, so that the next writer can finish them after a crash. What they replace is moved to
-the lake's `_retired` folder and never deleted. A table has one writer at a time.
+noted first. After a crash among them, readers find all the new rows by that note, and the next
+writer finishes them. What they replace is moved to the lake's `_retired` folder and never deleted.
+A table has one writer at a time.
 """
 
 import dataclasses
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierlake.functions import payloads
+from tierlake.operators.joins import join_groups
 from tierlake.session import parallel_listing, session_settings, small_frame
 from tierlake.sources import partitions
-from tierlake.sources.storage import Storage, literal_path
+from tierlake.sources.storage import Storage, literal_path, path_below
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +33,20 @@ READ_OPTIONS = {
 WRITE_OPTIONS = {"parquet": {}, "json": payloads.WRITE_OPTIONS, "text": {}}
 
 # The cost of writing many small partitions is per file, so keep all cores at it.
-PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# The parts of a union keep their own tasks, and so their own files.
+PARALLEL_WRITE = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
-class UnfinishedPublication(RuntimeError):
-    """A table was read while its folders were being exchanged."""
+class RowCountMismatch(RuntimeError):
+    """A write or a scan did not have the rows that it had to."""
 
 
-class RowCountMismatch(RuntimeError):
-    """A write did not hold the rows that it had to."""
+def _top(file: str) -> str:
+    """A data file's partition folder, or the file itself in a table without partitions."""
+    return file.partition("/")[0]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -51,6 +58,7 @@ class Table:
 
     Writes to a partitioned table are `rebalanced`: a small partition is gathered in one task and a
     large one split over many. A table whose writes each go to one partition can spare that shuffle.
+    With `sorted_by`, each file of a partition is in the order of that column.
     """
 
     spark: SparkSession
@@ -60,20 +68,34 @@ class Table:
     partition_column: str | None = None
     file_format: str = "parquet"
     rebalanced: bool = True
+    sorted_by: str | None = None
+    view_of: "Table | None" = None
+
+    @classmethod
+    def stored(cls, spark: SparkSession, storage: Storage, name: str) -> "Table | None":
+        """The table at `name` as its last write declared it, if there has been one."""
+        journal = f"{storage.root}/_journal/{name}"
+        if storage.exists(f"{journal}/pending.json"):
+            layout = storage.read_note(f"{journal}/pending.json")["layout"]
+        elif layouts := storage.names(f"{journal}/layouts", "*.json"):
+            layout = storage.read_note(f"{journal}/layouts/{layouts[-1]}")
+        else:
+            return None
+        return cls(spark, storage, name, StructType.fromJson(layout.pop("schema")), **layout)
 
     @property
     def path(self) -> str:
         return f"{self.storage.root}/{self.name}"
 
     def exists(self) -> bool:
-        return self.storage.exists(self.path)
+        return self.storage.exists(self.path) or self.storage.exists(self._pending)
 
     def as_lines(self) -> "Table":
         """The same JSON folder as raw text, with one `line` per row."""
         schema = StructType([StructField("line", StringType())])
         if self.partition_column:
             schema.add(self.schema[self.partition_column])
-        return dataclasses.replace(self, schema=schema, file_format="text")
+        return dataclasses.replace(self, schema=schema, file_format="text", view_of=self)
 
     def with_stored_columns(self) -> "Table":
         """The same partitioned Parquet table, with any undeclared columns that its files hold."""
@@ -86,23 +108,28 @@ class Table:
 
     def read(self, only: Collection[Any] | None = None) -> DataFrame:
         """The rows in declared column order, of all partitions or `only` those of some values."""
-        if self.storage.exists(self._pending):
-            raise UnfinishedPublication(f"{self.name} is being published, or its writer stopped")
-        if self.file_format == "text" and self.partition_column and not self._folders(self.path):
-            # Without a folder to name it, the text source would refuse the partition column.
-            return small_frame(self.spark, [], self.schema)
-        has_digests = self._has_text_partitions and bool(
-            self.storage.names(self.path, f"*={partitions.DIGEST_PREFIX}*")
-        )
-        spare = [StructField(partitions.SPARE_COLUMN, StringType())] if has_digests else []
-        reader = self.spark.read.schema(StructType([*self.schema, *spare]))
-        with parallel_listing(self.spark):
-            rows = reader.load(
-                literal_path(self.path), self.file_format, **READ_OPTIONS[self.file_format]
-            )
-        if only is not None:
-            rows = rows.where(partitions.in_partitions(self.partition_column, only))
-        return partitions.with_whole_values(rows, self.partition_column).select(*self.schema.names)
+        if not self.storage.exists(self._pending):
+            return self._scan(self.path, only=only)
+        note = self.storage.read_note(self._pending)
+        staged = self._side_folder("_staging", note["write_id"])
+        outdated = set(self._outstanding(note)[0])
+        staying = [file for file in self._files(self.path) if not {"", _top(file), file} & outdated]
+        arriving = self._scan(staged, self._files(staged), only)
+        return self._scan(self.path, staying, only).union(arriving)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        return self._scan(self.path, files)
+
+    def files_holding(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The files that have a row with the `keys` of a wanted one. Only the keys are read."""
+        self.recover()
+        if not self.exists():
+            return []
+        rows = self.read()
+        located = rows.select(*keys, rows.metadataColumn("_metadata")["file_path"].alias("_file"))
+        found = join_groups(located, wanted, keys, "semi").select("_file").distinct()
+        names = found.select(path_below(self.path, F.col("_file")))
+        return sorted(name for (name,) in names.collect())
 
     def read_for_update(self, only: Collection[Any] | None = None) -> DataFrame:
         """Read as the table's writer: after recovery, and with no rows before the first write."""
@@ -133,7 +160,7 @@ class Table:
         self, df: DataFrame, values: Collection[Any] = (), token: str | None = None
     ) -> int:
         """Replace the partitions that `df` has rows for, and empty the others among `values`."""
-        labels = {partitions.label_of_value(value) for value in values}
+        labels = {partitions.label_of_value(self.partition_column, value) for value in values}
 
         def exchange(staged: str) -> tuple[list[str], list[str]]:
             fresh = self._folders(staged)
@@ -145,8 +172,24 @@ class Table:
 
     def append(self, df: DataFrame, token: str | None = None) -> int:
         """Add the rows of `df` in new files."""
-        files = "*=*/part-*" if self.partition_column else "part-*"
-        return self._write(df, token, lambda staged: ([], self.storage.names(staged, files)))
+        return self.replace_files(df, [], token)
+
+    def replace_files(
+        self,
+        df: DataFrame,
+        files: Sequence[str],
+        token: str | None = None,
+        rows_per_file: int | None = None,
+    ) -> int:
+        """Put new files with the rows of `df` in the place of some files."""
+
+        def exchange(staged: str) -> tuple[list[str], list[str]]:
+            staying = {*self._files(self.path)} - {*files} if files else ()
+            in_use = {_top(file) for file in staying}
+            retire = {file if _top(file) in in_use else _top(file) for file in files}
+            return sorted(retire), self._files(staged)
+
+        return self._write(df, token, exchange, None, rows_per_file)
 
     def tokens(self) -> list[str]:
         """The tokens of all writes that have been published."""
@@ -172,12 +215,53 @@ class Table:
     def _pending(self) -> str:
         return f"{self._journal}/pending.json"
 
+    @property
+    def _layout(self) -> dict[str, Any]:
+        return {
+            "schema": self.schema.toNullable().jsonValue(),
+            "partition_column": self.partition_column,
+            "file_format": self.file_format,
+        }
+
     def _side_folder(self, area: str, write_id: str) -> str:
         return f"{self.storage.root}/{area}/{self.name}/{write_id}"
 
     def _folders(self, path: str) -> list[str]:
         return self.storage.names(path, "*=*")
 
+    def _files(self, path: str) -> list[str]:
+        return self.storage.names(path, "*=*/part-*" if self.partition_column else "part-*")
+
+    def _scan(
+        self, folder: str, files: Sequence[str] | None = None, only: Collection[Any] | None = None
+    ) -> DataFrame:
+        """The rows in a folder that is laid out like the table, or in some of its files."""
+        # Without a folder to name it, the text source would refuse the partition column.
+        needs_folder = self.file_format == "text" and self.partition_column
+        if files is not None and not files or needs_folder and not self._folders(folder):
+            return small_frame(self.spark, [], self.schema)
+        has_digests = self._has_text_partitions and bool(
+            self.storage.names(folder, f"*={partitions.DIGEST_PREFIX}*")
+        )
+        spare = [StructField(partitions.SPARE_COLUMN, StringType())] if has_digests else []
+        reader = self.spark.read.schema(StructType([*self.schema, *spare]))
+        paths = [literal_path(f"{folder}/{file}") for file in files or [""]]
+        options = READ_OPTIONS[self.file_format] | ({"basePath": folder} if files else {})
+        with parallel_listing(self.spark):
+            rows = reader.load(paths, self.file_format, **options)
+        if only is not None:
+            rows = rows.where(partitions.in_partitions(self.partition_column, only))
+        return partitions.with_whole_values(rows, self.partition_column).select(*self.schema.names)
+
+    def _outstanding(self, note: dict[str, Any]) -> tuple[list[str], list[str]]:
+        """What an interrupted publication has still to retire and to promote."""
+        staged = self._side_folder("_staging", note["write_id"])
+        retired = self._side_folder("_retired", note["write_id"])
+        return (
+            [part for part in note["retire"] if not self.storage.exists(f"{retired}/{part}")],
+            [part for part in note["promote"] if self.storage.exists(f"{staged}/{part}")],
+        )
+
     def _write(
         self,
         df: DataFrame,
@@ -202,6 +286,7 @@ class Table:
             "rows": rows,
             "retire": retire,
             "promote": promote,
+            "layout": (self.view_of or self)._layout,
         }
         self.storage.write_note(self._pending, note)
         self._publish(note, resumed=False)
@@ -216,6 +301,8 @@ class Table:
         many_folders = bool(column) and self.rebalanced
         if many_folders and not rows_per_file:
             df = df.hint("rebalance", column)
+        if self.sorted_by:
+            df = df.sortWithinPartitions(column, self.sorted_by)
         written = Observation()
         writer = df.observe(written, F.count("*").alias("rows")).write
         if rows_per_file:
@@ -228,10 +315,11 @@ class Table:
     def _publish(self, note: dict[str, Any], resumed: bool) -> None:
         staged = self._side_folder("_staging", note["write_id"])
         retired = self._side_folder("_retired", note["write_id"])
-        retire, promote = note["retire"], note["promote"]
-        if resumed:
-            retire = [part for part in retire if not self.storage.exists(f"{retired}/{part}")]
-            promote = [part for part in promote if self.storage.exists(f"{staged}/{part}")]
+        retire, promote = self._outstanding(note) if resumed else (note["retire"], note["promote"])
         self.storage.move(self.path, retired, retire)
         self.storage.move(staged, self.path, promote)
+        layouts = f"{self._journal}/layouts"
+        known = self.storage.names(layouts, "*.json")
+        if not known or self.storage.read_note(f"{layouts}/{known[-1]}") != note["layout"]:
+            self.storage.write_note(f"{layouts}/{len(known):09d}.json", note["layout"])
         self.storage.rename(self._pending, f"{self._journal}/done/{note['token']}")
