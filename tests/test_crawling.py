@@ -2,34 +2,52 @@
 
 import io
 import json
+import math
 import urllib.error
 import urllib.request
 from collections import Counter, defaultdict
-from datetime import timedelta
+from decimal import Decimal
 from itertools import chain, pairwise
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
 import pytest
 
-from tests.builders import RESPONSE, crawl, figures, frame, mirrored_endpoint
+from tests.builders import RESPONSE, crawl, data_files, figures, frame, mirrored_endpoint
 from tests.comparison import bag, run_sql
 from tests.odd_tables import BROKEN_BODIES, FIRST_DAY
 from tierlake import LISTINGS
 from tierlake.plans.crawls import sql
-from tierlake.plans.crawls.ingest import ingest, ingest_raw_snapshot, snapshot_records
-from tierlake.plans.crawls.pages import crawl_within_rate_limit, missing_pages
+from tierlake.plans.crawls.ingest import (
+    ingest,
+    ingest_raw_snapshot,
+    snapshot_records,
+    snapshot_table,
+)
+from tierlake.plans.crawls.pages import crawl_within_rate_limit, missing_pages, request_schedule
 from tierlake.plans.refresh.daily import refresh_from_endpoints
 from tierlake.plans.sql import CRAWL_TABLES
 from tierlake.session import small_frame
-from tierlake.sources import rest
+from tierlake.sources import http_session, rest
 from tierlake.sources.paged_rest import PagedRestSource
-from tierlake.sources.recorded import SkippingClock
 from tierlake.sources.rest import FetchPolicy, Lane, Reply
 
 CRAWL = {"feed_id": 1, "run_date": FIRST_DAY}
 
 
+class SkippingClock:
+    """A clock that moves on instead of waiting."""
+
+    def __init__(self) -> None:
+        self.now_ns = 0
+
+    def time_ns(self) -> int:
+        return self.now_ns
+
+    def sleep(self, seconds: float) -> None:
+        self.now_ns += math.ceil(seconds * 1e9)
+
+
 def directory_of(pages: int) -> rest.Transport:
     """Endpoints with one record on each page; the host `down.example` never answers."""
 
@@ -70,24 +88,86 @@ def test_a_failure_never_looks_like_an_empty_page(status, body):
     assert rest.grade_reply(status, body).record_count is None
 
 
+@pytest.fixture
+def connections(monkeypatch):
+    """Replaces the network. The test queues `answers`, and sees the connections that were made."""
+
+    class Connection:
+        answers, made = [], []
+
+        def __init__(self, host, timeout):
+            self.sock, self.targets = None, []
+            self.made.append((host, timeout, self.targets))
+
+        def request(self, method, target, headers):
+            assert headers == http_session.HEADERS
+            self.sock = object()
+            self.targets.append(target)
+
+        def getresponse(self):
+            answer = self.answers.pop(0)
+            if isinstance(answer, Exception):
+                raise answer
+            return addinfourl(io.BytesIO(answer[1]), {}, "", answer[0])
+
+        def close(self):
+            self.sock = None
+
+    monkeypatch.setitem(http_session.CONNECTIONS, "https", Connection)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    return Connection
+
+
 @pytest.mark.parametrize(
     ("answer", "expected"),
     [
-        (b"[]", (200, "[]")),
-        (b"\xff", (200, None)),
-        (TimeoutError(), (None, None)),
-        (urllib.error.HTTPError("https://feed.example", 404, "gone", {}, None), (404, None)),
+        ((200, b"[]"), Reply(200, 0, "[]")),
+        ((200, b"\xff"), Reply(200)),
+        (TimeoutError("timed out"), Reply(failure="TimeoutError: timed out")),
+        (ConnectionRefusedError("refused"), Reply(failure="ConnectionRefusedError: refused")),
+        ((404, b"[]"), Reply(404, None, "[]")),
     ],
 )
-def test_http_failures_become_replies(monkeypatch, answer, expected):
+def test_http_failures_become_replies(connections, answer, expected):
+    connections.answers.append(answer)
+    with http_session.HttpSession() as session:
+        assert rest.request_page("https://feed.example", FetchPolicy(), session.get) == expected
+
+
+def test_pages_share_a_connection_that_is_reopened_if_the_server_closed_it(connections):
+    connections.answers += [(200, b"1"), ConnectionResetError(), (200, b"2")]
+    with http_session.HttpSession() as session:
+        found = [session.get(f"https://feed.example/a?page={page}", 30) for page in (1, 2)]
+    assert found == [(200, "1"), (200, "2")]
+    assert connections.made == [("feed.example", 30, ["/a?page=1", "/a?page=2", "/a?page=2"])]
+
+
+def test_a_redirect_is_followed(connections, monkeypatch):
     def urlopen(request, timeout):
-        assert (request.get_header("User-agent"), timeout) == (rest.USER_AGENT, 30)
-        if isinstance(answer, Exception):
-            raise answer
-        return addinfourl(io.BytesIO(answer), {}, request.full_url, 200)
+        raise urllib.error.HTTPError(request.full_url, 410, "gone", {}, None)
 
+    connections.answers.append((301, b""))
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert rest.http_get("https://feed.example", 30) == expected
+    assert http_session.HttpSession().get("https://feed.example", 30) == (410, "")
+
+
+def test_failing_pages_are_logged_with_their_reason_and_stop_no_other(spark, lake):
+    def get(url, timeout_seconds):
+        if url == "slow":
+            raise TimeoutError("no answer")
+        return {"gone": (404, "[]"), "cut": (200, "[{"), "good": (200, "[{}]")}[url]
+
+    rows = [(1, FIRST_DAY, *page) for page in enumerate(["gone", "slow", "cut", "good"], 1)]
+    pages = small_frame(spark, rows, "feed_id long, run_date date, page int, url string")
+    log = rest.fetch_pages(pages, transport=get, clock=SkippingClock())
+    assert bag(log.select("page", "status", "record_count", "failure")) == {
+        (1, 404, None, None): 3,
+        (2, None, None, "TimeoutError: no answer"): 3,
+        (3, 200, None, None): 3,
+        (4, 200, 1, None): 1,
+    }
+    assert ingest(log, lake) == (0, 1)
+    assert spark.read.parquet(f"{lake.root}/audit/failed_requests").count() == 3
 
 
 def test_the_data_source_gives_the_whole_feed_or_fails(spark, tmp_path):
@@ -124,9 +204,9 @@ def test_lanes_keep_their_distance_and_fetch_every_needed_page(spark, data_dir):
     log = crawl_within_rate_limit(spark, data_dir).toArrow().to_pylist()
     instants = defaultdict(list)
     for request in log:
-        instants[request["feed_id"]].append(request["requested_at"])
+        instants[request["feed_id"]].append(request["send_after_ms"])
     gaps = [later - first for own in instants.values() for first, later in pairwise(sorted(own))]
-    assert min(gaps) >= timedelta(seconds=0.1)
+    assert min(gaps) >= 100
 
     names = ["feed_id", "run_date", "page", "attempt", "record_count"]
     needed = run_sql(data_dir, f"WITH {CRAWL_TABLES} SELECT {', '.join(names)} FROM ready")
@@ -134,13 +214,44 @@ def test_lanes_keep_their_distance_and_fetch_every_needed_page(spark, data_dir):
     assert {made[tuple(page.values())] for page in needed.to_pylist()} == {1}
 
 
+def test_a_retry_lets_enough_slots_pass_for_its_wait(spark):
+    first, second, third = crawl(1, 0, [{}], [{}], [])
+    log = frame(spark, RESPONSE, [first | {"attempt": 2}, second, third])
+    assert sorted(row[2:] for row in request_schedule(log, FetchPolicy(lanes=2)).collect()) == [
+        (1, 1, 0, 0, None),
+        (1, 2, 0, 1100, 1),
+        (2, 1, 1, 110, 1),
+        (3, 1, 0, 1320, 0),
+    ]
+
+
+def test_bronze_keeps_every_digit_of_a_number(spark, tmp_path):
+    record = '{"id":12345678.9,"a":45.123456789012345678901,"b":[12345678901234567890.5,1e999]}'
+    first, last = crawl(1, 0, [], [])
+    log = frame(spark, RESPONSE, [first | {"body": f"[\n {record}\n]"}, last])
+    log.write.parquet(f"{tmp_path}/api_responses.parquet")
+    stored = ingest_raw_snapshot(spark, str(tmp_path)).select("id", "record_json")
+    assert stored.collect() == [("12345678.9", record)]
+
+
+def test_ingesting_one_feed_leaves_the_files_of_other_buckets_alone(spark, lake):
+    first = [row for feed in (1, 2, 17) for row in crawl(feed, 0, [{"id": feed}], [])]
+    ingest(frame(spark, RESPONSE, first), lake)
+    before = data_files(snapshot_table(lake, LISTINGS).path)
+    assert ingest(frame(spark, RESPONSE, crawl(1, 1, [{"id": "new"}], [])), lake) == (3, 0)
+    exchanged = before ^ data_files(snapshot_table(lake, LISTINGS).path)
+    assert {file.partition("/")[0] for file in exchanged} == {"feed_bucket=1"}
+    ids = [row["id"] for row in snapshot_records(lake, LISTINGS).collect()]
+    assert sorted(ids) == ["17", "2", "new"]
+
+
 def test_bronze_holds_the_records_as_they_were_served(spark, data_dir):
     def by_position(table):
         return {
             (row["feed_id"], row["page"], row["record_pos"]): (
                 row["run_date"],
                 row["id"],
-                json.loads(row["record_json"]),
+                json.loads(row["record_json"], parse_float=Decimal),
             )
             for row in table.to_pylist()
         }

@@ -58,6 +58,18 @@ def test_rows_stay_in_the_jvm_and_in_many_tasks(spark, odd_dir, plan_of, name):
         assert step not in plan
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_uploaded_records_come_from_a_file_scan(spark, odd_dir, plan_of, file_format):
+    plan = plan_of(catalog.jobs()[f"read_{file_format}_files"](spark, odd_dir))
+    assert re.search(rf"FileScan {file_format} .*/deliveries/", plan)
+    assert "Python" not in plan and "MapIn" not in plan
+
+
+def test_no_shuffle_is_keyed_on_a_page_body(spark, odd_dir, plan_of):
+    plan = plan_of(catalog.jobs()["decode_page_payloads"](spark, odd_dir))
+    assert not re.search(r"hashpartitioning\([^)]*body", plan)
+
+
 def test_a_global_ranking_gathers_only_one_row_per_range(spark, odd_dir, plan_of):
     steps = plan_of(rank_gold_groups(spark, odd_dir)).splitlines()
     (gathered,) = [below for step, below in pairwise(steps) if "SinglePartition" in step]

@@ -2,22 +2,25 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tierlake.dataset import DatasetSpec
-from tierlake.functions.payloads import text_schema
+from tierlake.functions.payloads import parse_record, text_schema
 from tierlake.listings import LISTINGS
 from tierlake.operators import crawls
 from tierlake.operators.clean import union_batches
+from tierlake.operators.counts import total
 from tierlake.operators.crawls import CRAWL, MAX_ATTEMPTS, PAGE, REQUEST
-from tierlake.operators.joins import join_groups
-from tierlake.session import materialise, spread
+from tierlake.operators.joins import join_groups, without_copies
+from tierlake.session import materialise, materialise_measured, spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 from tierlake.sources.table import Table
 
+BUCKET, FEED_BUCKETS = "feed_bucket", 16
+
 
 class IngestResult(NamedTuple):
     records: int
@@ -27,8 +30,22 @@ class IngestResult(NamedTuple):
 def snapshot_table(lake: Lake, spec: DatasetSpec, record_type: DataType | None = None) -> Table:
     """Bronze, one JSON line per record. `record` is read as raw JSON text, or as `record_type`."""
     schema = StructType.fromDDL("feed_id bigint, run_date date, page int, record_pos int")
-    schema.add("record", record_type or StringType())
-    return lake.table("bronze", spec.name, schema, file_format="json")
+    schema.add("record", record_type or StringType()).add(BUCKET, "integer")
+    return lake.table("bronze", spec.name, schema, BUCKET, "json", rebalanced=False)
+
+
+def _feed_bucket() -> Column:
+    return F.pmod("feed_id", F.lit(FEED_BUCKETS)).cast("int")
+
+
+def _only_requests(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The body of each wanted request, once.
+
+    A daily log has few other rows, so Spark broadcasts the list of those and shuffles no body.
+    """
+    others = join_groups(responses.select(*REQUEST).distinct(), wanted, REQUEST, "anti")
+    bodies = join_groups(responses.select(*REQUEST, "body"), materialise(others), REQUEST, "anti")
+    return without_copies(bodies, REQUEST)
 
 
 def snapshot_records(lake: Lake, spec: DatasetSpec) -> DataFrame:
@@ -54,9 +71,11 @@ def ingest(
     A feed whose crawls all failed, or are older than what bronze holds, keeps its snapshot. A
     complete crawl without records empties it. With `check_casts`, a crawl also fails if a value in
     it does not fit its declared type, so that one feed cannot stop the refining of all. Failed
-    crawls are listed in `audit/failed_crawls`.
+    crawls are listed in `audit/failed_crawls`, and why live requests got no answer in
+    `audit/failed_requests`. Only the buckets of the feeds with a new snapshot are rewritten.
     """
-    graded = crawls.grade_responses(spread(responses), spec.typed_fields if check_casts else ())
+    responses = spread(responses)
+    graded = crawls.grade_responses(responses, spec.typed_fields if check_casts else ())
     uncastable = crawls.uncastable_records(spec) if check_casts else F.lit(0).alias("uncastable")
     pages = materialise(crawls.page_answers(graded, uncastable, attempts=attempts))
     problem = F.when(~F.col("complete"), "incomplete").when(
@@ -68,23 +87,30 @@ def ingest(
     failed = lake.report("failed_crawls", outcomes.where(F.col("problem").isNotNull()))
     good = outcomes.where(F.col("problem").isNull())
 
+    if "failure" in responses.columns:
+        lake.report("failed_requests", responses.select(*REQUEST, "failure").dropna())
+
     # An empty snapshot has no rows to carry its date, so the dates are kept beside the records.
-    dates = lake.table("bronze", f"{spec.name}_dates", good.select(*CRAWL).schema)
-    newest = (
+    dates = lake.table("bronze", f"{spec.name}_dates", good.select(*CRAWL, "record_count").schema)
+    is_incoming = F.col("stop_page").isNotNull()
+    newest, seen = materialise_measured(
         union_batches(good, dates.read_for_update())
         .groupBy("feed_id")
-        .agg(F.max(F.struct("run_date", "stop_page")).alias("crawl"))
-        .select("feed_id", "crawl.*")
+        .agg(F.max(F.struct("run_date", "stop_page", "record_count")).alias("crawl"))
+        .select("feed_id", "crawl.*"),
+        records=total("record_count"),
+        touched=F.collect_set(F.when(is_incoming, _feed_bucket())),
+        staying=F.collect_set(F.when(~is_incoming, _feed_bucket())),
     )
-    incoming = newest.where(F.col("stop_page").isNotNull())
-    wanted = crawls.ready_pages(pages, incoming).select(*REQUEST)
-    answers = join_groups(responses.select(*REQUEST, "body"), wanted, REQUEST, "semi").distinct()
+    incoming, records = newest.where(is_incoming), seen["records"]
+    answers = _only_requests(responses, crawls.ready_pages(pages, incoming))
+    lines = crawls.record_lines(answers.withColumn(BUCKET, _feed_bucket()), PAGE, [BUCKET])
 
     bronze = snapshot_table(lake, spec).as_lines()
-    feed_id = F.get_json_object("line", "$.feed_id").cast("long")
-    stored = bronze.read_for_update().withColumn("feed_id", feed_id)
-    kept = join_groups(stored, incoming, ["feed_id"], "anti")
-    records = bronze.replace(crawls.record_lines(answers, PAGE).union(kept.select("line")))
+    feed_id = F.regexp_extract("line", r'\A\{"feed_id":(-?\d+)', 1).cast("long")
+    shared = bronze.read_for_update({*seen["touched"]} & {*seen["staying"]})
+    kept = join_groups(shared.withColumn("feed_id", feed_id), incoming, ["feed_id"], "anti")
+    bronze.replace_partitions(lines.union(kept.drop("feed_id")), seen["touched"])
     dates.replace(newest)
     lake.report_figures("ingest", records=records, failed_crawls=failed.rows)
     return IngestResult(records, failed.rows)
@@ -100,6 +126,6 @@ def ingest_raw_snapshot(
     return stored.select(
         *PAGE,
         "record_pos",
-        F.from_json("record", "id string")["id"].alias("id"),
+        parse_record(F.col("record"), ["id"])["id"].alias("id"),
         F.col("record").alias("record_json"),
     )

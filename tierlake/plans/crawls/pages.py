@@ -8,10 +8,11 @@ from tierlake.listings import LISTINGS
 from tierlake.operators import crawls
 from tierlake.operators.clean import conform, fails_cast
 from tierlake.operators.crawls import CRAWL, PAGE, REQUEST
+from tierlake.operators.joins import join_groups, without_copies
+from tierlake.operators.ordering import number_rows
 from tierlake.session import materialise, spread
 from tierlake.sources.inputs import read_input
-from tierlake.sources.recorded import crawl_recorded
-from tierlake.sources.rest import DEFAULT_POLICY, FetchPolicy, page_url
+from tierlake.sources.rest import DEFAULT_POLICY, FetchPolicy, lane_of, page_url
 
 ENDPOINT_PATTERN = "https://feed%d.example/list"
 PAGES_PER_STRETCH = 10_000
@@ -85,13 +86,43 @@ def missing_pages(
     )
 
 
+def request_schedule(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Give each request that the recorded crawls need its `lane` and its time slot.
+
+    A crawl needs its pages up to the first that is empty or fails, and each page its attempts up to
+    the one that answers. The slots of a feed go to the lanes in turn, as for `rest.Lane`, and a
+    retry lets enough of its lane's slots pass for its wait. `send_after_ms` counts from the start
+    of the feed's work, so its maximum is the least time that crawling the feed can take.
+    """
+    pages = materialise(
+        crawls.page_answers(crawls.grade_responses(responses), attempts=policy.attempts)
+    )
+    needed = _pages_up_to(crawls.crawl_ends(pages).withColumnRenamed("stop_page", "last_page"))
+    slot_ms, attempt = round((policy.gap_seconds + policy.slack_seconds) * 1000), F.col("attempt")
+    wait_ms = F.when(attempt > 1, 1000 * policy.first_wait_seconds * F.pow(2, attempt - 2))
+    last_attempt = F.coalesce("answer", F.lit(policy.attempts))
+    requests = (
+        join_groups(needed, pages.withColumnRenamed("attempt", "answer"), PAGE, "left")
+        .withColumn("attempt", F.explode(F.sequence(F.lit(1), last_attempt)))
+        .select(
+            *REQUEST,
+            F.when(attempt == F.col("answer"), F.col("record_count")).alias("record_count"),
+            lane_of(F.col("page"), policy).alias("lane"),
+            F.greatest(F.ceil(wait_ms / (slot_ms * policy.lanes)), F.lit(1)).alias("turns"),
+        )
+    )
+    in_turn = number_rows(requests, ["feed_id", "lane"], list(map(F.col, REQUEST[1:])), "turns")
+    slot = (F.col("running_total") - 1) * policy.lanes + F.col("lane")
+    return in_turn.select(*REQUEST, "lane", (slot * slot_ms).alias("send_after_ms"), "record_count")
+
+
 def decode_pages(responses: DataFrame, spec: DatasetSpec = LISTINGS) -> DataFrame:
     """The typed records of every response with a status below 400.
 
     Nothing is lost silently: a broken body gives one row with `record_pos` 0, and a value that does
     not fit its type becomes null. Both say so in `problem`.
     """
-    served = responses.where(F.col("status") < 400).select(*REQUEST, "status", "body").distinct()
+    served = without_copies(responses.where(F.col("status") < 400), REQUEST)
     records = (
         crawls.grade_responses(served, spec.fields)
         .where(~F.col("record_count").eqNullSafe(0))
@@ -109,9 +140,9 @@ def fetch_pages_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_within_rate_limit(spark: SparkSession, data_dir: str, lanes: int = 4) -> DataFrame:
-    """The timed requests of crawling every recorded feed from several workers, 0.1 s apart."""
+    """Schedule the requests of every recorded crawl over several workers, 0.1 s apart per feed."""
     responses = spread(read_input(spark, data_dir, "api_responses"))
-    return crawl_recorded(responses, FetchPolicy(lanes=lanes))
+    return request_schedule(responses, FetchPolicy(lanes=lanes))
 
 
 def list_missing_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +152,4 @@ def list_missing_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed listings in the recorded page bodies, with a row for every broken body."""
-    return decode_pages(read_input(spark, data_dir, "api_responses"))
+    return decode_pages(spread(read_input(spark, data_dir, "api_responses")))

@@ -16,7 +16,7 @@ from tierlake.plans.refresh.summarise import summarise
 from tierlake.session import spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
-from tierlake.sources.rest import DEFAULT_POLICY, FetchPolicy, Transport, crawl_feeds, http_get
+from tierlake.sources.rest import DEFAULT_POLICY, FetchPolicy, Transport, crawl_feeds
 
 
 def _crawl_stages(
@@ -41,7 +41,7 @@ def refresh_from_endpoints(
     spec: DatasetSpec = LISTINGS,
     run: Run | None = None,
     policy: FetchPolicy = DEFAULT_POLICY,
-    transport: Transport = http_get,
+    transport: Transport | None = None,
 ) -> dict[str, int]:
     """Crawl each `feed_id` at its `endpoint` and refresh. A resumed run does not crawl again."""
 

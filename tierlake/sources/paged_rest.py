@@ -17,6 +17,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierlake.sources.http_session import HttpSession
 from tierlake.sources.rest import FetchPolicy, Lane, endpoint_sender
 
 RECORD_SCHEMA = pa.schema({"page": pa.int32(), "record_pos": pa.int32(), "record": pa.string()})
@@ -26,6 +27,16 @@ class PageFailed(OSError):
     """A page gave no answer, so the records read so far are not the whole feed."""
 
 
+def _served(body: str, size: int) -> list[str]:
+    """The objects of a valid array, cut out of its text so that no digit is lost."""
+    decoder, records, end = json.JSONDecoder(), [], 0
+    for _ in range(size):
+        start = body.index("{", end)
+        _, end = decoder.raw_decode(body, start)
+        records.append(body[start:end])
+    return records
+
+
 class PagedRestReader(DataSourceReader):
     """Reads each lane of the endpoint in a task of its own, with one batch per page."""
 
@@ -37,13 +48,15 @@ class PagedRestReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         lane = Lane(partition.value, self.policy, time)
-        for request in lane.walk({}, endpoint_sender(self.endpoint, self.policy)):
-            page, size = request["page"], request["record_count"]
-            if size is None and request["attempt"] == self.policy.attempts:
-                raise PageFailed(f"page {page} failed, last with status {request['status']}")
-            if size:
-                records = [json.dumps(record) for record in json.loads(request["body"])]
-                yield pa.record_batch([[page] * size, range(1, size + 1), records], RECORD_SCHEMA)
+        with HttpSession() as session:
+            for request in lane.walk({}, endpoint_sender(self.endpoint, self.policy, session.get)):
+                page, size = request["page"], request["record_count"]
+                if size is None and request["attempt"] == self.policy.attempts:
+                    reason = request["failure"] or f"status {request['status']}"
+                    raise PageFailed(f"page {page} failed, last with {reason}")
+                if size:
+                    columns = [[page] * size, range(1, size + 1), _served(request["body"], size)]
+                    yield pa.record_batch(columns, RECORD_SCHEMA)
 
 
 class PagedRestSource(DataSource):

@@ -11,12 +11,9 @@ reads such a log, and does not care whether it is a minute old or was recorded e
 """
 
 import datetime
-import http.client
 import itertools
 import json
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
@@ -27,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlake.session import materialise
+from tierlake.sources.http_session import REQUEST_ERRORS, HttpSession
 
-USER_AGENT = "tierlake/0.1"
 ROWS_PER_BATCH = 128
 
 LOG_SCHEMA = pa.schema(
@@ -43,10 +40,12 @@ LOG_SCHEMA = pa.schema(
         "status": pa.int32(),
         "record_count": pa.int32(),
         "body": pa.string(),
+        "failure": pa.string(),
     }
 )
 
 Row = dict[str, Any]
+# Gives the status and text of an answer, given its address and a timeout; or raises `OSError`.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 
@@ -87,11 +86,12 @@ class Clock(Protocol):
 
 
 class Reply(NamedTuple):
-    """The answer to one attempt. `record_count` is None unless the attempt succeeded."""
+    """An attempt's answer, with a `record_count` if it succeeded; or else why there was none."""
 
     status: int | None = None
     record_count: int | None = None
     body: str | None = None
+    failure: str | None = None
 
 
 # Makes one request, given the page and the number of the attempt.
@@ -111,23 +111,6 @@ def every_lane(policy: FetchPolicy) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(policy.lanes - 1)))
 
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
-    """The status and text of an answer; no status if there was none, no text if it is not UTF-8."""
-    request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
-    try:
-        with urllib.request.urlopen(request, timeout=timeout_seconds) as answer:
-            # An endpoint that is mirrored as files answers without a status.
-            status, content = answer.status or 200, answer.read()
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, None
-    except (OSError, http.client.HTTPException):
-        return None, None
-    try:
-        return status, content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return status, None
-
-
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -144,12 +127,18 @@ def grade_reply(status: int | None, body: str | None) -> Reply:
     return Reply(status, len(records) if is_page else None, body)
 
 
-def endpoint_sender(endpoint: str, policy: FetchPolicy, transport: Transport = http_get) -> Sender:
+def request_page(url: str, policy: FetchPolicy, transport: Transport) -> Reply:
+    try:
+        return grade_reply(*transport(url, policy.timeout_seconds))
+    except REQUEST_ERRORS as error:
+        return Reply(failure=f"{type(error).__name__}: {error}")
+
+
+def endpoint_sender(endpoint: str, policy: FetchPolicy, transport: Transport) -> Sender:
     start = endpoint + ("&" if "?" in endpoint else "?")
 
     def send(page: int, _: int) -> Reply:
-        url = f"{start}page={page}&per_page={policy.page_size}"
-        return grade_reply(*transport(url, policy.timeout_seconds))
+        return request_page(f"{start}page={page}&per_page={policy.page_size}", policy, transport)
 
     return send
 
@@ -233,15 +222,16 @@ def crawl_feeds(
     feeds: DataFrame,
     run_date: datetime.date,
     policy: FetchPolicy = DEFAULT_POLICY,
-    transport: Transport = http_get,
+    transport: Transport | None = None,
     clock: Clock = time,
 ) -> DataFrame:
     """Crawl each `feed_id` at its `endpoint` now. The log is stored, so nothing is asked twice."""
 
     def run_lane(number: int, crawls: Iterator[Row]) -> Iterator[Row]:
         crawl = next(crawls)
-        send = endpoint_sender(crawl["endpoint"], policy, transport)
-        return Lane(number, policy, clock).walk(crawl, send)
+        with HttpSession() as session:
+            send = endpoint_sender(crawl["endpoint"], policy, transport or session.get)
+            yield from Lane(number, policy, clock).walk(crawl, send)
 
     work = feeds.select(
         "feed_id", "endpoint", F.lit(run_date).alias("run_date"), every_lane(policy).alias("lane")
@@ -252,19 +242,20 @@ def crawl_feeds(
 def fetch_pages(
     pages: DataFrame,
     policy: FetchPolicy = DEFAULT_POLICY,
-    transport: Transport = http_get,
+    transport: Transport | None = None,
     clock: Clock = time,
 ) -> DataFrame:
     """Fetch the `url` of each `feed_id`, `run_date` and `page` now. A failure stops no other."""
 
     def run_lane(number: int, wanted: Iterator[Row]) -> Iterator[Row]:
         lane = Lane(number, policy, clock)
-        for row in wanted:
-            yield from lane.fetch(
-                row,
-                row["page"],
-                lambda *_, url=row["url"]: grade_reply(*transport(url, policy.timeout_seconds)),
-            )
+        with HttpSession() as session:
+            for row in wanted:
+                yield from lane.fetch(
+                    row,
+                    row["page"],
+                    lambda *_, url=row["url"]: request_page(url, policy, transport or session.get),
+                )
 
     work = pages.select("feed_id", "run_date", "page", "url").distinct()
     work = work.withColumn("lane", lane_of(F.col("page"), policy))
