@@ -72,6 +72,47 @@ def test_a_batch_moves_gold_once_however_often_it_comes(lake, directory, edits,
     assert bag(stored) == Counter([("New", 1), ("Calm", 1)])
 
 
+def test_a_change_of_one_id_rewrites_one_of_its_states_files(spark, lake):
+    silver = MergedSilver(lake, rows_per_file=10)
+    silver.start_from(listings(spark, [{"id": str(number), STATE: "Big"} for number in range(50)]))
+    before = data_files(silver.table.path)
+    edit = frame(spark, CHANGE, [change(1, "update", "7", "Big")])
+    silver.merge(edit.withColumn("batch", F.lit("monday")))
+    after = data_files(silver.table.path)
+    assert (len(before), len(before - after), len(after - before)) == (5, 1, 1)
+    assert bag(silver.table.read().select("change_id")) == {(None,): 49, (1,): 1}
+
+
+@pytest.mark.parametrize("kind", [MergedSilver, IncrementalGold])
+def test_only_another_snapshot_starts_afresh(lake, directory, edits, kind):
+    keeper, is_silver = kind(lake), kind is MergedSilver
+    apply, table = (keeper.merge, keeper.table) if is_silver else (keeper.apply, keeper.gold)
+
+    def states() -> list[str]:
+        return sorted(row[STATE] for row in table.read().collect())
+
+    keeper.start_from(directory)
+    apply(edits)
+    keeper.start_from(directory.repartition(2))
+    assert states() == ["Calm", "New"]
+    keeper.start_from(directory.where("id <> 'stayer'"))
+    assert states() == ["Old", "Older", "Shut"]
+    apply(edits)
+    assert states() == ["New"]
+
+
+def test_a_history_extended_by_late_days_and_rows_equals_a_rebuild(spark, odd_dir, lake):
+    snapshots = read_input(spark, odd_dir, "brewery_snapshots")
+    late_day = F.col("snapshot_date") == FIRST_DAY + timedelta(5)
+    late_row = F.col("record_no") % 3 == 0
+    extend_history(snapshots.where(~late_day & ~late_row), lake)
+    with crash_before_moving_to("listing_history_records"):
+        extend_history(snapshots.where(late_day), lake)
+    extend_history(snapshots.where(late_day), lake)
+    history = extend_history(snapshots.where(late_row), lake)
+    assert difference(history.toArrow(), run_sql(odd_dir, LISTING_VERSIONS)) is None
+
+
 def test_history_grows_without_rewriting_closed_versions(spark, odd_dir, lake):
     snapshots = read_input(spark, odd_dir, "brewery_snapshots")
     extend_history(snapshots.where(F.col("snapshot_date") < FIRST_DAY + timedelta(6)), lake)

@@ -107,6 +107,14 @@ def test_a_backfill_goes_on_where_it_stopped_and_redoes_single_days(spark, odd_d
     assert difference(gold.read().toArrow(), run_sql(odd_dir, sql.DATED_GOLD_COUNTS)) is None
 
 
+def test_a_backfill_redoes_a_finished_day_that_has_gained_rows(spark, odd_dir, lake):
+    snapshots = read_input(spark, odd_dir, "brewery_snapshots")
+    backfill(snapshots.where("record_no > 5"), lake)
+    assert backfill(snapshots, lake).processed == [FIRST_DAY]
+    stored = dated_gold(lake).read().toArrow()
+    assert difference(stored, run_sql(odd_dir, sql.DATED_GOLD_COUNTS)) is None
+
+
 def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, lake):
     table = lake.silver(LISTINGS)
     for _ in range(3):

@@ -1,6 +1,8 @@
 """Streams give the same results in any order of arrival, and after a crash inside a batch."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +18,7 @@ from tierlake.streaming.runner import follow
 
 @pytest.fixture
 def run_roughly(spark, odd_dir, lake, tmp_path):
-    """Deliver two overlapping shuffled parts of a table, and crash once in the second batch."""
+    """Deliver two overlapping shuffled parts, the second dated a month back, and crash in that."""
 
     def run(source: str, start, crash_at: str) -> None:
         table = pq.read_table(f"{odd_dir}/{source}.parquet")
@@ -27,8 +29,8 @@ def run_roughly(spark, odd_dir, lake, tmp_path):
 
         pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
         start(stream, lake).awaitTermination()
-        overlap = 0 if source == "bronze_lines" else len(rows) // 4
-        pq.write_table(rows[len(rows) // 2 - overlap :], inbox / "second.parquet")
+        pq.write_table(rows[len(rows) // 4 :], inbox / "second.parquet")
+        os.utime(inbox / "second.parquet", (0, time.time() - 30 * 24 * 3600))
         with crash_before_moving_to(crash_at):
             start(stream, lake).awaitTermination()
         start(stream, lake).awaitTermination()
@@ -61,7 +63,7 @@ def test_pages_land_once(lake, run_roughly, differs, side_table_matches):
 
 def test_requests_count_once_in_their_windows(lake, run_roughly, differs):
     run_roughly("api_responses", crawls.start_fetch_health, "fetch_health/done/")
-    assert not differs(crawls.health_table(lake).read().drop("day"), sql.FETCH_HEALTH)
+    assert not differs(crawls.health_windows(lake), sql.FETCH_HEALTH)
 
 
 def test_crawls_complete_in_any_order_of_pages(lake, run_roughly, differs):
@@ -76,7 +78,10 @@ def test_lines_are_refined_or_set_aside_once(lake, run_roughly, differs, side_ta
     assert side_table_matches("streamed_quarantine", bad)
 
 
-def test_replaying_a_table_again_doubles_nothing(spark, odd_dir, lake, differs):
+def test_replaying_a_table_again_or_grown_doubles_nothing(spark, odd_dir, lake, differs, tmp_path):
+    earlier = pq.read_table(f"{odd_dir}/bronze_lines.parquet")[::4]
+    pq.write_table(earlier, tmp_path / "bronze_lines.parquet")
+    layers.stream_refine_silver(spark, str(tmp_path), lake.root)
     layers.stream_refine_silver(spark, odd_dir, lake.root)
     assert not differs(layers.stream_refine_silver(spark, odd_dir, lake.root), sql.REFINED_LINES)
 

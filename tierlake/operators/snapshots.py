@@ -5,7 +5,7 @@ Rows carry a `snapshot_date` and a `record_no`, and rows with the same `record_n
 day, however often the id was served.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,8 +20,10 @@ class Calendar:
     There is at most one date per day, so they are held here and written into plans as a constant.
     """
 
-    def __init__(self, rows: DataFrame, day: Column | str = DATE) -> None:
-        self.dates: list[date] = sorted(row[0] for row in rows.select(day).distinct().collect())
+    def __init__(self, source: DataFrame | Iterable[date], day: Column | str = DATE) -> None:
+        if isinstance(source, DataFrame):
+            source = (row[0] for row in source.select(day).distinct().collect())
+        self.dates: list[date] = sorted(source)
 
     @property
     def all(self) -> Column:

@@ -1,6 +1,6 @@
 """Keep gold current from batches of changes, without recounting the directory."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,54 +12,69 @@ from tierlake.operators.changes import (
     effective_changes,
     in_daily_batches,
     is_delete,
+    newest,
 )
 from tierlake.operators.clean import conform, to_silver, union_batches
 from tierlake.operators.counts import add_counts
 from tierlake.operators.joins import join_groups
+from tierlake.plans.changes.starts import start_token
 from tierlake.session import materialise
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
+from tierlake.sources.partitions import partition_values
+from tierlake.sources.table import Table
 
 INITIAL = "initial"
+ID_BUCKETS = 32
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int").alias("bucket")
 
 
 class IncrementalGold:
-    """Gold counts, and a ledger of the signed entries that each id has contributed to them.
+    """Gold counts, the groups in which each id is counted now, and a ledger of how they moved.
 
-    A winning change cancels its id's earlier entries and adds one to its new group. Entries first
-    go to the ledger, in one `posting` per batch. Gold then takes up each posting that it lacks. So
-    a change moves the counts once, however often it is replayed or the job interrupted.
+    A winning change cancels its id's current entries and adds one to its new group. These signed
+    entries first go to the ledger, in one `posting` per batch. The other tables then take up the
+    postings that they lack. So a change moves the counts once, however often it is replayed or the
+    job interrupted. A batch reads only the buckets of its ids and the gold files of its groups.
     """
 
     def __init__(self, lake: Lake, spec: DatasetSpec = LISTINGS) -> None:
         self.spec, self.keys, self.gold = spec, list(spec.group_keys), lake.gold(spec)
-        entry = StructType.fromDDL(
-            "id string, delta bigint, changed_at timestamp, change_id bigint, "
-            "batch string, posting string"
-        )
-        schema = StructType([*(spec.schema[key] for key in self.keys), *entry])
-        self._ledger = lake.table(
-            "silver", f"{spec.name}_count_ledger", schema, "posting", rebalanced=False
+
+        def entries(name: str, more: str, rebalanced: bool) -> Table:
+            ddl = f"id string, delta bigint, changed_at timestamp, change_id bigint, {more}"
+            schema = StructType([*spec.gold_schema[:-1], *StructType.fromDDL(ddl)])
+            return lake.table("silver", name, schema, schema.names[-1], rebalanced=rebalanced)
+
+        self._current = entries(f"{spec.name}_counted_ids", "bucket int", rebalanced=True)
+        self._ledger = entries(
+            f"{spec.name}_count_ledger", "batch string, posting string", rebalanced=False
         )
 
     def start_from(self, raw: DataFrame) -> None:
-        """Count the snapshot that the changes apply to, unless that has been done."""
+        """Count the snapshot that the changes apply to. Unless it is the last one, start afresh."""
         listed = to_silver(raw, self.spec).where(F.col("id").isNotNull())
         entries = listed.groupBy("id", *self.keys).agg(F.count("*").alias("delta"))
-        self._post(entries.withColumn("batch", F.lit(INITIAL)), token=INITIAL)
+        postings = self._postings(entries.withColumn("batch", F.lit(INITIAL)))
+        self._ledger.replace(postings, start_token(self._ledger, raw))
+        self._catch_up()
 
     def apply(self, changes: DataFrame) -> None:
-        """Move the counts by each `batch` in turn. A whole backlog costs one scan of the ledger."""
-        ledger, entry = self._ledger.read_for_update(), ["id", *self.keys]
-        applied = ledger.where(F.col("change_id").isNotNull())
-        effective = effective_changes(changes, applied, *self.keys)
+        """Move the counts by each `batch` in turn."""
+        self._catch_up()
+        buckets, entry = partition_values(changes.select(_bucket()), "bucket"), ["id", *self.keys]
+        current = self._current.read_for_update(buckets)
+        effective = effective_changes(changes, current.dropna(subset="change_id"), *self.keys)
         typed = to_silver(effective, self.spec, ["op", *VERSION, *SUCCESSION])
         # A delete adds an entry of 0, which records its version.
         delta = (~is_delete()).cast("long").alias("delta")
         added = materialise(typed.select(*entry, *VERSION, *SUCCESSION, delta))
 
         firsts = added.where("is_first").select("id", "batch")
-        stored = join_groups(ledger.select(*entry, "delta"), firsts, ["id"])
+        stored = join_groups(current.select(*entry, "delta"), firsts, ["id"])
         passing = added.select(*entry, "delta", F.col("next_batch").alias("batch"))
         cancelled = (
             stored.unionByName(passing.dropna(subset=["batch"]))
@@ -67,7 +82,8 @@ class IncrementalGold:
             .agg((-F.sum("delta")).alias("delta"))
             .where(F.col("delta") != 0)
         )
-        self._post(union_batches(cancelled, added))
+        self._ledger.append(self._postings(union_batches(cancelled, added)))
+        self._catch_up()
 
     def movements(self) -> DataFrame:
         """Per batch and group whose count it moved, the `delta` and the count after it.
@@ -84,18 +100,39 @@ class IncrementalGold:
             .where(is_change & (F.col("delta") != 0))
         )
 
-    def _post(self, entries: DataFrame, token: str | None = None) -> None:
+    def _postings(self, entries: DataFrame) -> DataFrame:
         posting = F.concat(F.lit(f"{len(self._ledger.tokens()):09d}-"), "batch")
-        entries = conform(entries.withColumn("posting", posting), self._ledger.schema)
-        self._ledger.append(entries, token)
-
-        measure, ledger = self.spec.measure, self._ledger.read()
-        for name in sorted(self._ledger.partition_labels() - set(self.gold.tokens())):
-            own = ledger.where(F.col("posting") == name)
-            deltas = own.select(*self.keys, F.col("delta").alias(measure))
-            before = deltas.limit(0) if name.endswith(INITIAL) else self.gold.read_for_update()
-            counts = add_counts(before, deltas, self.keys)
-            self.gold.replace(counts.where(F.col(measure) != 0), token=name)
+        return conform(entries.withColumn("posting", posting), self._ledger.schema)
+
+    def _catch_up(self) -> None:
+        self._ledger.recover()
+        settled = max(self._current.tokens(), default="")
+        due = sorted(name for name in self._ledger.partition_labels() if name > settled)
+        if not due:
+            return
+        entries, counted = self._ledger.read(only=due), set(self.gold.tokens())
+        for name in (name for name in due if name not in counted):
+            self._move_counts(entries.where(F.col("posting") == name), name)
+
+        entries = entries.select("*", _bucket())
+        if due[-1].endswith(INITIAL):
+            self._current.replace(entries, due[-1])
+            return
+        last = newest(*self.keys, "delta", "bucket").alias("last")
+        moved = entries.dropna(subset="change_id").groupBy("id").agg(last).select("id", "last.*")
+        stored = self._current.read_for_update(partition_values(entries, "bucket"))
+        staying = join_groups(stored, moved, ["id"], "anti")
+        self._current.replace_partitions(staying.unionByName(moved), token=due[-1])
+
+    def _move_counts(self, entries: DataFrame, posting: str) -> None:
+        measure, is_start = self.spec.measure, posting.endswith(INITIAL)
+        deltas = entries.select(*self.keys, F.col("delta").alias(measure))
+        outdated = [] if is_start else self.gold.files_holding(deltas, self.keys)
+        counts = add_counts(self.gold.read_files(outdated), deltas, self.keys)
+        if is_start:
+            self.gold.replace(counts, posting)
+        else:
+            self.gold.replace_files(counts.where(F.col(measure) != 0), outdated, posting)
 
 
 def update_gold_incrementally(

@@ -1,6 +1,6 @@
 """Merge batches of changes into the stored silver table."""
 
-from typing import Any
+import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +8,16 @@ from pyspark.sql.types import StructType
 
 from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
-from tierlake.operators.changes import (
-    SUCCESSION,
-    VERSION,
-    effective_changes,
-    in_daily_batches,
-    is_delete,
-)
+from tierlake.operators.changes import VERSION, effective_changes, in_daily_batches, is_delete
 from tierlake.operators.clean import to_silver
 from tierlake.operators.joins import join_groups
-from tierlake.session import materialise
+from tierlake.plans.changes.starts import start_token
+from tierlake.session import materialise, small_frame
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
+from tierlake.sources.partitions import partition_values
+
+ROWS_PER_FILE = 250_000
 
 
 class MergedSilver:
@@ -29,10 +27,13 @@ class MergedSilver:
     overwrite a listing nor bring it back.
     """
 
-    def __init__(self, lake: Lake, spec: DatasetSpec = LISTINGS) -> None:
-        self.spec = spec
+    def __init__(
+        self, lake: Lake, spec: DatasetSpec = LISTINGS, rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
+        self.spec, self.rows_per_file = spec, rows_per_file
         schema = StructType(list(spec.schema)).add("change_id", "long")
-        self.table = lake.table("silver", spec.name, schema, spec.partition_column)
+        table = lake.table("silver", spec.name, schema, spec.partition_column)
+        self.table = dataclasses.replace(table, sorted_by="id")
         self._versions = lake.table(
             "silver",
             f"{spec.name}_versions",
@@ -40,38 +41,38 @@ class MergedSilver:
         )
 
     def start_from(self, raw: DataFrame) -> None:
-        """Load the snapshot that the changes apply to, unless that has been done."""
+        """Load the snapshot that the changes apply to. Unless it is the last one, start afresh."""
+        token = start_token(self.table, raw)
         untouched = to_silver(raw, self.spec).withColumn("change_id", F.lit(None).cast("long"))
-        self.table.replace(untouched, token="initial")
+        self.table.replace(self._laid_out(untouched), token, rows_per_file=self.rows_per_file)
+        self._versions.replace(small_frame(raw.sparkSession, [], self._versions.schema), token)
 
     def merge(self, changes: DataFrame) -> list[str]:
-        """Merge each `batch` by rewriting the partitions it touches; return those that had news.
+        """Merge each `batch` by rewriting the files that hold its ids; return those that had news.
 
-        One scan of the stored ids plans a whole backlog. A batch's versions are recorded last: a
-        merge that stopped before that is simply run again, and one that got that far finds nothing
-        newer to apply.
+        Rows that a later batch of the backlog will change go into files of their own, so a backlog
+        rewrites any other row once at most. A batch's versions are recorded last: a merge that
+        stopped before that is simply run again, and one that got that far finds nothing newer.
         """
         details = [name for name in self.spec.fields if name != "id"]
         effective = effective_changes(changes, self._versions.read_for_update(), *details)
-        steps = materialise(to_silver(effective, self.spec, ["op", *VERSION, *SUCCESSION]), "batch")
-        touched = self._touched_partitions(steps)
-        for batch, partitions in touched.items():
+        steps = materialise(to_silver(effective, self.spec, ["op", *VERSION, "batch"]), "batch")
+        batches = sorted(partition_values(steps, "batch"))
+        for batch in batches:
             own = steps.where(F.col("batch") == batch)
-            staying = join_groups(self.table.read_for_update(partitions), own, ["id"], "anti")
-            arriving = own.where(~is_delete()).select(*staying.columns)
-            self.table.replace_partitions(staying.union(arriving), partitions)
+            later = steps.where(F.col("batch") > batch)
+            outdated = self.table.files_holding(own, ["id"])
+            staying = join_groups(self.table.read_files(outdated), own, ["id"], "anti")
+            rows = staying.union(own.where(~is_delete()).select(*staying.columns))
+            merged = self._laid_out(join_groups(rows, later, ["id"], "anti")).union(
+                self._laid_out(join_groups(rows, later, ["id"], "semi"))
+            )
+            self.table.replace_files(merged, outdated, rows_per_file=self.rows_per_file)
             self._versions.append(own)
-        return list(touched)
+        return batches
 
-    def _touched_partitions(self, steps: DataFrame) -> dict[str, list[Any]]:
-        """For each batch, in order, the partitions that it takes rows from or adds rows to."""
-        home = F.struct(self.spec.partition_column)
-        firsts = steps.where("is_first").select("id", "batch")
-        stored = join_groups(self.table.read_for_update(), firsts, ["id"]).select("batch", home)
-        comes_and_goes = F.explode(F.array_compact(F.array("batch", "next_batch")))
-        visits = stored.union(steps.select(comes_and_goes, F.when(~is_delete(), home)))
-        found = visits.toDF("batch", "home").groupBy("batch").agg(F.collect_set("home")).collect()
-        return {batch: [value for (value,) in homes] for batch, homes in sorted(found)}
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.spec.partition_column)
 
 
 def merge_changes_into_silver(

@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.functions.payloads import text_schema
 from tierlake.listings import DETAILS, FIELDS
-from tierlake.operators.snapshots import DATE, Calendar, standing_records, timeline
+from tierlake.operators.snapshots import DATE, Calendar, timeline
+from tierlake.session import materialise_measured
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 from tierlake.sources.table import Table
 
-COVERAGE_TOKEN = "through-"
-
 
 def latest_records(snapshots: DataFrame, fields: Sequence[str] = DETAILS) -> DataFrame:
     """Each id's last known record, with when and how often it was seen."""
@@ -59,33 +59,62 @@ def _versions(sightings: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def _is_valid_on(day: Column) -> Column:
+    return (F.col("valid_from") <= day) & F.coalesce(day < F.col("valid_to"), F.lit(True))
+
+
 def extend_history(snapshots: DataFrame, lake: Lake) -> DataFrame:
-    """Add the snapshots that are newer than the stored history, and return all of it.
+    """Take up the rows that the stored history has not seen, of any date, and return all of it.
 
-    A version ends when a field changes or the id misses a snapshot. The open versions take part as
-    if they were one more snapshot before the new ones; closed versions are never rewritten.
+    `snapshots` may be all rows or only those that have landed since the last call. A version ends
+    when a field changes or the id misses a snapshot. Only the ids that the new rows affect are
+    recomputed, from their stored versions, and versions that had closed before the earliest date of
+    those rows are not rewritten.
     """
-    history = history_table(lake)
-    covered = [token for token in history.tokens() if token.startswith(COVERAGE_TOKEN)]
-    if covered:
-        last_covered = date.fromisoformat(max(covered).removeprefix(COVERAGE_TOKEN))
-        snapshots = snapshots.where(F.col(DATE) > last_covered)
-    calendar, stored = Calendar(snapshots), history.read_for_update()
-    if not calendar.dates:
+    history, numbers = history_table(lake), f"id string, record_no bigint, {DATE} date"
+    taken = lake.table("silver", "listing_history_records", StructType.fromDDL(numbers), DATE)
+    earlier = taken.read_for_update(Calendar(snapshots).dates).toDF("known_id", "known", "day")
+    is_same = F.col("id").eqNullSafe(F.col("known_id")) & (F.col(DATE) == F.col("day"))
+    # Null ids form one group per date, so that a date counts even if it has no other rows.
+    news, seen = materialise_measured(
+        snapshots.groupBy("id", DATE)
+        .agg(
+            F.max_by(F.struct(*DETAILS), "record_no").alias("record"),
+            F.max("record_no").alias("record_no"),
+        )
+        .join(earlier, is_same & (F.col("record_no") <= F.col("known")), "anti"),
+        dates=F.collect_set(DATE),
+    )
+    stored = history.read_for_update()
+    if not seen["dates"]:
         return stored
 
-    is_open = F.col("valid_to").isNull()
-    carried = stored.where(is_open).select(
-        "id", F.col("valid_from").alias(DATE), F.struct(*DETAILS).alias("record")
+    since = min(seen["dates"])
+    old_dates = {day for day in map(date.fromisoformat, taken.partition_labels()) if day >= since}
+    calendar, added = Calendar({*old_dates, *seen["dates"]}), Calendar({*seen["dates"]} - old_dates)
+    is_settled = F.coalesce(F.col("valid_to") < since, F.lit(False))
+    unsettled, sighted = stored.where(~is_settled), news.drop("record_no").dropna(subset="id")
+    spanning = unsettled.where(F.exists(added.all, _is_valid_on))
+    affected = spanning.select("id").union(sighted.select("id"))
+
+    # A version that began before `since` takes part as if it were one more snapshot before that.
+    days = F.array_union(F.filter(Calendar(old_dates).all, _is_valid_on), F.array("valid_from"))
+    carried = (
+        unsettled.join(affected, "id", "semi")
+        .select("id", F.explode(days).alias(DATE), F.struct(*DETAILS).alias("record"))
+        .join(sighted, ["id", DATE], "anti")
     )
-    sightings = standing_records(snapshots, *DETAILS).unionByName(carried)
-    closed = stored.where(~is_open).groupBy("id").agg(F.max("version_no").alias("closed"))
+    sightings = sighted.unionByName(carried).withColumn("date_no", calendar.number_of(DATE))
+    closed = stored.where(is_settled).groupBy("id").agg(F.max("version_no").alias("closed"))
     versions = (
-        _versions(sightings.withColumn("date_no", calendar.number_of(DATE)), calendar)
+        _versions(sightings, calendar)
         .join(closed, "id", "left")
         .withColumn("version_no", F.col("version_no") + F.coalesce("closed", F.lit(0)))
+        .drop("closed")
+        .unionByName(unsettled.join(affected, "id", "anti"))
     )
-    history.replace_partitions(versions, [None], f"{COVERAGE_TOKEN}{calendar.dates[-1]}")
+    history.replace_partitions(versions, [None, *calendar.dates])
+    taken.append(news)
     return history.read()
 
 

@@ -12,7 +12,7 @@ from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
 from tierlake.operators.clean import to_silver
 from tierlake.operators.counts import gold_counts
-from tierlake.operators.snapshots import DATE, Calendar
+from tierlake.operators.snapshots import DATE
 from tierlake.plans.refresh.runs import sole_run
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -58,24 +58,28 @@ def backfill(
     spec: DatasetSpec = LISTINGS,
     days_per_step: int = DAYS_PER_STEP,
 ) -> BackfillResult:
-    """Build the dates from `first` to `last` that gold lacks, or with `redo` all of them.
+    """Build the dates from `first` to `last` that are missing or stale, or with `redo` all of them.
 
-    Many dates go through one Spark job. Gold is published after each such step, which is how a
-    stopped backfill knows where to go on. Other dates are never touched.
+    A date is stale if it has gained rows since it was built. Many dates go through one Spark job,
+    and each such step is noted, which is how a stopped backfill knows where to go on. Other dates
+    are never touched.
     """
     in_range = snapshots.where(F.col(DATE) >= first) if first else snapshots
     in_range = in_range.where(F.col(DATE) <= last) if last else in_range
-    dates = Calendar(in_range).dates
+    sizes = dict(in_range.groupBy(DATE).count().collect())
+    dates, progress = sorted(sizes), f"{lake.root}/_runs/backfill-{spec.name}"
     silver, gold = dated_silver(lake, spec), dated_gold(lake, spec)
     with sole_run(lake):
-        gold.recover()
-        finished = set() if redo else gold.partition_labels()
-        wanted = [day for day in dates if str(day) not in finished]
-        for start in range(0, len(wanted), days_per_step):
+        notes = lake.storage.names(progress, "*.json")
+        built = lake.storage.read_note(f"{progress}/{notes[-1]}") if notes else {}
+        wanted = [day for day in dates if redo or built.get(str(day)) != sizes[day]]
+        for number, start in enumerate(range(0, len(wanted), days_per_step), len(notes)):
             step = wanted[start : start + days_per_step]
             raw = snapshots.where(F.col(DATE).isin(step)).select("record_no", DATE, *spec.fields)
             silver.replace_partitions(to_silver(raw.distinct(), spec, keep=[DATE]))
             gold.replace_partitions(gold_counts(silver.read(only=step), spec, per=[DATE]))
+            built |= {str(day): sizes[day] for day in step}
+            lake.storage.write_note(f"{progress}/{number:09d}.json", built)
 
     missing = _days_without(dates, first, last)
     if missing:

@@ -17,7 +17,7 @@ from tierlake.sources.table import Table
 from tierlake.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
-    first_copies,
+    once_per_key,
     replay,
     start_batches,
     update_partitions,
@@ -87,8 +87,9 @@ def start_applying_changes(
         orphans.append(arrived.where(F.col("id").isNull()), batch)
         latest.upsert(arrived.where(F.col("id").isNotNull()), batch)
 
-    distinct = first_copies(changes, ["change_id"])
-    return start_batches(distinct, lake, "apply_changes", apply, trigger)
+    made_on = utc_date(F.col("changed_at"))
+    apply_new = once_per_key(apply, lake, "apply_changes", ["change_id"], made_on)
+    return start_batches(changes, lake, "apply_changes", apply_new, trigger)
 
 
 def start_live_gold(
@@ -146,8 +147,9 @@ def start_change_activity(
         .select(*keys, F.inline(both), whole.alias("whole"))
         .where(F.col("subject").isNotNull())
     )
-    new_facts = first_copies(facts, ["window_start", "op", "fact", "subject"])
-    return start_batches(new_facts, lake, "change_activity", count, trigger)
+    fact_keys = ["window_start", "op", "fact", "subject"]
+    count_new = once_per_key(count, lake, "change_activity", fact_keys, F.col("day"))
+    return start_batches(facts, lake, "change_activity", count_new, trigger)
 
 
 def stream_apply_changes(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tierlake.functions.dates import utc_date
 from tierlake.operators import crawls
+from tierlake.operators.counts import add_counts
 from tierlake.operators.crawls import CRAWL, PAGE, REQUEST
 from tierlake.operators.joins import join_groups
 from tierlake.session import materialise, materialise_measured
@@ -19,10 +20,10 @@ from tierlake.sources.table import Table
 from tierlake.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
-    first_copies,
+    once_per_key,
     replay,
     start_batches,
-    upsert,
+    update_partitions,
 )
 
 REQUEST_DDL = "feed_id bigint, run_date date, page int, attempt int"
@@ -41,7 +42,7 @@ class LandedPages:
     """
 
     def __init__(self, lake: Lake) -> None:
-        records = StructType.fromDDL(f"{REQUEST_DDL}, record struct<id: string>, batch string")
+        records = StructType.fromDDL(f"{REQUEST_DDL}, record string, batch string")
         index = StructType.fromDDL(f"{REQUEST_DDL}, batch string")
         failure = StructType.fromDDL(
             f"{REQUEST_DDL}, requested_at timestamp, status int, error string"
@@ -85,7 +86,7 @@ class LandedPages:
             .groupBy(*PAGE)
             .agg(
                 F.count("*").alias("record_count"),
-                F.count_if(F.col("record.id").isNull()).alias("null_ids"),
+                F.count_if(F.from_json("record", "id string")["id"].isNull()).alias("null_ids"),
             )
         )
         return pages.join(stored, list(PAGE), "left").fillna(0)
@@ -102,36 +103,49 @@ def start_page_ingest(
 def health_table(lake: Lake) -> Table:
     schema = StructType.fromDDL(
         "window_start timestamp, requests bigint, timeouts bigint, http_errors bigint, "
-        "retries bigint, mean_elapsed_ms double, alert boolean, day date"
+        "retries bigint, mean_elapsed_ms double, alert boolean, "
+        "timed_requests bigint, total_elapsed_ms bigint, day date"
     )
     return lake.audit("fetch_health", schema, "day")
 
 
+def health_windows(lake: Lake) -> DataFrame:
+    return health_table(lake).read_for_update().drop("timed_requests", "total_elapsed_ms", "day")
+
+
 def start_fetch_health(
     responses: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep failures and latency per sliding window in `audit/fetch_health`."""
     requests, failures = F.col("requests"), F.col("timeouts") + F.col("http_errors")
     degraded = failures > FAILURE_SHARE_FOR_ALERT * requests
-    alert = (requests >= FEWEST_REQUESTS_FOR_ALERT) & degraded
-    windows = (
-        first_copies(responses.select(*REQUEST, "requested_at", "status", "elapsed_ms"), REQUEST)
-        .groupBy(F.window("requested_at", HEALTH_WINDOW, HEALTH_SLIDE))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("status").isNull()).alias("timeouts"),
-            F.count_if(F.col("status") >= 400).alias("http_errors"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-            F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+    derived = {
+        "mean_elapsed_ms": F.try_divide("total_elapsed_ms", "timed_requests"),
+        "alert": (requests >= FEWEST_REQUESTS_FOR_ALERT) & degraded,
+    }
+
+    def add_windows(stored: DataFrame, more: DataFrame) -> DataFrame:
+        return add_counts(stored.drop(*derived), more, ["day", "window_start"]).withColumns(derived)
+
+    def count(arrived: DataFrame, batch: str) -> None:
+        start = F.window("requested_at", HEALTH_WINDOW, HEALTH_SLIDE)["start"]
+        windows = (
+            arrived.withColumn("window_start", start)
+            .groupBy("window_start", utc_date(F.col("window_start")).alias("day"))
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(F.col("status").isNull()).alias("timeouts"),
+                F.count_if(F.col("status") >= 400).alias("http_errors"),
+                F.count_if(F.col("attempt") > 1).alias("retries"),
+                F.count("elapsed_ms").alias("timed_requests"),
+                F.sum("elapsed_ms").alias("total_elapsed_ms"),
+            )
         )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumns({"alert": alert, "day": utc_date(F.col("window_start"))})
-    )
-
-    def store(updated: DataFrame, batch: str) -> None:
-        upsert(health_table(lake), updated.drop("window"), ["window_start"], batch)
+        update_partitions(health_table(lake), windows, batch, add_windows)
 
-    return start_batches(windows, lake, "fetch_health", store, trigger)
+    count_new = once_per_key(count, lake, "fetch_health", REQUEST, F.col("run_date"))
+    timings = responses.select(*REQUEST, "requested_at", "status", "elapsed_ms")
+    return start_batches(timings, lake, "fetch_health", count_new, trigger)
 
 
 def completion_table(lake: Lake) -> Table:
@@ -194,7 +208,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Stream the recorded responses through the health monitor, and return its windows."""
     lake = _replay_responses(spark, data_dir, lake_root, start_fetch_health)
-    return health_table(lake).read_for_update().drop("day")
+    return health_windows(lake)
 
 
 def stream_crawl_completion(

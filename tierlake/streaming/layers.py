@@ -18,7 +18,7 @@ from tierlake.sources.table import Table
 from tierlake.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
-    first_copies,
+    once_per_key,
     replay,
     start_batches,
     update_partitions,
@@ -44,7 +44,9 @@ def start_refining(
 
     bad_line = F.when(F.col("problem").isNotNull(), F.col("line"))
     parsed = parse_lines(lines, spec).withColumn("line", bad_line)
-    return start_batches(parsed, lake, f"refine_{spec.name}", refine, trigger)
+    name = f"refine_{spec.name}"
+    refine_new = once_per_key(refine, lake, name, ["line_id"], F.col("run_date"))
+    return start_batches(parsed, lake, name, refine_new, trigger)
 
 
 def streamed_gold(lake: Lake, spec: DatasetSpec = LISTINGS) -> Table:
@@ -77,8 +79,9 @@ def start_daily_counts(
         update_partitions(streamed_gold(lake, spec), arrived.where(~too_late), batch, add_rows)
 
     needed = dict.fromkeys(["record_no", *keys, spec.counted])
-    distinct = first_copies(snapshots.select(*needed, whole), ["record_no"])
-    return start_batches(distinct, lake, f"count_{spec.name}", count, trigger)
+    name = f"count_{spec.name}"
+    count_new = once_per_key(count, lake, name, ["record_no"], F.col(DATE))
+    return start_batches(snapshots.select(*needed, whole), lake, name, count_new, trigger)
 
 
 def stream_refine_silver(

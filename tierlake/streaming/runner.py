@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierlake.session import scratch_folder, session_settings
+from tierlake.operators.joins import join_groups
+from tierlake.session import materialise, scratch_folder
 from tierlake.sources.lake import Lake
 from tierlake.sources.partitions import label_of_folder, partition_values
 from tierlake.sources.table import Table
@@ -19,46 +20,47 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# Keys seen so far are remembered without a time limit, so state belongs on disk, not on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # A backlog is worked off in batches of this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
-COPY_SALTS = 1024
+# By default Spark skips files that are dated over a week before the newest one that it has seen.
+ANY_FILE_AGE = "100000d"
 DELIVERIES = 3
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 def follow(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear at any depth of a folder, as a stream."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let one row of each key through, however far apart its copies arrive.
+def once_per_key(
+    handle: BatchHandler, lake: Lake, name: str, keys: Sequence[str], day: Column
+) -> BatchHandler:
+    """Let `handle` see one row of each key, however far apart its copies arrive.
 
-    Streaming deduplication has no partial step, so a row that is redelivered by the million would
-    go to one task. A first pass, salted by the task that read the row, leaves few enough copies.
+    Copies must agree on their `day`. The keys seen so far are kept by day in `audit/seen_<name>`,
+    so a batch meets only those of its own days, and the stream needs no state. They are recorded
+    last: a batch that is repeated after that has had all its other writes published.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % COPY_SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def handle_new(arrived: DataFrame, batch: str) -> None:
+        dated = arrived.withColumn("key_day", day)
+        seen = lake.audit(f"seen_{name}", dated.select(*keys, "key_day").schema, "key_day")
+        known = seen.read_for_update(partition_values(dated, "key_day"))
+        new = materialise(join_groups(dated.dropDuplicates(list(keys)), known, keys, "anti"))
+        handle(new.drop("key_day"), batch)
+        seen.append(new, batch)
+
+    return handle_new
 
 
 def start_batches(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    handle: Callable[[DataFrame, str], None],
-    trigger: Trigger,
+    stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, trigger: Trigger
 ) -> StreamingQuery:
-    """Call `handle` with the new or updated rows of each batch, and a token for its writes.
+    """Call `handle` with the rows of each batch, and a token for its writes.
 
     The checkpoint is kept in the lake, with the tables that the job feeds. Spark repeats an
     unfinished batch after a restart, with the same token, and tables skip the writes that had been
@@ -71,16 +73,12 @@ def start_batches(
         batch.write.mode("overwrite").parquet(scratch)
         handle(lake.spark.read.schema(batch.schema).parquet(scratch), f"{name}-{number:09d}")
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(run_batch)
+    return (
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")
         .trigger(**trigger)
+        .start()
     )
-    # Stateful steps are not resized as they run, so they get a task per core rather than 200.
-    stores = {"spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism)}
-    with session_settings(lake.spark, STATE_ON_DISK | stores):
-        return writer.start()
 
 
 def update_partitions(
@@ -91,13 +89,6 @@ def update_partitions(
     table.replace_partitions(combine(table.read_for_update(touched), rows), touched, token)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], token: str) -> None:
-    """Store `rows` in place of the stored rows with the same keys."""
-    update_partitions(
-        table, rows, token, lambda old, new: old.join(new, list(keys), "anti").unionByName(new)
-    )
-
-
 def replay(
     rows: DataFrame,
     arrival: str,
@@ -109,7 +100,7 @@ def replay(
 
     The job runs as it would on a schedule: it is started for each delivery, resumes from its
     checkpoint, and stops when it has caught up. Replaying the same table again delivers only what
-    the job has not been given yet.
+    the job has not been given yet. One that has grown is delivered whole, and jobs drop the copies.
     """
     seconds = F.unix_seconds(F.col(arrival).cast("timestamp"))
     first, last, size = rows.agg(F.min(seconds), F.max(seconds), F.count("*")).first()
