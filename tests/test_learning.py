@@ -89,6 +89,8 @@ def test_snapshots_after_the_cutoff_change_no_risk(spark, odd_dir, lake):
     snapshots, cutoff = read_input(spark, odd_dir, "brewery_snapshots"), FIRST_DAY + timedelta(9)
     risks = delisting.backtest(snapshots, lake).collect()
     assert {row["cutoff_date"] for row in risks} == {cutoff}
+    (report,) = figures(lake, "delisting_labels")
+    assert report["dates_left_out"][str(FIRST_DAY + timedelta(3))] == "too_small"
     known_then = snapshots.where(F.col("snapshot_date") <= cutoff)
     expected = dict(delisting.delisting_risks(known_then, lake, cutoff).collect())
     assert {row["id"]: row["risk"] for row in risks} == expected

@@ -1,23 +1,18 @@
 """Tell a listing's type from the words of its name and the fields that it lacks."""
 
-import math
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import folded, is_blank, words
 from tierlake.operators.counts import total
+from tierlake.operators.joins import join_groups
 from tierlake.plans.learning import models
 from tierlake.session import materialise, materialise_measured, spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
+from tierlake.sources.storage import literal_path
 
 OPTIONAL_FIELDS = ("address_1", "longitude", "phone", "website_url")
-VOCABULARY_SIZE = 2**16
 # Rarer terms are mostly names of places, which say nothing about the type.
 FEWEST_ROWS_PER_TERM = 5
 
@@ -33,31 +28,81 @@ def terms() -> Column:
     return F.array_distinct(F.concat(name, F.array(ending, *presence)))
 
 
-def _fewest_rows_per_term(rows: int, occurrences: int) -> int:
-    """A frequency that some term reaches, and no more than the vocabulary has room for.
-
-    Cutting the vocabulary off by its size instead would choose among equally frequent terms by
-    chance.
-    """
-    fewest = max(FEWEST_ROWS_PER_TERM, math.ceil(occurrences / VOCABULARY_SIZE))
-    return min(fewest, math.ceil(rows / 2))
+def _fit(training: DataFrame, path: str) -> dict[str, int]:
+    """Save the counts of every term and type as tables, and say how many terms were too rare."""
+    pairs = training.select("label", F.explode("terms").alias("term")).groupBy("term", "label")
+    is_known = F.col("rows") >= FEWEST_ROWS_PER_TERM
+    counted, sizes = materialise_measured(
+        pairs.count()
+        .groupBy("term")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"),
+            F.sum("count").alias("rows"),
+        ),
+        terms=F.count_if(is_known),
+        rare_terms=F.count_if(~is_known),
+    )
+    vocabulary = counted.where(is_known).drop("rows")
+    vocabulary.write.parquet(f"{path}/terms")
+    uses = vocabulary.select(F.explode("counts").alias("label", "uses"))
+    (
+        uses.unionByName(training.groupBy("label").count(), allowMissingColumns=True)
+        .groupBy("label")
+        .agg(total("count").alias("rows"), (total("uses") + sizes["terms"]).alias("mass"))
+        .write.parquet(f"{path}/types")
+    )
+    return sizes
+
+
+def _predict(rows: DataFrame, path: str) -> DataFrame:
+    """Replace `terms` by the likeliest type and its probability, with add-one smoothing."""
+    read, keys = rows.sparkSession.read.parquet, rows.drop("terms").columns
+
+    def add_up(values: Column) -> Column:
+        return F.aggregate(F.sort_array(values), F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def with_cost(kind: Column) -> Column:
+        surprises = F.transform(
+            "evidence", lambda counts: F.log(kind.mass / (F.nvl(counts[kind.label], F.lit(0)) + 1))
+        )
+        cost = add_up(surprises) - F.log(kind.rows)
+        return F.struct(cost.alias("cost"), kind.label.alias("label"))
+
+    def as_struct(kind: Row) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in kind.asDict().items()))
+
+    types = F.array(*map(as_struct, read(literal_path(f"{path}/types")).collect()))
+    best = F.col("best")
+    odds = F.transform("costs", lambda rival: F.exp(best.cost - rival.cost))
+    used = rows.select(*keys, F.explode("terms").alias("term"))
+    return (
+        join_groups(used, read(literal_path(f"{path}/terms")), ["term"], "left")
+        .groupBy(*keys)
+        .agg(F.collect_list("counts").alias("evidence"))
+        .withColumn("costs", F.transform(types, with_cost))
+        .withColumn("best", F.array_min("costs"))
+        .select(
+            *keys,
+            best.label.alias("predicted_type"),
+            F.round(1 / add_up(odds), models.SCORE_DIGITS).alias("confidence"),
+        )
+    )
 
 
 def classify_types(listings: DataFrame, lake: Lake) -> DataFrame:
     """Train a naive Bayes classifier, and predict the type of all rows that it was not trained on.
 
-    Its parameters are counts, so training takes one pass and always gives the same model.
+    Its parameters are a table of counts, so the vocabulary may be of any size, and training always
+    gives the same model.
     """
     label, is_training = folded(F.col("brewery_type")), models.is_kind(models.TRAINING)
-    rows, seen = materialise_measured(
+    rows = materialise(
         listings.select(
             "record_no",
             label.alias("label"),
             terms().alias("terms"),
             models.row_kind(label, "record_no").alias("row_kind"),
-        ),
-        rows=F.count_if(is_training),
-        terms=total(F.when(is_training, F.array_size("terms"))),
+        )
     )
     training, others = rows.where(is_training), rows.where(~is_training)
     commonest = models.commonest_label(training)
@@ -65,27 +110,13 @@ def classify_types(listings: DataFrame, lake: Lake) -> DataFrame:
         unknown = {"predicted_type": F.lit("unknown"), "confidence": F.lit(0.0)}
         return others.select("record_no", "row_kind").withColumns(unknown)
 
-    fewest = _fewest_rows_per_term(seen["rows"], seen["terms"])
-    stages = [
-        StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=fewest),
-        NaiveBayes(labelCol="class"),
-    ]
     path = models.new_model_path(lake, "brewery_type")
-    Pipeline(stages=stages).fit(training).save(path)
-
-    indexer, *scoring = PipelineModel.load(path).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-    confidence = F.round(F.array_max(vector_to_array("probability")), models.SCORE_DIGITS)
-    scored = materialise(
-        PipelineModel([*scoring, naming])
-        .transform(others)
-        .select("record_no", "row_kind", "label", "predicted_type", confidence.alias("confidence"))
-    )
+    sizes = _fit(training, path)
+    scored = materialise(_predict(others, path))
     quality = models.held_out_accuracy(
         scored, accuracy=F.col("predicted_type"), baseline=F.lit(commonest)
     )
-    lake.report_figures("brewery_type_model", model=path, **quality)
+    lake.report_figures("brewery_type_model", model=path, **sizes, **quality)
     return scored.drop("label")
 
 

@@ -1,7 +1,7 @@
 """Learn from past snapshots which listings are likely to vanish within a week."""
 
 import bisect
-import statistics
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,6 +12,7 @@ from tierlake.functions.text import folded, is_blank
 from tierlake.operators.joins import join_groups
 from tierlake.operators.snapshots import DATE, Calendar, standing_records
 from tierlake.plans.learning import models
+from tierlake.plans.quality.loads import ACCEPTED, rate_snapshots
 from tierlake.session import materialise, small_frame
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -20,8 +21,6 @@ HORIZON = timedelta(days=7)
 OPTIONAL_FIELDS = ("address_1", "longitude", "phone", "website_url")
 FEATURES = ("kind", *(f"lacks_{field}" for field in OPTIONAL_FIELDS))
 PENALTY = 0.0002
-# A snapshot below this share of the usual size was cut short, and absence from it means nothing.
-SMALLEST_TRUSTED_SHARE = 0.9
 RESULT_SCHEMA = "id string, cutoff_date date, delisted boolean, risk double"
 
 
@@ -32,14 +31,12 @@ def sightings(snapshots: DataFrame) -> DataFrame:
     return standing_records(snapshots, kind, *gaps).select("id", DATE, "record.*")
 
 
-def training_examples(seen: DataFrame) -> DataFrame:
+def training_examples(seen: DataFrame, verdicts: Mapping[date, str]) -> DataFrame:
     """Label each sighting by whether its id is missing from the first sound snapshot a week on."""
-    sizes = dict(seen.groupBy(DATE).count().collect())
-    usual = statistics.median(sizes.values()) if sizes else 0
-    trusted = sorted(day for day, size in sizes.items() if size >= SMALLEST_TRUSTED_SHARE * usual)
+    trusted = sorted(day for day, verdict in verdicts.items() if verdict == ACCEPTED)
     outcome_dates = [
         (day, trusted[at])
-        for day in sizes
+        for day in verdicts
         if (at := bisect.bisect_left(trusted, day + HORIZON)) < len(trusted)
     ]
     follow_ups = small_frame(seen.sparkSession, outcome_dates, f"{DATE} date, outcome_date date")
@@ -52,10 +49,18 @@ def training_examples(seen: DataFrame) -> DataFrame:
 
 
 def delisting_risks(snapshots: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
-    """The `risk` of each id that is listed on `cutoff`, learned from the snapshots up to then."""
-    seen = materialise(sightings(snapshots.where(F.col(DATE) <= cutoff)))
+    """The `risk` of each id that is listed on `cutoff`, learned from the snapshots up to then.
+
+    Absence from a snapshot that the publication gate refuses means nothing, so the next accepted
+    one gives the outcome instead. `audit/delisting_labels` names those dates with their verdicts.
+    """
+    known = snapshots.where(F.col(DATE) <= cutoff)
+    verdicts = {day: verdict for day, _, _, verdict, _ in rate_snapshots(known)}
+    refused = {str(day): verdict for day, verdict in verdicts.items() if verdict != ACCEPTED}
+    lake.report_figures("delisting_labels", dates_left_out=refused)
+    seen = materialise(sightings(known))
     path = models.new_model_path(lake, "delisting")
-    models.fit_logistic(training_examples(seen), FEATURES, path, PENALTY)
+    models.fit_logistic(training_examples(seen, verdicts), FEATURES, path, PENALTY)
     return models.with_chance(seen.where(F.col(DATE) == cutoff), path, "risk").select("id", "risk")
 
 

@@ -41,17 +41,19 @@ def snapshot_verdicts(sizes: Iterable[tuple[date, int, int]]) -> Iterator[tuple]
         yield day, rows, null_ids, verdict, serving_date
 
 
-def gate_snapshots(snapshots: DataFrame, lake: Lake) -> DataFrame:
-    """Publish the accepted dates to silver, hold the others apart, and return the verdicts.
-
-    Each verdict depends on the one before, so they are made in a loop over one row per day.
-    """
+def rate_snapshots(snapshots: DataFrame) -> list[tuple]:
+    """The verdicts. Each depends on the one before, so they are made in a loop over the days."""
     sizes = (
         distinct_records(snapshots, F.col("id").isNull().alias("lacks_id"))
         .groupBy(DATE)
         .agg(F.count("*"), F.count_if("lacks_id"))
     )
-    rated = list(snapshot_verdicts(map(tuple, sizes.collect())))
+    return list(snapshot_verdicts(map(tuple, sizes.collect())))
+
+
+def gate_snapshots(snapshots: DataFrame, lake: Lake) -> DataFrame:
+    """Publish the accepted dates to silver, hold the others apart, and return the verdicts."""
+    rated = rate_snapshots(snapshots)
     verdicts = small_frame(lake.spark, rated, VERDICT_SCHEMA)
     is_accepted = F.col(DATE).isin([day for day, _, _, verdict, _ in rated if verdict == ACCEPTED])
 
