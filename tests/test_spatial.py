@@ -12,6 +12,7 @@ from tests.comparison import bag, difference, run_sql
 from tests.odd_tables import FIELD_TYPES
 from tierlake.functions.geo import EARTH_RADIUS_KM
 from tierlake.listings import located
+from tierlake.operators import cells
 from tierlake.operators.cells import Crowding
 from tierlake.operators.density import density_clusters
 from tierlake.operators.neighbours import nearest_neighbours
@@ -61,6 +62,24 @@ def test_competitor_counts_are_exact_in_a_crowd(points, crowded_dir):
     assert difference(found, run_sql(crowded_dir, sql.NEARBY_COMPETITORS)) is None
 
 
+def test_ids_that_are_also_listed_far_away_cost_no_more_than_others(spark, monkeypatch):
+    stored, store = [], cells.materialise_measured
+
+    def recorded(*arguments, **metrics):
+        stored.append(store(*arguments, **metrics))
+        return stored[-1]
+
+    monkeypatch.setattr(cells, "materialise_measured", recorded)
+    rows = [
+        {"id": str(number), "latitude": f"{town}.{number:06}", "longitude": "10"}
+        for number in range(300)
+        for town in (45, -20)
+    ]
+    found = competitors(located(listings(spark, rows)), 1.0)
+    assert bag(found.select("competitors")) == {(299,): len(rows)}
+    assert sum(visits.count() for visits, _ in stored) <= 8 * len(rows)
+
+
 def test_districts_are_exact_in_a_crowd(points, crowded_dir):
     found = density_clusters(points, "record_no", 0.5, 4, Crowding(targets=2, pairs=0))
     districts = found.withColumnRenamed("cluster", "district_no").toArrow()

@@ -172,10 +172,35 @@ class _CountingSearch(CellSearch):
         return visits.withColumn("settled", F.col("farthest") <= F.col("reach"))
 
 
-def _weighted_targets(members: DataFrame, by: Sequence[str]) -> DataFrame:
+def _split_far_apart(placed: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
+    """Make separate members of those positions of a member that no probe can reach together.
+
+    Positions are put into slabs of over twice the reach along each axis. An empty slab between two
+    of them separates them. The Earth has few such slabs, however many positions a member has.
+    """
+    slabs = {axis: cell_index(F.col(f"target_{axis}"), 2 * reach + TIE_MARGIN_KM) for axis in AXES}
+
+    def run_starts(taken: Column) -> Column:
+        return F.array_except(taken, F.transform(taken, lambda slab: slab + 1))
+
+    def own_run(axis: str) -> Column:
+        return F.array_max(F.filter(f"runs_{axis}", lambda start: start <= slabs[axis])).alias(axis)
+
+    runs = (
+        placed.groupBy(*by, "member")
+        .agg(*(run_starts(F.collect_set(slabs[axis])).alias(f"runs_{axis}") for axis in AXES))
+        .where(F.greatest(*(F.size(f"runs_{axis}") for axis in AXES)) > 1)
+    )
+    located = join_groups(placed, runs, [*by, "member"], "left")
+    part = F.struct("member", *map(own_run, AXES))
+    return located.withColumn("member", part).select(placed.columns)
+
+
+def _weighted_targets(members: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     """Merge the members with a single position by place; weigh any other at one of its places."""
     place = [f"target_{axis}" for axis in AXES]
     placed = as_targets(members).select(*by, "member", *place).distinct()
+    placed = materialise(_split_far_apart(placed, by, reach))
     extent = F.struct(
         *(F.min(f"target_{axis}").alias(f"from_{axis}") for axis in AXES),
         *(F.max(f"target_{axis}").alias(f"to_{axis}") for axis in AXES),
@@ -209,7 +234,7 @@ def count_distinct_within(
     keys = [*POSITION, *by]
     settled, pairs = _CountingSearch(by, crowding).run_within(
         as_probes(places.select(*keys).distinct()),
-        materialise(_weighted_targets(members, by)),
+        materialise(_weighted_targets(members, by, chord_km(radius_km))),
         chord_km(radius_km),
     )
     return (
