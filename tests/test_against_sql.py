@@ -27,6 +27,10 @@ SQL = {
     "refine_with_quarantine": refresh_sql.LINE_OUTCOMES,
     "lookup_by_location": refresh_sql.MICROBREWERIES_IN_CHOSEN_STATES,
     "refresh_other_dataset": refresh_sql.ORDER_COUNTS,
+    "refine_bronze_arrays": refresh_sql.SILVER_FROM_ARRAYS,
+    "evolve_silver_schema": refresh_sql.EVOLVED_SILVER,
+    "replay_quarantine": refresh_sql.REPLAYED_LINES,
+    "expire_old_snapshots": refresh_sql.SNAPSHOT_RETENTION,
     "refresh_stage_counts": crawls_sql.RUN_LEDGER,
     "fetch_pages_with_retry": crawls_sql.PAGE_OUTCOMES,
     "list_missing_page_urls": crawls_sql.MISSING_PAGES,

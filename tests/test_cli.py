@@ -10,6 +10,8 @@ from tests.comparison import bag
 from tierlake import LISTINGS, catalog
 from tierlake.cli import main
 from tierlake.operators.clean import to_silver
+from tierlake.plans.refresh.runs import LakeBusy, sole_run
+from tierlake.sources.objects import ObjectStore
 
 
 @pytest.fixture
@@ -80,6 +82,24 @@ def test_a_job_stores_its_result(run, odd_dir):
     assert run("job", "profile_fields", "--data", odd_dir)["rows"] == 16
 
 
+def test_a_job_holds_the_lake_also_for_its_own_runs(run, lake, odd_dir):
+    with sole_run(lake), pytest.raises(LakeBusy):
+        run("job", "lookup_by_location", "--data", odd_dir)
+    assert run("job", "refresh_other_dataset", "--data", odd_dir)["rows"] > 0
+
+
+def test_an_array_in_bronze_is_refined_looked_up_and_catalogued(run, lake, tmp_path):
+    records = [{"id": "a", "city": "Elm"}, {"id": "b"}, {"id": "c", "state_province": "Tavu"}]
+    store = ObjectStore(lake.storage.root_uri)
+    store.put("bronze/raw/all.json", json.dumps(records, indent=2).encode())
+    store.put("bronze/raw/lone.json", b"{}")
+    rows = {"bronze": 3, "silver": 3, "gold": 3}
+    assert run("rebuild", status=3) == rows | {"refused_files": 1}
+    assert run("rebuild", "--path", "raw/all.json") == rows | {"refused_files": 0}
+    assert run("lookup", "UNKNOWN", "--where", "city", "Elm", "--out", tmp_path / "a")["rows"] == 1
+    assert run("inventory", "--out", tmp_path / "b")["rows"] == 4
+
+
 def test_every_job_is_listed_and_documented(capsys):
     main(["jobs"])
     listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]

@@ -9,19 +9,25 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierlake import catalog
 from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
 from tierlake.plans.changes.incremental import IncrementalGold
 from tierlake.plans.crawls.ingest import ingest, last_failures, snapshot_records
+from tierlake.plans.objects.inventory import take_inventory
 from tierlake.plans.quality.layers import reconcile
 from tierlake.plans.refresh import daily
+from tierlake.plans.refresh.arrays import refresh_from_arrays
 from tierlake.plans.refresh.backfill import backfill
 from tierlake.plans.refresh.compaction import ROWS_PER_FILE, compact
+from tierlake.plans.refresh.evolution import append_evolving, joining_dates
+from tierlake.plans.refresh.quarantine import release_repaired
 from tierlake.plans.refresh.refine import refine
-from tierlake.plans.refresh.runs import Run, sole_run
-from tierlake.plans.refresh.summarise import summarise
+from tierlake.plans.refresh.retention import DAYS_TO_KEEP, EXPIRED, expire_snapshots
+from tierlake.plans.refresh.runs import Run, sole_run, sole_series
+from tierlake.plans.refresh.summarise import look_up, summarise
 from tierlake.session import build_session, small_frame
 from tierlake.sources.inputs import RAW_SCHEMAS
 from tierlake.sources.lake import Lake
@@ -32,7 +38,7 @@ from tierlake.streaming.runner import UNTIL_CAUGHT_UP, follow
 Figures = dict[str, Any]
 
 # A command that finishes with one of these figures above 0 tells its scheduler by its exit status.
-PROBLEMS = ("failed_crawls", "mismatches")
+PROBLEMS = ("failed_crawls", "mismatches", "refused_files")
 FINISHED_WITH_PROBLEMS = 3
 
 # Each stream, and the raw table whose rows it takes.
@@ -92,6 +98,44 @@ def run_refine(lake: Lake, options: Namespace) -> Figures:
     return {"rows_written": rows}
 
 
+def run_rebuild(lake: Lake, options: Namespace) -> Figures:
+    """Replace silver and gold from the JSON arrays that lie in bronze, whoever wrote them."""
+    return refresh_from_arrays(lake, options.path, _spec(options))
+
+
+def run_replay(lake: Lake, options: Namespace) -> Figures:
+    """Repair the quarantined lines, and move those that then pass into silver."""
+    return {"released_lines": release_repaired(lake, _spec(options)).where("released").count()}
+
+
+def run_evolve(lake: Lake, options: Namespace) -> Figures:
+    """Append raw lines to a silver table that gains the approved columns as they appear."""
+    lines, additions = lake.spark.read.parquet(options.lines), StructType.fromDDL(options.approve)
+    return {"joined": joining_dates(append_evolving(lines, lake, additions, _spec(options)))}
+
+
+def run_expire(lake: Lake, options: Namespace) -> Figures:
+    """Thin out dated silver to the recent days and one day of each older week."""
+    verdicts = expire_snapshots(lake, options.days, _spec(options))
+    return {EXPIRED: [day for day, verdict in verdicts.items() if verdict == EXPIRED]}
+
+
+def run_lookup(lake: Lake, options: Namespace) -> Figures:
+    """Copy some partitions' matching silver rows to a new folder. The lake is only read."""
+    found = look_up(lake.silver(_spec(options)), options.partition, dict(options.where))
+    return _export(found, options.out)
+
+
+def run_inventory(lake: Lake, options: Namespace) -> Figures:
+    """List the lake's tables and objects in a new folder. The lake is only read."""
+    return _export(take_inventory(lake), options.out)
+
+
+def _export(rows: DataFrame, folder: str) -> Figures:
+    rows.write.parquet(folder)
+    return {"rows": rows.sparkSession.read.parquet(folder).count(), "stored_in": folder}
+
+
 def run_summarise(lake: Lake, options: Namespace) -> Figures:
     """Replace gold from silver."""
     with sole_run(lake):
@@ -137,7 +181,8 @@ def run_job(lake: Lake, options: Namespace) -> Figures:
     """Run a job on the raw tables of a folder, and store its result in gold under its name."""
     job = catalog.jobs()[options.name]
     place = {"lake_root": lake.root} if catalog.uses_lake(job) else {}
-    saved = lake.save("gold", options.name, job(lake.spark, options.data, **place))
+    with sole_series(lake):
+        saved = lake.save("gold", options.name, job(lake.spark, options.data, **place))
     return {"rows": saved.rows, "stored_in": saved.table.path}
 
 
@@ -177,6 +222,19 @@ def build_parser() -> ArgumentParser:
     command(run_refine).add_argument("--lenient", action="store_true", help="null for bad values")
     command(run_summarise)
     command(run_reconcile)
+    command(run_rebuild).add_argument("--path", help="one file or folder in bronze")
+    command(run_replay)
+    command(run_expire).add_argument("--days", type=int, default=DAYS_TO_KEEP, help="to keep whole")
+    command(run_inventory, spec=False).add_argument("--out", required=True, metavar="FOLDER")
+
+    evolution = command(run_evolve)
+    evolution.add_argument("--lines", required=True, metavar="PATH")
+    evolution.add_argument("--approve", required=True, metavar="DDL", help="e.g. 'taps int'")
+
+    lookup = command(run_lookup)
+    lookup.add_argument("partition", nargs="+", help="the states, or other partition values")
+    lookup.add_argument("--where", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
+    lookup.add_argument("--out", required=True, metavar="FOLDER")
 
     dated = command(run_backfill)
     dated.add_argument("--snapshots", required=True, metavar="PATH")

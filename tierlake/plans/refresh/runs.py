@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from tierlake.sources.lake import Lake
@@ -13,6 +14,7 @@ from tierlake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 LEASE_SECONDS = 300.0
+_LENT_LAKE: ContextVar[str | None] = ContextVar("lent_lake", default=None)
 
 
 class LakeBusy(RuntimeError):
@@ -35,6 +37,9 @@ def sole_run(lake: Lake, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]
     A run files its claim first and then looks for others, so two can never both go ahead. It renews
     the claim while it lives; the claim of a run that was killed lapses after `lease_seconds`.
     """
+    if _LENT_LAKE.get() == lake.root:
+        yield
+        return
     storage, claims, own = lake.storage, f"{lake.root}/_claims", uuid.uuid4().hex
     claim, finished = f"{claims}/held/{own}", threading.Event()
 
@@ -57,6 +62,17 @@ def sole_run(lake: Lake, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]
         storage.rename(claim, f"{claims}/released/{own}")
 
 
+@contextmanager
+def sole_series(lake: Lake) -> Iterator[None]:
+    """Hold the lake for a block whose own runs, one after the other, need no claim of their own."""
+    with sole_run(lake):
+        lent = _LENT_LAKE.set(lake.root)
+        try:
+            yield
+        finally:
+            _LENT_LAKE.reset(lent)
+
+
 def _with_retries(lake: Lake, run: Run, name: str, stage: Callable[[], int]) -> int:
     attempt = 1
     while True:

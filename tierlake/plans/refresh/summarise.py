@@ -1,6 +1,6 @@
 """Silver to gold, and lookups in silver."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +12,7 @@ from tierlake.operators.clean import to_silver
 from tierlake.operators.counts import gold_counts, sort_by_measure, total
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
+from tierlake.sources.table import Table
 
 LOOKUP_STATES = ("Marrowvale", UNKNOWN_STATE, "01", "Haut/Bas Orlé")
 LOOKUP_FIELDS = ("id", "name", "brewery_type", "city", STATE, "country", "longitude", "latitude")
@@ -45,6 +46,14 @@ def count_by_type_and_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_by_measure(gold_counts(silver, LISTINGS), LISTINGS.measure, LISTINGS.group_keys)
 
 
+def look_up(table: Table, partitions: Collection[str], equal: Mapping[str, str]) -> DataFrame:
+    """The rows with given values in some columns, from the files of a few partitions alone."""
+    rows = table.read(only=partitions)
+    for name, value in equal.items():
+        rows = rows.where(F.col(name) == value)
+    return rows
+
+
 def lookup_by_location(
     spark: SparkSession,
     data_dir: str,
@@ -52,8 +61,8 @@ def lookup_by_location(
     states: Collection[str] = LOOKUP_STATES,
     brewery_type: str = "micro",
 ) -> DataFrame:
-    """Store the directory as silver, and find one type's listings in a few states' files."""
+    """Store the numbered directory by state, and find one type in a few states' files."""
     silver = to_silver(read_input(spark, data_dir, "breweries"), LISTINGS, keep=["record_no"])
-    stored = Lake(spark, lake_root).save("silver", LISTINGS.name, silver, STATE).table
-    found = stored.read(only=states).where(F.col("brewery_type") == brewery_type)
+    stored = Lake(spark, lake_root).save("silver", "numbered_listings", silver, STATE).table
+    found = look_up(stored, states, {"brewery_type": brewery_type})
     return found.select("record_no", *LOOKUP_FIELDS)
