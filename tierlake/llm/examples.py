@@ -31,5 +31,5 @@ def describe(docs: DataFrame, drawn: DataFrame, features: Column) -> DataFrame:
     Of several texts under one id, the one that hashes lowest is used.
     """
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    described = examples.withColumns({"features": features, "tie": F.xxhash64("text")})
-    return described.groupBy(*drawn.columns).agg(F.min_by("features", "tie").alias("features"))
+    texts = examples.groupBy(*drawn.columns).agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    return texts.select(*drawn.columns, features.alias("features"))
