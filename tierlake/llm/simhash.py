@@ -18,6 +18,8 @@ from tierlake.session import materialise, materialise_measured
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+# Up to this many documents are dropped by broadcasting their ids instead of shuffling the texts.
+BROADCAST_IDS = 1 << 21
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -87,17 +89,17 @@ def drop_near_duplicates(
     heads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(heads).alias("stays"))
     shared = F.col("rows") > 1
-    staying, seen = materialise_measured(ids.where("stays"), shared=F.count_if(shared))
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        name = spare_name(docs, "chosen")
-        same_id = F.col("doc_id").eqNullSafe(F.col(name))
-        return docs.join(chosen.select(F.col("doc_id").alias(name)), same_id, "left_semi")
-
-    kept = rows_of(staying.where(~shared))
+    exceptions, seen = materialise_measured(
+        ids.where(shared | ~F.col("stays")), ids=F.count("*"), shared=F.count_if(shared)
+    )
+    name = spare_name(docs, "chosen")
+    listed = exceptions.select(F.col("doc_id").alias(name))
+    listed = F.broadcast(listed) if seen["ids"] <= BROADCAST_IDS else listed
+    is_listed = F.col("doc_id").eqNullSafe(F.col(name))
+    kept = docs.join(listed, is_listed, "left_anti")
     if not seen["shared"]:
         return kept
-    rivals = rows_of(staying.where(shared)).select(
+    rivals = docs.join(listed, is_listed, "left_semi").select(
         "doc_id", simhash(shingle_words).alias("fingerprint"), F.struct("*").alias("row")
     )
     winners = (
