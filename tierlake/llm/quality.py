@@ -119,14 +119,22 @@ def fit_quality(
     """
     drawn = draw(in_corpus(binary_labels(labels, "quality"), docs), max_examples)
     examples = describe(docs, drawn, map_texts(_listed_counts, "array<float>")).toArrow()
-    examples = examples.sort_by("doc_id")
-    counts = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
-    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _unit(np.sqrt(counts) * idf.astype(np.float32))
-    _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    axes = directions[:, ::-1][:, : min(dimensions, len(counts))].copy()
-    votes = examples["label"].to_numpy().astype(np.float64)
-    return QualityModel(idf, axes, _unit(weighted @ axes), votes, neighbours)
+    return _fit_examples(examples, dimensions, neighbours)
+
+
+def _fit_examples(examples: pa.Table, dimensions: int, neighbours: int) -> QualityModel:
+    order = np.argsort(examples["doc_id"].to_numpy())
+    rows = [row.values.to_numpy() for row in examples["features"]]
+    # One matrix goes from counts to unit vectors in place, which spares the application's memory.
+    matrix = np.array([rows[place] for place in order], np.float32).reshape(-1, TERMS)
+    idf = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))
+    np.sqrt(matrix, out=matrix)
+    matrix *= idf
+    matrix /= np.sqrt(np.maximum(np.vecdot(matrix, matrix), 1e-12))[:, None]
+    _, directions = np.linalg.eigh((matrix.T @ matrix).astype(np.float64))
+    axes = directions[:, ::-1][:, : min(dimensions, len(matrix))].astype(np.float32)
+    votes = examples["label"].to_numpy()[order].astype(np.float64)
+    return QualityModel(idf, axes, _unit((matrix @ axes).astype(np.float64)), votes, neighbours)
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
