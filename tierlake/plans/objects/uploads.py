@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,9 @@ class Delivery:
 
     def decode(self, formats: Sequence[str], schema: StructType) -> Decoded:
         """The typed records of the readable files, and every file with its `problem`."""
-        decoded = [read_objects(self.lake, self._folders, name, schema) for name in formats]
+        read = partial(read_objects, self.lake, self._folders, schema=schema)
+        with ThreadPoolExecutor() as pool:
+            decoded = list(pool.map(read, formats))
         return Decoded(*(_with_origin(union_batches(*parts)) for parts in zip(*decoded)))
 
     def records(self, formats: Sequence[str], schema: StructType) -> DataFrame:
