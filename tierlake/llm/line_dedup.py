@@ -2,23 +2,29 @@
 
 Occurrences are first reduced to distinct lines, and those to distinct fingerprints, so a line that
 a third of all documents have is one row in the search. Only lines with a near fingerprint have
-their text fetched. Each is compared with one likely partner, which gathers a family of variants in
+their text fetched. Each is compared with a few partners, which gathers a family of variants in
 linear time. Then only the pairs that could still join two groups are compared, so no link is lost.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.frames import attach, bind
-from tierlake.llm.pigeonhole import BUCKET_SIZE, are_near, near_buckets, simhash_of
+from tierlake.llm.pigeonhole import BUCKET_SIZE, are_near, near_buckets, simhash_rows
+from tierlake.llm.similarity import edit_similar
 from tierlake.operators.graphs import connected_components
-from tierlake.operators.joins import join_groups
-from tierlake.session import materialise
+from tierlake.operators.joins import join_groups, without_copies
+from tierlake.session import materialise, materialise_measured
 
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
-WORD = r"[\p{L}\p{M}\p{N}]+"
-ALIGNED_CHARACTERS = 256
+# Up to this many lines are looked up by broadcasting their places instead of shuffling the texts.
+BROADCAST_LINES = 1 << 18
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+# Runs of word characters and spaces. Java matches a plain list much faster than Unicode classes.
+WORDS_AND_SPACES = f"(?:[{string.ascii_lowercase} ]++|{WORD_CHARACTER})++"
 LINE = ["fingerprint", "digest"]
 
 
@@ -28,42 +34,27 @@ def _document() -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
-
-
-def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether 1 - Levenshtein distance / longer length is `min_similarity` or more.
-
-    The distance is quadratic to compute. The sum over short aligned stretches is never below it and
-    takes linear time, so that is tried first, and settles nearly all long lines that are similar.
-    """
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9)
-    stretches = F.greatest(F.ceil(longer / ALIGNED_CHARACTERS), F.lit(1))
-
-    def cut(text: Column) -> Column:
-        size = F.greatest(F.ceil(F.length(text) / stretches), F.lit(1))
-        return F.regexp_extract_all(text, F.format_string("(?s).{1,%d}", size), 0)
-
-    costs = F.zip_with(
-        cut(one), cut(other), lambda a, b: F.levenshtein(F.nvl(a, F.lit("")), F.nvl(b, F.lit("")))
-    )
-    return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(F.aggregate(costs, F.lit(0), lambda total, cost: total + cost) <= allowed, True)
-        .otherwise((stretches > 1) & (F.levenshtein(one, other) <= allowed))
-    )
+    runs = F.regexp_extract_all(F.lower(line), F.lit(WORDS_AND_SPACES), 0)
+    return F.array_remove(F.split(F.concat_ws(" ", runs), " "), "")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The `place` of every line that has words, with their `fingerprint` and exact `digest`."""
     numbered = F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
-    lines = docs.select(_document().alias("document"), "text").select("document", numbered)
-    worded = lines.where(F.col("line").rlike(WORD)).select(
-        F.struct("document", "number").alias("place"), _words(F.col("line")).alias("words")
+    lines = (
+        docs.select(_document().alias("document"), "text")
+        .select("document.*", numbered)
+        .where(F.col("line").rlike(WORD_CHARACTER))
+        .withColumn("line", _words(F.col("line")))
+        .withColumn("digest", F.xxhash64("line"))
     )
-    fingerprint = simhash_of(F.col("words")).alias("fingerprint")
-    return worded.select("place", fingerprint, F.xxhash64("words").alias("digest"))
+    place = F.struct(F.struct("doc_id", "tie").alias("document"), "number")
+    return simhash_rows(lines, "line").select(place.alias("place"), *LINE)
+
+
+def _per_document(lines: DataFrame, place: str, value: Column) -> DataFrame:
+    """Each `document` with the sorted list of `value` for its `own` lines."""
+    return lines.groupBy(f"{place}.document").agg(F.sort_array(F.collect_list(value)).alias("own"))
 
 
 def _fetch(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,24 +64,32 @@ def _fetch(docs: DataFrame, lines: DataFrame) -> DataFrame:
         words = _words(F.col("all")[line["first"]["number"]])
         return line.withField("text", F.array_join(words, " "))
 
-    own = F.collect_list(F.struct(*LINE, "first")).alias("own")
-    wanted = lines.groupBy("first.document").agg(own)
+    wanted, seen = materialise_measured(
+        _per_document(lines, "first", F.struct(*LINE, "first")), lines=F.sum(F.size("own"))
+    )
+    wanted = F.broadcast(wanted) if (seen["lines"] or 0) <= BROADCAST_LINES else wanted
     texts = docs.select(_document().alias("document"), "text").join(wanted, "document")
     split = texts.select("own", F.explode_outer(F.array(F.split("text", "\n"))).alias("all"))
-    distinct = split.select(F.inline_outer(F.transform("own", with_text))).dropDuplicates(LINE)
-    return distinct.withColumn("line", F.monotonically_increasing_id())
+    found = split.select(F.inline_outer(F.transform("own", with_text)))
+    return found.withColumn("line", F.monotonically_increasing_id())
 
 
 def _likely_pairs(lines: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
-    """Each line with the first line of its fingerprint, and that with one of a near fingerprint."""
+    """Each line with the first of its fingerprint, and that with a near one from each bucket.
+
+    The partners are drawn by lot. A few random links per member connect a dense family, which links
+    to the smallest neighbours would leave in pieces.
+    """
     buckets = members.groupBy("bucket").agg(F.collect_list("fingerprint").alias("prints"))
 
     def with_partner(own: Column) -> Column:
         near = F.filter("prints", lambda other: (other != own) & are_near(own, other, max_distance))
-        return F.struct(own.alias("fingerprint"), F.array_min(near).alias("partner"))
+        lots = F.transform(
+            near, lambda other: F.struct(F.xxhash64("bucket", own, other), other.alias("partner"))
+        )
+        return F.struct(own.alias("fingerprint"), F.array_min(lots)["partner"].alias("partner"))
 
-    offers = buckets.select(F.inline_outer(F.transform("prints", with_partner)))
-    partners = offers.groupBy("fingerprint").agg(F.min("partner").alias("partner"))
+    partners = buckets.select(F.inline_outer(F.transform("prints", with_partner)))
     heads = lines.groupBy("fingerprint").agg(F.min("line").alias("head"))
     within = join_groups(lines, heads, ["fingerprint"]).select("line", "head")
     led = partners.join(heads, "fingerprint")
@@ -129,16 +128,10 @@ def _merge(
     return materialise(renamed.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
 
 
-def _keepers(
-    docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float, bucket_size: int
+def _group_firsts(
+    candidates: DataFrame, members: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
-    """For each distinct line that may have variants, the `first` place of its whole group."""
-    prints = materialise(lines.groupBy("fingerprint").count())
-    members = materialise(near_buckets(prints, max_distance, bucket_size))
-    suspects = members.select("fingerprint").union(prints.where("count > 1").select("fingerprint"))
-    candidates = join_groups(lines, suspects.distinct(), ["fingerprint"], "left_semi")
-    candidates = materialise(_fetch(docs, candidates))
-
+    """For each candidate line, the `first` place of its whole group."""
     grouped = candidates.select("line", "fingerprint", F.col("line").alias("group"))
     for propose in (_likely_pairs, _open_pairs):
         pairs = propose(grouped, members, max_distance)
@@ -148,6 +141,28 @@ def _keepers(
     return join_groups(placed.drop("first"), firsts, ["group"]).select(*LINE, "first")
 
 
+def _surplus(
+    docs: DataFrame, max_distance: int, min_similarity: float, bucket_size: int
+) -> DataFrame:
+    """The `place` of every occurrence that is not the first of its group."""
+    occurrences = materialise(_occurrences(docs))
+    varies = (F.min("digest") != F.max("digest")).alias("varies")
+    recurs = (F.count("*") > 1).alias("recurs")
+    prints = materialise(occurrences.groupBy("fingerprint").agg(recurs, varies))
+    members = materialise(near_buckets(prints, max_distance, bucket_size))
+
+    def near_or(flag: str, rows: DataFrame) -> DataFrame:
+        chosen = members.select("fingerprint").union(prints.where(flag).select("fingerprint"))
+        return join_groups(rows, chosen.distinct(), ["fingerprint"], "left_semi")
+
+    shared = materialise(near_or("recurs", occurrences))
+    lines = materialise(shared.groupBy(*LINE).agg(F.min("place").alias("first")))
+    candidates = materialise(_fetch(docs, near_or("varies", lines)))
+    firsts = lines.union(_group_firsts(candidates, members, max_distance, min_similarity))
+    keepers = firsts.groupBy(*LINE).agg(F.min("first").alias("keeper"))
+    return join_groups(shared, keepers, LINE).where(F.col("place") != F.col("keeper"))
+
+
 def dedup_lines(
     docs: DataFrame,
     max_distance: int = MAX_DISTANCE,
@@ -165,16 +180,9 @@ def dedup_lines(
     Lines without words always stay, so null and empty texts are unchanged. No row is dropped, even
     if nothing of it is left. Rows equal in id and text are one document, and get equal results.
     """
-    occurrences = materialise(_occurrences(docs))
-    lines = materialise(
-        occurrences.groupBy(*LINE).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    )
-    keepers = _keepers(docs, lines, max_distance, min_similarity, bucket_size)
-    keepers = keepers.union(lines.where("copies > 1").select(*LINE, "first"))
-    keepers = keepers.groupBy(*LINE).agg(F.min("first").alias("keeper"))
-    surplus = join_groups(occurrences, keepers, LINE).where(F.col("place") != F.col("keeper"))
-    numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
-    removals = materialise(surplus.groupBy("place.document").agg(numbers))
+    texts = without_copies(docs.select("doc_id", "text"), ["doc_id"], also=["text"])
+    surplus = _surplus(texts, max_distance, min_similarity, bucket_size)
+    removals = materialise(_per_document(surplus, "place", F.col("place.number")))
 
     def without(removed: Column) -> dict[str, Column]:
         def remainder(parts: Column) -> Column:

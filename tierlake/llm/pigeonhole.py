@@ -16,41 +16,49 @@ from tierlake.session import materialise, materialise_measured
 
 BITS = 64
 BUCKET_SIZE = 512
+COUNTER_BITS = 16
+# The top bits of the three lower counters in a long. The sign serves the highest.
+_LENDERS = 0x0000_8000_8000_8000
 
 
 def _long(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def _majority(hashes: Column, counter_bits: int) -> Column:
-    """The bits that are set in over half of fewer than 2 ** `counter_bits` hashes.
+def _majority(hashes: Column) -> Column:
+    """The bits that are set in over half of any number of hashes, counted one bit at a time."""
 
-    One long holds the counters of every `counter_bits`-th bit. They start so that their top bits
-    turn on at a majority; the sign is flipped meanwhile, so that the highest cannot overflow.
-    """
-    ones, sign = _long(sum(1 << bit for bit in range(0, BITS, counter_bits))), _long(-1 << BITS - 1)
-    start = (_long((1 << counter_bits - 1) - 1) - F.shiftright(F.size(hashes), 1)) * ones
-
-    def verdicts(offset: int) -> Column:
-        counters = F.aggregate(
-            hashes,
-            start.bitwiseXOR(sign),
-            lambda total, value: total + F.shiftright(value, offset).bitwiseAND(ones),
-        )
-        tops = F.shiftrightunsigned(counters.bitwiseXOR(sign), counter_bits - 1)
-        return F.shiftleft(tops.bitwiseAND(ones), offset)
+    def with_bit(bits: Column, bit: Column) -> Column:
+        votes = F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
+        return F.shiftleft(bits, 1).bitwiseOR((votes > F.size(hashes) / 2).cast("long"))
 
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(verdicts, range(counter_bits)))
+    return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), _long(0), with_bit)
 
 
-def simhash_of(features: Column) -> Column:
-    """The 64-bit SimHash of an array's distinct elements, each of which votes with its XXH64."""
-    return bind(
-        F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature))),
-        lambda hashes: F.when(F.size(hashes) < 1 << 8, _majority(hashes, 8))
-        .when(F.size(hashes) < 1 << 16, _majority(hashes, 16))
-        .otherwise(_majority(hashes, 32)),
+def simhash_rows(rows: DataFrame, features: str) -> DataFrame:
+    """Replace an array column by the `fingerprint` of its distinct elements, a 64-bit SimHash.
+
+    The other columns must be flat, and tell all rows apart. Each element votes with its XXH64. The
+    votes are plain sums, of longs that hold four counters each, so that they run as generated code.
+    A row with more votes than such a counter takes is decided first, and then casts a single one.
+    """
+    keys, elements = rows.drop(features).columns, F.col(features)
+    fits = F.size(elements) < 1 << COUNTER_BITS - 1
+    decided = F.when(~fits, bind(F.transform(elements, lambda item: F.xxhash64(item)), _majority))
+    votes = (
+        rows.withColumn(features, F.array_distinct(elements))
+        .withColumn("decided", decided)
+        .select(*keys, "decided", F.explode_outer(F.when(fits, elements)).alias("element"))
+        .select(*keys, F.nvl2("element", F.xxhash64("element"), F.col("decided")).alias("vote"))
     )
+    ones, top = _long(sum(1 << bit for bit in range(0, BITS, COUNTER_BITS))), COUNTER_BITS - 1
+    sums = [F.sum(F.shiftright("vote", low).bitwiseAND(ones)) for low in range(COUNTER_BITS)]
+    # A counter's top bit lends in this subtraction if and only if it has over half of the votes.
+    halves = (F.shiftright(F.count("vote"), 1) * ones).bitwiseOR(_long(_LENDERS))
+    verdicts = [F.shiftrightunsigned((halves - total).bitwiseXOR(_LENDERS), top) for total in sums]
+    bits = [F.shiftleft(verdict.bitwiseAND(ones), low) for low, verdict in enumerate(verdicts)]
+    fingerprint = F.nvl(reduce(lambda some, more: some.bitwiseOR(more), bits), _long(0))
+    return votes.groupBy(*keys).agg(fingerprint.alias("fingerprint"))
 
 
 def are_near(one: Column, other: Column, max_distance: int) -> Column:
@@ -88,7 +96,7 @@ def near_buckets(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET
             break
         settled.append(join_groups(entries, crowded, ["bucket"], "left_anti"))
         entries = materialise(join_groups(entries, crowded, ["bucket"], "left_semi"))
-    members = reduce(DataFrame.union, settled, entries).select("bucket", "fingerprint")
+    members = reduce(DataFrame.union, settled, entries).select("fingerprint", "bucket")
     one, other = F.col("fingerprint"), F.col("other")
     meet = (F.col("bucket") == F.col("same")) & are_near(one, other, max_distance) & (one != other)
-    return members.join(members.toDF("same", "other").hint("merge"), meet, "left_semi")
+    return members.join(members.toDF("other", "same").hint("merge"), meet, "left_semi")
