@@ -72,6 +72,14 @@ def test_toxic_documents_hidden_among_the_unlabelled_are_found(spark):
     assert [at for at, score in enumerate(scores) if score >= 0.3] == [*range(60), 300]
 
 
+def test_an_insult_that_no_confirmed_example_has_is_learnt_from_those_found(spark):
+    insults = ["grobnak"] * 20 + ["grobnak snarfle"] * 40 + [""] * 240
+    docs = corpus(spark, [f"{prose(n)} {insult}" for n, insult in enumerate(insults)])
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 20"), prior=0.2)
+    clean, insulting = model.scores(pa.array([prose(999), f"{prose(999)} snarfle"])).to_pylist()
+    assert clean < 0.05 and insulting > 10 * clean
+
+
 def test_without_confirmed_examples_every_text_scores_the_prior(spark):
     docs = corpus(spark, ODD_TEXTS)
     model = toxicity.fit_toxicity(docs, docs.limit(0), prior=0.1)

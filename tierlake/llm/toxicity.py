@@ -9,6 +9,9 @@ applied to strata by the number of features, so that one cannot hide its deficit
 The model is logistic. Its features are that a word, or the beginning of one, occurs in a text, or
 occurs again; beginnings carry over to unseen inflections. No weight is negative, so no amount of
 harmless text hides a toxic passage.
+
+A few confirmed documents show only part of the toxic vocabulary. So the same risk is minimised a
+second time, with the unlabelled examples that the first model finds counted as positives too.
 """
 
 from dataclasses import dataclass
@@ -23,7 +26,7 @@ from tierlake.llm.arrays import HashIndex, bounds_of, mix, ragged, span_hashes
 from tierlake.llm.examples import binary_labels, describe, draw, in_corpus
 from tierlake.llm.frames import map_texts, share
 from tierlake.llm.words import Words
-from tierlake.session import materialise_measured
+from tierlake.session import materialise_measured, small_frame
 
 MAX_POSITIVES = 4_000
 MAX_UNLABELLED = 20_000
@@ -149,6 +152,30 @@ def _telling(examples: DataFrame, positives: int, unlabelled: int, prior: float)
     return np.int64([row.feature for row in chosen]).view(np.uint64)
 
 
+def _fit_examples(
+    examples: DataFrame, positives: int, unlabelled: int, prior: float
+) -> tuple[ToxicityModel, list[int]]:
+    """A model, and the ids beyond the positives that it holds likelier to be toxic than not."""
+    chosen = _telling(examples, positives, unlabelled, prior)
+    index = HashIndex(chosen)
+
+    @F.arrow_udf("array<int>")
+    def known(features: pa.Array) -> pa.Array:
+        places, columns = index.matches(features.flatten().to_numpy().view(np.uint64))
+        bounds = places.searchsorted(bounds_of(features.value_lengths().to_numpy()))
+        return pa.ListArray.from_arrays(bounds, columns)
+
+    table = examples.withColumn("features", known("features")).toArrow()
+    table = table.sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
+    features = table["features"].combine_chunks()
+    rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+    ids, is_positive = table["doc_id"].to_numpy(), table["is_positive"].to_numpy()
+    weights, bias = _minimise_risk(rows, columns, len(chosen), is_positive, prior)
+    margins = bias + np.bincount(rows, weights[columns], len(ids))
+    found = np.setdiff1d(ids[margins > 0], ids[is_positive])
+    return ToxicityModel(chosen, weights, bias), found.tolist()
+
+
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -174,23 +201,17 @@ def fit_toxicity(
         positives=F.count_if("is_positive"),
         unlabelled=F.count_if(~F.col("is_positive")),
     )
-    if not seen["positives"] or not seen["unlabelled"]:
+    positives, unlabelled = seen["positives"], seen["unlabelled"]
+    if not positives or not unlabelled:
         return ToxicityModel(np.uint64([]), np.zeros(0), np.log(prior / (1 - prior)))
-    chosen = _telling(examples, seen["positives"], seen["unlabelled"], prior)
-    index = HashIndex(chosen)
-
-    @F.arrow_udf("array<int>")
-    def known(features: pa.Array) -> pa.Array:
-        places, columns = index.matches(features.flatten().to_numpy().view(np.uint64))
-        bounds = places.searchsorted(bounds_of(features.value_lengths().to_numpy()))
-        return pa.ListArray.from_arrays(bounds, columns)
-
-    table = examples.withColumn("features", known("features")).toArrow()
-    table = table.sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
-    features = table["features"].combine_chunks()
-    rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-    is_positive = table["is_positive"].to_numpy()
-    return ToxicityModel(chosen, *_minimise_risk(rows, columns, len(chosen), is_positive, prior))
+    model, found = _fit_examples(examples, positives, unlabelled, prior)
+    if not found:
+        return model
+    ids = small_frame(docs.sparkSession, list(zip(found)), examples.select("doc_id").schema)
+    promoted = examples.join(F.broadcast(ids), "doc_id", "left_semi")
+    widened = examples.unionByName(promoted.withColumn("is_positive", F.lit(True)))
+    model, _ = _fit_examples(widened, positives + len(found), unlabelled, prior)
+    return model
 
 
 def fit_toxicity_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
