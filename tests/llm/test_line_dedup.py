@@ -39,9 +39,8 @@ def without_repeats(texts: list[str | None]) -> list[str | None]:
         return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
     lines = {normalised(line) for text in texts for line in (text or "").split("\n")} - {""}
-    prints = {line: voted(line.split()) for line in lines}
-    near = [(a, b) for a, b in combinations(lines, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    groups, seen = smallest_reachable(lines, [pair for pair in near if is_similar(*pair)]), set()
+    links = [pair for pair in combinations(lines, 2) if is_similar(*pair)]
+    groups, seen = smallest_reachable(lines, links), set()
 
     def stays(line: str) -> bool:
         group = groups.get(normalised(line))
@@ -80,6 +79,7 @@ def test_edit_similarity_is_exact_also_where_stretches_do_not_align(spark):
     long = prose(1, 130)
     pairs = [("abcde", "abcdx"), ("abcde", "abcxx"), ("", ""), ("a", "")]
     pairs += [(long, long[cut:] + long[:cut]) for cut in (3, 55, 120)]
+    pairs += [(prose(2, 230), "x " + prose(2, 230).replace("a", "y"))]
     draw, words = random.Random(1), ["a", "é", "abc", "abcd", ""]
     for _ in range(400):
         own = draw.choices(words, k=draw.randint(1, 14))
@@ -103,6 +103,21 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert sum(len(line) > 80 for text in expected[:50] for line in text.split("\n")) < 60
 
 
+def test_similar_lines_are_linked_however_far_apart_their_fingerprints_are(spark):
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 120)))
+    pairs = [("colour", "color"), ("subscribe now", "xubscribe nov"), (unspaced, unspaced[1:])]
+    for size in (6, 8, 11, 15, 25, 40):
+        for at in (0, size // 2, size - 1):
+            words = prose(100 * size + at, size).split()
+            pairs.append((" ".join(words), " ".join([*words[:at], "hesh", *words[at + 1 :]])))
+    pairs = [pair for pair in pairs if is_similar(*pair)]
+    assert sum((voted(a.split()) ^ voted(b.split())).bit_count() > 3 for a, b in pairs) > 15
+    firsts, variants = map("\n".join, zip(*pairs))
+    unlike = "subscribe today\ncolder"
+    result = dedup_lines(corpus(spark, [firsts, variants, unlike]))
+    assert by_id(result, "text") == [firsts, "", unlike]
+
+
 def test_null_ids_come_first_copies_agree_and_very_long_lines_match(spark):
     long = " ".join(f"w{number}" for number in range(15_000))
     rows = [(1, "menu\nown\nown"), (1, "menu\nown\nown"), (None, "Menu"), (2, long)]

@@ -1,9 +1,10 @@
 """Remove lines that recur across a corpus, exactly or nearly, in Spark's own functions.
 
 Occurrences are first reduced to distinct lines, and those to distinct fingerprints, so a line that
-a third of all documents have is one row in the search. Only lines with a near fingerprint have
-their text fetched. Each is compared with a few partners, which gathers a family of variants in
-linear time. Then only the pairs that could still join two groups are compared, so no link is lost.
+a third of all documents have is one row in the search. Only lines with a near fingerprint or a
+shared anchor bucket have their text fetched. Each is compared with a few partners, which gathers a
+family of variants in linear time. Then only the pairs that could still join two groups are
+compared, so no link between candidates is lost.
 """
 
 import string
@@ -11,9 +12,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm.anchors import ANCHORS, anchor_buckets
 from tierlake.llm.frames import attach, bind
 from tierlake.llm.pigeonhole import BUCKET_SIZE, are_near, near_buckets, simhash_rows
-from tierlake.llm.similarity import edit_similar
+from tierlake.llm.similarity import edit_similar, lengths_fit
 from tierlake.operators.graphs import connected_components
 from tierlake.operators.joins import join_groups, without_copies
 from tierlake.session import materialise, materialise_measured
@@ -38,18 +40,22 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.concat_ws(" ", runs), " "), "")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """The `place` of every line that has words, with their `fingerprint` and exact `digest`."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every `line` that has words as the list of those, with its exact `digest`."""
     numbered = F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
-    lines = (
+    return (
         docs.select(_document().alias("document"), "text")
         .select("document.*", numbered)
         .where(F.col("line").rlike(WORD_CHARACTER))
         .withColumn("line", _words(F.col("line")))
         .withColumn("digest", F.xxhash64("line"))
     )
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """The `place` of every line that has words, with their `fingerprint` and exact `digest`."""
     place = F.struct(F.struct("doc_id", "tie").alias("document"), "number")
-    return simhash_rows(lines, "line").select(place.alias("place"), *LINE)
+    return simhash_rows(_lines(docs), "line").select(place.alias("place"), *LINE)
 
 
 def _per_document(lines: DataFrame, place: str, value: Column) -> DataFrame:
@@ -112,6 +118,26 @@ def _open_pairs(grouped: DataFrame, members: DataFrame, max_distance: int) -> Da
     return join_groups(pairs, rivals, ["near", "rival"]).select("line", "other")
 
 
+def _likely_anchored_pairs(anchored: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line with the shortest of each of its anchor buckets."""
+    heads = anchored.groupBy("bucket").agg(F.min(F.struct("length", "line")).alias("head"))
+    fit = lengths_fit(F.col("length"), F.col("head.length"), min_similarity)
+    led = join_groups(anchored, heads, ["bucket"]).where(fit)
+    return led.select("line", F.col("head.line").alias("head"))
+
+
+def _open_anchored_pairs(
+    grouped: DataFrame, anchored: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The pairs of lines that share an anchor bucket and are still in different groups."""
+    placed = materialise(join_groups(anchored, grouped.select("line", "group"), ["line"]))
+    rivals = placed.withColumnsRenamed({"line": "other", "length": "size", "group": "rival"})
+    facing = join_groups(placed, rivals.select("bucket", "rival").distinct(), ["bucket"])
+    pairs = join_groups(facing.where(F.col("group") < F.col("rival")), rivals, ["bucket", "rival"])
+    fit = lengths_fit(F.col("length"), F.col("size"), min_similarity)
+    return pairs.where(fit).select("line", "other")
+
+
 def _merge(
     grouped: DataFrame, pairs: DataFrame, lines: DataFrame, min_similarity: float
 ) -> DataFrame:
@@ -129,20 +155,29 @@ def _merge(
 
 
 def _group_firsts(
-    candidates: DataFrame, members: DataFrame, max_distance: int, min_similarity: float
+    candidates: DataFrame,
+    members: DataFrame,
+    anchored: DataFrame,
+    max_distance: int,
+    min_similarity: float,
 ) -> DataFrame:
     """For each candidate line, the `first` place of its whole group."""
     grouped = candidates.select("line", "fingerprint", F.col("line").alias("group"))
-    for propose in (_likely_pairs, _open_pairs):
-        pairs = propose(grouped, members, max_distance)
-        grouped = _merge(grouped, pairs, candidates, min_similarity)
+    numbers = candidates.select("digest", "line")
+    anchored = materialise(join_groups(anchored, numbers, ["digest"]).drop("digest"))
+    pairs = _likely_pairs(grouped, members, max_distance)
+    pairs = pairs.union(_likely_anchored_pairs(anchored, min_similarity))
+    grouped = _merge(grouped, pairs, candidates, min_similarity)
+    pairs = _open_pairs(grouped, members, max_distance)
+    pairs = pairs.union(_open_anchored_pairs(grouped, anchored, min_similarity))
+    grouped = _merge(grouped, pairs, candidates, min_similarity)
     placed = candidates.join(grouped.select("line", "group"), "line")
     firsts = placed.groupBy("group").agg(F.min("first").alias("first"))
     return join_groups(placed.drop("first"), firsts, ["group"]).select(*LINE, "first")
 
 
 def _surplus(
-    docs: DataFrame, max_distance: int, min_similarity: float, bucket_size: int
+    docs: DataFrame, max_distance: int, min_similarity: float, bucket_size: int, anchors: int
 ) -> DataFrame:
     """The `place` of every occurrence that is not the first of its group."""
     occurrences = materialise(_occurrences(docs))
@@ -150,16 +185,20 @@ def _surplus(
     recurs = (F.count("*") > 1).alias("recurs")
     prints = materialise(occurrences.groupBy("fingerprint").agg(recurs, varies))
     members = materialise(near_buckets(prints, max_distance, bucket_size))
+    texts = _lines(docs).select("digest", F.col("line").alias("words"))
+    anchored = materialise(anchor_buckets(texts, min_similarity, anchors))
+    met = join_groups(occurrences, anchored.select("digest").distinct(), ["digest"], "left_semi")
+    near = materialise(members.select("fingerprint").union(met.select("fingerprint")).distinct())
 
     def near_or(flag: str, rows: DataFrame) -> DataFrame:
-        chosen = members.select("fingerprint").union(prints.where(flag).select("fingerprint"))
+        chosen = near.union(prints.where(flag).select("fingerprint"))
         return join_groups(rows, chosen.distinct(), ["fingerprint"], "left_semi")
 
     shared = materialise(near_or("recurs", occurrences))
     lines = materialise(shared.groupBy(*LINE).agg(F.min("place").alias("first")))
     candidates = materialise(_fetch(docs, near_or("varies", lines)))
-    firsts = lines.union(_group_firsts(candidates, members, max_distance, min_similarity))
-    keepers = firsts.groupBy(*LINE).agg(F.min("first").alias("keeper"))
+    firsts = _group_firsts(candidates, members, anchored, max_distance, min_similarity)
+    keepers = lines.union(firsts).groupBy(*LINE).agg(F.min("first").alias("keeper"))
     return join_groups(shared, keepers, LINE).where(F.col("place") != F.col("keeper"))
 
 
@@ -168,20 +207,24 @@ def dedup_lines(
     max_distance: int = MAX_DISTANCE,
     min_similarity: float = MIN_SIMILARITY,
     bucket_size: int = BUCKET_SIZE,
+    anchors: int = ANCHORS,
 ) -> DataFrame:
     """Keep one occurrence of each group of similar lines, and cut the others out of `text`.
 
     A line is normalised to its lower-case runs of letters and digits, joined by spaces. Two lines
-    are linked if the SimHashes of their words differ in `max_distance` bits at most and their edit
-    similarity is `min_similarity` or more. Of each connected group, the occurrence with the lowest
-    id stays, null first; ties go by the hash of the text and then the line number. `removed_lines`
-    lists the numbers, from 0, of the lines that went.
+    are linked if their edit similarity is `min_similarity` or more. Of each connected group, the
+    occurrence with the lowest id stays, null first; ties go by the hash of the text and then the
+    line number. `removed_lines` lists the numbers, from 0, of the lines that went.
+
+    Lines are compared if the SimHashes of their words differ in `max_distance` bits at most, or if
+    they share one of the `anchor_buckets`. That can miss a pair whose edits are spread over many
+    of its words; more `anchors` make it less likely.
 
     Lines without words always stay, so null and empty texts are unchanged. No row is dropped, even
     if nothing of it is left. Rows equal in id and text are one document, and get equal results.
     """
     texts = without_copies(docs.select("doc_id", "text"), ["doc_id"], also=["text"])
-    surplus = _surplus(texts, max_distance, min_similarity, bucket_size)
+    surplus = _surplus(texts, max_distance, min_similarity, bucket_size, anchors)
     removals = materialise(_per_document(surplus, "place", F.col("place.number")))
 
     def without(removed: Column) -> dict[str, Column]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tierlake.llm.frames import bind
 
 STRETCH_CHARACTERS = 256
+# Up to this many stretches, the distance itself is cheaper, as it gives up at the allowed edits.
+FEW_STRETCHES = 4
 
 
 def _total(costs: Column) -> Column:
@@ -51,15 +53,26 @@ def _stretch_for_stretch(one: Column, other: Column, stretches: Column) -> Colum
     return _total(F.zip_with(cut(one), cut(other), cost))
 
 
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """The greatest distance between similar texts, given the length of the longer."""
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def lengths_fit(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether texts of these lengths can be similar."""
+    return F.abs(one - other) <= allowed_edits(F.greatest(one, other), min_similarity)
+
+
 def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether 1 - Levenshtein distance / longer length is `min_similarity` or more."""
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9)
+    allowed = allowed_edits(longer, min_similarity)
     stretches = F.greatest(F.ceil(longer / STRETCH_CHARACTERS), F.lit(1))
+    is_long = stretches > FEW_STRETCHES
     return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
+        F.when(~lengths_fit(F.length(one), F.length(other), min_similarity), False)
         .when(_word_for_word(one, other) <= allowed, True)
         .when(_between_anchors(one, other) <= allowed, True)
-        .when(_stretch_for_stretch(one, other, stretches) <= allowed, True)
-        .otherwise((stretches > 1) & (F.levenshtein(one, other) <= allowed))
+        .when(is_long & (_stretch_for_stretch(one, other, stretches) <= allowed), True)
+        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
     )
