@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 import pytest
@@ -77,6 +78,32 @@ def test_revealing_words_are_generalised_or_removed_everywhere(spark, broadcast_
     assert not any(spans[14:])
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_identifier(spark):
+    filler = "and so on " * 20
+    texts = [f"Xyloquay {filler}jo@mail.example"] * 2 + [filler] * 30
+    cleaned = by_id(sanitise(corpus(spark, texts)), "sanitised_text")
+    assert cleaned == [f"[REMOVED] {filler}[EMAIL]"] * 2 + texts[2:]
+
+
+def test_a_threshold_gives_the_disclosures_of_counting_every_pair(spark):
+    draw, words = random.Random(3), [f"w{n}" for n in range(99)]
+    mails = [f"p{n}@mail.example" for n in range(20)]
+    bags = [draw.sample(words, 4) + draw.sample(mails, draw.choice([0, 0, 3])) for _ in range(40)]
+
+    def share(*items: str) -> float:
+        return sum(set(items) <= set(bag) for bag in bags) / len(bags)
+
+    def highest(word: str) -> float:
+        met = [mail for mail in mails if share(word, mail)]
+        shares = [1 - math.log(share(word, mail) / share(word), share(mail)) for mail in met]
+        return max(shares, default=0)
+
+    expected = [value for value in map(highest, words) if value > 0.75]
+    found = term_disclosures(corpus(spark, map(" ".join, bags)), above=0.75).collect()
+    # Each word counts once as itself and once as its stem.
+    assert sorted(row.disclosure for row in found) == pytest.approx(sorted(expected * 2))
+
+
 def test_a_protected_word_goes_with_the_words_that_imply_it(spark):
     texts = [*["has flumox , takes zorbicil"] * 4, *["has a cold , takes tea"] * 30, "Flumox"]
     policy = DisclosurePolicy(protected_words=("flumox",))

@@ -3,7 +3,7 @@
 This is C-sanitisation (Sánchez and Batet, JASIST 2016). An entity c carries IC(c) = -log p(c) bits,
 and a term t gives away PMI(c, t) = log(p(c, t) / (p(c) p(t))) of them. The term's disclosure is
 the share PMI / IC: 0 if it is independent of the entity, and 1 if it only occurs beside it. The
-probabilities are shares of all documents, and "beside" is within a window of words.
+probabilities are shares of all documents, and "beside" is anywhere in the same document.
 
 A word that discloses too much is generalised to its stem, such as `Mar*`. The stem is measured in
 the same way, and if it discloses too much as well, the word is removed.
@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import HashIndex, bounds_of, mix, ragged, span_hashes
@@ -24,11 +24,12 @@ from tierlake.llm.frames import attach, map_texts, share, spare_name, text_slice
 from tierlake.llm.identifiers import KINDS, find_identifiers
 from tierlake.llm.words import Words
 from tierlake.operators.joins import join_groups
-from tierlake.session import materialise_measured
+from tierlake.session import materialise, materialise_measured
 
 STEM_CHARACTERS = 3
 BROADCAST_TERMS = 1 << 21
 SPAN_KINDS = (*KINDS, "generalised", "removed")
+TALLY_KEYS = ("entity", "term", "document")
 RESULT = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
 
@@ -38,12 +39,11 @@ class DisclosurePolicy:
 
     Every identifier is an entity, and so is each of `protected_words`. A term is hidden in all
     documents once its disclosure of an entity exceeds `max_disclosure`, provided that `min_support`
-    documents have it within `window_words` of that entity. One is enough by default: a name that
-    occurs nowhere but beside a phone number gives that number away.
+    documents have both. One is enough by default: a name that occurs nowhere but beside a phone
+    number gives that number away.
     """
 
     max_disclosure: float = 0.95
-    window_words: int = 10
     min_support: int = 1
     protected_words: tuple[str, ...] = ()
 
@@ -68,11 +68,11 @@ class _Reading:
             for number, (text, origin) in enumerate(zip(texts.cast(pa.binary()), words.text_starts))
             for found in find_identifiers(text.as_py())
         ]
-        self.first_words = words.ends.searchsorted([i.start for _, i in self.identifiers], "right")
-        self.next_words = words.starts.searchsorted([i.end for _, i in self.identifiers])
-        owners, steps = ragged(self.next_words - self.first_words)
+        first_words = words.ends.searchsorted([i.start for _, i in self.identifiers], "right")
+        next_words = words.starts.searchsorted([i.end for _, i in self.identifiers])
+        owners, steps = ragged(next_words - first_words)
         self.is_plain = np.ones(len(words), bool)
-        self.is_plain[self.first_words[owners] + steps] = False
+        self.is_plain[first_words[owners] + steps] = False
         self.is_protected = self.is_plain & np.isin(words.hashes, policy.protected().hashes)
 
         self.codes, examples = words.distinct
@@ -95,16 +95,13 @@ class _Reading:
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return terms, pairs >> 32, pairs & 0xFFFFFFFF
 
-    def mentions(self) -> tuple[np.ndarray, ...]:
-        """For each mention of an entity: its text, the entity, its first word and the next."""
+    def entities_by_text(self) -> np.ndarray:
+        """Two rows: a text and an entity that it mentions, once for each such pair."""
         named = np.flatnonzero(self.is_protected)
         values = [xxhash.xxh64_intdigest(i.kind.encode() + i.value) for _, i in self.identifiers]
-        return (
-            np.append(np.int64([text for text, _ in self.identifiers]), self.words.owners[named]),
-            np.append(np.array(values, np.uint64), self.words.hashes[named]).view(np.int64),
-            np.append(self.first_words, named),
-            np.append(self.next_words, named + 1),
-        )
+        owners = np.append(np.int64([at for at, _ in self.identifiers]), self.words.owners[named])
+        entities = np.append(np.array(values, np.uint64), self.words.hashes[named]).view(np.int64)
+        return np.unique(np.stack([owners, entities]), axis=1)
 
     def hide(self, revealing: HashIndex) -> pa.Array:
         """Per text: the spans to hide, and if it has any, the text with them hidden."""
@@ -138,59 +135,75 @@ class _Reading:
         return pa.StructArray.from_arrays(columns, ["spans", "text"])
 
 
-def _tally(entities: np.ndarray | None, terms: np.ndarray | None, counts) -> pa.RecordBatch:
-    keys = [pa.nulls(len(counts), pa.int64()) if key is None else key for key in (entities, terms)]
-    return pa.record_batch([*keys, np.int64(counts)], ["entity", "term", "documents"])
+def _tally(counts: np.ndarray, **keys: np.ndarray) -> pa.RecordBatch:
+    columns = [keys.get(name, pa.nulls(len(counts), pa.int64())) for name in TALLY_KEYS]
+    return pa.record_batch([*columns, counts.astype(np.int64)], [*TALLY_KEYS, "documents"])
 
 
 def _count(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) -> Iterator[pa.RecordBatch]:
-    """Per slice, the documents with each entity, term, and both. A null key stands for any."""
-    window = np.arange(policy.window_words)
-    for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
-        reading = _Reading(texts, policy)
-        terms, _, places = reading.terms_by_text()
-        yield _tally(None, None, [len(texts)])
-        yield _tally(None, terms, np.bincount(places, minlength=len(terms)))
-
-        owners, entities, firsts, nexts = reading.mentions()
-        present = np.unique(np.stack([entities, owners]), axis=1)
-        found, counts = np.unique(present[0], return_counts=True)
-        yield _tally(found, None, counts)
-
-        near = np.hstack([firsts[:, None] - 1 - window, nexts[:, None] + window])
-        bounds = reading.words.bounds
-        inside = (bounds[owners, None] <= near) & (near < bounds[owners + 1, None])
-        inside[inside] = reading.is_plain[near[inside]]
-        mention = inside.nonzero()[0].repeat(2)
-        beside = reading.terms[reading.codes[near[inside]]].ravel().view(np.int64)
-        together = pa.table({"entity": entities[mention], "term": beside, "text": owners[mention]})
-        grouped = together.group_by(["entity", "term"], use_threads=False)
-        counted = grouped.aggregate([("text", "count_distinct")])
-        yield from counted.rename_columns(["entity", "term", "documents"]).to_batches()
-
-
-def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+    """Per slice, the documents with each term and entity. A null key stands for any.
+
+    Those that have an entity are listed one by one, and all others are added up.
+    """
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        reading, numbers = _Reading(part["text"], policy), part["document"].to_numpy()
+        yield _tally(np.array([len(part)]))
+        holders, entities = reading.entities_by_text()
+        yield _tally(np.ones(len(holders)), entity=entities, document=numbers[holders])
+
+        terms, owners, places = reading.terms_by_text()
+        own = np.isin(owners, holders)
+        yield _tally(np.ones(own.sum()), term=terms[places[own]], document=numbers[owners[own]])
+        others = np.bincount(places[~own], minlength=len(terms))
+        yield _tally(others[others > 0], term=terms[others > 0])
+
+
+def _distinct_mentions(tallies: DataFrame) -> DataFrame:
+    """Each `document` with every `entity` of it, and the number of documents `with_entity`.
+
+    Entities that occur in the very same documents are disclosed alike, so one stands for all.
+    That spares a directory the product of its entries and its words.
+    """
+    mentions = tallies.where(F.col("entity").isNotNull()).select("entity", "document")
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("document")).alias("holders")
+    )
+    distinct = entities.groupBy("with_entity", "holders").agg(F.min("entity").alias("entity"))
+    return materialise(join_groups(mentions, distinct.drop("holders"), ["entity"]))
+
+
+def term_disclosures(
+    docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), above: float = -np.inf
+) -> DataFrame:
     """The highest `disclosure` of an entity by each hashed `term` that has enough support.
 
-    Tasks count over slices of documents before anything is shuffled, so frequent words and
-    entities are no hot keys, and the window keeps the pairs linear in the text.
+    Only disclosures `above` a threshold are given. A term is not paired with an entity if it is
+    too frequent to exceed that even in all of the entity's documents, which loses no result.
     """
     entity, term, documents = F.col("entity"), F.col("term"), F.col("documents")
-    tallies = docs.select(whole_text().alias("text")).mapInArrow(
-        partial(_count, policy=policy), "entity long, term long, documents long"
+    numbered = docs.select(whole_text(), F.monotonically_increasing_id()).toDF("text", "document")
+    counted = numbered.mapInArrow(
+        partial(_count, policy=policy), "entity long, term long, document long, documents long"
     )
-    sums = tallies.groupBy(entity, term).agg(F.sum(documents).alias("documents"))
-    counts, seen = materialise_measured(
-        sums.where(documents >= policy.min_support), corpus=F.max(documents)
+    tallies, seen = materialise_measured(
+        counted, corpus=F.sum(F.when(entity.isNull() & term.isNull(), documents))
     )
-    pairs = counts.where(entity.isNotNull() & term.isNotNull())
-    for key, other in (("entity", term), ("term", entity)):
-        alone = counts.where(other.isNull()).select(key, documents.alias(f"with_{key}"))
-        pairs = join_groups(pairs, alone, [key])
-    content = F.log(F.lit(seen["corpus"] or 1) / F.col("with_entity"))
-    mutual_information = content + F.log(documents / F.col("with_term"))
-    disclosure = F.coalesce(F.try_divide(mutual_information, content), F.lit(0.0))
-    return pairs.groupBy(term).agg(F.max(disclosure).alias("disclosure"))
+
+    def disclosure(with_both: Column) -> Column:
+        content = F.log(F.lit(seen["corpus"] or 1) / F.col("with_entity"))
+        mutual_information = content + F.log(with_both / F.col("with_term"))
+        return F.coalesce(F.try_divide(mutual_information, content), F.lit(0.0))
+
+    def suffices(with_both: Column) -> Column:
+        return (with_both >= policy.min_support) & (disclosure(with_both) > above)
+
+    totals = tallies.where(term.isNotNull()).groupBy(term).agg(F.sum(documents).alias("with_term"))
+    present = join_groups(tallies.select(term, "document").dropna(), totals, ["term"])
+    pairs = join_groups(present, _distinct_mentions(tallies), ["document"])
+    possible = pairs.where(suffices(F.least("with_entity", "with_term")))
+    together = possible.groupBy(entity, term, "with_entity", "with_term").count()
+    highest = F.max(disclosure(F.col("count"))).alias("disclosure")
+    return together.where(suffices(F.col("count"))).groupBy(term).agg(highest)
 
 
 def _listed_terms(texts: pa.Array, policy: DisclosurePolicy) -> pa.Array:
@@ -231,7 +244,7 @@ def sanitise(
 
     The revealing terms are broadcast if they are `broadcast_terms` at most, and joined otherwise.
     """
-    exceeding = term_disclosures(docs, policy).where(F.col("disclosure") > policy.max_disclosure)
+    exceeding = term_disclosures(docs, policy, above=policy.max_disclosure)
     terms, seen = materialise_measured(exceeding.select("term"), terms=F.count("*"))
     name = spare_name(docs, "hidden")
     if seen["terms"] <= broadcast_terms:
