@@ -80,6 +80,15 @@ def test_an_insult_that_no_confirmed_example_has_is_learnt_from_those_found(spar
     assert clean < 0.05 and insulting > 10 * clean
 
 
+def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
+    insults = [" ".join(f"x{kind}y{n}" for n in range(100)) for kind in range(30)]
+    texts = [f"{prose(n)} {insult}" for n, insult in enumerate(insults * 12 + [""] * 1440)]
+    docs = corpus(spark, texts)
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 360"), prior=0.2)
+    harmless, *scores = model.scores(pa.array(["", *" ".join(insults).split()])).to_pylist()
+    assert min(scores) > harmless
+
+
 def test_without_confirmed_examples_every_text_scores_the_prior(spark):
     docs = corpus(spark, ODD_TEXTS)
     model = toxicity.fit_toxicity(docs, docs.limit(0), prior=0.1)

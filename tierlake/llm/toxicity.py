@@ -30,7 +30,6 @@ from tierlake.session import materialise_measured, small_frame
 
 MAX_POSITIVES = 4_000
 MAX_UNLABELLED = 20_000
-MAX_FEATURES = 2_000
 PREFIX_BYTES = (4, 5, 6, 7)
 # A feature is used if it suggests at least this chance of toxicity, and passes a G-test at 1 %.
 MIN_PRECISION = 0.7
@@ -130,7 +129,7 @@ def _minimise_risk(
 
 
 def _telling(examples: DataFrame, positives: int, unlabelled: int, prior: float) -> np.ndarray:
-    """The features that are most clearly more frequent in the positives than in the unlabelled."""
+    """All features that are clearly more frequent in the positives than in the unlabelled."""
     counts = (
         examples.select("is_positive", F.explode("features").alias("feature"))
         .groupBy("feature")
@@ -146,10 +145,10 @@ def _telling(examples: DataFrame, positives: int, unlabelled: int, prior: float)
         counts.where(prior * toxic / positives >= MIN_PRECISION * other / unlabelled)
         .withColumn("significance", surprise(toxic, positives) + surprise(other, unlabelled))
         .where(F.col("significance") >= MIN_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "feature")
-        .take(MAX_FEATURES)
+        .select("feature")
+        .toArrow()
     )
-    return np.int64([row.feature for row in chosen]).view(np.uint64)
+    return np.sort(chosen["feature"].to_numpy()).view(np.uint64)
 
 
 def _fit_examples(
@@ -186,7 +185,7 @@ def fit_toxicity(
     """Learn from the `doc_id`s in `confirmed`, given that a share `prior` of `docs` is toxic.
 
     The fit uses `max_positives` confirmed and `max_unlabelled` arbitrary documents at most, and
-    only their `MAX_FEATURES` most telling features reach the application. Null and unknown ids are
+    all of their features that pass the test of significance, however many. Null and unknown ids are
     ignored, and a repeated one counts once. Without examples, every text scores the prior.
     """
     if not 0 <= prior <= 1:
