@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, smallest_reachable, with_ids
+from tierlake.llm import line_dedup
 from tierlake.llm.line_dedup import dedup_lines
 from tierlake.llm.pigeonhole import near_buckets, simhash_rows
 from tierlake.llm.similarity import edit_similar
@@ -90,6 +91,32 @@ def test_edit_similarity_is_exact_also_where_stretches_do_not_align(spark):
     assert [row[0] for row in found] == [is_similar(*pair) for pair in pairs]
 
 
+def test_edit_similarity_is_exact_at_the_threshold_between_shared_ends(spark):
+    pairs, expected = [], []
+    for head, tail in ((0, 1600), (800, 800), (1600, 0)):
+        for old, new in ("xy", "éñ", "aé"):
+            for edits in (400, 401):
+                pairs.append(tuple("a" * head + own * edits + "ü" * tail for own in (old, new)))
+                expected.append(edits == 400)
+    pairs, expected = [*pairs, ("ab" * 5, "ab" * 4)], [*expected, True]
+    rows = small_frame(spark, pairs, "a string, b string")
+    found = rows.select(edit_similar(F.col("a"), F.col("b"), 0.8)).collect()
+    assert [row[0] for row in found] == expected
+
+
+def test_unlike_lines_that_share_a_bucket_are_compared_once(spark, monkeypatch):
+    merge, compared = line_dedup._merge, []
+
+    def noting_merge(grouped, pairs, *more):
+        compared.extend({frozenset(pair) for pair in pairs.collect() if pair[0] != pair[1]})
+        return merge(grouped, pairs, *more)
+
+    monkeypatch.setattr(line_dedup, "_merge", noting_merge)
+    texts = ["subscribe to our weekly", "subscribe to all papers"]
+    assert by_id(dedup_lines(corpus(spark, texts)), "text") == texts
+    assert len(compared) == 1
+
+
 def test_the_first_line_of_each_connected_group_stays(spark):
     draw, lines = random.Random(2), []
     for seed in range(5):

@@ -138,13 +138,17 @@ def _open_anchored_pairs(
     return pairs.where(fit).select("line", "other")
 
 
+def _each_once(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of different lines, as `a` < `b`."""
+    one, other = pairs.columns
+    pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return pairs.where(F.col("a") != F.col("b")).distinct()
+
+
 def _merge(
     grouped: DataFrame, pairs: DataFrame, lines: DataFrame, min_similarity: float
 ) -> DataFrame:
     """Merge the groups of those pairs of lines whose texts are similar enough."""
-    one, other = pairs.columns
-    pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    pairs = pairs.where(F.col("a") != F.col("b")).distinct()
     described = grouped.select("line", "group").join(lines.select("line", "text"), "line")
     for end in "ab":
         pairs = join_groups(pairs, described.toDF(end, f"{end}_group", f"{end}_text"), [end])
@@ -166,11 +170,12 @@ def _group_firsts(
     numbers = candidates.select("digest", "line")
     anchored = materialise(join_groups(anchored, numbers, ["digest"]).drop("digest"))
     pairs = _likely_pairs(grouped, members, max_distance)
-    pairs = pairs.union(_likely_anchored_pairs(anchored, min_similarity))
-    grouped = _merge(grouped, pairs, candidates, min_similarity)
+    likely = materialise(_each_once(pairs.union(_likely_anchored_pairs(anchored, min_similarity))))
+    grouped = _merge(grouped, likely, candidates, min_similarity)
     pairs = _open_pairs(grouped, members, max_distance)
     pairs = pairs.union(_open_anchored_pairs(grouped, anchored, min_similarity))
-    grouped = _merge(grouped, pairs, candidates, min_similarity)
+    untried = _each_once(pairs).join(likely, ["a", "b"], "anti")
+    grouped = _merge(grouped, untried, candidates, min_similarity)
     placed = candidates.join(grouped.select("line", "group"), "line")
     firsts = placed.groupBy("group").agg(F.min("first").alias("first"))
     return join_groups(placed.drop("first"), firsts, ["group"]).select(*LINE, "first")

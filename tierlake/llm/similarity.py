@@ -2,8 +2,12 @@
 
 The Levenshtein distance is quadratic in the length. Any way of turning one text into the other
 bounds it from above, so three cheap ways are tried first. They settle nearly all similar pairs.
+Letter counts bound it from below, and what is left is measured without the ends that both share.
 """
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from tierlake.llm.frames import bind
 STRETCH_CHARACTERS = 256
 # Up to this many stretches, the distance itself is cheaper, as it gives up at the allowed edits.
 FEW_STRETCHES = 4
+COUNTED_LETTERS = string.ascii_lowercase + " "
 
 
 def _total(costs: Column) -> Column:
@@ -19,10 +24,12 @@ def _total(costs: Column) -> Column:
 
 
 def _word_for_word(one: Column, other: Column) -> Column:
-    """The cost of replacing each word that differs from the one in its place."""
+    """The cost of editing each word into the one in its place, or of retyping a very long one."""
 
     def cost(a: Column, b: Column) -> Column:
-        return F.when(~a.eqNullSafe(b), F.greatest(F.length(a), F.length(b)) + 1)
+        longer = F.greatest(F.length(a), F.length(b))
+        edits = F.when(longer <= STRETCH_CHARACTERS, F.levenshtein(a, b))
+        return F.when(~a.eqNullSafe(b), F.coalesce(edits, longer + 1))
 
     return _total(F.zip_with(F.split(one, " "), F.split(other, " "), cost))
 
@@ -53,6 +60,49 @@ def _stretch_for_stretch(one: Column, other: Column, stretches: Column) -> Colum
     return _total(F.zip_with(cut(one), cut(other), cost))
 
 
+def _fewest_edits(one: Column, other: Column) -> Column:
+    """The letters that one text has more of than the other. An edit makes up for one at most."""
+
+    def surplus(letter: Column) -> Column:
+        ours, theirs = (
+            F.octet_length(text) - F.octet_length(F.replace(text, letter)) for text in (one, other)
+        )
+        return ours - theirs
+
+    def larger_side(surpluses: Column) -> Column:
+        ours = _total(F.filter(surpluses, lambda count: count > 0))
+        return F.greatest(ours, ours - _total(surpluses))
+
+    return bind(F.transform(F.split(F.lit(COUNTED_LETTERS), ""), surplus), larger_side)
+
+
+def _shared_end(
+    one: Column, other: Column, cut: Callable[[Column, Column], Column], most: Column
+) -> Column:
+    """How many characters, `most` at most, two texts share at one end. Found by bisection."""
+
+    def extended(known: Column, power: Column) -> Column:
+        tried = known + F.pow(F.lit(2), power).cast("int")
+        is_shared = (tried <= most) & (cut(one, tried) == cut(other, tried))
+        return F.when(is_shared, tried).otherwise(known)
+
+    return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0)), F.lit(0), extended)
+
+
+def _within(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether the distance is `allowed` at most. Shared ends add nothing to it, so they are cut."""
+    shorter = F.least(F.length(one), F.length(other))
+
+    def after(head: Column) -> Column:
+        def before(tail: Column) -> Column:
+            rests = [F.substr(own, head + 1, F.length(own) - head - tail) for own in (one, other)]
+            return F.call_function("levenshtein", *rests, allowed) >= 0
+
+        return bind(_shared_end(one, other, F.right, shorter - head), before)
+
+    return bind(_shared_end(one, other, F.left, shorter), after)
+
+
 def allowed_edits(longer: Column, min_similarity: float) -> Column:
     """The greatest distance between similar texts, given the length of the longer."""
     return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
@@ -72,7 +122,8 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     return (
         F.when(~lengths_fit(F.length(one), F.length(other), min_similarity), False)
         .when(_word_for_word(one, other) <= allowed, True)
+        .when(is_long & (_fewest_edits(one, other) > allowed), False)
         .when(_between_anchors(one, other) <= allowed, True)
         .when(is_long & (_stretch_for_stretch(one, other, stretches) <= allowed), True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+        .otherwise(_within(one, other, allowed))
     )
