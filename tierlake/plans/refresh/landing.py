@@ -1,5 +1,6 @@
 """Land raw lines and table rows in bronze as JSON Lines."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from tierlake.sources.table import Table
 def landed_files(lake: Lake, spec: DatasetSpec) -> Table:
     """Delivered JSON Lines files, a folder for each `file_id`, so that a large one has parts."""
     schema = StructType.fromDDL("line string, file_id bigint")
-    return lake.table("bronze", f"{spec.name}_files", schema, "file_id", "text")
+    table = lake.table("bronze", f"{spec.name}_files", schema, "file_id", "text")
+    return dataclasses.replace(table, many_partitions=True)
 
 
 def land_lines(lines: DataFrame, lake: Lake, spec: DatasetSpec = LISTINGS) -> int:

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ class Storage:
         resolved = self._path(self._fs.resolvePath(path).toString().rstrip("/") + absent)
         return re.sub(r"\As3[an]:", "s3:", resolved.toUri().toASCIIString())
 
+    @cached_property
+    def mounted_root(self) -> str | None:
+        """The root as a path of the operating system, unless it lies in another kind of store."""
+        uri = urlsplit(self.root_uri)
+        return unquote(uri.path) if uri.scheme == "file" else None
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -54,6 +61,10 @@ class Storage:
         found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def holds(self, folder: str, pattern: str) -> bool:
+        """Whether any path below a folder matches a glob pattern. No name is fetched."""
+        return bool(self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")))
+
     def size(self, path: str) -> int:
         """The bytes in all files below a path; none if it does not exist."""
         return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0

@@ -21,6 +21,7 @@ from tierlake.functions import payloads
 from tierlake.operators.joins import join_groups
 from tierlake.session import parallel_listing, session_settings, small_frame
 from tierlake.sources import partitions
+from tierlake.sources.line_files import write_line_files
 from tierlake.sources.storage import Storage, literal_path, path_below
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,7 @@ class Table:
     Writes to a partitioned table are `rebalanced`: a small partition is gathered in one task and a
     large one split over many. A table whose writes each go to one partition can spare that shuffle.
     With `sorted_by`, each file of a partition is in the order of that column.
+    `many_partitions` marks a text table whose integer partitions grow in number with its rows.
     """
 
     spark: SparkSession
@@ -70,6 +72,7 @@ class Table:
     rebalanced: bool = True
     sorted_by: str | None = None
     view_of: "Table | None" = None
+    many_partitions: bool = False
 
     @classmethod
     def stored(cls, spark: SparkSession, storage: Storage, name: str) -> "Table | None":
@@ -238,7 +241,8 @@ class Table:
         """The rows in a folder that is laid out like the table, or in some of its files."""
         # Without a folder to name it, the text source would refuse the partition column.
         needs_folder = self.file_format == "text" and self.partition_column
-        if files is not None and not files or needs_folder and not self._folders(folder):
+        lacks_folder = needs_folder and not self.storage.holds(folder, "*=*")
+        if files is not None and not files or lacks_folder:
             return small_frame(self.spark, [], self.schema)
         has_digests = self._has_text_partitions and bool(
             self.storage.names(folder, f"*={partitions.DIGEST_PREFIX}*")
@@ -301,6 +305,8 @@ class Table:
         many_folders = bool(column) and self.rebalanced
         if many_folders and not rows_per_file:
             df = df.hint("rebalance", column)
+        if self.many_partitions and not rows_per_file and self.storage.mounted_root:
+            return self._stage_line_files(df, folder)
         if self.sorted_by:
             df = df.sortWithinPartitions(column, self.sorted_by)
         written = Observation()
@@ -312,6 +318,13 @@ class Table:
             writer.save(folder, self.file_format, partitionBy=column, **options)
         return written.get["rows"]
 
+    def _stage_line_files(self, df: DataFrame, folder: str) -> int:
+        mounted = self.storage.mounted_root + folder.removeprefix(self.storage.root)
+        with session_settings(df.sparkSession, PARALLEL_WRITE):
+            rows = write_line_files(df, mounted, self.partition_column)
+        self.storage.touch(f"{folder}/_SUCCESS")
+        return rows
+
     def _publish(self, note: dict[str, Any], resumed: bool) -> None:
         staged = self._side_folder("_staging", note["write_id"])
         retired = self._side_folder("_retired", note["write_id"])
