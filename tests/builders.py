@@ -1,12 +1,13 @@
 """Small inputs, and ways to look into a lake and to interrupt work on it."""
 
+import io
 import json
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tests.odd_tables import instant
@@ -66,6 +67,23 @@ def figures(lake: Lake, name: str) -> list[dict]:
     return [json.loads(note.read_text()) for note in notes]
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plan of every frame that the block writes."""
+    kind, plans = type(spark.range(0)), []
+    writer = kind.write.fget
+
+    def explained_writer(df: DataFrame) -> DataFrameWriter:
+        with redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        plans.append(plan.getvalue())
+        return writer(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(explained_writer))
+        yield plans
+
+
 @contextmanager
 def crash_before_moving_to(fragment: str) -> Iterator[None]:
     """Expect the block to die when it is about to move files to a path that holds `fragment`."""

@@ -47,6 +47,14 @@ def distinct_records(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     return snapshots.select("record_no", DATE, *columns).distinct()
 
 
+def distinct_by_date(snapshots: DataFrame) -> DataFrame:
+    """Each whole row once, dealt out so that a write by date needs no further shuffle.
+
+    Copies meet in one range of dates and numbers, and a large date is split over several ranges.
+    """
+    return snapshots.repartitionByRange(DATE, "record_no").distinct()
+
+
 def standing_records(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     """Per date and non-null id, `columns` of the record that was served last, as `record`."""
     return (
