@@ -9,7 +9,7 @@ from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS, STATE
 from tierlake.operators.clean import MALFORMED, parse_lines, to_silver, union_batches
 from tierlake.plans.refresh.landing import land_lines, landed_files
-from tierlake.session import spread
+from tierlake.session import materialise, spread
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake, Saved
 from tierlake.sources.table import Table
@@ -28,16 +28,17 @@ def refine(raw: DataFrame, lake: Lake, spec: DatasetSpec = LISTINGS, strict: boo
 def refine_files(lake: Lake, spec: DatasetSpec = LISTINGS) -> int:
     """Replace silver by the records of the landed files, refusing whole any file with a bad line.
 
-    The refused files are listed with their reason in `audit/refused_files`.
+    The refused files are listed with their reason in `audit/refused_files`. Each file is opened and
+    parsed once.
     """
-    lines = landed_files(lake, spec).read()
-    bad_lines = parse_lines(lines, spec, spec.typed_fields).where(F.col("problem").isNotNull())
+    parsed = materialise(parse_lines(landed_files(lake, spec).read(), spec).drop("line"))
+    bad_lines = parsed.where(F.col("problem").isNotNull())
     reason = F.when(F.bool_or(F.col("problem") == MALFORMED), MALFORMED)
     refusals = bad_lines.groupBy("file_id").agg(
         reason.otherwise(spec.cast_problem).alias("reason"), F.count("*").alias("bad_lines")
     )
     refused = lake.report("refused_files", refusals)
-    accepted = parse_lines(lines.join(refused.read(), "file_id", "anti"), spec)
+    accepted = parsed.join(refused.read(), "file_id", "anti")
     rows = refine(accepted.select("record.*"), lake, spec)
     lake.report_figures("refine", rows_written=rows, refused_files=refused.rows)
     return rows
