@@ -2,20 +2,21 @@
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.dataset import DatasetSpec
 from tierlake.listings import LISTINGS
 from tierlake.operators.changes import VERSION, effective_changes, in_daily_batches, is_delete
-from tierlake.operators.clean import to_silver
+from tierlake.operators.clean import to_silver, union_batches
 from tierlake.operators.joins import join_groups
 from tierlake.plans.changes.starts import start_token
-from tierlake.session import materialise, small_frame
+from tierlake.session import materialise, materialise_measured, small_frame
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 from tierlake.sources.partitions import partition_values
+from tierlake.sources.storage import path_below
 
 ROWS_PER_FILE = 250_000
 
@@ -53,24 +54,58 @@ class MergedSilver:
         Rows that a later batch of the backlog will change go into files of their own, so a backlog
         rewrites any other row once at most. A batch's versions are recorded last: a merge that
         stopped before that is simply run again, and one that got that far finds nothing newer.
+        The ids in a file are looked up once for the whole backlog.
         """
         details = [name for name in self.spec.fields if name != "id"]
         effective = effective_changes(changes, self._versions.read_for_update(), *details)
-        steps = materialise(to_silver(effective, self.spec, ["op", *VERSION, "batch"]), "batch")
+        keep = ["op", *VERSION, "batch", "next_batch"]
+        steps = materialise(to_silver(effective, self.spec, keep), "batch")
         batches = sorted(partition_values(steps, "batch"))
+        file, searched, waiting = path_below(self.table.path, F.col("_uri")), set(), []
         for batch in batches:
-            own = steps.where(F.col("batch") == batch)
-            later = steps.where(F.col("batch") > batch)
-            outdated = self.table.files_holding(own, ["id"])
-            staying = join_groups(self.table.read_files(outdated), own, ["id"], "anti")
-            rows = staying.union(own.where(~is_delete()).select(*staying.columns))
-            merged = self._laid_out(join_groups(rows, later, ["id"], "anti")).union(
-                self._laid_out(join_groups(rows, later, ["id"], "semi"))
+            unsearched = [name for name in self.table.files() if name not in searched]
+            searched.update(unsearched)
+            found = self._marks(unsearched, steps.where(F.col("batch") >= batch))
+            marks, seen = materialise_measured(
+                union_batches(found.withColumn("_file", file), *waiting),
+                outdated=F.collect_set(F.when(F.col("_due") == batch, F.col("_file"))),
             )
+            outdated, own = sorted(seen["outdated"]), steps.where(F.col("batch") == batch)
+            is_rewritten = F.col("_file").isin(outdated)
+            merged = self._merged(outdated, marks.where(is_rewritten), own, batch)
             self.table.replace_files(merged, outdated, rows_per_file=self.rows_per_file)
             self._versions.append(own)
+            waiting = [marks.where(~is_rewritten)]
         return batches
 
+    def _marks(self, files: list[str], steps: DataFrame) -> DataFrame:
+        """Where `files` hold ids that `steps` change, and the batch in which each is `_due`."""
+        places = self.table.read_located(files).select(self.spec.partition_column, "_uri", "id")
+        return join_groups(places, steps.groupBy("id").agg(F.min("batch").alias("_due")), ["id"])
+
+    def _merged(self, files: list[str], marks: DataFrame, own: DataFrame, batch: str) -> DataFrame:
+        """The rows of `files` after a batch's `own` changes, those that are due again set apart.
+
+        Rows meet their marks in the one shuffle that also lays them out by partition. It keeps no
+        more than one file's rows together, so a large partition is split over many tasks.
+        """
+        columns, lot = self.table.schema.names, [self.spec.partition_column, "_lot"]
+        stored = union_batches(
+            self.table.read_located(files), marks.withColumnRenamed("_due", "_mark")
+        ).withColumn("_lot", F.xxhash64("_uri"))
+        arriving = own.where(~is_delete()).select(
+            *columns, "batch", "next_batch", F.xxhash64("id").alias("_lot")
+        )
+        marked = F.max("_mark").over(Window.partitionBy(*lot, "id"))
+        rows = (
+            union_batches(stored, arriving)
+            .repartitionByRange(*lot)
+            .withColumn("_due", F.nvl2("batch", "next_batch", marked))
+            .where(F.col("_mark").isNull())
+        )
+        settled, due_again = rows.where(F.col("_due").isNull()), rows.where(F.col("_due") > batch)
+        return settled.union(due_again).select(*columns)
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.spec.partition_column)
 

@@ -123,6 +123,17 @@ class Table:
     def read_files(self, files: Sequence[str]) -> DataFrame:
         return self._scan(self.path, files)
 
+    def files(self) -> list[str]:
+        """The data files as the table's writer finds them, after recovery."""
+        self.recover()
+        return self._files(self.path)
+
+    def read_located(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files, each with the URI of its own in `_uri`."""
+        rows = self.read_files(files)
+        uri = rows.metadataColumn("_metadata")["file_path"] if files else F.lit("")
+        return rows.withColumn("_uri", uri)
+
     def files_holding(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
         """The files that have a row with the `keys` of a wanted one. Only the keys are read."""
         self.recover()
