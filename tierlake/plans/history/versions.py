@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from tierlake.functions.payloads import text_schema
 from tierlake.listings import DETAILS, FIELDS
 from tierlake.operators.snapshots import DATE, Calendar, timeline
-from tierlake.session import materialise_measured
+from tierlake.session import materialise, materialise_measured
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
 from tierlake.sources.table import Table
 
+# An id with more rows than this is reduced to one per date before its rows meet in one task.
+CROWDED_ROWS = 10_000
+
 
 def latest_records(snapshots: DataFrame, fields: Sequence[str] = DETAILS) -> DataFrame:
     """Each id's last known record, with when and how often it was seen."""
@@ -59,6 +62,29 @@ def _versions(sightings: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """`rows` without those of crowded ids that a higher `record_no` of their date replaces."""
+    key = F.xxhash64("id")
+    sizes = rows.groupBy(key.alias("key")).count()
+    crowded = F.broadcast(materialise(sizes.where(F.col("count") > CROWDED_ROWS)))
+    many, few = (rows.join(crowded, key == F.col("key"), how) for how in ("semi", "anti"))
+    standing = many.groupBy("id", DATE).agg(
+        F.max_by("record", "record_no").alias("record"), F.max("record_no").alias("record_no")
+    )
+    return few.unionByName(standing)
+
+
+def _standing_changes(rows: DataFrame) -> DataFrame:
+    """Per id and date the last row, with a null `record` where it repeats the id's one before."""
+    record, order = F.col("record"), timeline().orderBy(DATE, "record_no")
+    return (
+        rows.withColumn("stands", ~F.lead(DATE).over(order).eqNullSafe(F.col(DATE)))
+        .where("stands")
+        .withColumn("record", F.when(~F.lag(record).over(order).eqNullSafe(record), record))
+        .drop("stands")
+    )
+
+
 def _is_valid_on(day: Column) -> Column:
     return (F.col("valid_from") <= day) & F.coalesce(day < F.col("valid_to"), F.lit(True))
 
@@ -69,22 +95,17 @@ def extend_history(snapshots: DataFrame, lake: Lake) -> DataFrame:
     `snapshots` may be all rows or only those that have landed since the last call. A version ends
     when a field changes or the id misses a snapshot. Only the ids that the new rows affect are
     recomputed, from their stored versions, and versions that had closed before the earliest date of
-    those rows are not rewritten.
+    those rows are not rewritten. Once an id's new rows have met, only the records that differ from
+    the one before are stored and moved on.
     """
     history, numbers = history_table(lake), f"id string, record_no bigint, {DATE} date"
     taken = lake.table("silver", "listing_history_records", StructType.fromDDL(numbers), DATE)
     earlier = taken.read_for_update(Calendar(snapshots).dates).toDF("known_id", "known", "day")
     is_same = F.col("id").eqNullSafe(F.col("known_id")) & (F.col(DATE) == F.col("day"))
     # Null ids form one group per date, so that a date counts even if it has no other rows.
-    news, seen = materialise_measured(
-        snapshots.groupBy("id", DATE)
-        .agg(
-            F.max_by(F.struct(*DETAILS), "record_no").alias("record"),
-            F.max("record_no").alias("record_no"),
-        )
-        .join(earlier, is_same & (F.col("record_no") <= F.col("known")), "anti"),
-        dates=F.collect_set(DATE),
-    )
+    rows = _thinned(snapshots.select("id", DATE, F.struct(*DETAILS).alias("record"), "record_no"))
+    unseen = rows.join(earlier, is_same & (F.col("record_no") <= F.col("known")), "anti")
+    news, seen = materialise_measured(_standing_changes(unseen), dates=F.collect_set(DATE))
     stored = history.read_for_update()
     if not seen["dates"]:
         return stored
@@ -101,10 +122,15 @@ def extend_history(snapshots: DataFrame, lake: Lake) -> DataFrame:
     days = F.array_union(F.filter(Calendar(old_dates).all, _is_valid_on), F.array("valid_from"))
     carried = (
         unsettled.join(affected, "id", "semi")
-        .select("id", F.explode(days).alias(DATE), F.struct(*DETAILS).alias("record"))
+        .select("id", F.explode(days).alias(DATE), F.struct(*DETAILS).alias("stored"))
         .join(sighted, ["id", DATE], "anti")
     )
-    sightings = sighted.unionByName(carried).withColumn("date_no", calendar.number_of(DATE))
+    repeated = F.last("record", ignorenulls=True).over(timeline("date_no"))
+    sightings = (
+        sighted.unionByName(carried, allowMissingColumns=True)
+        .withColumn("date_no", calendar.number_of(DATE))
+        .withColumn("record", F.coalesce("stored", repeated))
+    )
     closed = stored.where(is_settled).groupBy("id").agg(F.max("version_no").alias("closed"))
     versions = (
         _versions(sightings, calendar)
