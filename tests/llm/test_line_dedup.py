@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, smallest_reachable, with_ids
 from tierlake.llm import line_dedup
+from tierlake.llm.anchors import anchor_buckets
 from tierlake.llm.line_dedup import dedup_lines
 from tierlake.llm.pigeonhole import near_buckets, simhash_rows
 from tierlake.llm.similarity import edit_similar
@@ -104,6 +105,48 @@ def test_edit_similarity_is_exact_at_the_threshold_between_shared_ends(spark):
     assert [row[0] for row in found] == expected
 
 
+def test_edit_similarity_is_exact_around_a_shared_passage(spark):
+    draw, passage, pairs = random.Random(3), prose(0, 12) + " 𠮷野家", []
+    for seed in range(1, 600, 2):
+        ends = [prose(own, 6).split() for own in (seed, seed + 1)]
+        parts = [[*own[: draw.randint(0, 3)], passage, *own[draw.randint(3, 6) :]] for own in ends]
+        pairs.append(tuple(map(" ".join, parts)))
+    expected = [is_similar(*pair) for pair in pairs]
+    assert 50 < sum(expected) < 250
+    rows = small_frame(spark, pairs, "a string, b string")
+    found = rows.select(edit_similar(F.col("a"), F.col("b"), 0.8)).collect()
+    assert [row[0] for row in found] == expected
+
+
+def test_scattered_edits_and_unlike_ends_are_settled_without_the_whole_distance(spark, monkeypatch):
+    call = F.call_function
+
+    def short_only(name, *arguments):
+        if name != "levenshtein":
+            return call(name, *arguments)
+        is_short = F.length(arguments[0]) < 400
+        return F.when(is_short, call(name, *arguments)).otherwise(F.raise_error("measured whole"))
+
+    monkeypatch.setattr(F, "call_function", short_only)
+    words, passage = prose(1, 160).split(), prose(2, 90)
+    edited = ["new", *("xyz" if at % 7 == 3 else word for at, word in enumerate(words))]
+    one, other = (f"{prose(seed, 5)} {passage} {prose(seed + 1, 65)}" for seed in (3, 5))
+    pairs = [(" ".join(words), " ".join(edited)), (one, other), (one[::-1], other[::-1])]
+    rows = small_frame(spark, pairs, "a string, b string")
+    found = rows.select(edit_similar(F.col("a"), F.col("b"), 0.8)).collect()
+    expected = [is_similar(*pair) for pair in pairs]
+    assert [row[0] for row in found] == expected == [True, False, False]
+
+
+def test_lines_that_share_many_anchors_meet_in_one_bucket(spark):
+    words = prose(1, 60).split()
+    lines = [(1, words), (2, [*words, "coda"]), (4, [*words[:30], *prose(2, 30).split()])]
+    met = anchor_buckets(small_frame(spark, lines, "digest long, words array<string>"), 0.8)
+    rows = met.collect()
+    assert sorted(row["digest"] for row in rows) == [1, 2]
+    assert len({row["bucket"] for row in rows}) == 1
+
+
 def test_unlike_lines_that_share_a_bucket_are_compared_once(spark, monkeypatch):
     merge, compared = line_dedup._merge, []
 

@@ -30,6 +30,7 @@ SNIPPET = f"(?=(.{{{SNIPPET_CHARACTERS}}}))(?:[^ {UNSPACED}]{{1,{SNIPPET_CHARACT
 TINY_CHARACTERS = 15
 # The widths in which ends are compared. A text whose ends would reach the last is not short.
 END_WIDTHS = (6, 8, 10, 13, 16, 20, 32)
+TEXT = ["digest", "length"]
 
 
 def _snippets(text: Column) -> Column:
@@ -49,23 +50,39 @@ def _triples(words: Column) -> Column:
 
 
 def _lowest_by_half(hashes: Column, anchors: int) -> Column:
-    def halves(bound: Column) -> Column:
-        middle = F.shiftright(F.size(bound), 1)
-        parts = F.slice(bound, 1, middle), F.slice(bound, middle + 1, middle + 1)
-        front, back = (F.slice(F.sort_array(F.array_distinct(part)), 1, anchors) for part in parts)
-        return F.struct(front.alias("front"), back.alias("back"))
+    middle = F.shiftright(F.size(hashes), 1)
+    parts = F.slice(hashes, 1, middle), F.slice(hashes, middle + 1, middle + 1)
+    front, back = (F.slice(F.sort_array(F.array_distinct(part)), 1, anchors) for part in parts)
+    return F.struct(front.alias("fronts"), back.alias("backs"))
 
-    return bind(hashes, halves)
 
+def _meeting(members: DataFrame, keys: list[str], min_similarity: float) -> DataFrame:
+    """The members that share their `keys` with another whose `length` allows `min_similarity`."""
+    length, by_length = F.col("length"), Window.partitionBy(*keys).orderBy("length")
+    # If the length of any other member fits, that of the next shorter or longer one does.
+    beside = {"shorter": F.lag(length).over(by_length), "longer": F.lead(length).over(by_length)}
+    below, above = (lengths_fit(length, F.col(name), min_similarity) for name in beside)
+    return members.withColumns(beside).where(below | above).drop(*beside)
 
-def _by_anchors(lowest: Column, anchors: int) -> Column:
-    """The pairs whose ranks add up to less than `anchors`, as the first shared ones mostly do."""
 
-    def with_backs(front: Column, rank: Column) -> Column:
-        backs = F.slice(lowest["back"], 1, anchors - rank)
-        return F.transform(backs, lambda back: F.xxhash64(front, back))
+def _buckets(members: DataFrame, keys: list[str], min_similarity: float) -> DataFrame:
+    """The members that meet under their `keys`, in a `bucket` that is named by who is in it."""
+    digests = F.sum(F.col("digest").cast("decimal(20)")).over(Window.partitionBy(*keys))
+    met = _meeting(members, keys, min_similarity)
+    return met.select(*TEXT, F.xxhash64(digests).alias("bucket"))
 
-    return F.flatten(F.transform(lowest["front"], with_backs))
+
+def _by_anchors(halves: DataFrame, min_similarity: float, anchors: int) -> DataFrame:
+    """Meetings in pairs whose ranks add up to less than `anchors`, as the first shared mostly do.
+
+    Most front anchors meet no other, and then none of their pairs can. So each is shuffled once
+    with its back anchors, and only those that meet one are unfolded into pairs.
+    """
+    ranked = halves.select(*TEXT, "backs", F.posexplode("fronts").alias("rank", "front"))
+    backs = F.slice("backs", 1, anchors - F.col("rank")).alias("backs")
+    fronts = _meeting(ranked.select(*TEXT, "front", backs), ["front"], min_similarity)
+    pairs = fronts.select(*TEXT, "front", F.explode("backs").alias("back"))
+    return _buckets(pairs, ["front", "back"], min_similarity)
 
 
 def _by_ends(text: Column, length: Column, min_similarity: float) -> Column:
@@ -97,31 +114,28 @@ def anchor_buckets(texts: DataFrame, min_similarity: float, anchors: int = ANCHO
     """The `digest` and `length` of each list of `words`, with every `bucket` where it meets one.
 
     Only meetings count whose lengths allow `min_similarity`. Each half of a text has `anchors`
-    anchors at most. No bucket is limited in size.
+    anchors at most. No bucket is limited in size. Buckets with the same members are given as one.
     """
     words, text, length = F.col("words"), F.col("text"), F.col("length")
     long_words = F.filter(words, lambda word: F.octet_length(word) >= LONG_WORD_BYTES)
     joined = texts.withColumn("text", F.concat_ws(" ", words)).withColumn("length", F.length(text))
-    sketches = joined.select(
-        "digest",
-        "length",
-        _lowest_by_half(_triples(words), anchors).alias("triples"),
-        _lowest_by_half(_snippets(F.concat_ws(" ", long_words)), anchors).alias("snippets"),
+    hashed = joined.withColumns(
+        {"triples": _triples(words), "snippets": _snippets(F.concat_ws(" ", long_words))}
+    )
+    sketches = hashed.select(
+        *TEXT,
+        _lowest_by_half(F.col("triples"), anchors).alias("triples"),
+        _lowest_by_half(F.col("snippets"), anchors).alias("snippets"),
         F.when(length * min_similarity < 2 * END_WIDTHS[-1], text).otherwise("").alias("text"),
     )
+    sketches = materialise(sketches.distinct())
+    kinds = F.array("triples", "snippets", _lowest_by_half(F.col("short"), anchors))
+    halves = sketches.withColumn("short", _snippets(text)).select(*TEXT, F.inline(kinds))
     deletions = _by_deletions(text, allowed_edits(length, min_similarity))
     buckets = F.concat(
-        _by_anchors(F.col("triples"), anchors),
-        _by_anchors(F.col("snippets"), anchors),
-        bind(_lowest_by_half(_snippets(text), anchors), lambda own: _by_anchors(own, anchors)),
         _by_ends(text, length, min_similarity),
         F.when(length < TINY_CHARACTERS, deletions).otherwise(F.array()),
     )
-    members = materialise(sketches.distinct()).select(
-        "digest", "length", F.explode_outer(buckets).alias("bucket")
-    )
-    # If the length of any other member fits, that of the next shorter or longer one does.
-    by_length = Window.partitionBy("bucket").orderBy("length")
-    beside = {"shorter": F.lag(length).over(by_length), "longer": F.lead(length).over(by_length)}
-    below, above = (lengths_fit(length, F.col(name), min_similarity) for name in beside)
-    return members.withColumns(beside).where(below | above).drop(*beside)
+    members = sketches.select(*TEXT, F.explode(buckets).alias("key"))
+    by_characters = _buckets(members, ["key"], min_similarity)
+    return _by_anchors(halves, min_similarity, anchors).union(by_characters).distinct()

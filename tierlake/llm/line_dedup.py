@@ -132,8 +132,14 @@ def _open_anchored_pairs(
     """The pairs of lines that share an anchor bucket and are still in different groups."""
     placed = materialise(join_groups(anchored, grouped.select("line", "group"), ["line"]))
     rivals = placed.withColumnsRenamed({"line": "other", "length": "size", "group": "rival"})
-    facing = join_groups(placed, rivals.select("bucket", "rival").distinct(), ["bucket"])
-    pairs = join_groups(facing.where(F.col("group") < F.col("rival")), rivals, ["bucket", "rival"])
+    spans = rivals.groupBy("bucket", "rival").agg(
+        F.min("size").alias("shortest"), F.max("size").alias("longest")
+    )
+    nearest = F.greatest(F.least("length", "longest"), "shortest")
+    may_fit = lengths_fit(F.col("length"), nearest, min_similarity)
+    apart = F.col("group") < F.col("rival")
+    facing = join_groups(placed, spans, ["bucket"]).where(apart & may_fit)
+    pairs = join_groups(facing, rivals, ["bucket", "rival"])
     fit = lengths_fit(F.col("length"), F.col("size"), min_similarity)
     return pairs.where(fit).select("line", "other")
 

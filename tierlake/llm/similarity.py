@@ -1,12 +1,12 @@
 """An exact test of edit similarity that seldom has to compute the distance.
 
 The Levenshtein distance is quadratic in the length. Any way of turning one text into the other
-bounds it from above, so three cheap ways are tried first. They settle nearly all similar pairs.
-Letter counts bound it from below, and what is left is measured without the ends that both share.
+bounds it from above, so cheap ways are tried first where the texts share most of their words. They
+settle nearly all similar pairs. Letter counts bound it from below. What is left is measured without
+the ends that both share, and from the side where the allowed edits are likely to run out sooner.
 """
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,16 @@ from tierlake.llm.frames import bind
 STRETCH_CHARACTERS = 256
 # Up to this many stretches, the distance itself is cheaper, as it gives up at the allowed edits.
 FEW_STRETCHES = 4
+# Beyond this many, it is so dear that every other way is worth a try.
+MANY_STRETCHES = 16
+# A few whole words. The start of each such piece is looked for in the other text.
+PIECE = r"(?s).{1,16}[^ ]{0,16} ?"
+PROBE_CHARACTERS = 8
+SLACK_BYTES = 32
+# Rules of thumb that choose what is tried first, and never the answer. Unrelated text takes an edit
+# in so many characters or fewer, and similar texts seldom have more in words that the other lacks.
+UNRELATED_CHARACTERS_PER_EDIT = 1.6
+UNSHARED_CHARACTERS_PER_EDIT = 1.1
 COUNTED_LETTERS = string.ascii_lowercase + " "
 
 
@@ -34,17 +44,47 @@ def _word_for_word(one: Column, other: Column) -> Column:
     return _total(F.zip_with(F.split(one, " "), F.split(other, " "), cost))
 
 
-def _between_anchors(one: Column, other: Column) -> Column:
-    """The cost of retyping all but the words that begin a shared word pair, in the same order."""
+def _in_step(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether `allowed` edits do when both texts are cut wherever they fall back into step.
 
-    def pairs(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(r"\G(?=([^ ]++ [^ ]++))[^ ]++ "), 1)
+    The pieces of `one` wait until the start of the next is found a little ahead in `other`. They
+    are then edited into what lies before that place. Places are bytes, which need no counting.
+    """
 
-    def kept(both: Column) -> Column:
-        ours, theirs = F.array_intersect(both[0], both[1]), F.array_intersect(both[1], both[0])
-        return _total(F.zip_with(ours, theirs, lambda a, b: F.when(a == b, F.instr(a, " "))))
+    def state(done: Column, waiting: Column, spare: Column) -> Column:
+        return F.struct(done.alias("done"), waiting.alias("waiting"), spare.alias("spare"))
 
-    return F.length(one) + F.length(other) - 2 * bind(F.array(pairs(one), pairs(other)), kept)
+    def spend(so_far: Column, theirs: Column) -> Column:
+        def less(edits: Column) -> Column:
+            return F.when(edits < 0, -1).otherwise(so_far["spare"] - edits)
+
+        edits = F.call_function("levenshtein", so_far["waiting"], theirs, so_far["spare"])
+        return F.when(so_far["waiting"] == theirs, so_far["spare"]).otherwise(bind(edits, less))
+
+    def walk(data: Column) -> Column:
+        def advance(so_far: Column, piece: Column) -> Column:
+            done, waiting, spare = so_far["done"], so_far["waiting"], so_far["spare"]
+            reach = F.least(2 * F.octet_length(waiting) + SLACK_BYTES, F.octet_length(data) - done)
+            ahead = F.substr(data, done + 1, reach).cast("string")
+
+            def cut(theirs: Column) -> Column:
+                size = F.octet_length(theirs)
+                found = state(done + size, piece, spend(so_far, theirs))
+                missed = state(done, F.concat(waiting, piece), spare)
+                return F.when(size < reach, found).otherwise(missed)
+
+            probe = F.substring(piece, 1, PROBE_CHARACTERS)
+            before = F.call_function("substring_index", ahead, probe, F.lit(1))
+            return F.when(spare < 0, so_far).otherwise(bind(before, cut))
+
+        def finish(so_far: Column) -> Column:
+            rest = F.substr(data, so_far["done"] + 1).cast("string")
+            return F.when(so_far["spare"] < 0, False).otherwise(spend(so_far, rest) >= 0)
+
+        pieces = F.regexp_extract_all(one, F.lit(PIECE), 0)
+        return F.aggregate(pieces, state(F.lit(0), F.lit(""), allowed), advance, finish)
+
+    return bind(other.cast("binary"), walk)
 
 
 def _stretch_for_stretch(one: Column, other: Column, stretches: Column) -> Column:
@@ -76,31 +116,49 @@ def _fewest_edits(one: Column, other: Column) -> Column:
     return bind(F.transform(F.split(F.lit(COUNTED_LETTERS), ""), surplus), larger_side)
 
 
-def _shared_end(
-    one: Column, other: Column, cut: Callable[[Column, Column], Column], most: Column
-) -> Column:
-    """How many characters, `most` at most, two texts share at one end. Found by bisection."""
+def _unshared(one: Column, other: Column) -> Column:
+    """The length of the words that only `one` has."""
+    return F.length(F.concat_ws(" ", F.array_except(F.split(one, " "), F.split(other, " "))))
+
+
+def _without_shared_start(pair: Column) -> Column:
+    """Two texts from the first character on in which they differ. Found by bisection."""
 
     def extended(known: Column, power: Column) -> Column:
-        tried = known + F.pow(F.lit(2), power).cast("int")
-        is_shared = (tried <= most) & (cut(one, tried) == cut(other, tried))
-        return F.when(is_shared, tried).otherwise(known)
+        tried = known + F.call_function("shiftleft", F.lit(1), power)
+        ours, theirs = (F.substr(pair[side], F.lit(1), tried) for side in (0, 1))
+        return F.when(ours == theirs, tried).otherwise(known)
 
-    return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0)), F.lit(0), extended)
+    powers = F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0))
+    shared = F.aggregate(powers, F.lit(0), extended)
+    return bind(shared, lambda size: F.transform(pair, lambda text: F.substr(text, size + 1)))
 
 
 def _within(one: Column, other: Column, allowed: Column) -> Column:
-    """Whether the distance is `allowed` at most. Shared ends add nothing to it, so they are cut."""
-    shorter = F.least(F.length(one), F.length(other))
+    """Whether the distance of texts whose lengths fit is `allowed` at most.
+
+    Neither shared ends nor turning both texts round change it, and dropping equally many characters
+    from both never raises it. So the end at which they have less in common is measured alone first.
+    For most unlike texts, that already takes more than the allowed edits.
+    """
+
+    def turned(pair: Column) -> Column:
+        return F.transform(pair, lambda text: F.reverse(text))
 
-    def after(head: Column) -> Column:
-        def before(tail: Column) -> Column:
-            rests = [F.substr(own, head + 1, F.length(own) - head - tail) for own in (one, other)]
-            return F.call_function("levenshtein", *rests, allowed) >= 0
+    def is_close(texts: list[Column]) -> Column:
+        return F.call_function("levenshtein", *texts, allowed) >= 0
 
-        return bind(_shared_end(one, other, F.right, shorter - head), before)
+    def measure(pair: Column) -> Column:
+        rests = [pair[0], pair[1]]
+        dropped = F.greatest(*map(F.length, rests)) - opening
+        openings = [F.substr(rest, F.lit(1), F.length(rest) - dropped) for rest in rests]
+        return ((dropped <= 0) | is_close(openings)) & is_close(rests)
 
-    return bind(_shared_end(one, other, F.left, shorter), after)
+    opening = (allowed * UNRELATED_CHARACTERS_PER_EDIT).cast("int")
+    front, back = (_unshared(cut(one, opening), cut(other, opening)) for cut in (F.left, F.right))
+    pair = F.array(one, other)
+    pair = bind(F.when(front > back, turned(pair)).otherwise(pair), _without_shared_start)
+    return bind(bind(turned(pair), _without_shared_start), measure)
 
 
 def allowed_edits(longer: Column, min_similarity: float) -> Column:
@@ -119,11 +177,13 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     allowed = allowed_edits(longer, min_similarity)
     stretches = F.greatest(F.ceil(longer / STRETCH_CHARACTERS), F.lit(1))
     is_long = stretches > FEW_STRETCHES
+    shares_words = _unshared(one, other) <= allowed * UNSHARED_CHARACTERS_PER_EDIT
+    is_hopeful = (stretches > MANY_STRETCHES) | shares_words
+    by_stretches = is_long & (_stretch_for_stretch(one, other, stretches) <= allowed)
     return (
         F.when(~lengths_fit(F.length(one), F.length(other), min_similarity), False)
-        .when(_word_for_word(one, other) <= allowed, True)
+        .when(is_long & (_word_for_word(one, other) <= allowed), True)
         .when(is_long & (_fewest_edits(one, other) > allowed), False)
-        .when(_between_anchors(one, other) <= allowed, True)
-        .when(is_long & (_stretch_for_stretch(one, other, stretches) <= allowed), True)
-        .otherwise(_within(one, other, allowed))
+        .when(is_hopeful & (_in_step(one, other, allowed) | by_stretches), True)
+        .otherwise(bind(allowed, lambda edits: _within(one, other, edits)))
     )
