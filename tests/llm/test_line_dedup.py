@@ -53,6 +53,28 @@ def without_repeats(texts: list[str | None]) -> list[str | None]:
     return [text and "\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
+def linked_in_buckets(spark, monkeypatch, texts, buckets) -> tuple[list[int], list[list[tuple]]]:
+    """The first text of each text's group, and the pairs that each pass has proposed."""
+    each_once, passes = line_dedup._each_once, []
+
+    def noting(pairs):
+        passes.append([tuple(sorted(pair)) for pair in pairs.collect()])
+        return each_once(pairs)
+
+    monkeypatch.setattr(line_dedup, "_each_once", noting)
+    lines = [(at, at, at, text, at) for at, text in enumerate(texts)]
+    seats = [(at, len(texts[at]), bucket) for bucket, own in enumerate(buckets) for at in own]
+    schema = "fingerprint long, digest long, first long, text string, line long"
+    firsts = line_dedup._group_firsts(
+        small_frame(spark, lines, schema),
+        small_frame(spark, [], "fingerprint long, bucket long"),
+        small_frame(spark, seats, "digest long, length int, bucket long"),
+        line_dedup.MAX_DISTANCE,
+        line_dedup.MIN_SIMILARITY,
+    )
+    return [row["first"] for row in sorted(firsts.collect())], passes
+
+
 def test_packed_counters_vote_like_single_ones_at_every_width(spark):
     lists = [[f"w{n}" for n in range(size)] * 2 for size in (0, 1, 2, 3, 256, 32_767, 65_536)]
     rows = small_frame(spark, list(enumerate(lists)), "doc_id long, words array<string>")
@@ -160,6 +182,25 @@ def test_unlike_lines_that_share_a_bucket_are_compared_once(spark, monkeypatch):
     assert len(compared) == 1
 
 
+def test_lines_are_paired_in_one_bucket_only_and_only_if_their_letters_fit(spark, monkeypatch):
+    ends = ["ab" * 5, "a" * 5 + "b" * 5, "b" * 5 + "a" * 5, "é" * 10, "é" * 7 + "xyz"]
+    texts = ["menu", *(f"see this {end}" for end in ends)]
+    buckets = [range(6), range(5), range(4), [0, 2, 3, 4, 5]]
+    firsts, passes = linked_in_buckets(spark, monkeypatch, texts, buckets)
+    assert firsts == [0, 1, 2, 3, 4, 4]
+    assert sorted(passes[-1]) == [(1, 2), (1, 3), (2, 3), (4, 5)]
+
+
+def test_a_crowded_bucket_is_linked_without_all_pairs_and_keeps_single_links(spark, monkeypatch):
+    family = [f"{prose(1, 12)[:46]}{chr(0x4E00 + number) * 4}" for number in range(400)]
+    strays = [str(number) * 10 + family[50 * number][10:] for number in range(8)]
+    assert sum(is_similar(strays[3], text) for text in family) == 1
+    texts = ["menu", *family, *strays, family[0][::-1]]
+    firsts, passes = linked_in_buckets(spark, monkeypatch, texts, [range(len(texts))])
+    assert firsts == [0, *[1] * 408, 409]
+    assert sum(map(len, passes)) < 25 * len(texts)
+
+
 def test_the_first_line_of_each_connected_group_stays(spark):
     draw, lines = random.Random(2), []
     for seed in range(5):

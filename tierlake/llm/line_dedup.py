@@ -4,7 +4,8 @@ Occurrences are first reduced to distinct lines, and those to distinct fingerpri
 a third of all documents have is one row in the search. Only lines with a near fingerprint or a
 shared anchor bucket have their text fetched. Each is compared with a few partners, which gathers a
 family of variants in linear time. Then only the pairs that could still join two groups are
-compared, so no link between candidates is lost.
+compared: in crowded buckets a growing share of them, and at last all that are left, so no link
+between candidates is lost. Unlike lines that share a long passage are thus compared pairwise.
 """
 
 import string
@@ -15,15 +16,25 @@ from pyspark.sql import functions as F
 from tierlake.llm.anchors import ANCHORS, anchor_buckets
 from tierlake.llm.frames import attach, bind
 from tierlake.llm.pigeonhole import BUCKET_SIZE, are_near, near_buckets, simhash_rows
-from tierlake.llm.similarity import edit_similar, lengths_fit
+from tierlake.llm.similarity import (
+    allowed_edits,
+    edit_similar,
+    fewest_edits,
+    lengths_fit,
+    letter_counts,
+)
 from tierlake.operators.graphs import connected_components
 from tierlake.operators.joins import join_groups, without_copies
-from tierlake.session import materialise, materialise_measured
+from tierlake.session import materialise, materialise_measured, spread
 
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 # Up to this many lines are looked up by broadcasting their places instead of shuffling the texts.
 BROADCAST_LINES = 1 << 18
+# In a crowded bucket a line first meets up to about so many others, and in each further pass so
+# many times more, until it has met all. Both choose the order of the work, and never the result.
+FIRST_RIVALS = 256
+WIDENING = 16
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 # Runs of word characters and spaces. Java matches a plain list much faster than Unicode classes.
 WORDS_AND_SPACES = f"(?:[{string.ascii_lowercase} ]++|{WORD_CHARACTER})++"
@@ -126,22 +137,66 @@ def _likely_anchored_pairs(anchored: DataFrame, min_similarity: float) -> DataFr
     return led.select("line", F.col("head.line").alias("head"))
 
 
+def _contested(grouped: DataFrame, anchored: DataFrame, lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each line with the `buckets` that it shares with another group, and the largest one's size.
+
+    Large buckets come first, so that the lists of a line's variants mostly begin alike.
+    """
+    placed = join_groups(anchored, grouped.select("line", "group"), ["line"])
+    mixed = (F.min("group") != F.max("group")).alias("mixed")
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members"), mixed).where("mixed")
+    own = F.sort_array(F.collect_list(F.struct("members", "bucket")), asc=False).alias("buckets")
+    listed = join_groups(anchored, sizes, ["bucket"]).groupBy("line").agg(own)
+    measures = F.length("text").alias("length"), letter_counts(F.col("text")).alias("letters")
+    contested, seen = materialise_measured(
+        listed.join(lines, "line").select("line", "buckets", *measures),
+        largest=F.max(F.col("buckets")[0]["members"]),
+    )
+    return contested.withColumn("buckets", F.col("buckets.bucket")), seen["largest"] or 0
+
+
+def _lots_by_pass(largest: int) -> list[int]:
+    """The falling numbers of lots for buckets of up to `largest` lines. The last is 1."""
+    lots = [1]
+    while largest > lots[0] * FIRST_RIVALS:
+        lots.insert(0, lots[0] * WIDENING)
+    return lots
+
+
 def _open_anchored_pairs(
-    grouped: DataFrame, anchored: DataFrame, min_similarity: float
+    grouped: DataFrame, contested: DataFrame, lots: int, min_similarity: float
 ) -> DataFrame:
-    """The pairs of lines that share an anchor bucket and are still in different groups."""
-    placed = materialise(join_groups(anchored, grouped.select("line", "group"), ["line"]))
-    rivals = placed.withColumnsRenamed({"line": "other", "length": "size", "group": "rival"})
-    spans = rivals.groupBy("bucket", "rival").agg(
+    """One in `lots` of the pairs that share an anchor bucket and may still join two groups.
+
+    Two lines meet only in the first bucket that they share. The members of a group that have the
+    same earlier buckets are faced as one span, so a family is not paired with itself. Each side
+    draws its own lot, as a common one would leave a family in as many pieces as there are lots.
+    """
+
+    def lot(line: str) -> Column:
+        return F.pmod(F.xxhash64(line, F.lit(line)), F.lit(lots))
+
+    lines = materialise(contested.join(grouped.select("line", "group"), "line"))
+    placed = lines.select("*", F.posexplode("buckets").alias("rank", "bucket"))
+    placed = placed.withColumn("earlier", F.slice("buckets", 1, F.col("rank")))
+    placed = placed.select("bucket", "line", "length", "group", "letters", "earlier")
+    rivals = placed.toDF("bucket", "other", "size", "rival", "rival_letters", "rival_earlier")
+    span = ["bucket", "lot", "rival", "rival_earlier"]
+    rivals = rivals.withColumn("lot", lot("other")).withColumn("span", F.xxhash64(*span))
+    spans = rivals.groupBy("span", *span).agg(
         F.min("size").alias("shortest"), F.max("size").alias("longest")
     )
     nearest = F.greatest(F.least("length", "longest"), "shortest")
     may_fit = lengths_fit(F.col("length"), nearest, min_similarity)
-    apart = F.col("group") < F.col("rival")
-    facing = join_groups(placed, spans, ["bucket"]).where(apart & may_fit)
-    pairs = join_groups(facing, rivals, ["bucket", "rival"])
+    # A group is named by its lowest line, so this mostly sets single lines against large spans.
+    apart = F.col("group") > F.col("rival")
+    is_first = ~F.arrays_overlap("earlier", "rival_earlier")
+    facing = join_groups(placed.withColumn("lot", lot("line")), spans, ["bucket", "lot"])
+    facing = facing.where(apart & may_fit & is_first).select("line", "length", "letters", "span")
     fit = lengths_fit(F.col("length"), F.col("size"), min_similarity)
-    return pairs.where(fit).select("line", "other")
+    allowed = allowed_edits(F.greatest("length", "size"), min_similarity)
+    letters_fit = fewest_edits(F.col("letters"), F.col("rival_letters")) <= allowed
+    return join_groups(facing, rivals, ["span"]).where(fit & letters_fit).select("line", "other")
 
 
 def _each_once(pairs: DataFrame) -> DataFrame:
@@ -156,6 +211,7 @@ def _merge(
 ) -> DataFrame:
     """Merge the groups of those pairs of lines whose texts are similar enough."""
     described = grouped.select("line", "group").join(lines.select("line", "text"), "line")
+    pairs = spread(pairs)
     for end in "ab":
         pairs = join_groups(pairs, described.toDF(end, f"{end}_group", f"{end}_text"), [end])
     similar = edit_similar(F.col("a_text"), F.col("b_text"), min_similarity)
@@ -176,12 +232,19 @@ def _group_firsts(
     numbers = candidates.select("digest", "line")
     anchored = materialise(join_groups(anchored, numbers, ["digest"]).drop("digest"))
     pairs = _likely_pairs(grouped, members, max_distance)
-    likely = materialise(_each_once(pairs.union(_likely_anchored_pairs(anchored, min_similarity))))
-    grouped = _merge(grouped, likely, candidates, min_similarity)
-    pairs = _open_pairs(grouped, members, max_distance)
-    pairs = pairs.union(_open_anchored_pairs(grouped, anchored, min_similarity))
-    untried = _each_once(pairs).join(likely, ["a", "b"], "anti")
-    grouped = _merge(grouped, untried, candidates, min_similarity)
+    tried = materialise(_each_once(pairs.union(_likely_anchored_pairs(anchored, min_similarity))))
+    grouped = _merge(grouped, tried, candidates, min_similarity)
+    contested, largest = _contested(grouped, anchored, candidates)
+    for lots in _lots_by_pass(largest):
+        pairs = _open_anchored_pairs(grouped, contested, lots, min_similarity)
+        if lots == 1:
+            pairs = pairs.union(_open_pairs(grouped, members, max_distance))
+        untried, seen = materialise_measured(
+            _each_once(pairs).join(tried, ["a", "b"], "anti"), pairs=F.count("*")
+        )
+        if seen["pairs"]:
+            grouped = _merge(grouped, untried, candidates, min_similarity)
+            tried = tried.union(untried)
     placed = candidates.join(grouped.select("line", "group"), "line")
     firsts = placed.groupBy("group").agg(F.min("first").alias("first"))
     return join_groups(placed.drop("first"), firsts, ["group"]).select(*LINE, "first")

@@ -100,20 +100,24 @@ def _stretch_for_stretch(one: Column, other: Column, stretches: Column) -> Colum
     return _total(F.zip_with(cut(one), cut(other), cost))
 
 
-def _fewest_edits(one: Column, other: Column) -> Column:
-    """The letters that one text has more of than the other. An edit makes up for one at most."""
+def letter_counts(text: Column) -> Column:
+    """How often `text` has each of the counted letters, and then how many other characters."""
 
-    def surplus(letter: Column) -> Column:
-        ours, theirs = (
-            F.octet_length(text) - F.octet_length(F.replace(text, letter)) for text in (one, other)
-        )
-        return ours - theirs
+    def count(letter: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, letter))
+
+    counts = F.transform(F.split(F.lit(COUNTED_LETTERS), ""), count)
+    return bind(counts, lambda known: F.array_append(known, F.length(text) - _total(known)))
+
+
+def fewest_edits(ours: Column, theirs: Column) -> Column:
+    """The letters that one of two `letter_counts` has more of. An edit makes up for one at most."""
 
     def larger_side(surpluses: Column) -> Column:
-        ours = _total(F.filter(surpluses, lambda count: count > 0))
-        return F.greatest(ours, ours - _total(surpluses))
+        more = _total(F.filter(surpluses, lambda count: count > 0))
+        return F.greatest(more, more - _total(surpluses))
 
-    return bind(F.transform(F.split(F.lit(COUNTED_LETTERS), ""), surplus), larger_side)
+    return bind(F.zip_with(ours, theirs, lambda one, other: one - other), larger_side)
 
 
 def _unshared(one: Column, other: Column) -> Column:
@@ -183,7 +187,7 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     return (
         F.when(~lengths_fit(F.length(one), F.length(other), min_similarity), False)
         .when(is_long & (_word_for_word(one, other) <= allowed), True)
-        .when(is_long & (_fewest_edits(one, other) > allowed), False)
+        .when(is_long & (fewest_edits(letter_counts(one), letter_counts(other)) > allowed), False)
         .when(is_hopeful & (_in_step(one, other, allowed) | by_stretches), True)
         .otherwise(bind(allowed, lambda edits: _within(one, other, edits)))
     )
