@@ -201,6 +201,20 @@ def test_a_crowded_bucket_is_linked_without_all_pairs_and_keeps_single_links(spa
     assert sum(map(len, passes)) < 25 * len(texts)
 
 
+def test_bucket_lists_are_unfolded_once_however_many_passes_follow(spark, monkeypatch):
+    posexplode, unfolded = F.posexplode, []
+
+    def noting(lists):
+        unfolded.append(lists)
+        return posexplode(lists)
+
+    monkeypatch.setattr(F, "posexplode", noting)
+    texts = ["menu", *(f"you are now on page {number}" for number in range(300))]
+    firsts, passes = linked_in_buckets(spark, monkeypatch, texts, [range(len(texts))])
+    assert firsts == [0, *[1] * 300]
+    assert (len(passes), len(unfolded)) == (3, 1)
+
+
 def test_the_first_line_of_each_connected_group_stays(spark):
     draw, lines = random.Random(2), []
     for seed in range(5):

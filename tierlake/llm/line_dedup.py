@@ -138,9 +138,9 @@ def _likely_anchored_pairs(anchored: DataFrame, min_similarity: float) -> DataFr
 
 
 def _contested(grouped: DataFrame, anchored: DataFrame, lines: DataFrame) -> tuple[DataFrame, int]:
-    """Each line with the `buckets` that it shares with another group, and the largest one's size.
+    """Each line in every `bucket` that it shares with another group, and the largest one's size.
 
-    Large buckets come first, so that the lists of a line's variants mostly begin alike.
+    Large buckets come first, so that a line's variants mostly have the same `earlier` ones.
     """
     placed = join_groups(anchored, grouped.select("line", "group"), ["line"])
     mixed = (F.min("group") != F.max("group")).alias("mixed")
@@ -148,11 +148,13 @@ def _contested(grouped: DataFrame, anchored: DataFrame, lines: DataFrame) -> tup
     own = F.sort_array(F.collect_list(F.struct("members", "bucket")), asc=False).alias("buckets")
     listed = join_groups(anchored, sizes, ["bucket"]).groupBy("line").agg(own)
     measures = F.length("text").alias("length"), letter_counts(F.col("text")).alias("letters")
+    measured = listed.join(lines, "line").select("line", "buckets", *measures)
+    seats = measured.select("*", F.posexplode("buckets").alias("rank", "seat"))
+    earlier = F.slice("buckets.bucket", 1, F.col("rank")).alias("earlier")
     contested, seen = materialise_measured(
-        listed.join(lines, "line").select("line", "buckets", *measures),
-        largest=F.max(F.col("buckets")[0]["members"]),
+        seats.select("line", "length", "letters", "seat.*", earlier), largest=F.max("members")
     )
-    return contested.withColumn("buckets", F.col("buckets.bucket")), seen["largest"] or 0
+    return contested.drop("members"), seen["largest"] or 0
 
 
 def _lots_by_pass(largest: int) -> list[int]:
@@ -176,9 +178,7 @@ def _open_anchored_pairs(
     def lot(line: str) -> Column:
         return F.pmod(F.xxhash64(line, F.lit(line)), F.lit(lots))
 
-    lines = materialise(contested.join(grouped.select("line", "group"), "line"))
-    placed = lines.select("*", F.posexplode("buckets").alias("rank", "bucket"))
-    placed = placed.withColumn("earlier", F.slice("buckets", 1, F.col("rank")))
+    placed = materialise(contested.join(grouped.select("line", "group"), "line"))
     placed = placed.select("bucket", "line", "length", "group", "letters", "earlier")
     rivals = placed.toDF("bucket", "other", "size", "rival", "rival_letters", "rival_earlier")
     span = ["bucket", "lot", "rival", "rival_earlier"]
