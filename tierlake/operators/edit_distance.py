find_duplicate_listings: shuffle names, not their pieces

Symptom: The job shuffled about 17 times the size of its input.
Evidence: On 400,000 listings, 277 of 591 MB were the 15 pieces of every name, counted and then joined with their text attached. Most of the rest took all listings through the grouping joins, though only 13 % have a matching name.
Fix: Find the matching names before anything is multiplied or joined. Cities within one task's share are shuffled once and cut there, larger ones are still spread by bucket, crowding is counted from the three fixed pieces, and only listings with a match are grouped.
Effect: at 1 GB of input CPU 1165 -> 856 s, shuffle 6.63 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 189 MB; at 6 GB of input CPU 5264 -> 2672 s, shuffle 40.85 -> 12.41 GB, spill 4.65 -> 0.00 GB, read 14.30 -> 8.79 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 1151 -> 737 s, shuffle 6.63 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 189 MB.

@@ -5,8 +5,12 @@ the same place (Pass-Join: Li, Deng, Wang and Feng, VLDB 2011). So only strings
 need comparing. Real names share pieces such as "brewingcompany" by the thousand, though. Where
 that makes a bucket crowded, the shared piece is cut out and the same argument is applied to what
 is left, until the buckets are small or the strings used up.
+
+A string has over a dozen pieces, each of which carries its text. So a block that fits into a task
+is shuffled first and cut there, and only larger blocks are shuffled piece by piece.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,11 +19,15 @@ from pyspark.sql import functions as F
 from tierlake.operators.clean import union_batches
 from tierlake.operators.counts import total
 from tierlake.operators.joins import join_groups
-from tierlake.session import materialise, materialise_measured
+from tierlake.session import materialise, materialise_measured, session_settings
 
 CROWDED_BUCKET = 64
 # Crowded buckets are compared as they are if together they hold fewer pairs than this.
 AFFORDABLE_PAIRS = 2_000_000
+# The pieces of this many names take a few tens of MB to sort.
+STRINGS_PER_TASK = 20_000
+# Lets rows that are partitioned by block be joined on block and bucket where they are.
+JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def _cut(entries: DataFrame, edits: int) -> DataFrame:
@@ -50,6 +58,68 @@ def _cut(entries: DataFrame, edits: int) -> DataFrame:
     )
 
 
+def _first_pieces(strings: DataFrame, block: Sequence[str], text: str, edits: int) -> DataFrame:
+    """Every string in each of its roles, cut once. Those too short to cut share an empty piece."""
+    roles = [
+        F.struct(F.lit(is_seeker).alias("seeks"), F.lit(extra).alias("extra"))
+        for is_seeker, extra in [(False, 0), *((True, extra) for extra in range(edits + 1))]
+    ]
+    entries = strings.select(*block, text, F.col(text).alias("rest"), F.inline(F.array(*roles)))
+    bucket = F.xxhash64(*block, F.length("rest") - F.col("extra"))
+    return _cut(entries.withColumn("bucket", bucket), edits)
+
+
+def _gather_small_blocks(strings: DataFrame, block: Sequence[str]) -> list[DataFrame]:
+    """The blocks within one task's share, partitioned by block, and then any others as they are.
+
+    The number of tasks is explicit, or Spark would size them by the strings and not their pieces.
+    """
+    count = strings.count()
+    configured = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, math.ceil(count / STRINGS_PER_TASK))
+    sizes = strings.groupBy(*block).agg(F.count("*").alias("_strings"))
+    large, found = materialise_measured(
+        sizes.where(F.col("_strings") > count / tasks), blocks=F.count("*")
+    )
+    if not found["blocks"]:
+        return [strings.repartition(tasks, *block)]
+    small = join_groups(strings, large, block, "anti")
+    return [small.repartition(tasks, *block), join_groups(strings, large, block, "semi")]
+
+
+def _buckets_to_cut(
+    entries: DataFrame, edits: int, crowded_bucket: int, affordable_pairs: int
+) -> DataFrame | None:
+    """The crowded buckets, unless their pairs are affordable.
+
+    A sought string also seeks in its own buckets, so the few sought entries tell which are crowded.
+    """
+    cuttable = entries.where(F.length("rest") - F.col("extra") > edits)
+    sizes = cuttable.where(~F.col("seeks")).groupBy("bucket").agg(F.count("*").alias("sought"))
+    crowded, found = materialise_measured(
+        sizes.where(F.col("sought") > crowded_bucket), fewest_pairs=total(F.pow("sought", 2))
+    )
+    pairs = found["fewest_pairs"]
+    if 0 < pairs <= affordable_pairs:
+        # So few pairs leave room for a few hundred crowded buckets at most.
+        meetings = join_groups(cuttable.where("seeks"), F.broadcast(crowded), ["bucket"])
+        (pairs,) = meetings.agg(total(F.col("sought"))).first()
+    return crowded if pairs > affordable_pairs else None
+
+
+def _close_pairs(entries: DataFrame, block: Sequence[str], text: str, edits: int) -> DataFrame:
+    """The strings within `edits` of each other, once for every bucket in which they meet."""
+    seeks, left, right = F.col("seeks"), F.col("left"), F.col("right")
+    sought = entries.where(~seeks).select("bucket", *block, F.col(text).alias("left"))
+    seeking = entries.where(seeks).select("bucket", *block, F.col(text).alias("right"))
+    return (
+        seeking.join(sought.hint("merge"), ["bucket", *block])
+        .where((left < right) | (F.length(left) < F.length(right)))
+        .select(*block, left, right, F.levenshtein(left, right, edits).alias("distance"))
+        .where(F.col("distance") > 0)
+    )
+
+
 def similar_strings(
     strings: DataFrame,
     block: Sequence[str],
@@ -63,41 +133,18 @@ def similar_strings(
     `strings` must be distinct and is read more than once. The result has the `block` columns,
     `left`, `right` and their `distance` in code points.
     """
-    seeks, length = F.col("seeks"), F.length("rest")
-    roles = [
-        F.struct(F.lit(is_seeker).alias("seeks"), F.lit(extra).alias("extra"))
-        for is_seeker, extra in [(False, 0), *((True, extra) for extra in range(edits + 1))]
-    ]
-    entries = strings.select(
-        *block, text, F.col(text).alias("rest"), F.inline(F.array(*roles))
-    ).withColumn("bucket", F.xxhash64(*block, length - F.col("extra")))
-
-    can_be_cut = length - F.col("extra") > edits
-    finished, entries = [entries.where(~can_be_cut)], _cut(entries.where(can_be_cut), edits)
+    entries, finished = _first_pieces(strings, block, text, edits), []
+    gathered = _gather_small_blocks(strings.select(*block, text), block)
+    parts = [_first_pieces(part, block, text, edits) for part in gathered]
     while True:
-        sizes = (
-            entries.where(can_be_cut)
-            .groupBy("bucket")
-            .agg(F.count_if(seeks).alias("seeking"), F.count_if(~seeks).alias("sought"))
-        )
-        crowded, found = materialise_measured(
-            sizes.where(F.least("seeking", "sought") > crowded_bucket),
-            pairs=total(F.col("seeking").cast("double") * F.col("sought")),
-        )
-        if found["pairs"] <= affordable_pairs:
-            finished.append(entries)
+        crowded = _buckets_to_cut(entries, edits, crowded_bucket, affordable_pairs)
+        if crowded is None:
+            finished += parts
             break
-        finished.append(join_groups(entries, crowded, ["bucket"], "anti"))
+        finished += [join_groups(part, crowded, ["bucket"], "anti") for part in parts]
         entries = _cut(materialise(join_groups(entries, crowded, ["bucket"], "semi")), edits)
+        parts = [entries]
 
-    entries = union_batches(*finished)
-    left, right = F.col("left"), F.col("right")
-    sought = entries.where(~seeks).select("bucket", *block, F.col(text).alias("left"))
-    seeking = entries.where(seeks).select("bucket", *block, F.col(text).alias("right"))
-    return (
-        seeking.join(sought.hint("merge"), ["bucket", *block])
-        .where((left < right) | (F.length(left) < F.length(right)))
-        .select(*block, left, right, F.levenshtein(left, right, edits).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
+    pairs = union_batches(*(_close_pairs(part, block, text, edits) for part in finished))
+    with session_settings(strings.sparkSession, JOIN_WITHIN_BLOCKS):
+        return materialise(pairs.distinct())

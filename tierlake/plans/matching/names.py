@@ -21,12 +21,17 @@ IDS_PER_SLICE = 500
 COPY_SALTS = 64
 
 
-def _matching_groups(groups: DataFrame, edits: int) -> DataFrame:
+def _name_pairs(keyed: DataFrame, edits: int) -> DataFrame:
+    """The similar names of each city. A name that several rows carry also pairs with itself."""
+    names = materialise(keyed.groupBy(*CITY, "key").agg(F.count("*").alias("rows")))
+    same = names.where(F.col("rows") > 1).select(*CITY, "key", "key", F.lit(0))
+    return similar_strings(names, CITY, "key", edits).union(same)
+
+
+def _matching_groups(groups: DataFrame, name_pairs: DataFrame) -> DataFrame:
     """Pairs of `group`s with similar names in one city, unless they have the same id."""
     slices = F.ceil(F.count("*") / IDS_PER_SLICE).alias("slices")
     names = materialise(groups.groupBy(*CITY, "key").agg(slices))
-    same = names.select(*CITY, "key", "key", F.lit(0))
-    name_pairs = similar_strings(names, CITY, "key", edits).union(same)
 
     def side(name: str, source: DataFrame) -> DataFrame:
         renames = {"key": name, "id": f"{name}_id", "group": f"{name}_group"}
@@ -48,21 +53,26 @@ def _matching_groups(groups: DataFrame, edits: int) -> DataFrame:
 def duplicate_pairs(listings: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     """All pairs of listings in one city whose names are a few edits apart and whose ids differ.
 
-    Names are compared once each, however many rows carry them. Rows with one name and id form a
-    few groups, so that copies of a record are never paired only to be thrown away.
+    Names are compared once each, however many rows carry them, and only the rows whose name has a
+    match go further. Rows with one name and id form a few groups, so that copies of a record are
+    never paired only to be thrown away.
     """
     keyed = materialise(
         with_costly_column(listings, "key", name_key(F.col("name")))
         .where(F.length("key") >= SHORTEST_KEY)
         .select("record_no", "id", "key", *(folded(F.col(name)).alias(name) for name in CITY))
         .dropna(subset=list(CITY))
-        .withColumn("salt", F.pmod(F.xxhash64("record_no"), F.lit(COPY_SALTS)))
     )
+    name_pairs = _name_pairs(keyed, edits)
+    paired_names = name_pairs.select(*CITY, F.explode(F.array("left", "right")).alias("key"))
+    matched = materialise(
+        join_groups(keyed, paired_names.distinct(), [*CITY, "key"], "semi")
+    ).withColumn("salt", F.pmod(F.xxhash64("record_no"), F.lit(COPY_SALTS)))
     identity = [*CITY, "key", "id", "salt"]
-    groups = materialise(keyed.groupBy(*identity).agg(F.min("record_no").alias("group")))
-    members = join_groups(keyed, groups, identity).select("group", "record_no")
+    groups = materialise(matched.groupBy(*identity).agg(F.min("record_no").alias("group")))
+    members = join_groups(matched, groups, identity).select("group", "record_no")
     return (
-        _matching_groups(groups.drop("salt"), edits)
+        _matching_groups(groups.drop("salt"), name_pairs)
         .join(members.toDF("left_group", "one"), "left_group")
         .join(members.toDF("right_group", "other"), "right_group")
         .where((F.col("left_group") != F.col("right_group")) | (F.col("one") < F.col("other")))
