nearest_breweries: shuffle only what the search needs

Symptom: The job shuffled about 25 times the size of its input.
Evidence: On 400,000 listings, 197 of 861 MB were every target sent at all nine cube sizes, and 271 MB went into matching first visits with summaries of all cubes, though under 4 % of the visits were to a crowded one. Most rows carried a text id and three derived coordinates.
Fix: Leave out of the shuffles what cannot affect the answer. Rows carry their position and a number for repeated ids, the first pass only counts cubes, targets are sent only at sizes visited in their region, and neighbours are gathered where they are ranked. The broadcast list of regions is bounded by the size of the Earth.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 818 s, shuffle 9.29 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.33 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 509 -> 470 MB; at 6 GB of input CPU 6248 -> 3136 s, shuffle 69.09 -> 17.20 GB, spill 23.34 -> 0.00 GB, read 14.38 -> 8.61 GB, longest task 82 -> 51 s, peak JVM execution memory of a task 1409 -> 369 MB; with hot keys, at 1 GB of input CPU 1141 -> 886 s, shuffle 9.29 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.33 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 509 -> 470 MB.

@@ -22,17 +22,31 @@ def is_usable_position(latitude: Column, longitude: Column) -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
-def distance_km(
+def _haversine(
     latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column
 ) -> Column:
-    """The great-circle distance, by the haversine formula."""
     north = F.sin(F.radians(other_latitude - latitude) / 2)
     east = F.sin(F.radians(other_longitude - longitude) / 2)
     narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
-    haversine = north * north + narrowing * east * east
+    return north * north + narrowing * east * east
+
+
+def distance_km(
+    latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column
+) -> Column:
+    """The great-circle distance, by the haversine formula."""
+    haversine = _haversine(latitude, longitude, other_latitude, other_longitude)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def straight_line_km(
+    latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column
+) -> Column:
+    """The distance through the Earth, as between the points that `cartesian_km` gives."""
+    haversine = _haversine(latitude, longitude, other_latitude, other_longitude)
+    return 2 * EARTH_RADIUS_KM * F.sqrt(haversine)
+
+
 def cartesian_km(latitude: Column, longitude: Column) -> dict[str, Column]:
     """The position as `x`, `y` and `z` from the Earth's centre.
 

@@ -86,6 +86,26 @@ class CellSearch:
     def still_open(self, visits: DataFrame) -> DataFrame:
         return visits.where(~F.col("settled"))
 
+    def with_axes(self, probes: DataFrame) -> DataFrame:
+        """Add the `AXES`, if probes do not carry them."""
+        return probes
+
+    def is_in_reach(self) -> Column:
+        """Whether a probe reaches the target that it is paired with."""
+        return norm(F.col(axis) - F.col(f"target_{axis}") for axis in AXES) <= F.col("reach")
+
+    def near_visits(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        """At least those placed targets whose cubes are visited."""
+        return placed
+
+    def first_visits(
+        self, probes: DataFrame, targets: DataFrame, sides: Sequence[float]
+    ) -> DataFrame:
+        """The visits to the cubes that probes start at, with `part`, `size` and `settled`."""
+        summaries = self._summaries(self._placed(targets, sides)).hint("merge")
+        visits = join_groups(self._start(probes), summaries, [*CELL, *self.matched])
+        return self.assess(self._in_reach(visits))
+
     def run(
         self, probes: DataFrame, targets: DataFrame, sides: Sequence[float]
     ) -> tuple[DataFrame, DataFrame]:
@@ -99,12 +119,11 @@ class CellSearch:
         side, is_open = F.col("side"), ~F.col("settled")
         crowded = is_open & (F.col("size") > self.crowding.targets) & (side > FINEST_SIDE_KM)
 
-        summaries = self._summaries(targets, sides).hint("merge")
-        visits = join_groups(self._start(probes), summaries, keys)
+        visits = self.first_visits(probes, targets, sides)
         settled, finished, used_sides = [], [], set()
         while True:
             visits, left = materialise_measured(
-                self.assess(self._in_reach(visits)),
+                visits,
                 pairs=total(F.when(crowded, F.col("size"))),
                 to_split=F.collect_set(F.when(crowded, side)),
                 sides=F.collect_set(F.when(is_open, side)),
@@ -118,11 +137,11 @@ class CellSearch:
             finished.append(visits.where(~crowded))
             visits = self._split(visits.where(crowded), own, targets, left["to_split"])
 
+        visits = union_batches(*finished).select(*own, *CELL, "part")
         # The merge hints share out the comparisons even when the probes fit into a single file.
-        placed = self._placed(targets, sorted(used_sides)).hint("merge")
-        pairs = union_batches(*finished).select(*own, *CELL, "part").join(placed, [*keys, "part"])
-        apart = norm(F.col(axis) - F.col(f"target_{axis}") for axis in AXES)
-        return union_batches(*settled), pairs.where(apart <= F.col("reach"))
+        placed = self.near_visits(self._placed(targets, sorted(used_sides)), visits).hint("merge")
+        pairs = visits.join(placed, [*keys, "part"])
+        return union_batches(*settled), pairs.where(self.is_in_reach())
 
     def run_within(
         self, probes: DataFrame, targets: DataFrame, reach_km: float
@@ -133,6 +152,7 @@ class CellSearch:
         return self.run(probes, targets, [side])
 
     def _start(self, probes: DataFrame) -> DataFrame:
+        probes = self.with_axes(probes)
         for axis in AXES:
             low = F.greatest(F.col(axis) - F.col("reach"), F.lit(-EARTH_RADIUS_KM))
             high = F.least(F.col(axis) + F.col("reach"), F.lit(EARTH_RADIUS_KM))
@@ -141,22 +161,20 @@ class CellSearch:
         return probes
 
     def _placed(self, targets: DataFrame, sides: Sequence[float]) -> DataFrame:
+        return self._in_cubes(targets, F.explode(F.lit(list(sides)).cast("array<double>")))
+
+    def _in_cubes(self, targets: DataFrame, new_side: Column) -> DataFrame:
         side = F.col("side")
         cell = {f"cell_{axis}": cell_index(F.col(f"target_{axis}"), side) for axis in AXES}
-        every_side = F.explode(F.lit(list(sides)).cast("array<double>"))
-        return targets.withColumn("side", every_side).withColumns({**cell, "part": self.part(side)})
+        return targets.withColumn("side", new_side).withColumns({**cell, "part": self.part(side)})
 
-    def _summaries(self, targets: DataFrame, sides: Sequence[float]) -> DataFrame:
+    def _summaries(self, placed: DataFrame) -> DataFrame:
         outer_part = self.part(F.col("side") * 2**SPLIT_BITS).alias("outer_part")
-        return (
-            self._placed(targets, sides)
-            .groupBy(*CELL, *self.matched, "part", outer_part)
-            .agg(
-                F.count("*").alias("size"),
-                *(F.min(f"target_{axis}").alias(f"low_{axis}") for axis in AXES),
-                *(F.max(f"target_{axis}").alias(f"high_{axis}") for axis in AXES),
-                *self.summary(),
-            )
+        return placed.groupBy(*CELL, *self.matched, "part", outer_part).agg(
+            F.count("*").alias("size"),
+            *(F.min(f"target_{axis}").alias(f"low_{axis}") for axis in AXES),
+            *(F.max(f"target_{axis}").alias(f"high_{axis}") for axis in AXES),
+            *self.summary(),
         )
 
     def _in_reach(self, visits: DataFrame) -> DataFrame:
@@ -168,7 +186,7 @@ class CellSearch:
         }
         box = [f"{end}_{axis}" for end in ("low", "high") for axis in AXES]
         in_reach = F.col("nearest") <= F.col("reach")
-        return visits.withColumns(bounds).where(in_reach).drop("outer_part", *box)
+        return self.with_axes(visits).withColumns(bounds).where(in_reach).drop("outer_part", *box)
 
     def _split(
         self, visits: DataFrame, own: Sequence[str], targets: DataFrame, sides: Sequence[float]
@@ -178,9 +196,11 @@ class CellSearch:
             *(F.shiftright(name, SPLIT_BITS).alias(name) for name in CELL[1:]),
             F.col("outer_part").alias("part"),
         )
-        inner = self._summaries(targets, [side / 2**SPLIT_BITS for side in sides])
-        return (
+        placed = self.near_visits(self._placed(targets, sides), visits)
+        inner = self._summaries(self._in_cubes(placed, F.col("side") / 2**SPLIT_BITS))
+        inner_visits = (
             visits.select(*own, F.struct(*CELL, "part").alias("outer"))
             .join(inner.withColumn("outer", outer).hint("merge"), ["outer", *self.matched])
             .drop("outer")
         )
+        return self.assess(self._in_reach(inner_visits))

@@ -7,9 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km
+from tierlake.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, straight_line_km
 from tierlake.operators.cells import (
     AXES,
+    CELL,
     DEFAULT_CROWDING,
     POSITION,
     CellSearch,
@@ -27,7 +28,10 @@ MILLIMETRES_PER_KM = 1e6
 TIE_MARGIN_KM = 2 / MILLIMETRES_PER_KM
 # From 250 m up to a cube that is larger than the Earth.
 STARTING_SIDES = [4.0**power for power in range(-1, 8)]
+# The Earth's surface passes through only about 12,000 cubes of this side.
+REGION_SIDE_KM = 256.0
 SEEKER = (*POSITION, "owner")
+BOTH_POSITIONS = (*POSITION, "target_latitude", "target_longitude")
 # Shifts, and the masks to apply after them, that put a zero between all bits of a 32-bit number.
 BIT_SPREADING = {
     16: 0x0000FFFF0000FFFF,
@@ -39,7 +43,10 @@ BIT_SPREADING = {
 
 
 class _NearestSearch(CellSearch):
-    """Skips cubes that hold only the probe's own rows, and shrinks its reach as it learns more."""
+    """Skips cubes that hold only the probe's own rows, and shrinks its reach as it learns more.
+
+    Rows are shuffled with their position alone. Their axes are computed again where needed.
+    """
 
     def __init__(self, wanted: int, crowding: Crowding) -> None:
         super().__init__(crowding=crowding)
@@ -61,7 +68,39 @@ class _NearestSearch(CellSearch):
             visits.where(_differ(F.col("sole_owner"), F.col("owner")))
             .withColumns({"reach": F.least("reach", enough), "settled": F.lit(False)})
             .where(F.col("nearest") <= F.col("reach"))
-            .drop("sole_owner")
+            .drop("sole_owner", "nearest", "farthest", *AXES)
+        )
+
+    def with_axes(self, probes: DataFrame) -> DataFrame:
+        return as_probes(probes)
+
+    def is_in_reach(self) -> Column:
+        return straight_line_km(*map(F.col, BOTH_POSITIONS)) <= F.col("reach")
+
+    def near_visits(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        """Keep a target only at the sides at which its region is visited.
+
+        The list of regions is bounded by the size of the Earth, however many rows there are.
+        """
+        cubes_across = F.greatest(REGION_SIDE_KM / F.col("side"), F.lit(1.0))
+        region = {f"region_{name}": cell_index(F.col(name), cubes_across) for name in CELL[1:]}
+        visited = visits.withColumns(region).select("side", *region).distinct()
+        near = placed.withColumns(region).join(F.broadcast(visited), visited.columns, "semi")
+        return near.drop(*region)
+
+    def first_visits(
+        self, probes: DataFrame, targets: DataFrame, sides: Sequence[float]
+    ) -> DataFrame:
+        """Ask only which cubes are crowded; the others get a `size` of 0.
+
+        No cube is ever settled here, so a summary would cost more than the few pairs it spares.
+        """
+        sizes = self._placed(targets, sides).groupBy(*CELL).agg(F.count("*").alias("size"))
+        crowded = materialise(sizes.where(F.col("size") > self.crowding.targets))
+        return (
+            join_groups(self._start(probes).drop(*AXES), crowded, CELL, "left")
+            .fillna({"size": 0})
+            .withColumns({"part": self.part(F.col("side")), "settled": F.lit(False)})
         )
 
 
@@ -69,6 +108,19 @@ def _differ(owner: Column, other: Column) -> Column:
     return F.coalesce(owner != other, F.lit(True))
 
 
+def _with_numbered_owners(rows: DataFrame) -> DataFrame:
+    """Replace each `owner` by a number, or by null if it excludes no row but its own."""
+    shared = materialise(
+        rows.where(F.col("owner").isNotNull())
+        .groupBy("owner")
+        .count()
+        .where(F.col("count") > 1)
+        .select("owner", F.monotonically_increasing_id().alias("number"))
+    )
+    numbered = join_groups(rows, shared, ["owner"], "left")
+    return numbered.drop("owner").withColumnRenamed("number", "owner")
+
+
 def _with_z_order(points: DataFrame) -> DataFrame:
     """Add `curve`, a key that keeps most near positions near: their bits, interleaved."""
     bits = {f"{name}_bits": F.floor((F.col(name) + 180) * 2**21) for name in POSITION}
@@ -100,6 +152,8 @@ def _with_first_reach(seekers: DataFrame, count: int) -> DataFrame:
         _with_z_order(seekers)
         .repartitionByRange("curve", "owner")
         .withColumn("stretch", F.spark_partition_id())
+        .repartition("stretch")
+        .transform(as_probes)
         .withColumns(others)
         .select(*seekers.columns, (enough + TIE_MARGIN_KM).alias("reach"))
         .withColumn("side", F.least(side, F.lit(STARTING_SIDES[-1])))
@@ -115,6 +169,7 @@ def nearest_neighbours(
     search together, and of the rows at one position only the first few can ever be chosen.
     """
     rows = materialise(points.select(row_id, *POSITION, owner).toDF("row", *SEEKER))
+    rows = materialise(_with_numbered_owners(rows))
     # A seeker without an owner finds its own row too, which is taken out at the end.
     wanted = count + 1
 
@@ -124,18 +179,22 @@ def nearest_neighbours(
 
     eligible = first(2 * wanted, first(wanted, rows, SEEKER, "row"), POSITION, "row")
     targets = materialise(as_targets(eligible).withColumnRenamed("owner", "target_owner"))
-    seekers = _with_first_reach(as_probes(rows.select(*SEEKER).distinct()), count)
+    seekers = materialise(_with_first_reach(rows.select(*SEEKER).distinct(), count))
     _, pairs = _NearestSearch(wanted, crowding).run(seekers, targets, STARTING_SIDES)
 
-    km = distance_km(*map(F.col, (*POSITION, "target_latitude", "target_longitude")))
-    candidates = pairs.where(_differ(F.col("owner"), F.col("target_owner"))).select(
-        *SEEKER,
-        F.struct(F.floor(km * MILLIMETRES_PER_KM + 0.5), "row", km.alias("km")).alias("neighbour"),
-    )
+    km = distance_km(*map(F.col, BOTH_POSITIONS))
+    closest_first = Window.partitionBy(*SEEKER).orderBy("millimetres", "row", "km")
+    whole = closest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Gathered by a second window, since grouping by coordinates would shuffle the rows again.
     nearest = (
-        first(wanted, candidates, SEEKER, "neighbour")
-        .groupBy(*SEEKER)
-        .agg(F.sort_array(F.collect_list("neighbour")).alias("nearest"))
+        pairs.where(_differ(F.col("owner"), F.col("target_owner")))
+        .select(*SEEKER, "row", km.alias("km"))
+        .withColumn("millimetres", F.floor(F.col("km") * MILLIMETRES_PER_KM + 0.5))
+        .withColumn("place", F.row_number().over(closest_first))
+        .where(F.col("place") <= wanted)
+        .withColumn("nearest", F.collect_list(F.struct("row", "km")).over(whole))
+        .where(F.col("place") == 1)
+        .select(*SEEKER, "nearest")
     )
     others = F.slice(F.filter("nearest", lambda found: found["row"] != F.col("row")), 1, count)
     return (
