@@ -3,10 +3,27 @@
 import re
 from collections import Counter
 
-from tests.builders import CHANGE, change, frame, listings, written_plans
+import pytest
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    CHANGE,
+    change,
+    crash_before_moving_to,
+    data_files,
+    frame,
+    listings,
+    written_plans,
+)
 from tests.comparison import bag
 from tierlake.listings import STATE
 from tierlake.plans.changes.merge import MergedSilver
+from tierlake.session import session_settings
+
+
+def backlog(spark, *days):
+    edits = [{**edit, "batch": f"day {day}"} for day, own in enumerate(days, 1) for edit in own]
+    return frame(spark, f"{CHANGE}, batch string", edits)
 
 
 def test_a_backlog_joins_only_the_ids_of_stored_rows(spark, lake):
@@ -25,3 +42,63 @@ def test_a_backlog_joins_only_the_ids_of_stored_rows(spark, lake):
     assert len(rewrites) == len(days) and not any("Join" in plan for plan in rewrites)
     expected = [("a", "Back", 4), (None, "Old", None), ("b", "New", 3), ("d", "Late", None)]
     assert bag(silver.table.read().select("id", STATE, "change_id")) == Counter(expected)
+
+
+def test_a_first_start_reads_its_snapshot_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    snapshot = listings(spark, [{"id": name, STATE: "Old"} for name in "abc"])
+    MergedSilver(lake).start_from(snapshot.mapInArrow(counted, snapshot.schema))
+    assert reads.value == 3
+
+
+@pytest.mark.parametrize("ids", [[], ["a", "a", None]])
+def test_a_later_batch_is_not_sampled_and_survives_a_restart(spark, lake, ids):
+    snapshot, silver = listings(spark, [{"id": name} for name in ids]), MergedSilver(lake)
+    silver.start_from(snapshot)
+    edits = backlog(spark, [change(1, "insert", "b", "New")], [change(2, "update", "b", "Newer")])
+    with written_plans(spark) as plans:
+        silver.merge(edits)
+    assert sum("rangepartitioning" in plan for plan in plans) == 1
+    silver.start_from(snapshot)
+    assert silver.merge(backlog(spark)) == []
+    expected = [*((name, None) for name in ids), ("b", 2)]
+    assert bag(silver.table.read().select("id", "change_id")) == Counter(expected)
+
+
+def test_odd_rows_that_wait_for_their_batch_in_a_stopped_backlog(spark, lake):
+    homes = [("a", None), ("b", None), ("b", ""), (None, ""), ("c", "50% a/b+c"), ("d", "Calm")]
+    silver = MergedSilver(lake)
+    silver.start_from(listings(spark, [{"id": name, STATE: state} for name, state in homes * 2]))
+    calm = data_files(f"{silver.table.path}/{STATE}=Calm")
+    edits = backlog(
+        spark,
+        [change(1, "update", "a", "New"), change(2, "delete", None)] * 2,
+        [change(3, "insert", "e", "")],
+        [change(4, "delete", "b"), change(5, "update", "a"), change(6, "update", "c", "New")],
+    )
+    with crash_before_moving_to("breweries_versions"):
+        silver.merge(edits)
+    silver.merge(edits)
+    expected = [("a", "UNKNOWN", 5), ("c", "New", 6), ("e", None, 3)]
+    expected += [(None, None, None), ("d", "Calm", None)] * 2
+    assert bag(silver.table.read().select("id", STATE, "change_id")) == Counter(expected)
+    assert data_files(f"{silver.table.path}/{STATE}=Calm") == calm
+
+
+@pytest.mark.parametrize("state", ["Big", ""])
+def test_many_arrivals_in_one_state_are_spread_over_tasks(spark, lake, state):
+    silver = MergedSilver(lake, rows_per_file=100)
+    silver.start_from(listings(spark, []))
+    first = [change(1, "insert", "0", state)]
+    second = [change(2, "update", str(number), state) for number in range(1000)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        silver.merge(backlog(spark, first, second))
+    assert len({re.search(r"part-\d+", file)[0] for file in data_files(silver.table.path)}) > 1
+    merged = silver.table.read().select(F.col("id").cast("int"), "change_id")
+    assert bag(merged) == Counter((number, 2) for number in range(1000))

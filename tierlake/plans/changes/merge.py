@@ -1,8 +1,9 @@
 """Merge batches of changes into the stored silver table."""
 
 import dataclasses
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +12,7 @@ from tierlake.listings import LISTINGS
 from tierlake.operators.changes import VERSION, effective_changes, in_daily_batches, is_delete
 from tierlake.operators.clean import to_silver, union_batches
 from tierlake.operators.joins import join_groups
-from tierlake.plans.changes.starts import start_token
+from tierlake.plans.changes.starts import fingerprint, row_hash, start_token
 from tierlake.session import materialise, materialise_measured, small_frame
 from tierlake.sources.inputs import read_input
 from tierlake.sources.lake import Lake
@@ -19,6 +20,9 @@ from tierlake.sources.partitions import partition_values
 from tierlake.sources.storage import path_below
 
 ROWS_PER_FILE = 250_000
+# A task writes to this many shuffle partitions without holding its rows in memory.
+UNBUFFERED_PARTITIONS = 200
+FILE = ("_file", "_uri")
 
 
 class MergedSilver:
@@ -43,9 +47,18 @@ class MergedSilver:
 
     def start_from(self, raw: DataFrame) -> None:
         """Load the snapshot that the changes apply to. Unless it is the last one, start afresh."""
-        token = start_token(self.table, raw)
-        untouched = to_silver(raw, self.spec).withColumn("change_id", F.lit(None).cast("long"))
-        self.table.replace(self._laid_out(untouched), token, rows_per_file=self.rows_per_file)
+        hashed = to_silver(raw.withColumn("_hash", row_hash()), self.spec, ["_hash"])
+        untouched = self._laid_out(hashed.withColumn("change_id", F.lit(None).cast("long")))
+        if self.table.tokens():
+            token = start_token(self.table, raw)
+            self.table.replace(untouched, token, rows_per_file=self.rows_per_file)
+        else:
+            # A new table is loaded in any case, so its token can come from the same pass.
+            observed = Observation()
+            untouched = untouched.observe(observed, *fingerprint(F.col("_hash")))
+            self.table.replace(untouched, rows_per_file=self.rows_per_file)
+            token = start_token(self.table, raw, observed)
+            self.table.append(small_frame(raw.sparkSession, [], self.table.schema), token)
         self._versions.replace(small_frame(raw.sparkSession, [], self._versions.schema), token)
 
     def merge(self, changes: DataFrame) -> list[str]:
@@ -54,57 +67,107 @@ class MergedSilver:
         Rows that a later batch of the backlog will change go into files of their own, so a backlog
         rewrites any other row once at most. A batch's versions are recorded last: a merge that
         stopped before that is simply run again, and one that got that far finds nothing newer.
-        The ids in a file are looked up once for the whole backlog.
+        The ids in the files that were there before are looked up once for the whole backlog.
         """
-        details = [name for name in self.spec.fields if name != "id"]
-        effective = effective_changes(changes, self._versions.read_for_update(), *details)
-        keep = ["op", *VERSION, "batch", "next_batch"]
-        steps = materialise(to_silver(effective, self.spec, keep), "batch")
-        batches = sorted(partition_values(steps, "batch"))
-        file, searched, waiting = path_below(self.table.path, F.col("_uri")), set(), []
+        steps = self._steps(changes)
+        lots = F.ceil(F.count_if(~is_delete()) / self.rows_per_file).alias("lots")
+        arrivals, seen = materialise_measured(
+            steps.groupBy("batch", self.spec.partition_column).agg(lots),
+            large=F.collect_list(F.when(F.col("lots") > 1, F.struct("*"))),
+        )
+        batches, large = sorted(partition_values(arrivals, "batch")), seen["large"]
+        if not batches:
+            return batches
+        searched = set(self.table.files())
+        old_marks = materialise(self._marks(sorted(searched), steps, batches[0]))
+        # Made distinct first, since a minimum of text would sort all the marks.
+        dues = old_marks.select(*FILE, "_due").distinct()
+        first_due = dues.groupBy(*FILE).agg(F.min("_due")).collect()
         for batch in batches:
-            unsearched = [name for name in self.table.files() if name not in searched]
-            searched.update(unsearched)
-            found = self._marks(unsearched, steps.where(F.col("batch") >= batch))
-            marks, seen = materialise_measured(
-                union_batches(found.withColumn("_file", file), *waiting),
-                outdated=F.collect_set(F.when(F.col("_due") == batch, F.col("_file"))),
-            )
-            outdated, own = sorted(seen["outdated"]), steps.where(F.col("batch") == batch)
-            is_rewritten = F.col("_file").isin(outdated)
-            merged = self._merged(outdated, marks.where(is_rewritten), own, batch)
-            self.table.replace_files(merged, outdated, rows_per_file=self.rows_per_file)
+            old, new = {file: uri for file, uri, due in first_due if due == batch}, {}
+            marks = [old_marks] if old else []
+            if written := [file for file in self.table.files() if file not in searched]:
+                new_marks, seen = materialise_measured(
+                    self._marks(written, steps, batch),
+                    marked=F.collect_set("_file"),
+                    outdated=F.collect_set(F.when(F.col("_due") == batch, F.struct(*FILE))),
+                )
+                searched |= set(written) - set(seen["marked"])
+                new, marks = dict(seen["outdated"]), [*marks, new_marks]
+            outdated, own = old | new, steps.where(F.col("batch") == batch)
+            rows = self._in_lots(outdated, marks, own)
+            # Old files can be of any size, so only a sample of their rows gives even tasks.
+            if len(old) >= len(new):
+                rows = rows.repartitionByRange(self.spec.partition_column, "_lot")
+            else:
+                split = {value: count for name, value, count in large if name == batch}
+                rows = self._dealt_by_hash(rows, outdated, split)
+            merged = self._merged(rows, batch)
+            self.table.replace_files(merged, sorted(outdated), rows_per_file=self.rows_per_file)
             self._versions.append(own)
-            waiting = [marks.where(~is_rewritten)]
         return batches
 
-    def _marks(self, files: list[str], steps: DataFrame) -> DataFrame:
-        """Where `files` hold ids that `steps` change, and the batch in which each is `_due`."""
+    def _steps(self, changes: DataFrame) -> DataFrame:
+        """The changes that take effect, as silver rows that are stored by batch."""
+        details = [name for name in self.spec.fields if name != "id"]
+        effective = effective_changes(changes, self._versions.read_for_update(), *details)
+        previous = F.lag("batch").over(Window.partitionBy("id").orderBy("batch"))
+        keep = ["op", *VERSION, "previous_batch", "batch", "next_batch"]
+        steps = to_silver(effective.withColumn("previous_batch", previous), self.spec, keep)
+        return materialise(steps, "batch")
+
+    def _marks(self, files: list[str], steps: DataFrame, batch: str) -> DataFrame:
+        """Where `files` hold ids that change from `batch` on, and when each is first `_due`."""
+        is_next = F.coalesce(F.col("previous_batch") < batch, F.lit(True))
+        upcoming = steps.where((F.col("batch") >= batch) & is_next)
         places = self.table.read_located(files).select(self.spec.partition_column, "_uri", "id")
-        return join_groups(places, steps.groupBy("id").agg(F.min("batch").alias("_due")), ["id"])
+        marks = join_groups(places, upcoming.select("id", F.col("batch").alias("_due")), ["id"])
+        return marks.withColumn("_file", path_below(self.table.path, F.col("_uri")))
 
-    def _merged(self, files: list[str], marks: DataFrame, own: DataFrame, batch: str) -> DataFrame:
-        """The rows of `files` after a batch's `own` changes, those that are due again set apart.
+    def _in_lots(self, uris: dict[str, str], marks: list[DataFrame], own: DataFrame) -> DataFrame:
+        """The rows of the files in `uris`, their marks and a batch's `own` records.
 
-        Rows meet their marks in the one shuffle that also lays them out by partition. It keeps no
-        more than one file's rows together, so a large partition is split over many tasks.
+        Rows meet their marks in the one shuffle that also lays them out by partition. A `_lot`
+        holds no more than one file's rows, so a large partition is split over many tasks.
         """
-        columns, lot = self.table.schema.names, [self.spec.partition_column, "_lot"]
+        is_rewritten = F.col("_uri").isin(list(uris.values()))
         stored = union_batches(
-            self.table.read_located(files), marks.withColumnRenamed("_due", "_mark")
-        ).withColumn("_lot", F.xxhash64("_uri"))
+            self.table.read_located(sorted(uris)).withColumn("_mark", F.lit(None)),
+            *(part.where(is_rewritten).withColumnRenamed("_due", "_mark") for part in marks),
+        )
         arriving = own.where(~is_delete()).select(
-            *columns, "batch", "next_batch", F.xxhash64("id").alias("_lot")
+            *self.table.schema.names, "batch", "next_batch", F.xxhash64("id").alias("_lot")
         )
-        marked = F.max("_mark").over(Window.partitionBy(*lot, "id"))
-        rows = (
-            union_batches(stored, arriving)
-            .repartitionByRange(*lot)
-            .withColumn("_due", F.nvl2("batch", "next_batch", marked))
-            .where(F.col("_mark").isNull())
+        return union_batches(stored.withColumn("_lot", F.xxhash64("_uri")), arriving)
+
+    def _dealt_by_hash(
+        self, rows: DataFrame, uris: dict[str, str], split: dict[Any, int]
+    ) -> DataFrame:
+        """Shuffle lots without first reading them for a sample.
+
+        So as not to scatter, a partition's arriving rows join one of its files, or are `split` into
+        as many lots as they would fill files.
+        """
+        partition = F.col(self.spec.partition_column)
+        one_per_folder = {file.partition("/")[0]: uris[file] for file in sorted(uris)}
+        counts = [F.when(partition.eqNullSafe(value), count) for value, count in split.items()]
+        lot = (
+            F.when(F.col("batch").isNotNull(), F.pmod("_lot", F.coalesce(*counts, F.lit(1))))
+            .when(F.col("_uri").isin(list(one_per_folder.values())), 0)
+            .otherwise(F.col("_lot"))
         )
+        # With a shuffle partition for about every lot, Spark can join them into even tasks.
+        configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(configured, min(len(uris) + sum(split.values()), UNBUFFERED_PARTITIONS))
+        return rows.withColumn("_lot", lot).hint("rebalance", wanted, partition, "_lot")
+
+    def _merged(self, lots: DataFrame, batch: str) -> DataFrame:
+        """The rows of `lots` that outlast a batch, those that are due again set apart."""
+        marked = F.max("_mark").over(Window.partitionBy(self.spec.partition_column, "_lot", "id"))
+        due = F.nvl2("batch", "next_batch", marked)
+        rows = lots.withColumn("_due", due).where(F.col("_mark").isNull())
         settled, due_again = rows.where(F.col("_due").isNull()), rows.where(F.col("_due") > batch)
-        return settled.union(due_again).select(*columns)
+        return settled.union(due_again).select(*self.table.schema.names)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.spec.partition_column)

@@ -1,6 +1,6 @@
 """Tell the snapshot that a table was last started from apart from any other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierlake.sources.table import Table
@@ -8,10 +8,22 @@ from tierlake.sources.table import Table
 START = "start-"
 
 
-def start_token(table: Table, snapshot: DataFrame) -> str:
-    """The token of the table's last start if that was from these same rows, and else a new one."""
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
-    content = "-{}_{}".format(*snapshot.agg(F.count("*"), checksum).first())
+def row_hash() -> Column:
+    return F.xxhash64(F.to_json(F.struct("*")))
+
+
+def fingerprint(hashes: Column) -> list[Column]:
+    """The aggregates that identify a snapshot by the `row_hash` of its rows, in any order."""
+    return [F.count("*").alias("rows"), F.sum(hashes.cast("decimal(38, 0)")).alias("checksum")]
+
+
+def start_token(table: Table, snapshot: DataFrame, observed: Observation | None = None) -> str:
+    """The token of the table's last start if that was from these same rows, and else a new one.
+
+    The snapshot is read, unless its `fingerprint` has been `observed` already.
+    """
+    found = observed.get if observed else snapshot.agg(*fingerprint(row_hash())).first()
+    content = f"-{found['rows']}_{found['checksum']}"
     starts = [token for token in table.tokens() if token.startswith(START)]
     is_same = bool(starts) and starts[-1].endswith(content)
     return starts[-1] if is_same else f"{START}{len(starts):09d}{content}"
